@@ -36,3 +36,8 @@ def vector_text(name: str, dims: str, weights: str) -> Column:
     """The readable form of a vector, like ``(a/b):{2:11.0 10:0.0 }``."""
     entries = f"zip_with({dims}, {weights}, (dim, w) -> concat(dim, ':', w, ' '))"
     return F.expr(f"concat('(', {name}, '):{{', array_join({entries}, ''), '}}')")
+
+
+def self_cosine(weights: str) -> Column:
+    """The cosine of a vector with a copy of itself: 1, give or take the last bit."""
+    return squared_norm(weights) / F.pow(norm(weights), 2)

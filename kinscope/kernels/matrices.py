@@ -14,7 +14,7 @@ _PRODUCTS_AT_ONCE = 1 << 22
 
 def dense_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A non-empty column of equally long lists, one matrix row per list."""
-    return pc.list_flatten(lists).to_numpy().reshape(len(lists), -1)
+    return flattened(lists).reshape(len(lists), -1)
 
 
 def list_column(matrix: np.ndarray) -> pa.ListArray:
@@ -28,6 +28,17 @@ def ragged_column(lengths: np.ndarray, values: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets, values)
 
 
+def list_starts(lists: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each list starts among the flattened values, and how long it is."""
+    lengths = pc.list_value_length(lists).to_numpy()
+    return np.cumsum(lengths) - lengths, lengths
+
+
+def flattened(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """The numbers of all lists, one list after the other."""
+    return pc.list_flatten(lists).to_numpy()
+
+
 def unit_rows(matrix: np.ndarray) -> np.ndarray:
     """The rows scaled to norm 1; zero rows stay zero."""
     norms = np.linalg.norm(matrix, axis=1, keepdims=True)
@@ -80,14 +91,10 @@ class SparseRows:
     """Vectors given as lists of dimensions, of any scalar type, and of weights (default 1)."""
 
     def __init__(self, dims: pa.ChunkedArray, weights: pa.ChunkedArray | None = None):
-        self.lengths = pc.list_value_length(dims).to_numpy()
-        self.starts = np.cumsum(self.lengths) - self.lengths
+        self.starts, self.lengths = list_starts(dims)
         codes = pc.dictionary_encode(pc.list_flatten(dims).combine_chunks())
         self.columns = codes.indices.to_numpy()
-        if weights is None:
-            self.values = np.ones(len(self.columns))
-        else:
-            self.values = pc.list_flatten(weights).to_numpy()
+        self.values = np.ones(len(self.columns)) if weights is None else flattened(weights)
         owners = np.repeat(np.arange(len(dims)), self.lengths)
         self.squares = np.bincount(owners, self.values**2, len(dims))
 

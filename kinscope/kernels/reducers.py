@@ -14,7 +14,7 @@ import pyarrow as pa
 from kinscope.functions.scores import SCORE_SCALE
 from kinscope.kernels.graphs import spanning_forest
 from kinscope.kernels.matrices import ranks
-from kinscope.kernels.scoring import NO_MATCH, Matches, Tiles
+from kinscope.kernels.scoring import NO_MATCH, Matches, Tiles, score_levels
 
 _MATCHES_AT_ONCE = 1 << 16
 # Scores closer than this may round to the same level.
@@ -45,10 +45,6 @@ def _from_first(columns: Iterable[str]) -> dict[str, tuple[str, str]]:
     return {column: ("a", column) for column in columns}
 
 
-def _levels(scores: np.ndarray) -> np.ndarray:
-    return np.floor(scores * SCORE_SCALE + 0.5)
-
-
 def _joined(parts: list[Matches]) -> Matches:
     return Matches(*map(np.concatenate, zip(*parts)))
 
@@ -76,7 +72,7 @@ def _survivors(parts: Iterable[Matches], select: Callable[[Matches], Matches]) -
 
 def _best_first(tiles: Tiles, matches: Matches) -> Matches:
     rank = tiles.id_rank
-    return matches.take(np.lexsort((rank[matches.b], rank[matches.a], -_levels(matches.score))))
+    return matches.take(np.lexsort((rank[matches.b], rank[matches.a], -score_levels(matches.score))))
 
 
 def _floor_of_best(scores: np.ndarray, count: int) -> np.ndarray:
@@ -162,7 +158,7 @@ class BestPerRow:
                 yield block.matches(block.scores >= floor[rows, None] - _TIE_MARGIN)
 
         def select(matches: Matches) -> Matches:
-            ordered = matches.take(np.lexsort((rank[matches.b], -_levels(matches.score), matches.a)))
+            ordered = matches.take(np.lexsort((rank[matches.b], -score_levels(matches.score), matches.a)))
             place = np.arange(len(ordered.a)) - np.searchsorted(ordered.a, ordered.a)
             return ordered.take(place < self.count)
 
@@ -284,7 +280,7 @@ class ScoreHistogram:
         copies = tiles.rows["copies"].to_numpy()
         counts = np.zeros(self.bins, dtype=np.int64)
         for block in tiles.blocks():
-            bins = _levels(block.scores).astype(np.int64) * self.bins // SCORE_SCALE
+            bins = score_levels(block.scores).astype(np.int64) * self.bins // SCORE_SCALE
             pairs = np.outer(copies[block.left], copies[block.right]) * block.is_match
             np.add.at(counts, bins.clip(0, self.bins - 1).ravel(), pairs.ravel())
         yield {"bin": np.arange(self.bins), "n_pairs": counts}

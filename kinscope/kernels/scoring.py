@@ -7,6 +7,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
+from kinscope.functions.scores import SCORE_SCALE
 from kinscope.kernels.matrices import DenseRows, SparseRows, ranks, vector_rows
 
 # The side a row takes in its tile. Rows on both sides are compared with each other.
@@ -53,6 +54,11 @@ class Block(NamedTuple):
         return Matches(self.left[i], self.right[j], self.scores[i, j], self.dots[i, j])
 
 
+def score_levels(scores: np.ndarray) -> np.ndarray:
+    """Scores in whole billionths, exactly as ``score_level`` computes them in Spark."""
+    return np.floor(scores * SCORE_SCALE + 0.5)
+
+
 def score_block(
     vectors: DenseRows | SparseRows,
     left: np.ndarray,

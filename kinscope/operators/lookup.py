@@ -1,6 +1,7 @@
 """A many-to-one join that stays balanced when one key holds much of the input."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +15,15 @@ ROWS_PER_SALT = 500_000
 MAX_SALTED_KEYS = 10_000
 
 
+def fits_broadcast(table: Stored) -> bool:
+    return table.rows <= BROADCAST_MAX_ROWS and table.file_bytes <= BROADCAST_MAX_FILE_BYTES
+
+
+def part_of(whole: Stored, part: DataFrame) -> DataFrame | Stored:
+    """Some rows and columns of ``whole`` as a lookup table, not measured again if that is small."""
+    return replace(whole, frame=part) if fits_broadcast(whole) else part
+
+
 def lookup(
     rows: DataFrame, table: DataFrame | Stored, on: str | Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -24,7 +34,7 @@ def lookup(
     """
     keys = [on] if isinstance(on, str) else list(on)
     stored = table if isinstance(table, Stored) else store(table)
-    if stored.rows <= BROADCAST_MAX_ROWS and stored.file_bytes <= BROADCAST_MAX_FILE_BYTES:
+    if fits_broadcast(stored):
         return rows.join(F.broadcast(stored.frame), keys, how)
     return _salted_join(rows, stored.frame, keys, how)
 

@@ -38,7 +38,7 @@ COSINE = Measure(
 # Minus the Euclidean distance: a threshold of -15 keeps the pairs at most 15 apart.
 NEGATIVE_DISTANCE = Measure(
     score=lambda dot, square_a, square_b: -np.sqrt(np.maximum(square_a + square_b - 2 * dot, 0)),
-    slack=lambda threshold, square: F.pow(threshold, 2),
+    slack=lambda threshold, square: -threshold * F.abs(threshold),
 )
 
 MEASURES: Registry[Measure] = Registry("measure", cosine=COSINE, negative_distance=NEGATIVE_DISTANCE)

@@ -1,20 +1,22 @@
 """Spreading rows over tasks: by key, by whole group, and in a global order."""
 
 from collections.abc import Callable, Iterator, Sequence
+from urllib.parse import unquote
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from kinscope.storage.files import SharedPath
 from kinscope.storage.scratch import materialize
 
 GroupFunction = Callable[[pa.Table, np.ndarray], Iterator[pa.Table]]
 
-# monotonically_increasing_id() keeps the row's position in its partition in this many low bits.
-_POSITION_BITS = 33
+# A file cannot be split finer than its row groups, which are commonly this large.
+_ROW_GROUP_BYTES = 128 * 1024 * 1024
 
 
 def task_count(spark: SparkSession) -> int:
@@ -24,11 +26,14 @@ def task_count(spark: SparkSession) -> int:
 
 
 def spread(rows: DataFrame, *unique_key: str) -> DataFrame:
-    """Shuffle an input of few files over all cores; an input of many files is left alone."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if len(rows.inputFiles()) >= cores:
+    """Shuffle an input whose files are too few and too small to occupy all cores."""
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    files = rows.inputFiles()
+    splits_per_file = SharedPath(spark, unquote(files[0])).size() // _ROW_GROUP_BYTES + 1 if files else 0
+    if len(files) * splits_per_file >= cores:
         return rows
-    return rows.repartition(task_count(rows.sparkSession), *unique_key)
+    return rows.repartition(task_count(spark), *unique_key)
 
 
 def map_groups(
@@ -70,16 +75,20 @@ def _whole_groups(
         yield unfinished, np.zeros(len(unfinished), dtype=np.int64)
 
 
-def number_rows(rows: DataFrame, order: Sequence[str], name: str, start: int = 0) -> DataFrame:
-    """Add consecutive numbers in ``order`` without sorting everything in one task.
+def running_total(rows: DataFrame, order: Sequence[str], amount: str, name: str) -> DataFrame:
+    """Add the sum of the integer expression ``amount`` over all rows up to this one in ``order``.
 
-    Ranges are sorted in parallel; only one row count per range is collected to offset them.
+    Ranges of the order are summed in parallel; only one total per range is collected.
     """
-    ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    tagged = materialize(ranges.withColumn("_tag", F.monotonically_increasing_id()))
-    range_number = f"int(shiftright(_tag, {_POSITION_BITS}))"
-    sizes = dict(tagged.groupBy(F.expr(range_number)).count().collect())
-    offsets = np.cumsum([start] + [sizes.get(n, 0) for n in range(max(sizes, default=0))])
-    position = F.expr(f"_tag & {(1 << _POSITION_BITS) - 1}")
-    number = F.get(F.lit(offsets), F.expr(range_number)) + position
-    return tagged.withColumn(name, number).drop("_tag")
+    ranges = materialize(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+    total = F.expr(f"sum({amount})")
+    totals = dict(ranges.groupBy("_range").agg(total).collect())
+    offsets = np.cumsum([0] + [totals.get(number, 0) for number in range(max(totals, default=0))])
+    so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    return ranges.withColumn(name, F.get(F.lit(offsets), "_range") + total.over(so_far)).drop("_range")
+
+
+def number_rows(rows: DataFrame, order: Sequence[str], name: str, start: int = 0) -> DataFrame:
+    """Add consecutive numbers in ``order`` without sorting everything in one task."""
+    counted = running_total(rows, order, "1", name)
+    return counted.withColumn(name, F.expr(f"{name} + {start - 1}"))

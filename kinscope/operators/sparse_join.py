@@ -7,6 +7,7 @@ leading dimensions, and only vectors filed together are scored. This is prefix f
 Ma and Srikant, WWW 2007); it misses no pair.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -14,49 +15,13 @@ from pyspark.sql import functions as F
 
 from kinscope.functions.vectors import squared_norm
 from kinscope.kernels.reducers import AllMatches, Reducer
-from kinscope.operators.lookup import lookup
 from kinscope.operators.measures import COSINE, Measure
 from kinscope.operators.tiles import join_buckets
-from kinscope.storage.scratch import Stored, materialize, store
-
-_ENTRY_COLUMNS = ("dim", "weight", "dim_count")
 
 # Extra slack, relative to the squared norm, so that floating-point error cannot shorten a prefix.
 _SAFETY = 1e-9
 
 
-def dimension_counts(entries: DataFrame) -> Stored:
-    """``dim_count``, the number of vectors that have each ``dim``."""
-    return store(entries.groupBy("dim").agg(F.expr("count(*) AS dim_count")))
-
-
-def pack(entries: DataFrame, measure: Measure = COSINE, order: Stored | None = None) -> DataFrame:
-    """Gather ``(key columns, dim, weight)`` entries into stored vectors that are ready to join.
-
-    Each non-zero vector becomes one row: its key columns, ``dims`` and ``weights`` with the rarest
-    dimension first, and ``n_private``, the number of dimensions that no other vector has.
-
-    Vectors can be joined if they come from one call, or from calls with the same ``order``, a
-    result of ``dimension_counts``.
-    """
-    keys = [column for column in entries.columns if column not in _ENTRY_COLUMNS]
-    if order is not None:
-        entries = lookup(entries.drop("dim_count"), order, "dim", "left")
-    elif "dim_count" not in entries.columns:
-        entries = lookup(entries, dimension_counts(entries), "dim")
-    entries = entries.where("weight != 0")
-    if measure.reweigh:
-        entries = entries.withColumn("weight", measure.reweigh(F.col("weight")))
-    private = "int(count_if(dim_count = 1))" if order is None else "0"
-    vectors = entries.groupBy(*keys).agg(
-        F.expr("sort_array(collect_list(struct(dim_count, dim, double(weight) AS weight))) AS entries"),
-        F.expr(f"{private} AS n_private"),
-    )
-    return materialize(
-        vectors.selectExpr(*keys, "entries.dim AS dims", "entries.weight AS weights", "n_private")
-    )
-
-
 def prefix_buckets(threshold: float | str, measure: Measure = COSINE) -> Column:
     """The buckets of a packed vector: one per dimension that may be the first it shares.
 
@@ -66,7 +31,7 @@ def prefix_buckets(threshold: float | str, measure: Measure = COSINE) -> Column:
         return F.expr("array(0L)")
     square = squared_norm("weights")
     cutoff = F.col(threshold) if isinstance(threshold, str) else F.lit(float(threshold))
-    slack = measure.slack(cutoff, square) + square * _SAFETY
+    slack = measure.slack(F.nanvl(cutoff, F.lit(math.inf)), square) + square * _SAFETY
 
     def spend(state: Column, weight: Column) -> Column:
         left, length = F.get(state, 0), F.get(state, 1)
@@ -92,11 +57,14 @@ def sparse_join(
     """Feed ``reducer`` all pairs of packed vectors that reach the threshold.
 
     The arguments are those of ``join_buckets``. A threshold column must be equal within a scope.
+    Vectors that are joined again and again may bring their ``prefix_buckets`` as ``buckets``.
     """
     buckets = prefix_buckets(threshold, measure)
 
     def filed(vectors: DataFrame) -> DataFrame:
-        return vectors.withColumn("buckets", buckets).drop("n_private")
+        if "buckets" not in vectors.columns:
+            vectors = vectors.withColumn("buckets", buckets)
+        return vectors.drop("n_private")
 
     return join_buckets(
         filed(left),

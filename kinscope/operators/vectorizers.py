@@ -16,6 +16,7 @@ from kinscope.operators.lookup import lookup
 from kinscope.operators.registry import Registry
 from kinscope.sources.collection import ROW_KEY, Collection
 from kinscope.sources.selection import searchable_text
+from kinscope.sources.vectors import given_vectors
 from kinscope.storage.scratch import store
 
 Vectorizer = Callable[[Collection], DataFrame]
@@ -30,6 +31,12 @@ def column_lengths(records: DataFrame) -> dict[str, Column]:
     }
 
 
+def dense_lengths(records: DataFrame, *keys: str) -> DataFrame:
+    """The field lengths of typed records as dense ``weights``, beside the ``keys`` expressions."""
+    weights = F.array(*column_lengths(records).values()).cast("array<double>").alias("weights")
+    return records.select(*map(F.expr, keys), weights)
+
+
 def field_lengths(collection: Collection) -> DataFrame:
     """One dimension per field, weighing the total length of its values.
 
@@ -83,5 +90,5 @@ def tfidf(collection: Collection) -> DataFrame:
 
 
 VECTORIZERS: Registry[Vectorizer] = Registry(
-    "vectorizer", simple=field_lengths, tf=term_counts, tfidf=tfidf
+    "vectorizer", simple=field_lengths, tf=term_counts, tfidf=tfidf, given=given_vectors
 )

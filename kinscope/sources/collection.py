@@ -64,12 +64,6 @@ def collection_of(documents: DataFrame, fields: DataFrame | None = None) -> Coll
     return Collection(with_row_keys(materialize(documents)), fields, ("id", ROW_KEY))
 
 
-def read_collection(spark: SparkSession, path: str, fields_path: str | None = None) -> Collection:
-    """A collection in Parquet files. Its ids may repeat."""
-    fields = spark.read.schema("field_name string").parquet(fields_path) if fields_path else None
-    return Collection(with_row_keys(spark.read.parquet(path)), fields, ("id", ROW_KEY))
-
-
 def read_index(spark: SparkSession, data_dir: str) -> Collection:
     """The collection in the tables ``index_docs`` and ``index_fields``."""
     documents, fields = (read_table(spark, data_dir, name) for name in ("index_docs", "index_fields"))

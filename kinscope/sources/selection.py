@@ -30,6 +30,14 @@ def select_documents(documents: DataFrame, query: str) -> DataFrame:
     return documents.where(has_word(searchable_text(documents), query))
 
 
+def scan_documents(documents: DataFrame, query: str = MATCH_ALL, fields: Sequence[str] | None = None) -> DataFrame:
+    """The query's documents, whole or as ``id`` and a column per stored field in ``fields``."""
+    selected = select_documents(documents, query)
+    if fields is None:
+        return selected
+    return selected.select("id", *(F.try_element_at("doc_fields", F.lit(name)).alias(name) for name in fields))
+
+
 def match_queries(documents: DataFrame, keys: Sequence[str], queries: DataFrame) -> DataFrame:
     """Answer many queries in one scan: a document's ``keys`` with each matching ``queries`` row.
 
