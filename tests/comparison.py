@@ -36,7 +36,7 @@ def assert_same_rows(found: Iterable[tuple], expected: Iterable[tuple]) -> None:
     assert len(found) == len(expected), f"{len(found)} rows instead of {len(expected)}"
 
 
-def _rows(table: pa.Table) -> Iterable[tuple]:
+def rows_in(table: pa.Table) -> Iterable[tuple]:
     return zip(*(column.to_pylist() for column in table.columns))
 
 
@@ -45,4 +45,4 @@ def assert_same_table(found: pa.Table, expected: pa.Table) -> None:
     for own, other in zip(found.schema, expected.schema):
         if pa.types.is_integer(own.type) or pa.types.is_floating(own.type):
             assert own.type == other.type, f"{own.name} is {own.type}, not {other.type}"
-    assert_same_rows(_rows(found), _rows(expected.cast(pa.schema(zip(found.column_names, found.schema.types)))))
+    assert_same_rows(rows_in(found), rows_in(expected.cast(pa.schema(zip(found.column_names, found.schema.types)))))
