@@ -1,4 +1,4 @@
-"""The length of a typed value's text form."""
+"""The size of typed values: the length of their text form, and the memory they take."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,6 +11,7 @@ INSTANT_LENGTH = 28
 
 _INSTANT_TYPES = (T.TimestampType, T.TimestampNTZType, T.DateType)
 _MAX_DOUBLE_DIGITS = 17
+_SLOT_BYTES = 8
 
 
 def quoted(name: str) -> str:
@@ -57,3 +58,22 @@ def value_length(value: Column, data_type: T.DataType) -> Column:
     else:
         length = F.length(value.cast("string"))
     return F.coalesce(length, zero)
+
+
+def row_bytes(schema: T.StructType, prefix: str = "") -> str:
+    """SQL for about the memory a row takes; infinite if it holds values too deeply nested to tell cheaply."""
+    parts = [f"{_SLOT_BYTES * len(schema)}D"]
+    for field in schema:
+        name = prefix + quoted(field.name)
+        match field.dataType:
+            case T.StringType() | T.BinaryType():
+                parts.append(f"zeroifnull(octet_length({name}))")
+            case T.ArrayType(elementType=T.NumericType()):
+                parts.append(f"{_SLOT_BYTES}D * zeroifnull(array_size({name}))")
+            case T.ArrayType(elementType=T.StringType()):
+                parts.append(f"octet_length(concat_ws(space({_SLOT_BYTES}), {name}))")
+            case T.StructType():
+                parts.append(row_bytes(field.dataType, f"{name}."))
+            case T.ArrayType() | T.MapType() | T.VariantType() | T.UserDefinedType():
+                return "double('inf')"
+    return " + ".join(parts)

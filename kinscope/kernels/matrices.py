@@ -1,5 +1,6 @@
 """Arrow list columns as matrices, and the products of their rows."""
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
@@ -11,6 +12,9 @@ _DENSE_SHARE = 1 / 200
 _DENSE_COLUMNS_AT_ONCE = 2048
 _PRODUCTS_AT_ONCE = 1 << 22
 
+# What two weights of one dimension add to the product of their vectors.
+Overlap = Callable[[np.ndarray, np.ndarray], np.ndarray]
+
 
 def dense_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A non-empty column of equally long lists, one matrix row per list."""
@@ -39,6 +43,15 @@ def flattened(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return pc.list_flatten(lists).to_numpy()
 
 
+def squared_shares(weights: pa.Array, overlap: Overlap) -> tuple[np.ndarray, np.ndarray]:
+    """The squared norm of every list, and each number's share of it (0 where that is undefined)."""
+    owners = np.repeat(np.arange(len(weights)), list_starts(weights)[1])
+    with np.errstate(all="ignore"):
+        parts = overlap(flattened(weights), flattened(weights))
+        squares = np.bincount(owners, parts, len(weights))
+        return squares, np.nan_to_num(parts / squares[owners])
+
+
 def unit_rows(matrix: np.ndarray) -> np.ndarray:
     """The rows scaled to norm 1; zero rows stay zero."""
     norms = np.linalg.norm(matrix, axis=1, keepdims=True)
@@ -50,7 +63,7 @@ def ranks(values: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return pc.rank(values, tiebreaker="dense").to_numpy().astype(np.int32) - 1
 
 
-def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The concatenation of ``range(start, start + length)`` for all starts and lengths."""
     return np.arange(lengths.sum()) + np.repeat(starts - np.cumsum(lengths) + lengths, lengths)
 
@@ -90,17 +103,18 @@ class DenseRows:
 class SparseRows:
     """Vectors given as lists of dimensions, of any scalar type, and of weights (default 1)."""
 
-    def __init__(self, dims: pa.ChunkedArray, weights: pa.ChunkedArray | None = None):
+    def __init__(self, dims: pa.ChunkedArray, weights: pa.ChunkedArray | None = None, overlap: Overlap = np.multiply):
+        self._overlap = overlap
         self.starts, self.lengths = list_starts(dims)
         codes = pc.dictionary_encode(pc.list_flatten(dims).combine_chunks())
         self.columns = codes.indices.to_numpy()
         self.values = np.ones(len(self.columns)) if weights is None else flattened(weights)
         owners = np.repeat(np.arange(len(dims)), self.lengths)
-        self.squares = np.bincount(owners, self.values**2, len(dims))
+        self.squares = np.bincount(owners, overlap(self.values, self.values), len(dims))
 
     def entries(self, rows: np.ndarray) -> Entries:
         lengths = self.lengths[rows]
-        cells = _ranges(self.starts[rows], lengths)
+        cells = ranges(self.starts[rows], lengths)
         return Entries(np.repeat(np.arange(len(rows)), lengths), self.columns[cells], self.values[cells])
 
     def products(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -114,7 +128,7 @@ class SparseRows:
         a, b = a._replace(column=column[: len(a.row)]), b._replace(column=column[len(a.row) :])
         width = len(used)
         touched = np.bincount(a.column, minlength=width) * np.bincount(b.column, minlength=width)
-        is_common = touched > _DENSE_SHARE * len(left) * len(right)
+        is_common = (touched > _DENSE_SHARE * len(left) * len(right)) & (self._overlap is np.multiply)
 
         common = np.flatnonzero(is_common)
         slabs = (
@@ -126,11 +140,11 @@ class SparseRows:
             result += slab
         is_rare = (touched > 0) & ~is_common
         if is_rare.any():
-            _add_products(result, a.take(is_rare[a.column]), b.take(is_rare[b.column]))
+            _add_products(result, a.take(is_rare[a.column]), b.take(is_rare[b.column]), self._overlap)
         return result
 
 
-def _add_products(result: np.ndarray, a: Entries, b: Entries) -> None:
+def _add_products(result: np.ndarray, a: Entries, b: Entries, overlap: Overlap) -> None:
     """Add to ``result`` the product of every two entries in the same column."""
     b = b.take(np.argsort(b.column, kind="stable"))
     per_column = np.bincount(b.column)
@@ -138,13 +152,13 @@ def _add_products(result: np.ndarray, a: Entries, b: Entries) -> None:
     first_partner = (np.cumsum(per_column) - per_column)[a.column]
     for part in np.array_split(np.arange(len(partners)), partners.sum() // _PRODUCTS_AT_ONCE + 1):
         own = np.repeat(part, partners[part])
-        other = _ranges(first_partner[part], partners[part])
+        other = ranges(first_partner[part], partners[part])
         cells = a.row[own] * result.shape[1] + b.row[other]
-        np.add.at(result.reshape(-1), cells, a.value[own] * b.value[other])
+        np.add.at(result.reshape(-1), cells, overlap(a.value[own], b.value[other]))
 
 
-def vector_rows(rows: pa.Table) -> DenseRows | SparseRows:
+def vector_rows(rows: pa.Table, overlap: Overlap = np.multiply) -> DenseRows | SparseRows:
     """The vectors of a table: sparse if it has ``dims`` beside ``weights``, else dense."""
     if "dims" in rows.column_names:
-        return SparseRows(rows["dims"], rows["weights"])
+        return SparseRows(rows["dims"], rows["weights"], overlap)
     return DenseRows(rows["weights"])

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 
 from kinscope.functions.scores import SCORE_SCALE
-from kinscope.kernels.matrices import DenseRows, SparseRows, ranks, vector_rows
+from kinscope.kernels.matrices import DenseRows, Overlap, SparseRows, ranks, vector_rows
 
 # The side a row takes in its tile. Rows on both sides are compared with each other.
 LEFT, RIGHT, BOTH = 0, 1, 2
@@ -101,6 +101,7 @@ class Tiles:
         rows: pa.Table,
         tile: np.ndarray,
         score: ScoreFunction,
+        overlap: Overlap,
         threshold: float | str,
         symmetric: bool,
     ):
@@ -110,7 +111,7 @@ class Tiles:
         self._tile = tile
         self._score = score
         self._side = rows["side"].to_numpy()
-        self._vectors = vector_rows(rows)
+        self._vectors = vector_rows(rows, overlap)
         self._earlier = SparseRows(rows["earlier_buckets"])
         if isinstance(threshold, str):
             self._threshold = rows[threshold].to_numpy()

@@ -11,7 +11,7 @@ from kinscope.functions.vectors import dot_product, norm
 from kinscope.kernels.matrices import flattened, list_starts
 from kinscope.learning.passes import frequent_dimensions, positions_in, sum_over_rows
 from kinscope.operators.lookup import lookup
-from kinscope.operators.packing import dimension_counts, gather
+from kinscope.operators.packing import gather
 from kinscope.operators.pair_scores import named_in, with_both_ends
 from kinscope.operators.partitioning import spread
 from kinscope.operators.vectorizers import field_lengths, tfidf
@@ -32,7 +32,8 @@ def _evidence(collection: Collection) -> dict[str, DataFrame]:
     """The views of a document whose cosines are the model's features, as entries."""
     lengths = materialize(field_lengths(collection).where("weight > 0"))
     # A rare field is written by few templates, so sharing it says far more than sharing a title.
-    rare_fields = lookup(lengths, dimension_counts(lengths), "dim").withColumn("weight", F.expr("1 / sqrt(dim_count)"))
+    rarity = lengths.groupBy("dim").agg(F.expr("1 / sqrt(count(*)) AS weight"))
+    rare_fields = lookup(lengths.drop("weight"), rarity, "dim")
     return {"lengths": lengths, "rare_fields": rare_fields, "wording": tfidf(collection)}
 
 

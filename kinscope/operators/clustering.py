@@ -14,7 +14,7 @@ from kinscope.operators.components import best_spanning_forest
 from kinscope.operators.graph import SimilarityGraph
 from kinscope.operators.lookup import lookup
 from kinscope.operators.ranking import first_per_group
-from kinscope.storage.scratch import materialize, store
+from kinscope.storage.scratch import materialize, scratch_table, store
 
 
 def transitive_clusters(graph: SimilarityGraph) -> DataFrame:
@@ -44,8 +44,8 @@ def leader_clusters(graph: SimilarityGraph) -> DataFrame:
             chosen = materialize(lookup(undecided.frame, waiting, "id", "anti"))
             following = graph.smallest_linked("id", undecided.frame, chosen)
             decided = chosen.select("id").union(following.select("id"))
-            undecided = store(lookup(undecided.frame, decided, "id", "anti"))
-            leaders = materialize(leaders.unionByName(chosen))
+            undecided = store(lookup(undecided.frame, decided, "id", "anti"), scratch_table)
+            leaders = scratch_table(leaders.unionByName(chosen))
         followers = graph.smallest_linked("id", nodes, leaders).toDF("id", "leader_id", "score")
         return followers.union(leaders.select("id", "id", self_cosine("weights")))
 

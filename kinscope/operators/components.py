@@ -12,7 +12,7 @@ from kinscope.kernels.graphs import spanning_forest
 from kinscope.operators.lookup import lookup
 from kinscope.operators.pair_scores import with_both_ends
 from kinscope.operators.ranking import first_per_group
-from kinscope.storage.scratch import Stored, materialize, store
+from kinscope.storage.scratch import Stored, materialize, scratch_table, store
 
 # Contraction stops once the remaining edges are so few that one task can connect them.
 MAX_TASK_EDGES = 200_000
@@ -64,8 +64,8 @@ def _smallest_connected(edges: Stored) -> DataFrame:
         .where("node_a != node_b")
         .selectExpr("least(node_a, node_b) AS id_a", "greatest(node_a, node_b) AS id_b")
     )
-    upper = _smallest_connected(store(contracted.distinct())).toDF("node", "top")
-    tops = materialize(lookup(merges, upper, "node", "left").selectExpr("id", "coalesce(top, node) AS top"))
+    upper = _smallest_connected(store(contracted.distinct(), scratch_table)).toDF("node", "top")
+    tops = scratch_table(lookup(merges, upper, "node", "left").selectExpr("id", "coalesce(top, node) AS top"))
     return lookup(tops, tops.groupBy("top").agg(F.expr("min(id) AS root")), "top").select("id", "root")
 
 
@@ -81,9 +81,10 @@ def best_spanning_forest(edges: DataFrame) -> DataFrame:
         offers = outgoing.frame.selectExpr("*", "explode(array(id_a, id_b)) AS tree")
         taken = materialize(first_per_group(offers, ["tree"], best_first("edge")).drop("tree").distinct())
         forest = forest.unionByName(taken.select("edge.*", "score"))
-        outgoing = store(
+        crossing = (
             with_both_ends(outgoing.frame, connected_components(taken))
             .where("component_id_a != component_id_b")
             .selectExpr("edge", "score", "component_id_a AS id_a", "component_id_b AS id_b")
         )
+        outgoing = store(crossing, scratch_table)
     return forest

@@ -9,9 +9,10 @@ from kinscope.functions.vectors import self_cosine
 from kinscope.kernels.reducers import AllMatches, PartnerCounts, PartnerTotals
 from kinscope.kernels.scoring import NO_MATCH
 from kinscope.operators.copies import Copies
+from kinscope.operators.filing import prefix_buckets
 from kinscope.operators.lookup import lookup
 from kinscope.operators.pair_scores import with_cosine
-from kinscope.operators.sparse_join import prefix_buckets, sparse_join
+from kinscope.operators.sparse_join import sparse_join
 
 
 def partner_counts(
@@ -105,9 +106,8 @@ def agreement_counts(first: DataFrame, second: DataFrame, threshold: float) -> D
     by_first = match_counts(Copies(first), threshold).selectExpr("id", "n_partners AS n_first")
     by_second = match_counts(Copies(second), threshold).selectExpr("id", "n_partners AS n_second")
 
-    second_vectors = second.withColumn("scopes", F.array_distinct(prefix_buckets(threshold))).selectExpr(
-        "id", "struct(dims, weights, scopes) AS second"
-    )
+    scopes = F.array_distinct(prefix_buckets(second, None, threshold))
+    second_vectors = second.withColumn("scopes", scopes).selectExpr("id", "struct(dims, weights, scopes) AS second")
     joint = Copies(first.join(second_vectors, "id"))
     scoped = joint.distinct.selectExpr("*", "explode(second.scopes) AS scope")
     candidates = (

@@ -16,15 +16,17 @@ from kinscope.kernels.reducers import Reducer, SmallestPartner, SpanningForest
 from kinscope.kernels.scoring import Block, group_runs, score_block
 from kinscope.operators.components import connected_components
 from kinscope.operators.copies import Copies
+from kinscope.operators.filing import prefix_buckets
 from kinscope.operators.lookup import lookup
 from kinscope.operators.measures import COSINE
-from kinscope.operators.partitioning import map_groups
+from kinscope.operators.partitioning import map_groups, task_count
 from kinscope.operators.ranking import first_per_group
-from kinscope.operators.sparse_join import sparse_join
+from kinscope.operators.tiles import join_buckets
 from kinscope.storage.scratch import materialize, store
 
 # The largest component whose full score matrix one task works on.
 MAX_TASK_NODES = 2048
+_NODES_PER_TASK = 50_000
 
 InTask = Callable[[pa.Table, Block], dict[str, pa.ChunkedArray | np.ndarray]]
 
@@ -37,12 +39,13 @@ class SimilarityGraph:
             raise ValueError("the threshold must be below 1, so that equal vectors are linked")
         self.threshold = threshold
         self.copies = Copies(vectors)
-        self.nodes = self.copies.distinct
+        distinct = self.copies.distinct
+        self.nodes = materialize(distinct.withColumn("buckets", prefix_buckets(distinct, None, threshold)))
         self.id_type = dict(self.nodes.dtypes)["id"]
 
     def join(self, reducer: Reducer, nodes: DataFrame, partners: DataFrame | None = None) -> DataFrame:
         """Reduce the links among ``nodes``, or from them to ``partners``."""
-        return sparse_join(nodes, partners, reducer, self.threshold)
+        return join_buckets(nodes, partners, reducer, threshold=self.threshold)
 
     def smallest_linked(self, column: str, nodes: DataFrame, partners: DataFrame | None = None) -> DataFrame:
         """Per linked node: ``id``, the ``smallest`` value of its partners' column, and that ``score``."""
@@ -75,7 +78,8 @@ class SimilarityGraph:
         sizes = nodes.groupBy("component_id").count()
         large = store(sizes.where(f"count > {MAX_TASK_NODES}").select("component_id"))
         small = lookup(nodes, large, "component_id", "anti") if large.rows else nodes
-        solved = map_groups(small, ["component_id"], solve_small, schema)
+        tasks = task_count(nodes.sparkSession, self.copies.stored.rows / _NODES_PER_TASK)
+        solved = map_groups(small, ["component_id"], solve_small, schema, tasks)
         if large.rows:
             remaining = lookup(nodes, large, "component_id", "semi").drop("component_id")
             solved = solved.unionByName(across_tasks(materialize(remaining)))

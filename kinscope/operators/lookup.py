@@ -10,13 +10,13 @@ from pyspark.sql.types import AtomicType
 from kinscope.storage.scratch import Stored, materialize, store
 
 BROADCAST_MAX_ROWS = 1_000_000
-BROADCAST_MAX_FILE_BYTES = 32 * 1024 * 1024
+BROADCAST_MAX_BYTES = 64 * 1024 * 1024
 ROWS_PER_SALT = 500_000
 MAX_SALTED_KEYS = 10_000
 
 
 def fits_broadcast(table: Stored) -> bool:
-    return table.rows <= BROADCAST_MAX_ROWS and table.file_bytes <= BROADCAST_MAX_FILE_BYTES
+    return table.rows <= BROADCAST_MAX_ROWS and table.bytes <= BROADCAST_MAX_BYTES
 
 
 def part_of(whole: Stored, part: DataFrame) -> DataFrame | Stored:

@@ -5,8 +5,8 @@ from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 
+from kinscope.kernels.matrices import Overlap
 from kinscope.kernels.scoring import ScoreFunction
 from kinscope.operators.registry import Registry
 
@@ -23,22 +23,35 @@ class Measure:
     threshold. It lets the join skip hopeless pairs; without it, every pair is scored.
 
     ``reweigh(weight)`` changes the non-zero weights before vectors are built.
+
+    ``overlap(a, b)`` takes the place of multiplying two weights, in dot products and squared norms
+    alike. With it any measure can be stated that sums something over the dimensions.
     """
 
     score: ScoreFunction
-    slack: Callable[[Column, Column], Column] | None = None
+    slack: Callable[[np.ndarray, np.ndarray], np.ndarray] | None = None
     reweigh: Callable[[Column], Column] | None = None
+    overlap: Overlap = np.multiply
 
 
 COSINE = Measure(
     score=lambda dot, square_a, square_b: dot / (np.sqrt(square_a) * np.sqrt(square_b)),
-    slack=lambda threshold, square: square * (1 - F.pow(F.greatest(threshold, F.lit(0.0)), 2)),
+    slack=lambda threshold, square: square * (1 - np.maximum(threshold, 0) ** 2),
 )
 
 # Minus the Euclidean distance: a threshold of -15 keeps the pairs at most 15 apart.
 NEGATIVE_DISTANCE = Measure(
     score=lambda dot, square_a, square_b: -np.sqrt(np.maximum(square_a + square_b - 2 * dot, 0)),
-    slack=lambda threshold, square: -threshold * F.abs(threshold),
+    slack=lambda threshold, square: -threshold * np.abs(threshold),
+)
+
+# For positive weights: the sum of the smaller weight of every dimension over the sum of the larger.
+WEIGHTED_JACCARD = Measure(
+    score=lambda shared, total_a, total_b: shared / (total_a + total_b - shared),
+    slack=lambda threshold, total: (1 - threshold) * total,
+    overlap=np.minimum,
 )
 
-MEASURES: Registry[Measure] = Registry("measure", cosine=COSINE, negative_distance=NEGATIVE_DISTANCE)
+MEASURES: Registry[Measure] = Registry(
+    "measure", cosine=COSINE, negative_distance=NEGATIVE_DISTANCE, weighted_jaccard=WEIGHTED_JACCARD
+)

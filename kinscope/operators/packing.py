@@ -1,55 +1,43 @@
-"""From entries (key columns, ``dim``, ``weight``) to one row per non-zero vector."""
+"""The two forms of sparse vectors, beside their key columns.
+
+*Entries* have a row per ``dim`` and ``weight``. *Packed* vectors have one row each, with ascending
+``dims`` and their non-zero ``weights``; a zero vector has no row.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kinscope.operators.lookup import lookup
 from kinscope.operators.measures import COSINE, Measure
-from kinscope.storage.scratch import Stored, materialize, store
+from kinscope.storage.scratch import materialize
 
 
-def _keys(entries: DataFrame) -> list[str]:
-    return [column for column in entries.columns if column not in ("dim", "weight", "dim_count")]
+def _keys(vectors: DataFrame) -> list[str]:
+    return [column for column in vectors.columns if column not in ("dim", "weight", "dims", "weights")]
 
 
-def gather(entries: DataFrame) -> DataFrame:
-    """The key columns with ascending ``dims`` and their non-zero ``weights``."""
-    keys = _keys(entries)
+def gather(vectors: DataFrame) -> DataFrame:
+    """Vectors of either form, packed."""
+    if "dims" in vectors.columns:
+        return vectors
+    keys = _keys(vectors)
     return (
-        entries.where("weight != 0")
+        vectors.where("weight != 0")
         .groupBy(*keys)
         .agg(F.expr("sort_array(collect_list(struct(dim, double(weight) AS weight))) AS entries"))
         .selectExpr(*keys, "entries.dim AS dims", "entries.weight AS weights")
     )
 
 
-def dimension_counts(entries: DataFrame) -> Stored:
-    """``dim_count``, the number of vectors that have each ``dim``."""
-    return store(entries.groupBy("dim").agg(F.expr("count(*) AS dim_count")))
-
-
-def pack(entries: DataFrame, measure: Measure = COSINE, order: Stored | None = None) -> DataFrame:
-    """Gather entries into stored vectors that are ready to join.
+def entries_of(vectors: DataFrame) -> DataFrame:
+    """Vectors of either form, as entries."""
+    if "dim" in vectors.columns:
+        return vectors
+    return vectors.selectExpr(*_keys(vectors), "inline(arrays_zip(dims, weights)) AS (dim, weight)")
 
-    Each non-zero vector becomes one row: its key columns, ``dims`` and ``weights`` with the rarest
-    dimension first, and ``n_private``, the number of dimensions that no other vector has.
 
-    Vectors can be joined if they come from one call, or from calls with the same ``order``, a
-    result of ``dimension_counts``.
-    """
-    keys = _keys(entries)
-    if order is not None:
-        entries = lookup(entries.drop("dim_count"), order, "dim", "left")
-    elif "dim_count" not in entries.columns:
-        entries = lookup(entries, dimension_counts(entries), "dim")
-    entries = entries.where("weight != 0")
+def pack(vectors: DataFrame, measure: Measure = COSINE) -> DataFrame:
+    """Vectors of either form, packed and stored. Joins read these, so documents are scanned only once."""
+    packed = gather(vectors)
     if measure.reweigh:
-        entries = entries.withColumn("weight", measure.reweigh(F.col("weight")))
-    private = "int(count_if(dim_count = 1))" if order is None else "0"
-    vectors = entries.groupBy(*keys).agg(
-        F.expr("sort_array(collect_list(struct(dim_count, dim, double(weight) AS weight))) AS entries"),
-        F.expr(f"{private} AS n_private"),
-    )
-    return materialize(
-        vectors.selectExpr(*keys, "entries.dim AS dims", "entries.weight AS weights", "n_private")
-    )
+        packed = packed.withColumn("weights", F.transform("weights", measure.reweigh).cast("array<double>"))
+    return materialize(packed)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from kinscope.functions.vectors import cosine, dot_product, norm
 from kinscope.operators.lookup import lookup, part_of
+from kinscope.operators.packing import entries_of
 from kinscope.operators.vectorizers import Vectorizer
 from kinscope.sources.collection import Collection
 from kinscope.storage.scratch import store
@@ -51,7 +52,7 @@ def score_pairs(pairs: DataFrame, collection: Collection, vectorizer: Vectorizer
     A pair with an unknown id gets nulls, or with ``known_only`` no row.
     """
     named = replace(collection, documents=named_in(collection.documents, pairs))
-    vectors = _vectors_by_id(named.documents, vectorizer(named))
+    vectors = _vectors_by_id(named.documents, entries_of(vectorizer(named)))
     return with_cosine(with_both_ends(pairs, vectors, "inner" if known_only else "left")).drop("vector_a", "vector_b")
 
 

@@ -1,5 +1,6 @@
 """Spreading rows over tasks: by key, by whole group, and in a global order."""
 
+import math
 from collections.abc import Callable, Iterator, Sequence
 from urllib.parse import unquote
 
@@ -11,18 +12,25 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kinscope.storage.files import SharedPath
-from kinscope.storage.scratch import materialize
+from kinscope.storage.scratch import Stored, materialize
 
 GroupFunction = Callable[[pa.Table, np.ndarray], Iterator[pa.Table]]
 
 # A file cannot be split finer than its row groups, which are commonly this large.
 _ROW_GROUP_BYTES = 128 * 1024 * 1024
+_TASKS_PER_CORE = 4
+_STORED_BYTES_PER_TASK = 32 * 1024 * 1024
 
 
-def task_count(spark: SparkSession) -> int:
-    """The width of a stage whose cost lies in computing, not in the bytes it reads."""
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(configured, spark.sparkContext.defaultParallelism)
+def task_count(spark: SparkSession, wanted: float = 0) -> int:
+    """The width of a stage whose cost lies in computing, not in the bytes it reads.
+
+    Every core gets a task. Work that is worth more tasks gets them, up to the session's number of
+    shuffle partitions, or a few per core so that uneven tasks even out.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    most = max(int(spark.conf.get("spark.sql.shuffle.partitions")), _TASKS_PER_CORE * cores)
+    return max(cores, math.ceil(min(wanted, most)))
 
 
 def spread(rows: DataFrame, *unique_key: str) -> DataFrame:
@@ -33,11 +41,17 @@ def spread(rows: DataFrame, *unique_key: str) -> DataFrame:
     splits_per_file = SharedPath(spark, unquote(files[0])).size() // _ROW_GROUP_BYTES + 1 if files else 0
     if len(files) * splits_per_file >= cores:
         return rows
-    return rows.repartition(task_count(spark), *unique_key)
+    return rows.repartition(cores, *unique_key)
+
+
+def partition_stored(rows: Stored, *keys: str) -> DataFrame:
+    """Shuffle rows that are about to be exploded, so that gathering them again by key needs no shuffle."""
+    tasks = task_count(rows.frame.sparkSession, rows.bytes / _STORED_BYTES_PER_TASK)
+    return rows.frame.repartition(tasks, *keys)
 
 
 def map_groups(
-    rows: DataFrame, keys: Sequence[str], function: GroupFunction, schema: StructType | str
+    rows: DataFrame, keys: Sequence[str], function: GroupFunction, schema: StructType | str, tasks: int
 ) -> DataFrame:
     """Call ``function(table, group_numbers)`` on runs of whole groups.
 
@@ -50,7 +64,7 @@ def map_groups(
             for result in function(table.combine_chunks(), groups):
                 yield from result.to_batches()
 
-    ordered = rows.repartition(task_count(rows.sparkSession), *keys).sortWithinPartitions(*keys)
+    ordered = rows.repartition(tasks, *keys).sortWithinPartitions(*keys)
     return ordered.mapInArrow(run, schema)
 
 

@@ -15,7 +15,7 @@ from kinscope.kernels.scoring import Block
 from kinscope.operators.graph import SimilarityGraph
 from kinscope.operators.lookup import lookup
 from kinscope.operators.ranking import first_per_group
-from kinscope.storage.scratch import materialize, store
+from kinscope.storage.scratch import scratch_table, store
 
 
 def spread_labels(graph: SimilarityGraph, own_label: str, by_majority: bool) -> DataFrame:
@@ -55,7 +55,7 @@ def spread_labels(graph: SimilarityGraph, own_label: str, by_majority: bool) ->
             if not taken.rows:
                 return state.where("label IS NOT NULL").selectExpr("id", "label AS taken", "wave")
             updates = {"label": F.coalesce("label", "offer"), "wave": F.expr(f"nvl2(offer, {wave}, wave)")}
-            state = materialize(lookup(state, taken, "id", "left").withColumns(updates).drop("offer"))
+            state = scratch_table(lookup(state, taken, "id", "left").withColumns(updates).drop("offer"))
 
     seeded = graph.nodes.withColumn("label", F.expr(own_label))
     schema = f"id {graph.id_type}, taken {dict(seeded.dtypes)['label']}, wave int"
@@ -83,7 +83,7 @@ def centrality(graph: SimilarityGraph, steps: int = 20, damping: float = 0.85) -
 
     def received(nodes: DataFrame, amount: str) -> DataFrame:
         """``nodes`` with the ``total`` of amount times score over each member's partners."""
-        senders = nodes.selectExpr("id", "copies", "dims", "weights", "n_private", f"copies * ({amount}) AS sent")
+        senders = nodes.selectExpr("id", "copies", "dims", "weights", "buckets", f"copies * ({amount}) AS sent")
         totals = graph.join(PartnerTotals(weight="sent"), senders).groupBy("id").sum("n_partners", "total")
         return (
             lookup(nodes, totals.toDF("id", "n_others", "from_others"), "id", "left")
@@ -101,7 +101,7 @@ def centrality(graph: SimilarityGraph, steps: int = 20, damping: float = 0.85) -
         state = received(nodes, "1D").toDF(*fixed).withColumn("centrality", F.lit(1.0))
         for _ in range(steps):
             value = f"{1 - damping}D + {damping}D * total AS centrality"
-            state = materialize(received(state, "centrality / strength").selectExpr(*fixed, value))
+            state = scratch_table(received(state, "centrality / strength").selectExpr(*fixed, value))
         return state.select("id", "n_neighbours", "centrality")
 
     schema = f"id {graph.id_type}, n_neighbours bigint, centrality double"

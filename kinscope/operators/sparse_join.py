@@ -1,48 +1,14 @@
-"""The exact similarity join for sparse vectors.
+"""The exact similarity join for sparse vectors: file them under buckets, then score within those."""
 
-All vectors list their dimensions in one order, rarest first. The first dimension that a matching
-pair shares must come early in both vectors, because everything before it is weight that the
-partner lacks, and a measure allows only so much of that. So each vector is filed under just those
-leading dimensions, and only vectors filed together are scored. This is prefix filtering (Bayardo,
-Ma and Srikant, WWW 2007); it misses no pair.
-"""
-
-import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from kinscope.functions.vectors import squared_norm
 from kinscope.kernels.reducers import AllMatches, Reducer
+from kinscope.operators.filing import prefix_buckets
 from kinscope.operators.measures import COSINE, Measure
 from kinscope.operators.tiles import join_buckets
 
-# Extra slack, relative to the squared norm, so that floating-point error cannot shorten a prefix.
-_SAFETY = 1e-9
-
-
-def prefix_buckets(threshold: float | str, measure: Measure = COSINE) -> Column:
-    """The buckets of a packed vector: one per dimension that may be the first it shares.
-
-    A vector that can match without sharing any dimension also gets the bucket of a null dimension.
-    """
-    if measure.slack is None:
-        return F.expr("array(0L)")
-    square = squared_norm("weights")
-    cutoff = F.col(threshold) if isinstance(threshold, str) else F.lit(float(threshold))
-    slack = measure.slack(F.nanvl(cutoff, F.lit(math.inf)), square) + square * _SAFETY
-
-    def spend(state: Column, weight: Column) -> Column:
-        left, length = F.get(state, 0), F.get(state, 1)
-        return F.when(left < 0, state).otherwise(F.array(left - weight * weight, length + 1))
-
-    with_end = F.expr("array_append(weights, 0D)")
-    length = F.get(F.aggregate(with_end, F.array(slack, F.lit(0.0)), spend), 1).cast("int")
-    n_shared = F.greatest(length - F.col("n_private"), F.lit(0))
-    prefix = F.slice(F.expr("array_append(dims, NULL)"), F.expr("n_private + 1"), n_shared)
-    return F.transform(prefix, lambda dim: F.xxhash64(dim))
-
 
 def sparse_join(
     left: DataFrame,
@@ -52,28 +18,19 @@ def sparse_join(
     *,
     measure: Measure = COSINE,
     within: Sequence[str] = (),
-    only_buckets: Column | None = None,
 ) -> DataFrame:
     """Feed ``reducer`` all pairs of packed vectors that reach the threshold.
 
     The arguments are those of ``join_buckets``. A threshold column must be equal within a scope.
-    Vectors that are joined again and again may bring their ``prefix_buckets`` as ``buckets``.
     """
-    buckets = prefix_buckets(threshold, measure)
-
-    def filed(vectors: DataFrame) -> DataFrame:
-        if "buckets" not in vectors.columns:
-            vectors = vectors.withColumn("buckets", buckets)
-        return vectors.drop("n_private")
-
+    buckets = prefix_buckets(left, right, threshold, measure, within)
     return join_buckets(
-        filed(left),
-        None if right is None else filed(right),
+        left.withColumn("buckets", buckets),
+        None if right is None else right.withColumn("buckets", buckets),
         reducer,
         threshold=threshold,
         measure=measure,
         within=within,
-        only_buckets=only_buckets,
     )
 
 

@@ -19,13 +19,17 @@ from kinscope.kernels.scoring import BOTH, LEFT, NO_MATCH, RIGHT, Tiles
 from kinscope.operators.lookup import lookup
 from kinscope.operators.measures import COSINE, Measure
 from kinscope.operators.partitioning import map_groups, task_count
-from kinscope.storage.scratch import store
+from kinscope.storage.scratch import observed, store
 
 # Bounds on the rows along one side of a tile. Long vectors count as several rows.
 MIN_TILE_SIDE = 1024
 MAX_TILE_SIDE = 8192
 _ENTRIES_PER_ROW = 128
 
+# Shuffling one row costs about as much as scoring this many pairs.
+PAIRS_PER_SHUFFLED_ROW = 1000
+_PAIRS_PER_TASK = 50_000_000
+
 
 def join_buckets(
     left: DataFrame,
@@ -51,13 +55,13 @@ def join_buckets(
     """
     if right is None:
         postings = _postings(left, only_buckets, share_one_bucket)
-        tiled = _triangular_tiles(postings, [*within, "bucket"])
+        tiled, work = _triangular_tiles(postings, [*within, "bucket"])
     else:
         sides = left.withColumn("side", F.lit(LEFT)).unionByName(
             right.withColumn("side", F.lit(RIGHT)), allowMissingColumns=True
         )
         postings = _postings(sides, only_buckets, share_one_bucket)
-        tiled = _rectangular_tiles(postings, [*within, "bucket"])
+        tiled, work = _rectangular_tiles(postings, [*within, "bucket"])
 
     carried = reducer.carried
     if carried:
@@ -65,15 +69,16 @@ def join_buckets(
     input_types = {field.name: field.dataType for field in tiled.schema}
     values = StructType.fromDDL(reducer.values)
     fields = [StructField(name, input_types[column]) for name, (_, column) in carried.items()]
-    score, symmetric = measure.score, right is None
+    score, overlap, symmetric = measure.score, measure.overlap, right is None
 
     def reduce_tiles(rows: pa.Table, tile: np.ndarray) -> Iterator[pa.Table]:
-        for result in reducer.reduce(Tiles(rows, tile, score, threshold, symmetric)):
+        for result in reducer.reduce(Tiles(rows, tile, score, overlap, threshold, symmetric)):
             columns = {name: rows[column].take(result[end]) for name, (end, column) in carried.items()}
             yield pa.table(columns | {name: result[name] for name in values.names})
 
     tile_key = ["bucket", *within, "tile_row", "tile_column"]
-    return map_groups(tiled, tile_key, reduce_tiles, StructType(fields + values.fields))
+    tasks = task_count(left.sparkSession, work / _PAIRS_PER_TASK)
+    return map_groups(tiled, tile_key, reduce_tiles, StructType(fields + values.fields), tasks)
 
 
 def _postings(rows: DataFrame, only_buckets: Column | None, share_one_bucket: bool) -> DataFrame:
@@ -104,17 +109,22 @@ def _own_block(postings: DataFrame, blocks: str) -> str:
     return f"if({blocks} > 1, int(pmod(xxhash64({', '.join(postings.columns)}), {blocks})), 0)"
 
 
-def _triangular_tiles(postings: DataFrame, bucket_key: list[str]) -> DataFrame:
-    """Deal a large bucket into blocks, and give every unordered pair of blocks a tile."""
-    large = store(
-        postings.groupBy(*bucket_key)
-        .agg(F.expr(f"{_load()} AS load"))
-        .where(f"load > {MIN_TILE_SIDE}")
-        .selectExpr(*bucket_key, f"int(ceil(load / {_tile_side(postings, 'load * load / 2')})) AS blocks")
-    )
+def _work(rows: str, pairs: str) -> str:
+    return f"coalesce(sum({pairs} + {PAIRS_PER_SHUFFLED_ROW} * ({rows})), 0)"
+
+
+def _triangular_tiles(postings: DataFrame, bucket_key: list[str]) -> tuple[DataFrame, float]:
+    """Deal a large bucket into blocks, and give every unordered pair of blocks a tile.
+
+    Returns the rows of all tiles, and the work in them counted in pairs.
+    """
+    pairs = "load * load / 2"
+    loads, measured = observed(postings.groupBy(*bucket_key).agg(F.expr(f"{_load()} AS load")), work=_work("load", pairs))
+    blocks = f"int(ceil(load / {_tile_side(postings, pairs)})) AS blocks"
+    large = store(loads.where(f"load > {MIN_TILE_SIDE}").selectExpr(*bucket_key, blocks))
     if not large.rows:
-        return postings.selectExpr("*", "0 AS tile_row", "0 AS tile_column", f"{BOTH} AS side")
-    return (
+        return postings.selectExpr("*", "0 AS tile_row", "0 AS tile_column", f"{BOTH} AS side"), measured.get["work"]
+    tiled = (
         lookup(postings, large, bucket_key, "left")
         .selectExpr("*", f"{_own_block(postings, 'blocks')} AS own")
         .selectExpr("*", "explode(sequence(0, coalesce(blocks, 1) - 1)) AS other")
@@ -125,25 +135,25 @@ def _triangular_tiles(postings: DataFrame, bucket_key: list[str]) -> DataFrame:
             f"CASE WHEN own < other THEN {LEFT} WHEN own > other THEN {RIGHT} ELSE {BOTH} END AS side",
         )
     )
+    return tiled, measured.get["work"]
 
 
-def _rectangular_tiles(postings: DataFrame, bucket_key: list[str]) -> DataFrame:
+def _rectangular_tiles(postings: DataFrame, bucket_key: list[str]) -> tuple[DataFrame, float]:
     """Give every left block and right block of a bucket a tile; one-sided buckets get none."""
-    is_left = f"side = {LEFT}"
-    side = _tile_side(postings, "left_load * right_load")
-    shared = (
+    is_left, pairs = f"side = {LEFT}", "left_load * right_load"
+    loads, measured = observed(
         postings.groupBy(*bucket_key)
         .agg(F.expr(f"{_load(is_left)} AS left_load"), F.expr(f"{_load(f'NOT {is_left}')} AS right_load"))
-        .where("left_load > 0 AND right_load > 0")
-        .selectExpr(
-            *bucket_key,
-            f"int(ceil(left_load / {side})) AS left_blocks",
-            f"int(ceil(right_load / {side})) AS right_blocks",
-        )
+        .where("left_load > 0 AND right_load > 0"),
+        work=_work("left_load + right_load", pairs),
+    )
+    side = _tile_side(postings, pairs)
+    shared = loads.selectExpr(
+        *bucket_key, f"int(ceil(left_load / {side})) AS left_blocks", f"int(ceil(right_load / {side})) AS right_blocks"
     )
     own_blocks = f"if({is_left}, left_blocks, right_blocks)"
     other_blocks = f"if({is_left}, right_blocks, left_blocks)"
-    return (
+    tiled = (
         lookup(postings, shared, bucket_key)
         .selectExpr("*", f"{_own_block(postings, own_blocks)} AS own")
         .selectExpr("*", f"explode(sequence(0, {other_blocks} - 1)) AS other")
@@ -153,3 +163,4 @@ def _rectangular_tiles(postings: DataFrame, bucket_key: list[str]) -> DataFrame:
             f"if({is_left}, other, own) AS tile_column",
         )
     )
+    return tiled, measured.get["work"]

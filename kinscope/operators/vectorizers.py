@@ -1,8 +1,8 @@
 """Vectorizers, and the registry through which jobs find them.
 
-A vectorizer turns a ``Collection`` into entries: the collection's key columns, ``dim`` (a string or
-number) and ``weight``, with at most one row per document and dimension. It may add ``dim_count``,
-the number of documents having the dimension, if it has counted them anyway.
+A vectorizer turns a ``Collection`` into sparse vectors that keep its key columns, in either form of
+``operators.packing``. Entries are the easier one to write: ``dim`` (a string or number) and ``weight``,
+with at most one row per document and dimension.
 """
 
 from collections.abc import Callable
@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from kinscope.functions.text import tokens, total_length
 from kinscope.functions.values import has_text_form, quoted, value_length
 from kinscope.operators.lookup import lookup
+from kinscope.operators.packing import entries_of
+from kinscope.operators.partitioning import partition_stored
 from kinscope.operators.registry import Registry
 from kinscope.sources.collection import ROW_KEY, Collection
 from kinscope.sources.selection import searchable_text
@@ -53,40 +55,43 @@ def field_lengths(collection: Collection) -> DataFrame:
 
 
 def term_counts(collection: Collection) -> DataFrame:
-    """One dimension per token of the searchable text, weighing how often it occurs."""
-    words = F.explode(tokens(searchable_text(collection.documents))).alias("dim")
-    occurrences = collection.rows().select(*collection.keys, words)
-    return occurrences.groupBy(*collection.keys, "dim").agg(F.expr("count(*) AS weight"))
+    """One dimension per token of the searchable text, weighing how often it occurs.
+
+    Tokens are counted as runs in each document's sorted list, so they are never shuffled.
+    """
+    words = F.sort_array(tokens(searchable_text(collection.documents)))
+    run_ends = "filter(sequence(1, size(words)), n -> n = size(words) OR words[n] != words[n - 1])"
+    # Generating the list, unlike projecting it, keeps the filter from tokenizing a second time.
+    return (
+        collection.rows()
+        .select(*collection.keys, F.explode_outer(F.array(words)).alias("words"))
+        .where("size(words) > 0")
+        .selectExpr("*", f"{run_ends} AS ends")
+        .selectExpr(
+            *collection.keys,
+            "transform(ends, n -> words[n - 1]) AS dims",
+            "transform(ends, (n, run) -> double(n - if(run = 0, 0, ends[run - 1]))) AS weights",
+        )
+    )
 
 
 def term_statistics(collection: Collection) -> DataFrame:
     """Per document and ``token``: its count ``tf``, ``df`` and ``weight`` = tf * ln(N / df).
 
-    N counts the documents that have any token, and ``df`` those that have this one.
+    N counts the documents that have any token, and ``df`` those that have this one. Rows come
+    partitioned by document as long as the vocabulary is small enough to broadcast.
     """
-    distinct = F.array_distinct(tokens(searchable_text(collection.documents)))
-    # Every document with tokens also gets the empty token, whose frequency is then N.
-    frequencies = store(
-        collection.rows()
-        .select(distinct.alias("words"))
-        .selectExpr("explode(if(size(words) > 0, array_append(words, ''), words)) AS dim")
-        .groupBy("dim")
-        .agg(F.expr("count(*) AS df")),
-        n_docs="coalesce(max(df), 0)",
-    )
-    return lookup(term_counts(collection), frequencies, "dim").selectExpr(
-        *collection.keys,
-        "dim AS token",
-        "weight AS tf",
-        "df",
-        f"weight * ln({frequencies.metrics['n_docs']}D / df) AS weight",
+    counts = store(term_counts(collection))
+    frequencies = counts.frame.selectExpr("explode(dims) AS dim").groupBy("dim").agg(F.expr("count(*) AS df"))
+    entries = entries_of(partition_stored(counts, *collection.keys))
+    return lookup(entries, frequencies, "dim").selectExpr(
+        *collection.keys, "dim AS token", "bigint(weight) AS tf", "df", f"weight * ln({counts.rows}D / df) AS weight"
     )
 
 
 def tfidf(collection: Collection) -> DataFrame:
     """One dimension per token, weighing rare tokens more than common ones."""
-    statistics = term_statistics(collection)
-    return statistics.selectExpr(*collection.keys, "token AS dim", "weight", "df AS dim_count")
+    return term_statistics(collection).selectExpr(*collection.keys, "token AS dim", "weight")
 
 
 VECTORIZERS: Registry[Vectorizer] = Registry(

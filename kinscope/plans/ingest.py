@@ -13,7 +13,7 @@ from kinscope.sources.collection import Collection
 from kinscope.sources.responses import delivered_documents, latest_documents, rejects, store_pages
 from kinscope.sources.tables import FIELD_MAP
 from kinscope.sources.vectors import SOUND, check_vectors
-from kinscope.storage.scratch import materialize
+from kinscope.storage.scratch import scratch_table
 from kinscope.storage.tables import KeyedTable
 
 _DOCUMENTS = f"scan_id bigint, id string, doc_fields {FIELD_MAP}, response_id bigint, position int"
@@ -45,7 +45,7 @@ def compare_scans(
     pages = store_pages(responses)
     rejects(pages).distinct().write.parquet(f"{new_folder}/quarantine")
     documents = Collection(latest_documents(pages), fields, ("scan_id", "id"))
-    pairs = materialize(similar_pairs(pack(field_lengths(documents)), threshold, within=["scan_id"]))
+    pairs = scratch_table(similar_pairs(pack(field_lengths(documents)), threshold, within=["scan_id"]))
     write_pair_lines(pairs, f"{new_folder}/pairs", apart_by=["scan_id"])
     return pairs
 

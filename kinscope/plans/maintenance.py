@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from kinscope.operators.dictionary import build_dictionary, new_dimensions, numbered_vectors
 from kinscope.operators.lookup import lookup, part_of
-from kinscope.operators.packing import dimension_counts, pack
+from kinscope.operators.packing import gather
 from kinscope.operators.sparse_join import similar_pairs
 from kinscope.operators.vectorizers import field_lengths
 from kinscope.plans.similarity import DEFAULT_THRESHOLD
@@ -17,7 +17,7 @@ from kinscope.sources.changes import additions, broken_changes, changes
 from kinscope.sources.collection import Collection
 from kinscope.sources.tables import SCHEMAS
 from kinscope.storage.scratch import materialize, store
-from kinscope.storage.tables import KeyedTable, PartTable
+from kinscope.storage.tables import KeyedTable
 
 
 class FieldDictionary:
@@ -72,7 +72,6 @@ class IndexCopy:
 class PairTable:
     """The similar pairs of an index, refreshed by comparing only the documents that changed.
 
-    The order of dimensions is fixed at creation, so stored vectors never need packing again.
     Open a folder with the same ``fields`` and ``threshold`` every time.
     """
 
@@ -83,7 +82,6 @@ class PairTable:
         spark = fields.sparkSession
         self._fields = fields
         self._threshold = threshold
-        self._order = PartTable(spark, f"{folder}/order", "dim string, dim_count bigint")
         # Deleted documents and zero vectors have null ``dims``; a removed pair has a null ``score``.
         self.vectors = KeyedTable(spark, f"{folder}/vectors", self._VECTORS, ["id"], ["doc_version"])
         self.pairs = KeyedTable(spark, f"{folder}/pairs", self._PAIRS, ["id_a", "id_b"], ["revision"])
@@ -92,8 +90,6 @@ class PairTable:
         """Compare all documents of a snapshot, unless the table exists already."""
         if self.pairs.has("snapshot"):
             return
-        counts = dimension_counts(field_lengths(Collection(documents, self._fields)))
-        self._order.append("snapshot", counts.frame)
         self.vectors.append("snapshot", self._vectorize(documents))
         found = similar_pairs(self._joinable(self.vectors.read()), self._threshold)
         self.pairs.append("snapshot", found.selectExpr("*", "0 AS revision"))
@@ -133,9 +129,9 @@ class PairTable:
         return self.pairs.read().where("score IS NOT NULL").drop("revision")
 
     def _vectorize(self, documents: DataFrame) -> DataFrame:
-        vectors = pack(field_lengths(Collection(documents, self._fields)), order=self._order.stored())
-        return documents.select("id", "doc_version").join(vectors.drop("n_private"), "id", "left")
+        vectors = gather(field_lengths(Collection(documents, self._fields)))
+        return documents.select("id", "doc_version").join(vectors, "id", "left")
 
     @staticmethod
     def _joinable(vectors: DataFrame) -> DataFrame:
-        return vectors.where("dims IS NOT NULL").selectExpr("id", "dims", "weights", "0 AS n_private")
+        return vectors.where("dims IS NOT NULL").select("id", "dims", "weights")

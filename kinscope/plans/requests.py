@@ -26,7 +26,7 @@ from kinscope.sinks.tree import write_tree
 from kinscope.sources.collection import Collection
 from kinscope.sources.selection import MATCH_ALL, match_queries
 from kinscope.storage.files import OwnFolder, SharedPath
-from kinscope.storage.scratch import materialize
+from kinscope.storage.scratch import materialize, scratch_table
 
 
 def check_requests(requests: DataFrame) -> DataFrame:
@@ -96,7 +96,7 @@ def run_requests(collection: Collection, requests: DataFrame, new_folder: str) -
 
 def _write_lines(spark: SparkSession, vectors: DataFrame, runs: DataFrame, root: str) -> DataFrame:
     """Write all runs' lines in one pass and move each run's folder into place; count the pairs."""
-    pairs = materialize(similar_pairs(vectors, "threshold", within=["run"]))
+    pairs = scratch_table(similar_pairs(vectors, "threshold", within=["run"]))
     staging = OwnFolder(spark, f"{root}/_staging-{uuid.uuid4().hex}")
     write_pair_lines(pairs, f"{staging}/lines", apart_by=["run"])
     for run, out_path in runs.toLocalIterator():

@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinscope.kernels.reducers import AllMatches
+from kinscope.operators.filing import prefix_buckets
 from kinscope.operators.measures import MEASURES
 from kinscope.operators.packing import pack
-from kinscope.operators.sparse_join import prefix_buckets, sparse_join
+from kinscope.operators.tiles import join_buckets
 from kinscope.operators.vectorizers import VECTORIZERS
 from kinscope.plans.similarity import DEFAULT_MEASURE, DEFAULT_THRESHOLD, DEFAULT_VECTORIZER
 from kinscope.sources.collection import Collection
@@ -53,7 +54,9 @@ class ResumableRun:
         for unit in chosen:
             with scratch_scope():
                 share = F.expr(f"pmod(bucket, {self.units}) = {unit}")
-                found = sparse_join(vectors, None, AllMatches(), self.threshold, measure=measure, only_buckets=share)
+                found = join_buckets(
+                    vectors, None, AllMatches(), threshold=self.threshold, measure=measure, only_buckets=share
+                )
                 pairs.append(f"unit-{unit}", found.drop("dot"))
         if chosen == waiting and not self.is_complete(spark):
             self._complete_marker(spark).write_text("")
@@ -85,7 +88,8 @@ class ResumableRun:
             measure = MEASURES.require(self.measure)
             with scratch_scope():
                 vectors = pack(VECTORIZERS.require(self.vectorizer)(collection), measure)
-                table.append("vectors", vectors.withColumn("buckets", prefix_buckets(self.threshold, measure)))
+                buckets = prefix_buckets(vectors, None, self.threshold, measure)
+                table.append("vectors", vectors.withColumn("buckets", buckets))
         elif record.read_text() != options:
             raise ValueError(f"the run in {self.folder} was started with {record.read_text()}")
         return table.read()

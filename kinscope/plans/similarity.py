@@ -18,7 +18,7 @@ from kinscope.sources.exports import read_export
 from kinscope.sources.paged import PageSource, scan_pages
 from kinscope.sources.selection import MATCH_ALL
 from kinscope.storage.files import SharedPath
-from kinscope.storage.scratch import materialize
+from kinscope.storage.scratch import scratch_table
 
 # What a run does unless it is told otherwise.
 DEFAULT_VECTORIZER = "simple"
@@ -74,7 +74,7 @@ class SimilarityJob:
         if self.format == "cluster":
             write_tree(spark, cluster_tree(vectors, threshold, measure).collect(), self.out)
             return read_tree(spark, self.out)
-        pairs = materialize(similar_pairs(vectors, threshold, measure=measure))
+        pairs = scratch_table(similar_pairs(vectors, threshold, measure=measure))
         write_pair_lines(pairs, self.out)
         return pairs.select("*", pair_line())
 
@@ -93,10 +93,10 @@ class SimilarityJob:
     def _read(self, spark: SparkSession) -> DataFrame:
         """The source as Parquet, so that a service or a text export is gone through only once."""
         if not isinstance(self.source, str):
-            return materialize(scan_pages(spark, self.source, self.query).to(self.source.schema))
+            return scratch_table(scan_pages(spark, self.source, self.query).to(self.source.schema))
         if not self.schema:
             return spark.read.parquet(self.source)
         export = read_export(spark, self.source, self.schema, self.id_column)
         if problem := export.problems.first():
             raise ValueError(f"{problem.file} has an unusable line ({problem.reason}): {problem.line}")
-        return materialize(export.documents)
+        return scratch_table(export.documents)

@@ -31,4 +31,8 @@ def check_vectors(vectors: DataFrame) -> DataFrame:
 def given_vectors(collection: Collection) -> DataFrame:
     """The vectorizer for documents that are vectors already. Faulty ones are left out."""
     sound = check_vectors(collection.rows()).where(f"status = '{SOUND}'")
-    return sound.selectExpr(*collection.keys, "inline(arrays_zip(directions, magnitudes)) AS (dim, weight)")
+    return sound.selectExpr(
+        *collection.keys,
+        "filter(directions, (direction, position) -> magnitudes[position] != 0) AS dims",
+        "filter(magnitudes, magnitude -> magnitude != 0) AS weights",
+    )

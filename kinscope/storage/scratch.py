@@ -1,12 +1,12 @@
-"""Intermediate results, written to the cluster's shared checkpoint folder.
+"""Intermediate results, kept in the cluster's shared checkpoint folder.
 
-A written table cuts lineage, survives the loss of any executor, can be read column by column,
-and has a known size on which to base the choice of a join.
+A stored result cuts lineage, survives the loss of any executor, and has a measured size on which
+to base the choice of a join.
 """
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass
@@ -15,6 +15,7 @@ from typing import Any
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from kinscope.functions.values import row_bytes
 from kinscope.storage.files import OwnFolder
 
 _scoped_folders: ContextVar[list[OwnFolder] | None] = ContextVar("scoped_folders", default=None)
@@ -26,38 +27,37 @@ class Stored:
 
     frame: DataFrame
     rows: int
-    file_bytes: int
+    bytes: float
     metrics: dict[str, Any]
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``; only a local session may go without one."""
+    """The checkpoint folder under ``spark.checkpoint.dir``; only a local session may go without one."""
     context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder:
-        return folder.rstrip("/")
-    if not context.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="kinscope-"))
+    if not context.getCheckpointDir():
+        folder = spark.conf.get("spark.checkpoint.dir", None)
+        if not folder and not context.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
+        context.setCheckpointDir(folder or str(_own_folder(spark, tempfile.gettempdir(), "local")))
     return context.getCheckpointDir()
 
 
-def _new_folder(spark: SparkSession, label: str) -> OwnFolder:
-    folder = OwnFolder(spark, f"{shared_folder(spark)}/kinscope-{label}-{uuid.uuid4().hex}")
-    scope = _scoped_folders.get()
-    if scope is not None:
-        scope.append(folder)
-    return folder
+def _own_folder(spark: SparkSession, parent: str, label: str) -> OwnFolder:
+    return OwnFolder(spark, f"{parent}/kinscope-{label}-{uuid.uuid4().hex}")
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new, empty shared folder that lasts until the application or ``scratch_scope`` ends."""
-    return str(_new_folder(spark, label))
+    folder = _own_folder(spark, shared_folder(spark), label)
+    scope = _scoped_folders.get()
+    if scope is not None:
+        scope.append(folder)
+    return str(folder)
 
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Free the scratch folders made inside the block, so that long-running jobs stay small."""
+    """Free everything stored inside the block when it ends, so that long-running jobs stay small."""
     folders: list[OwnFolder] = []
     token = _scoped_folders.set(folders)
     try:
@@ -68,23 +68,39 @@ def scratch_scope() -> Iterator[None]:
             folder.discard()
 
 
-def write_measured(frame: DataFrame, new_folder: str, **metrics: str) -> dict[str, Any]:
-    """Write Parquet; return ``rows`` and the given SQL aggregates, measured in the same pass."""
-    observation = Observation()
-    measured = [F.expr(f"{sql} AS {name}") for name, sql in {"rows": "count(*)", **metrics}.items()]
-    frame.observe(observation, *measured).write.parquet(new_folder, mode="append")
-    return observation.get
-
+def scratch_table(frame: DataFrame) -> DataFrame:
+    """Compute ``frame`` once into Parquet files.
 
-def store(frame: DataFrame, **metrics: str) -> Stored:
-    """Compute ``frame`` once into a scratch table, measuring it on the way."""
+    That is slower to start than a checkpoint, but compact and readable by column, which suits
+    large results. It also suits the state of a loop: Spark takes a table's size from its files,
+    while a checkpoint inherits an estimate that would multiply with every step.
+    """
     spark = frame.sparkSession
-    folder = _new_folder(spark, "step")
-    measured = write_measured(frame, str(folder), **metrics)
-    written = spark.read.schema(frame.schema).parquet(str(folder))
-    return Stored(written, measured["rows"], folder.size(), measured)
+    folder = scratch_folder(spark, "step")
+    frame.write.parquet(folder, mode="append")
+    return spark.read.schema(frame.schema).parquet(folder)
 
 
 def materialize(frame: DataFrame) -> DataFrame:
-    """Compute ``frame`` once, for plans that read it several times."""
-    return store(frame).frame
+    """Compute ``frame`` once, for plans that read it several times.
+
+    This is a checkpoint, except inside a ``scratch_scope``, which can only free tables.
+    """
+    if _scoped_folders.get() is not None:
+        return scratch_table(frame)
+    shared_folder(frame.sparkSession)
+    return frame.checkpoint()
+
+
+def observed(frame: DataFrame, **metrics: str) -> tuple[DataFrame, Observation]:
+    """``frame``, set up to measure the given SQL aggregates in the pass that computes it."""
+    observation = Observation()
+    return frame.observe(observation, *(F.expr(f"{sql} AS {name}") for name, sql in metrics.items())), observation
+
+
+def store(frame: DataFrame, keep: Callable[[DataFrame], DataFrame] = materialize, /, **metrics: str) -> Stored:
+    """Compute ``frame`` once with ``keep``, measuring its size and the given SQL aggregates on the way."""
+    size = f"coalesce(sum({row_bytes(frame.schema)}), 0)"
+    measuring, observation = observed(frame, rows="count(*)", bytes=size, **metrics)
+    kept, measured = keep(measuring), dict(observation.get)
+    return Stored(kept, measured.pop("rows"), measured.pop("bytes"), measured)

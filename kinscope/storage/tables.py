@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from kinscope.operators.ranking import first_per_group
 from kinscope.storage.files import SharedPath
-from kinscope.storage.scratch import Stored, write_measured
+from kinscope.storage.scratch import observed
 
 # A keyed table is rewritten as one part when it has more than this many.
 MAX_PARTS = 64
@@ -60,12 +60,6 @@ class PartTable:
     def read(self) -> DataFrame:
         return self._read(self.parts())
 
-    def stored(self) -> Stored:
-        """The table with its size, for use as a lookup table."""
-        rows = self.read()
-        file_bytes = sum((self._folder / "data" / str(part)).size() for part in self.parts())
-        return Stored(rows, rows.count(), file_bytes, {})
-
     def append(self, name: str, rows: DataFrame) -> None:
         self._write(name, _ADDED, rows)
 
@@ -82,8 +76,9 @@ class PartTable:
         if any(part.name == name for part in history):
             return
         part = Part(f"{len(history):010d}", kind, uuid.uuid4().hex, name)
-        written = write_measured(rows, f"{self._folder}/data/{part}")
-        if commit_empty or written["rows"]:
+        counting, written = observed(rows, rows="count(*)")
+        counting.write.parquet(f"{self._folder}/data/{part}")
+        if commit_empty or written.get["rows"]:
             (self._folder / "commits" / str(part)).write_text("")
 
 

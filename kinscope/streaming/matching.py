@@ -5,15 +5,15 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kinscope.operators.packing import gather, pack
 from kinscope.operators.ranking import first_per_group
-from kinscope.operators.packing import dimension_counts, pack
-from kinscope.operators.sparse_join import prefix_buckets, similar_pairs
+from kinscope.operators.sparse_join import similar_pairs
 from kinscope.operators.vectorizers import field_lengths
 from kinscope.plans.similarity import DEFAULT_THRESHOLD
 from kinscope.sources.changes import additions
 from kinscope.sources.collection import Collection
 from kinscope.sources.tables import FIELD_MAP
-from kinscope.storage.scratch import scratch_scope, store
+from kinscope.storage.scratch import materialize, store
 from kinscope.storage.tables import KeyedTable, PartTable
 from kinscope.streaming.feed import FeedJob
 
@@ -21,12 +21,12 @@ from kinscope.streaming.feed import FeedJob
 class ArrivalMatches(FeedJob):
     """Reports which documents of a fixed index every added document resembles.
 
-    The index is vectorized and filed into buckets once. A batch then shuffles only the index
-    vectors that share a bucket with one of its arrivals.
+    The index is vectorized once. A batch then shuffles only the index vectors that share a bucket
+    with one of its arrivals.
     """
 
     _MATCHES = "doc_version bigint, id string, match_id string, score double"
-    _INDEX = "id string, dims array<string>, weights array<double>, buckets array<bigint>"
+    _INDEX = "id string, dims array<string>, weights array<double>"
 
     def __init__(self, index: Collection, folder: str, threshold: float = DEFAULT_THRESHOLD):
         super().__init__(index.documents.sparkSession, folder)
@@ -34,21 +34,15 @@ class ArrivalMatches(FeedJob):
         self._threshold = threshold
         self.matches = PartTable(self.spark, f"{folder}/matches", self._MATCHES)
         self._index = PartTable(self.spark, f"{folder}/index", self._INDEX)
-        order = PartTable(self.spark, f"{folder}/order", "dim string, dim_count bigint")
-        with scratch_scope():
-            if not order.has("snapshot"):
-                order.append("snapshot", dimension_counts(field_lengths(index)).frame)
-            self._order = order.stored()
-            if not self._index.has("snapshot"):
-                vectors = pack(field_lengths(index), order=self._order)
-                self._index.append("snapshot", vectors.withColumn("buckets", prefix_buckets(threshold)))
+        self._index.append("snapshot", gather(field_lengths(index)))
 
     def prepare(self, feed: DataFrame) -> DataFrame:
         return additions(feed).select("doc_version", "id", "doc_fields").dropDuplicates(["doc_version"])
 
     def process(self, batch: DataFrame, name: str) -> None:
-        arrivals = Collection(store(batch).frame, self._fields, ("doc_version", "id"))
-        vectors = pack(field_lengths(arrivals), order=self._order)
+        # A batch advances the state when it is computed, so all of it must be, whatever follows.
+        arrivals = Collection(materialize(batch), self._fields, ("doc_version", "id"))
+        vectors = pack(field_lengths(arrivals))
         found = similar_pairs(vectors, self._threshold, others=self._index.read(), carry=["doc_version"])
         self.matches.append(
             name, found.selectExpr("doc_version_a AS doc_version", "id_a AS id", "id_b AS match_id", "score")

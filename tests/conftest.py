@@ -6,7 +6,7 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from kinscope.operators import components, dense_join, graph, lookup, neighbours, profiling, tiles, tree
+from kinscope.operators import components, dense_join, filing, graph, lookup, neighbours, profiling, tiles, tree
 from kinscope.session import build_session
 from kinscope.storage import tables as stored_tables
 from tests.awkward import write_awkward_tables
@@ -21,7 +21,8 @@ SMALL_LIMITS = [
     (graph, "MAX_TASK_NODES", 9),
     (neighbours, "MAX_PLAIN_COPIES", 5),
     (dense_join, "CELL_ROWS", 12),
-    (dense_join, "PAIRS_PER_SHUFFLED_ROW", 0),
+    (tiles, "PAIRS_PER_SHUFFLED_ROW", 0),
+    (filing, "MAX_RANKED_DIMENSIONS", 20),
     (profiling, "SLICE_ENTRIES", 2),
     (tree, "FIRST_ATTEMPT_ROWS", 10),
     (stored_tables, "MAX_PARTS", 2),
