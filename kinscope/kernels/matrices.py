@@ -1,6 +1,7 @@
 """Arrow list columns as matrices, and the products of their rows."""
 
 from collections.abc import Callable
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
@@ -11,6 +12,7 @@ import pyarrow.compute as pc
 _DENSE_SHARE = 1 / 200
 _DENSE_COLUMNS_AT_ONCE = 2048
 _PRODUCTS_AT_ONCE = 1 << 22
+_OUTLINE_WIDTH = 128
 
 # What two weights of one dimension add to the product of their vectors.
 Overlap = Callable[[np.ndarray, np.ndarray], np.ndarray]
@@ -18,7 +20,7 @@ Overlap = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 def dense_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A non-empty column of equally long lists, one matrix row per list."""
-    return flattened(lists).reshape(len(lists), -1)
+    return flattened(lists).astype(np.float64, copy=False).reshape(len(lists), -1)
 
 
 def list_column(matrix: np.ndarray) -> pa.ListArray:
@@ -26,10 +28,10 @@ def list_column(matrix: np.ndarray) -> pa.ListArray:
     return ragged_column(np.full(len(matrix), matrix.shape[1]), matrix.ravel())
 
 
-def ragged_column(lengths: np.ndarray, values: np.ndarray) -> pa.ListArray:
+def ragged_column(lengths: np.ndarray, values: np.ndarray | pa.Array, is_null: np.ndarray | None = None) -> pa.ListArray:
     """``values`` cut into consecutive lists of the given lengths."""
     offsets = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
-    return pa.ListArray.from_arrays(offsets, values)
+    return pa.ListArray.from_arrays(offsets, values, mask=None if is_null is None else pa.array(is_null))
 
 
 def list_starts(lists: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
@@ -78,14 +80,17 @@ class Entries(NamedTuple):
     def take(self, which: np.ndarray) -> "Entries":
         return Entries(self.row[which], self.column[which], self.value[which])
 
+    def within(self, is_chosen: np.ndarray) -> "Entries":
+        """The entries in the chosen columns."""
+        return self.take(np.flatnonzero(is_chosen[self.column]))
+
     def dense(self, height: int, columns: np.ndarray, width: int) -> np.ndarray:
         """The chosen ``columns`` out of ``width``, as a full matrix."""
-        position = np.full(width, -1)
+        position = np.full(width, len(columns), dtype=np.int32)
         position[columns] = np.arange(len(columns))
-        chosen = self.take(position[self.column] >= 0)
-        matrix = np.zeros((height, len(columns)))
-        matrix[chosen.row, position[chosen.column]] = chosen.value
-        return matrix
+        matrix = np.zeros((height, len(columns) + 1))
+        matrix[self.row, position[self.column]] = self.value
+        return matrix[:, :-1]
 
 
 class DenseRows:
@@ -95,6 +100,11 @@ class DenseRows:
         self.matrix = dense_matrix(weights)
         self.squares = np.einsum("ij,ij->i", self.matrix, self.matrix)
 
+    @cached_property
+    def outlines(self) -> np.ndarray:
+        """Single-precision rows whose products are the cosines."""
+        return unit_rows(self.matrix).astype(np.float32)
+
     def products(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The dot product of every ``left`` row with every ``right`` row."""
         return self.matrix[left] @ self.matrix[right].T
@@ -107,15 +117,24 @@ class SparseRows:
         self._overlap = overlap
         self.starts, self.lengths = list_starts(dims)
         codes = pc.dictionary_encode(pc.list_flatten(dims).combine_chunks())
-        self.columns = codes.indices.to_numpy()
-        self.values = np.ones(len(self.columns)) if weights is None else flattened(weights)
-        owners = np.repeat(np.arange(len(dims)), self.lengths)
-        self.squares = np.bincount(owners, overlap(self.values, self.values), len(dims))
-
-    def entries(self, rows: np.ndarray) -> Entries:
-        lengths = self.lengths[rows]
-        cells = ranges(self.starts[rows], lengths)
-        return Entries(np.repeat(np.arange(len(rows)), lengths), self.columns[cells], self.values[cells])
+        self._width = len(codes.dictionary)
+        values = np.ones(len(codes)) if weights is None else flattened(weights)
+        self._all = Entries(np.repeat(np.arange(len(dims)), self.lengths), codes.indices.to_numpy().astype(int), values)
+        with np.errstate(over="ignore"):
+            self.squares = np.bincount(self._all.row, overlap(values, values), len(dims))
+
+    @cached_property
+    def outlines(self) -> np.ndarray:
+        """Short dense rows whose products are at least the cosines.
+
+        Dimensions are folded into a few groups, each represented by its norm. By the Cauchy-Schwarz
+        inequality that can only raise a dot product.
+        """
+        row, column, value = self._all
+        with np.errstate(all="ignore"):
+            shares = value**2 / self.squares[row]
+        groups = np.bincount(row * _OUTLINE_WIDTH + column % _OUTLINE_WIDTH, shares, len(self.starts) * _OUTLINE_WIDTH)
+        return np.sqrt(groups.reshape(-1, _OUTLINE_WIDTH), dtype=np.float32)
 
     def products(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The dot product of every ``left`` row with every ``right`` row.
@@ -123,10 +142,12 @@ class SparseRows:
         Dimensions that many rows have go through a matrix product; the others are added up
         product by product, so the cost does not grow with the size of the vocabulary.
         """
-        a, b = self.entries(left), self.entries(right)
-        used, column = np.unique(np.concatenate([a.column, b.column]), return_inverse=True)
-        a, b = a._replace(column=column[: len(a.row)]), b._replace(column=column[len(a.row) :])
-        width = len(used)
+        a, b = self._entries(left), self._entries(right)
+        # Renumber the columns by where they last occur in ``a``; all that ``a`` lacks share the last number.
+        width = len(a.row) + 1
+        number = np.full(self._width, width - 1, dtype=np.int32)
+        number[a.column] = np.arange(width - 1)
+        a, b = (entries._replace(column=number[entries.column].astype(int)) for entries in (a, b))
         touched = np.bincount(a.column, minlength=width) * np.bincount(b.column, minlength=width)
         is_common = (touched > _DENSE_SHARE * len(left) * len(right)) & (self._overlap is np.multiply)
 
@@ -140,13 +161,18 @@ class SparseRows:
             result += slab
         is_rare = (touched > 0) & ~is_common
         if is_rare.any():
-            _add_products(result, a.take(is_rare[a.column]), b.take(is_rare[b.column]), self._overlap)
+            _add_products(result, a.within(is_rare), b.within(is_rare), self._overlap)
         return result
 
+    def _entries(self, rows: np.ndarray) -> Entries:
+        lengths = self.lengths[rows]
+        cells = ranges(self.starts[rows], lengths)
+        return Entries(np.repeat(np.arange(len(rows)), lengths), self._all.column[cells], self._all.value[cells])
+
 
 def _add_products(result: np.ndarray, a: Entries, b: Entries, overlap: Overlap) -> None:
     """Add to ``result`` the product of every two entries in the same column."""
-    b = b.take(np.argsort(b.column, kind="stable"))
+    b = b.take(np.argsort(b.column))
     per_column = np.bincount(b.column)
     partners = per_column[a.column]
     first_partner = (np.cumsum(per_column) - per_column)[a.column]

@@ -31,21 +31,26 @@ class DimensionOrder(NamedTuple):
 
 
 class Postings(NamedTuple):
-    """By ascending ``row``: a ``bucket`` of that vector, and the ``parent`` it was split from (or 0)."""
+    """By ascending ``row``: a ``bucket`` of that vector, and the ``parent`` it was split from (or 0).
+
+    ``is_unfiled`` has one flag per vector, set where it would need too many buckets.
+    """
 
     row: np.ndarray
     bucket: np.ndarray
     parent: np.ndarray
+    is_unfiled: np.ndarray
 
 
 def prefix_postings(
-    hashes: pa.Array, shares: np.ndarray, slack: np.ndarray, order: DimensionOrder, split: np.ndarray
+    hashes: pa.Array, shares: np.ndarray, slack: np.ndarray, order: DimensionOrder, split: np.ndarray, most: float
 ) -> Postings:
     """File every vector under each dimension that may be the first it shares with a partner.
 
     ``shares`` is each entry's part of its vector's squared norm, and ``slack`` the part that a
     partner may lack. A bucket in ``split`` gives way to one per dimension that may be shared next.
-    The place after a vector's last dimension stands for sharing nothing more.
+    The place after a vector's last dimension stands for sharing nothing more. A vector gets at
+    ``most`` so many buckets, or none.
     """
     starts, lengths = list_starts(hashes)
     ends, rows = starts + lengths, np.arange(len(starts))
@@ -57,16 +62,19 @@ def prefix_postings(
 
     first = starts + order.is_complete * np.bincount(owner[rank == 0], minlength=len(rows))
     limit, bucket = skipped[starts] + slack + _SAFETY, np.zeros(len(rows), dtype=np.int64)
-    found = []
+    found, needed = [], np.zeros(len(rows))
     while len(rows):
         counts = np.maximum(np.minimum(np.searchsorted(skipped, limit), ends[rows] + 1) - first, 0)
+        needed += np.bincount(rows, counts, len(needed))
+        counts[needed[rows] > most] = 0
         place = ranges(first, counts)
         rows, limit, parent = (np.repeat(values, counts) for values in (rows, limit, bucket))
         is_end = place == ends[rows]
-        bucket = parent * _CHAIN + np.where(is_end, 1, dims[place])
+        bucket = (parent * _CHAIN + np.where(is_end, _CHAIN, dims[place])) // 2
         goes_on = np.isin(bucket, split) & ~is_end
         found.append(np.stack([rows, bucket, parent])[:, ~goes_on])
         rows, bucket, place = rows[goes_on], bucket[goes_on], place[goes_on]
         first, limit = place + 1, limit[goes_on] + shares[place]
     postings = np.concatenate(found, axis=1)
-    return Postings(*postings[:, np.argsort(postings[0], kind="stable")])
+    postings = postings[:, needed[postings[0]] <= most]
+    return Postings(*postings[:, np.argsort(postings[0], kind="stable")], needed > most)

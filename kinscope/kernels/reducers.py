@@ -13,8 +13,8 @@ import pyarrow as pa
 
 from kinscope.functions.scores import SCORE_SCALE
 from kinscope.kernels.graphs import spanning_forest
-from kinscope.kernels.matrices import ranks
-from kinscope.kernels.scoring import NO_MATCH, Matches, Tiles, score_levels
+from kinscope.kernels.matrices import SparseRows, ranks
+from kinscope.kernels.scoring import NO_MATCH, Matches, ScoreFunction, Tiles, score_block, score_levels
 
 _MATCHES_AT_ONCE = 1 << 16
 # Scores closer than this may round to the same level.
@@ -152,14 +152,17 @@ class BestPerRow:
                     is_later = rank[rows, None] < rank[None, block.right]
                     block = block._replace(is_match=block.is_match & is_later)
                 n_matches[rows] += block.is_match.sum(axis=1, dtype=np.int32)
-                if n_matches[rows].max() > self.count:
-                    found = _floor_of_best(block.match_scores(), self.count)
-                    floor[rows] = np.maximum(floor[rows], found)
-                yield block.matches(block.scores >= floor[rows, None] - _TIE_MARGIN)
+                good_enough = block.is_match & (block.scores >= floor[rows, None] - _TIE_MARGIN)
+                if np.count_nonzero(good_enough) > 2 * self.count * len(rows):
+                    floor[rows] = np.maximum(floor[rows], _floor_of_best(block.match_scores(), self.count))
+                    good_enough = block.scores >= floor[rows, None] - _TIE_MARGIN
+                yield block.matches(good_enough)
 
         def select(matches: Matches) -> Matches:
             ordered = matches.take(np.lexsort((rank[matches.b], -score_levels(matches.score), matches.a)))
             place = np.arange(len(ordered.a)) - np.searchsorted(ordered.a, ordered.a)
+            last = ordered.take(place == self.count - 1)
+            floor[last.a] = last.score
             return ordered.take(place < self.count)
 
         for best in _survivors(candidates(), select):
@@ -248,16 +251,24 @@ class PartnerTotals:
 
 @dataclass(frozen=True)
 class PartnerCounts:
-    """For each row and ``level``: ``n_partners``, the ``copies`` reaching that level's cutoff."""
+    """For each row and ``level``: ``n_partners``, the ``copies`` reaching that level's cutoff.
+
+    With a ``second_score``, cutoffs apply to that score of ``second_dims`` and ``second_weights``.
+    """
 
     cutoffs: tuple[float, ...] = (NO_MATCH,)
+    second_score: ScoreFunction | None = None
     values = "level bigint, n_partners bigint"
     carried = _from_first(["id", "copies"])
 
     def reduce(self, tiles: Tiles):
         copies = tiles.rows["copies"].to_numpy().astype(np.float64)
         counts = np.zeros((len(copies), len(self.cutoffs)))
+        if self.second_score:
+            second = SparseRows(tiles.rows["second_dims"], tiles.rows["second_weights"])
         for block in tiles.directed_blocks():
+            if self.second_score:
+                block = score_block(second, block.left, block.right, block.is_match, self.second_score, NO_MATCH)
             for level, cutoff in enumerate(self.cutoffs):
                 reaching = block.is_match & (block.scores >= cutoff)
                 counts[block.left, level] += reaching @ copies[block.right]
@@ -280,7 +291,7 @@ class ScoreHistogram:
         copies = tiles.rows["copies"].to_numpy()
         counts = np.zeros(self.bins, dtype=np.int64)
         for block in tiles.blocks():
-            bins = score_levels(block.scores).astype(np.int64) * self.bins // SCORE_SCALE
+            bins = ((block.scores + 0.5 / SCORE_SCALE) * self.bins).astype(np.int64)
             pairs = np.outer(copies[block.left], copies[block.right]) * block.is_match
             np.add.at(counts, bins.clip(0, self.bins - 1).ravel(), pairs.ravel())
         yield {"bin": np.arange(self.bins), "n_pairs": counts}

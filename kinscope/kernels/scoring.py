@@ -19,9 +19,20 @@ NO_MATCH = -np.inf
 _ROWS_AT_ONCE = 128
 _BLOCK_SIDE = 1024
 
+# Bounds computed in single precision may be this much too low.
+_SCREEN_MARGIN = 1e-3
+
 ScoreFunction = Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
 
 
+class Scoring(NamedTuple):
+    """What a task needs to know of a measure."""
+
+    score: ScoreFunction
+    overlap: Overlap
+    is_cosine: bool
+
+
 class Matches(NamedTuple):
     """Matching pairs, as row numbers of the task's table."""
 
@@ -96,22 +107,14 @@ class Tiles:
     and columns are in id order.
     """
 
-    def __init__(
-        self,
-        rows: pa.Table,
-        tile: np.ndarray,
-        score: ScoreFunction,
-        overlap: Overlap,
-        threshold: float | str,
-        symmetric: bool,
-    ):
+    def __init__(self, rows: pa.Table, tile: np.ndarray, scoring: Scoring, threshold: float | str, symmetric: bool):
         self.rows = rows
         self.symmetric = symmetric
         self.id_rank = ranks(rows["id"])
         self._tile = tile
-        self._score = score
+        self._scoring = scoring
         self._side = rows["side"].to_numpy()
-        self._vectors = vector_rows(rows, overlap)
+        self._vectors = vector_rows(rows, scoring.overlap)
         self._earlier = SparseRows(rows["earlier_buckets"])
         if isinstance(threshold, str):
             self._threshold = rows[threshold].to_numpy()
@@ -123,10 +126,10 @@ class Tiles:
         for run in group_runs(self._tile, self.id_rank):
             side = self._side[run]
             for left, right in product(_pieces(run[side != RIGHT]), _pieces(run[side != LEFT])):
-                candidates = self._candidates(left, right)
-                if candidates.any():
+                left, right = self._screened(left, right)
+                if len(left) and (candidates := self._candidates(left, right)).any():
                     threshold = self._threshold[left, None]
-                    yield score_block(self._vectors, left, right, candidates, self._score, threshold)
+                    yield score_block(self._vectors, left, right, candidates, self._scoring.score, threshold)
 
     def directed_blocks(self) -> Iterator[Block]:
         """Blocks in which every row that a match counts for appears on the left."""
@@ -143,6 +146,16 @@ class Tiles:
         swap = self.id_rank[a] > self.id_rank[b]
         return matches._replace(a=np.where(swap, b, a), b=np.where(swap, a, b))
 
+    def _screened(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Leave out the rows that a cheap upper bound on cosines shows to have no match in the block."""
+        floor = (self._threshold[left, None].clip(-2, 2) - _SCREEN_MARGIN).astype(np.float32)
+        if not (self._scoring.is_cosine and (floor > 0).any()):
+            return left, right
+        outlines = self._vectors.outlines
+        possible = outlines[left] @ outlines[right].T >= floor
+        possible[*np.intersect1d(left, right, assume_unique=True, return_indices=True)[1:]] = False
+        return left[possible.any(axis=1)], right[possible.any(axis=0)]
+
     def _candidates(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The pairs a block answers for: other ids, same tile, and no earlier bucket in common."""
         rank_left, rank_right = self.id_rank[left, None], self.id_rank[None, right]

@@ -6,13 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kinscope.functions.vectors import self_cosine
-from kinscope.kernels.reducers import AllMatches, PartnerCounts, PartnerTotals
+from kinscope.kernels.reducers import PartnerCounts, PartnerTotals
 from kinscope.kernels.scoring import NO_MATCH
 from kinscope.operators.copies import Copies
 from kinscope.operators.filing import prefix_buckets
 from kinscope.operators.lookup import lookup
-from kinscope.operators.pair_scores import with_cosine
+from kinscope.operators.measures import COSINE
 from kinscope.operators.sparse_join import sparse_join
+from kinscope.operators.tiles import join_buckets
+from kinscope.storage.scratch import materialize
 
 
 def partner_counts(
@@ -100,29 +102,24 @@ def label_affinity(vectors: DataFrame, label: str, threshold: float) -> DataFram
 def agreement_counts(first: DataFrame, second: DataFrame, threshold: float) -> DataFrame:
     """Given two vectors per ``id``, its partners by each and by both: ``n_first``, ``n_second``, ``n_both``.
 
-    Pairs that match both ways are found by joining the first vectors inside every bucket of the
-    second ones, so a crowd that is alike in only one respect is never paired up.
+    Only documents with partners of both kinds enter the last join. Its buckets combine those of
+    both vectors, so a crowd that is alike in only one respect is never paired up.
     """
-    by_first = match_counts(Copies(first), threshold).selectExpr("id", "n_partners AS n_first")
-    by_second = match_counts(Copies(second), threshold).selectExpr("id", "n_partners AS n_second")
-
-    scopes = F.array_distinct(prefix_buckets(second, None, threshold))
-    second_vectors = second.withColumn("scopes", scopes).selectExpr("id", "struct(dims, weights, scopes) AS second")
-    joint = Copies(first.join(second_vectors, "id"))
-    scoped = joint.distinct.selectExpr("*", "explode(second.scopes) AS scope")
-    candidates = (
-        sparse_join(scoped, None, AllMatches(("id", "copies", "second")), threshold, within=["scope"])
-        .where("scope = array_min(array_intersect(second_a.scopes, second_b.scopes))")
-        .drop("score", "dot")
-    )
+    by_first, by_second = (materialize(match_counts(Copies(vectors), threshold)) for vectors in (first, second))
+    matched = [vectors.where("n_partners > 0").select("id", "dims", "weights") for vectors in (by_first, by_second)]
+    one, other = (vectors.withColumn("buckets", prefix_buckets(vectors, None, threshold)) for vectors in matched)
+    joint = Copies(materialize(one.join(other.toDF("id", "second_dims", "second_weights", "second_buckets"), "id")))
+    combined = "flatten(transform(buckets, a -> transform(second_buckets, b -> xxhash64(a, b) DIV 2)))"
+    filed = joint.distinct.withColumn("buckets", F.expr(combined)).drop("second_buckets")
     partners = (
-        with_cosine(candidates, "second_a", "second_b")
-        .where(F.col("score") >= threshold)
-        .selectExpr("stack(2, id_a, copies_b, id_b, copies_a) AS (id, n_both)")
-        .unionByName(joint.distinct.where("copies > 1").selectExpr("id", "copies - 1 AS n_both"))
+        join_buckets(filed, None, PartnerCounts((threshold,), COSINE.score), threshold=threshold)
+        .select("id", "n_partners")
+        .union(joint.distinct.selectExpr("id", "copies - 1"))
     )
-    by_both = joint.to_members(partners.groupBy("id").agg(F.expr("sum(n_both) AS n_both")))
-
-    counts = by_first.unionByName(by_second, True).unionByName(by_both.select("id", "n_both"), True)
-    names = ("n_first", "n_second", "n_both")
-    return counts.groupBy("id").agg(*(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in names))
+    by_both = joint.to_members(partners.groupBy("id").agg(F.expr("sum(n_partners) AS n_partners")))
+    counts = (
+        by_first.selectExpr("id", "n_partners AS n_first", "0L AS n_second", "0L AS n_both")
+        .union(by_second.selectExpr("id", "0L", "n_partners", "0L"))
+        .union(by_both.selectExpr("id", "0L", "0L", "n_partners"))
+    )
+    return counts.groupBy("id").agg(*(F.sum(name).alias(name) for name in counts.columns[1:]))

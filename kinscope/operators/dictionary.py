@@ -31,7 +31,7 @@ def new_dimensions(dictionary: DataFrame, documents: DataFrame) -> DataFrame:
 
 def _all_fields(documents: DataFrame, dictionary: DataFrame) -> DataFrame:
     """At least one row per document; ``dim`` is null unless the row is an entry of its vector."""
-    fields = spread(documents, "id").selectExpr("id", "explode_outer(doc_fields) AS (field_name, field_values)")
+    fields = documents.selectExpr("id", "explode_outer(doc_fields) AS (field_name, field_values)")
     return lookup(fields, dictionary, "field_name", "left").select(
         "id",
         F.expr("if(field_values IS NOT NULL, dim, NULL) AS dim"),
@@ -49,7 +49,7 @@ def numbered_vectors(documents: DataFrame, dictionary: DataFrame) -> DataFrame:
     """One field-length vector per document: ``id``, ascending ``directions``, ``magnitudes``, ``norm``."""
     entries = "sort_array(collect_list(if(dim IS NOT NULL, struct(dim, magnitude), NULL)))"
     return (
-        _all_fields(documents, dictionary)
+        _all_fields(spread(documents, "id"), dictionary)
         .groupBy("id")
         .agg(F.expr(f"{entries} AS entries"))
         .selectExpr("id", "entries.dim AS directions", "entries.magnitude AS magnitudes")

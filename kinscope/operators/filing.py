@@ -7,8 +7,9 @@ is prefix filtering (Bayardo, Ma and Srikant, WWW 2007).
 
 With a fixed set of dimensions such buckets grow with the collection, and the pairs in them with
 its square. A crowded bucket is therefore split by the same argument, applied to the next shared
-dimension, wherever a counting pass shows that this saves work. The order and the splits only steer
-the work: no choice of them loses a pair.
+dimension, wherever a trial on a sample shows that this saves work. A very long vector, which would
+be copied to thousands of buckets, is instead left unfiled and compared with all others in blocks.
+The order, the splits and that choice only steer the work: none of them can lose a pair.
 """
 
 from collections.abc import Callable, Sequence
@@ -30,7 +31,12 @@ MAX_SPLITS_PER_PASS = 1 << 20
 MAX_SPLIT_PASSES = 3
 
 # A bucket is crowded if it holds more pairs than this for each of its rows.
-CROWDED_PAIRS_PER_ROW = 10_000
+CROWDED_PAIRS_PER_ROW = 25_000
+TRIAL_SHARE = 0.02
+
+# The number of buckets above which a vector is left unfiled depends on the collection, within these bounds.
+MIN_BUCKETS_TO_UNFILE = 256
+MAX_BUCKETS_TO_UNFILE = 16_384
 
 _NO_BUCKETS = np.zeros(0, dtype=np.int64)
 
@@ -64,8 +70,14 @@ class _Filing:
             self._vectors = left.selectExpr("*", "1 AS is_left").unionByName(right, allowMissingColumns=True)
             pairs = "double(count(is_left)) * (count(*) - count(is_left))"
         self._sizes = [F.expr("count(*) AS n_rows"), F.expr(f"{pairs} AS n_pairs")]
-        order, self._may_be_crowded = self._count_dimensions()
+        hashes, n_rows, n_pairs = self._count_dimensions()
+        by_hash = np.argsort(hashes)
+        order = DimensionOrder(hashes[by_hash], len(hashes) - by_hash, len(hashes) < MAX_RANKED_DIMENSIONS)
         self._order = self._context.broadcast(tuple(order))
+        self._may_be_crowded = (n_pairs > CROWDED_PAIRS_PER_ROW * n_rows).any()
+        load = max(n_rows.max(initial=0), n_rows.sum() / tiles.ENTRIES_PER_ROW)
+        copies_to_meet_all = load / tiles.PAIRS_PER_SHUFFLED_ROW + 2 * load / tiles.MAX_TILE_SIDE
+        self._most_buckets = np.clip(copies_to_meet_all, MIN_BUCKETS_TO_UNFILE, MAX_BUCKETS_TO_UNFILE)
 
     def buckets(self) -> Column:
         split = tried = _NO_BUCKETS
@@ -78,25 +90,21 @@ class _Filing:
             split, tried = np.append(split, worthwhile), np.append(tried, crowded["bucket"])
         return self._bucket_column(split)
 
-    def _count_dimensions(self) -> tuple[DimensionOrder, bool]:
-        """Order the dimensions by the pairs that share them, and tell whether any could fill a crowded bucket."""
+    def _count_dimensions(self) -> list[np.ndarray]:
+        """The hashes, rows and pairs of the shared dimensions, commonest first. A null one stands for all vectors."""
         shared = (
-            self._vectors.selectExpr("*", "explode(dims) AS dim")
+            self._vectors.selectExpr("*", "explode(array_append(dims, NULL)) AS dim")
             .groupBy(F.expr("xxhash64(dim) AS hash"))
             .agg(*self._sizes)
             .where("n_pairs > 0")
         )
-        commonest = _most_pairs(shared, MAX_RANKED_DIMENSIONS)
-        hashes, n_rows, n_pairs = (column.to_numpy() for column in commonest.columns)
-        by_hash = np.argsort(hashes)
-        order = DimensionOrder(hashes[by_hash], len(hashes) - by_hash, len(hashes) < MAX_RANKED_DIMENSIONS)
-        return order, bool((n_pairs > CROWDED_PAIRS_PER_ROW * n_rows).any())
+        return [column.to_numpy() for column in _most_pairs(shared, MAX_RANKED_DIMENSIONS).columns]
 
     def _crowded_buckets(self, split: np.ndarray) -> pa.Table:
-        """The crowded ``bucket`` values with their ``n_pairs``."""
-        postings = self._vectors.withColumn("bucket", F.explode_outer(self._bucket_column(split)))
-        totals = self._totals(postings, ["bucket"])
-        return _most_pairs(totals.where(f"n_pairs > {CROWDED_PAIRS_PER_ROW} * n_rows"), MAX_SPLITS_PER_PASS)
+        """The crowded ``bucket`` values with their ``n_pairs`` in the sample."""
+        postings = self._sample().withColumn("bucket", F.explode_outer(self._bucket_column(split)))
+        crowded = self._totals(postings, ["bucket"]).where(f"n_pairs > {TRIAL_SHARE * CROWDED_PAIRS_PER_ROW}D * n_rows")
+        return _most_pairs(crowded, MAX_SPLITS_PER_PASS)
 
     def _worth_splitting(self, split: np.ndarray, crowded: pa.Table) -> np.ndarray:
         """The crowded buckets whose parts cost less than they do. A crowd of near copies does not."""
@@ -105,11 +113,16 @@ class _Filing:
             lambda postings: pa.StructArray.from_arrays([postings.parent, postings.bucket], ["bucket", "part"]),
             "struct<bucket: bigint, part: bigint>",
         )
-        after = self._totals(self._vectors.select("*", F.inline_outer(parts)), ["bucket", "part"])
+        after = self._totals(self._sample().select("*", F.inline_outer(parts)), ["bucket", "part"])
         before = self._vectors.sparkSession.createDataFrame(crowded).selectExpr("bucket", "n_pairs AS n_pairs_before")
-        cheaper = after.join(before, "bucket").where(f"n_pairs + {tiles.PAIRS_PER_SHUFFLED_ROW} * n_rows < n_pairs_before")
+        cost = f"n_pairs + {TRIAL_SHARE * tiles.PAIRS_PER_SHUFFLED_ROW}D * n_rows"
+        cheaper = after.join(before, "bucket").where(f"{cost} < n_pairs_before")
         return cheaper.select("bucket").toArrow()["bucket"].to_numpy()
 
+    def _sample(self) -> DataFrame:
+        """Vectors to try splits on. Their buckets hold ``TRIAL_SHARE`` as many pairs per row as the real ones."""
+        return self._vectors.sample(TRIAL_SHARE, seed=0)
+
     def _totals(self, postings: DataFrame, meeting_key: list[str]) -> DataFrame:
         """Per ``bucket``: its ``n_rows``, and the ``n_pairs`` that agree in scope and ``meeting_key``."""
         sizes = postings.groupBy(*self._within, *meeting_key).agg(*self._sizes)
@@ -120,16 +133,17 @@ class _Filing:
         return self._column(split, lambda postings: postings.bucket, "bigint")
 
     def _column(self, split: np.ndarray, element: Callable[[Postings], pa.Array], element_type: str) -> Column:
-        """A list with one ``element`` per posting of each vector."""
+        """A list with one ``element`` per posting of each vector; null for an unfiled one."""
         order, splits = self._order, self._context.broadcast(split)
-        slack, overlap = self._measure.slack, self._measure.overlap
+        slack, overlap, most = self._measure.slack, self._measure.overlap, self._most_buckets
 
         def file_batch(hashes: pa.Array, weights: pa.Array, thresholds: pa.Array) -> pa.Array:
             squares, shares = squared_shares(weights, overlap)
             with np.errstate(all="ignore"):
                 allowed = np.nan_to_num(slack(thresholds.to_numpy(), squares) / squares, nan=-1)
-            postings = prefix_postings(hashes, shares, allowed, DimensionOrder(*order.value), splits.value)
-            return ragged_column(np.bincount(postings.row, minlength=len(hashes)), element(postings))
+            postings = prefix_postings(hashes, shares, allowed, DimensionOrder(*order.value), splits.value, most)
+            lengths = np.bincount(postings.row, minlength=len(hashes))
+            return ragged_column(lengths, element(postings), is_null=postings.is_unfiled)
 
         hashed_dims = F.expr("transform(dims, dim -> xxhash64(dim))")
         return F.arrow_udf(file_batch, f"array<{element_type}>")(hashed_dims, "weights", self._threshold)

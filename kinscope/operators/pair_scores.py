@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from kinscope.functions.vectors import cosine, dot_product, norm
 from kinscope.operators.lookup import lookup, part_of
 from kinscope.operators.packing import entries_of
+from kinscope.operators.partitioning import spread
 from kinscope.operators.vectorizers import Vectorizer
 from kinscope.sources.collection import Collection
 from kinscope.storage.scratch import store
@@ -46,21 +47,23 @@ def with_cosine(pairs: DataFrame, vector_a: str = "vector_a", vector_b: str = "v
     return pairs.withColumns(parts).withColumn("score", cosine("dot", "norm_a", "norm_b"))
 
 
-def score_pairs(pairs: DataFrame, collection: Collection, vectorizer: Vectorizer, known_only: bool = False) -> DataFrame:
+def score_pairs(
+    pairs: DataFrame, collection: Collection, vectorizer: Vectorizer, known_only: bool = False
+) -> DataFrame:
     """``with_cosine`` for a list of ``id_a`` and ``id_b``. Only the named documents are vectorized.
 
     A pair with an unknown id gets nulls, or with ``known_only`` no row.
     """
     named = replace(collection, documents=named_in(collection.documents, pairs))
     vectors = _vectors_by_id(named.documents, entries_of(vectorizer(named)))
-    return with_cosine(with_both_ends(pairs, vectors, "inner" if known_only else "left")).drop("vector_a", "vector_b")
+    with_vectors = with_both_ends(spread(pairs), vectors, "inner" if known_only else "left")
+    return with_cosine(with_vectors).drop("vector_a", "vector_b")
 
 
 def confusion_counts(judged: DataFrame, thresholds: Sequence[float]) -> DataFrame:
     """Per threshold, by its position ``level``: how well ``score`` predicts ``is_similar``."""
-    cutoffs = F.lit(list(thresholds))
-    reached = F.size(F.filter(cutoffs, lambda cutoff: F.col("score") >= cutoff))
-    outcomes = judged.groupBy("is_similar", reached.alias("n_reached")).count()
+    reached = " + ".join(f"if(score >= {threshold}D, 1, 0)" for threshold in thresholds)
+    outcomes = judged.groupBy("is_similar", F.expr(f"{reached} AS n_reached")).count()
     nothing = judged.sparkSession.sql("SELECT true AS is_similar, 0 AS n_reached, 0L AS count")
     cells = {
         "tp": "predicted AND is_similar",

@@ -16,8 +16,8 @@ from kinscope.storage.scratch import Stored, materialize
 
 GroupFunction = Callable[[pa.Table, np.ndarray], Iterator[pa.Table]]
 
-# A file cannot be split finer than its row groups, which are commonly this large.
-_ROW_GROUP_BYTES = 128 * 1024 * 1024
+# By default Spark cuts no file into smaller pieces than this.
+_MIN_SPLIT_BYTES = 4 * 1024 * 1024
 _TASKS_PER_CORE = 4
 _STORED_BYTES_PER_TASK = 32 * 1024 * 1024
 
@@ -33,13 +33,18 @@ def task_count(spark: SparkSession, wanted: float = 0) -> int:
     return max(cores, math.ceil(min(wanted, most)))
 
 
+def _splits(file: SharedPath) -> int:
+    """The number of tasks that can share the reading of a file."""
+    by_size = math.ceil(file.size() / _MIN_SPLIT_BYTES)
+    return min(by_size, file.row_groups()) if by_size > 2 and str(file).endswith(".parquet") else by_size
+
+
 def spread(rows: DataFrame, *unique_key: str) -> DataFrame:
-    """Shuffle an input whose files are too few and too small to occupy all cores."""
+    """Shuffle an input whose files would leave at least half the cores idle. A large input stays as it is."""
     spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
     files = rows.inputFiles()
-    splits_per_file = SharedPath(spark, unquote(files[0])).size() // _ROW_GROUP_BYTES + 1 if files else 0
-    if len(files) * splits_per_file >= cores:
+    if 2 * len(files) > cores or 2 * sum(_splits(SharedPath(spark, unquote(file))) for file in files) > cores:
         return rows
     return rows.repartition(cores, *unique_key)
 

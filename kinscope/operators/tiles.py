@@ -6,6 +6,7 @@ all rows becomes many even tasks. Each tile is scored as a matrix product and re
 A pair that shares several buckets counts only in the lowest, so results need no ``distinct``.
 """
 
+import math
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from kinscope.kernels.reducers import Reducer
-from kinscope.kernels.scoring import BOTH, LEFT, NO_MATCH, RIGHT, Tiles
+from kinscope.kernels.scoring import BOTH, LEFT, NO_MATCH, RIGHT, Scoring, Tiles
 from kinscope.operators.lookup import lookup
 from kinscope.operators.measures import COSINE, Measure
 from kinscope.operators.partitioning import map_groups, task_count
@@ -24,11 +25,21 @@ from kinscope.storage.scratch import observed, store
 # Bounds on the rows along one side of a tile. Long vectors count as several rows.
 MIN_TILE_SIDE = 1024
 MAX_TILE_SIDE = 8192
-_ENTRIES_PER_ROW = 128
+ENTRIES_PER_ROW = 128
 
 # Shuffling one row costs about as much as scoring this many pairs.
-PAIRS_PER_SHUFFLED_ROW = 1000
-_PAIRS_PER_TASK = 50_000_000
+PAIRS_PER_SHUFFLED_ROW = 4000
+_PAIRS_PER_TASK = 100_000_000
+_TILES_PER_CORE = 8
+
+# Rows without buckets meet all others in the two highest buckets. For each side of a join, these
+# are the buckets such a row gets, and the one that is added to every other row.
+_FIRST, _SECOND = 2**63 - 2, 2**63 - 1
+_RESERVED_BUCKETS = {
+    BOTH: (f"{_FIRST}, {_SECOND}", _SECOND),
+    LEFT: (f"{_FIRST}", _SECOND),
+    RIGHT: (f"{_FIRST}, {_SECOND}", _FIRST),
+}
 
 
 def join_buckets(
@@ -45,23 +56,20 @@ def join_buckets(
     """Score the pairs of different ids that share a bucket, and return what ``reducer`` keeps.
 
     Rows have ``id``, ``buckets`` (array of bigint), ``weights`` and, if sparse, ``dims``; no two
-    rows are equal. ``left`` is compared with ``right``, or with itself if that is None. Inputs are
-    read twice, so they should be cheap to compute.
+    rows are equal. A row whose ``buckets`` is null meets every row. ``left`` is compared with
+    ``right``, or with itself if that is None. Inputs are read twice, so they should be stored.
 
     ``threshold`` is a number or names a column of ``left``. Only rows that agree in the non-null
     ``within`` columns meet, and results about rows start with those columns. ``only_buckets``, a
     condition on ``bucket``, runs one share of the work. ``share_one_bucket`` promises that no pair
     has two buckets in common, which saves the check for it.
     """
-    if right is None:
-        postings = _postings(left, only_buckets, share_one_bucket)
-        tiled, work = _triangular_tiles(postings, [*within, "bucket"])
-    else:
-        sides = left.withColumn("side", F.lit(LEFT)).unionByName(
-            right.withColumn("side", F.lit(RIGHT)), allowMissingColumns=True
-        )
-        postings = _postings(sides, only_buckets, share_one_bucket)
-        tiled, work = _rectangular_tiles(postings, [*within, "bucket"])
+    postings = _postings(left, BOTH if right is None else LEFT, share_one_bucket)
+    if right is not None:
+        postings = postings.unionByName(_postings(right, RIGHT, share_one_bucket), allowMissingColumns=True)
+    if only_buckets is not None:
+        postings = postings.where(only_buckets)
+    tiled, work = _cut_into_tiles(postings, [*within, "bucket"])
 
     carried = reducer.carried
     if carried:
@@ -69,10 +77,10 @@ def join_buckets(
     input_types = {field.name: field.dataType for field in tiled.schema}
     values = StructType.fromDDL(reducer.values)
     fields = [StructField(name, input_types[column]) for name, (_, column) in carried.items()]
-    score, overlap, symmetric = measure.score, measure.overlap, right is None
+    scoring, symmetric = Scoring(measure.score, measure.overlap, measure is COSINE), right is None
 
     def reduce_tiles(rows: pa.Table, tile: np.ndarray) -> Iterator[pa.Table]:
-        for result in reducer.reduce(Tiles(rows, tile, score, overlap, threshold, symmetric)):
+        for result in reducer.reduce(Tiles(rows, tile, scoring, threshold, symmetric)):
             columns = {name: rows[column].take(result[end]) for name, (end, column) in carried.items()}
             yield pa.table(columns | {name: result[name] for name in values.names})
 
@@ -81,86 +89,70 @@ def join_buckets(
     return map_groups(tiled, tile_key, reduce_tiles, StructType(fields + values.fields), tasks)
 
 
-def _postings(rows: DataFrame, only_buckets: Column | None, share_one_bucket: bool) -> DataFrame:
-    """One row per vector and bucket, with the vector's lower buckets as ``earlier_buckets``."""
+def _postings(rows: DataFrame, side: int, share_one_bucket: bool) -> DataFrame:
+    """One row per vector and bucket, with its ``side`` there and its lower buckets as ``earlier_buckets``."""
     payload = [column for column in rows.columns if column != "buckets"]
+    if_unfiled, if_filed = _RESERVED_BUCKETS[side]
+    buckets = f"coalesce(buckets || array({if_filed}), array({if_unfiled}))"
+    own_side = f"if(bucket = {_SECOND}, nvl2(buckets, {RIGHT}, {LEFT}), {BOTH})" if side == BOTH else side
     earlier = "0" if share_one_bucket else "position"
     # The outer explode keeps Spark from inferring a filter that would compute the buckets again.
-    postings = (
+    return (
         rows.selectExpr(*payload, "sort_array(array_distinct(buckets)) AS buckets")
-        .selectExpr("*", "posexplode_outer(buckets) AS (position, bucket)")
-        .where("bucket IS NOT NULL")
-        .selectExpr(*payload, "bucket", f"slice(buckets, 1, {earlier}) AS earlier_buckets")
+        .selectExpr("*", f"posexplode_outer({buckets}) AS (position, bucket)")
+        .selectExpr(
+            *payload,
+            "bucket",
+            f"{own_side} AS side",
+            f"if(bucket < {_FIRST}, slice(buckets, 1, {earlier}), array()) AS earlier_buckets",
+        )
     )
-    return postings if only_buckets is None else postings.where(only_buckets)
-
-
-def _load(condition: str = "true") -> str:
-    return f"sum(greatest(1, size(weights) / {_ENTRIES_PER_ROW})) FILTER (WHERE {condition})"
-
-
-def _tile_side(postings: DataFrame, cells: str) -> str:
-    """Large tiles copy rows least, but a bucket should still give every task some of its cells."""
-    tasks = task_count(postings.sparkSession)
-    return f"least({MAX_TILE_SIDE}, greatest({MIN_TILE_SIDE}, sqrt({cells} / {4 * tasks})))"
-
-
-def _own_block(postings: DataFrame, blocks: str) -> str:
-    return f"if({blocks} > 1, int(pmod(xxhash64({', '.join(postings.columns)}), {blocks})), 0)"
 
 
-def _work(rows: str, pairs: str) -> str:
-    return f"coalesce(sum({pairs} + {PAIRS_PER_SHUFFLED_ROW} * ({rows})), 0)"
+def _load(condition: str) -> Column:
+    return F.expr(f"sum(greatest(1, size(weights) / {ENTRIES_PER_ROW})) FILTER (WHERE {condition})")
 
 
-def _triangular_tiles(postings: DataFrame, bucket_key: list[str]) -> tuple[DataFrame, float]:
-    """Deal a large bucket into blocks, and give every unordered pair of blocks a tile.
+def _cut_into_tiles(postings: DataFrame, bucket_key: list[str]) -> tuple[DataFrame, float]:
+    """Deal large buckets into blocks and give every two blocks that must meet a tile.
 
-    Returns the rows of all tiles, and the work in them counted in pairs.
+    Returns the rows of all tiles, and the work in them counted in pairs. A bucket with rows on
+    only one side gets no tile.
     """
-    pairs = "load * load / 2"
-    loads, measured = observed(postings.groupBy(*bucket_key).agg(F.expr(f"{_load()} AS load")), work=_work("load", pairs))
-    blocks = f"int(ceil(load / {_tile_side(postings, pairs)})) AS blocks"
-    large = store(loads.where(f"load > {MIN_TILE_SIDE}").selectExpr(*bucket_key, blocks))
-    if not large.rows:
-        return postings.selectExpr("*", "0 AS tile_row", "0 AS tile_column", f"{BOTH} AS side"), measured.get["work"]
-    tiled = (
-        lookup(postings, large, bucket_key, "left")
-        .selectExpr("*", f"{_own_block(postings, 'blocks')} AS own")
-        .selectExpr("*", "explode(sequence(0, coalesce(blocks, 1) - 1)) AS other")
-        .selectExpr(
-            *postings.columns,
-            "least(own, other) AS tile_row",
-            "greatest(own, other) AS tile_column",
-            f"CASE WHEN own < other THEN {LEFT} WHEN own > other THEN {RIGHT} ELSE {BOTH} END AS side",
-        )
+    loads, measured = observed(
+        postings.groupBy(*bucket_key).agg(
+            _load(f"side != {RIGHT}").alias("left_load"),
+            _load(f"side != {LEFT}").alias("right_load"),
+            F.expr(f"min(side) != {BOTH} AS has_sides"),
+        ),
+        pairs="coalesce(sum(left_load * right_load / if(has_sides, 1, 2)), 0)",
+        rows="coalesce(sum((left_load + right_load) / if(has_sides, 1, 2)), 0)",
     )
-    return tiled, measured.get["work"]
+    listed = store(loads.where(f"left_load * right_load > if(has_sides, 0, {MIN_TILE_SIDE**2})").drop("has_sides"))
+    totals = measured.get
+    work = totals["pairs"] + PAIRS_PER_SHUFFLED_ROW * totals["rows"]
+    if not listed.rows:
+        return postings.where(f"side = {BOTH}").selectExpr("*", "0 AS tile_row", "0 AS tile_column"), work
 
+    # Large tiles copy rows least, but every core should still get several of them.
+    tiles_wanted = _TILES_PER_CORE * task_count(postings.sparkSession)
+    tile_side = min(MAX_TILE_SIDE, max(MIN_TILE_SIDE, math.isqrt(int(totals["pairs"] / tiles_wanted))))
 
-def _rectangular_tiles(postings: DataFrame, bucket_key: list[str]) -> tuple[DataFrame, float]:
-    """Give every left block and right block of a bucket a tile; one-sided buckets get none."""
-    is_left, pairs = f"side = {LEFT}", "left_load * right_load"
-    loads, measured = observed(
-        postings.groupBy(*bucket_key)
-        .agg(F.expr(f"{_load(is_left)} AS left_load"), F.expr(f"{_load(f'NOT {is_left}')} AS right_load"))
-        .where("left_load > 0 AND right_load > 0"),
-        work=_work("left_load + right_load", pairs),
-    )
-    side = _tile_side(postings, pairs)
-    shared = loads.selectExpr(
-        *bucket_key, f"int(ceil(left_load / {side})) AS left_blocks", f"int(ceil(right_load / {side})) AS right_blocks"
-    )
-    own_blocks = f"if({is_left}, left_blocks, right_blocks)"
-    other_blocks = f"if({is_left}, right_blocks, left_blocks)"
+    def blocks(if_right: str, otherwise: str) -> str:
+        return f"coalesce(int(ceil(if(side = {RIGHT}, {if_right}, {otherwise}) / {tile_side})), 1)"
+
+    own_blocks, other_blocks = blocks("right_load", "left_load"), blocks("left_load", "right_load")
+    payload = [column for column in postings.columns if column != "side"]
     tiled = (
-        lookup(postings, shared, bucket_key)
-        .selectExpr("*", f"{_own_block(postings, own_blocks)} AS own")
+        lookup(postings, listed, bucket_key, "left")
+        .where(f"side = {BOTH} OR left_load IS NOT NULL")
+        .selectExpr("*", f"if({own_blocks} > 1, int(pmod(xxhash64({', '.join(payload)}), {own_blocks})), 0) AS own")
         .selectExpr("*", f"explode(sequence(0, {other_blocks} - 1)) AS other")
+        .withColumn("side", F.expr(f"if(side != {BOTH} OR own = other, side, if(own < other, {LEFT}, {RIGHT}))"))
         .selectExpr(
             *postings.columns,
-            f"if({is_left}, own, other) AS tile_row",
-            f"if({is_left}, other, own) AS tile_column",
+            f"if(side = {LEFT}, own, other) AS tile_row",
+            f"if(side = {LEFT}, other, own) AS tile_column",
         )
     )
-    return tiled, measured.get["work"]
+    return tiled, work

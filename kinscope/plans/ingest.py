@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from kinscope.operators.packing import pack
+from kinscope.operators.partitioning import spread
 from kinscope.operators.sparse_join import similar_pairs
 from kinscope.operators.vectorizers import field_lengths
 from kinscope.plans.similarity import DEFAULT_THRESHOLD
@@ -52,7 +53,7 @@ def compare_scans(
 
 def import_vectors(vectors: DataFrame, new_folder: str) -> DataFrame:
     """Write outside vectors to the tables ``sound`` and ``quarantine``; return both, with ``status``."""
-    checked = check_vectors(vectors)
+    checked = check_vectors(spread(vectors))
     sound, quarantine = f"{new_folder}/sound", f"{new_folder}/quarantine"
     checked.where(f"status = '{SOUND}'").write.parquet(sound)
     checked.where(f"status != '{SOUND}'").write.parquet(quarantine)

@@ -24,6 +24,9 @@ def pair_line() -> Column:
 
 def write_pair_lines(pairs: DataFrame, new_folder: str, apart_by: Sequence[str] = ()) -> None:
     """One line per pair, in a subfolder per value of ``apart_by``. An existing folder is an error."""
+    if apart_by:
+        # Each value gets one file, or several if it has too many pairs for one task.
+        pairs = pairs.hint("rebalance", *apart_by)
     pairs.select(*apart_by, pair_line()).write.partitionBy(list(apart_by)).text(new_folder)
 
 

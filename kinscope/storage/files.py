@@ -1,5 +1,7 @@
 """Small file operations on any file system that Spark itself can reach."""
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -19,10 +21,6 @@ class SharedPath:
     def __truediv__(self, name: str) -> "SharedPath":
         return SharedPath(self._spark, f"{self._text}/{name}")
 
-    def uri(self) -> str:
-        """The path with its scheme and authority spelled out."""
-        return self._files.makeQualified(self._path).toUri().toASCIIString()
-
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
@@ -36,23 +34,24 @@ class SharedPath:
         """The bytes of all files at or below this path."""
         return self._files.getContentSummary(self._path).getLength()
 
+    def row_groups(self) -> int:
+        """The number of row groups of a Parquet file."""
+        parquet = self._spark.sparkContext._jvm.org.apache.parquet.hadoop
+        file = parquet.util.HadoopInputFile.fromPath(self._path, self._files.getConf())
+        with closing(parquet.ParquetFileReader.open(file)) as reader:
+            return len(reader.getRowGroups())
+
     def make_folder(self) -> None:
         self._files.mkdirs(self._path)
 
     def read_text(self) -> str:
-        stream = self._files.open(self._path)
-        try:
+        with closing(self._files.open(self._path)) as stream:
             return bytes(stream.readAllBytes()).decode("utf-8")
-        finally:
-            stream.close()
 
     def write_text(self, text: str) -> None:
         """Create the file, or replace its content. A folder of that name is an error."""
-        stream = self._files.create(self._path, True)
-        try:
+        with closing(self._files.create(self._path, True)) as stream:
             stream.write(bytearray(text.encode("utf-8")))
-        finally:
-            stream.close()
 
     def move_to(self, target: "SharedPath") -> None:
         """Rename to a path that does not exist yet."""

@@ -21,7 +21,8 @@ SMALL_LIMITS = [
     (graph, "MAX_TASK_NODES", 9),
     (neighbours, "MAX_PLAIN_COPIES", 5),
     (dense_join, "CELL_ROWS", 12),
-    (tiles, "PAIRS_PER_SHUFFLED_ROW", 0),
+    (tiles, "PAIRS_PER_SHUFFLED_ROW", 1e-9),
+    (filing, "MAX_BUCKETS_TO_UNFILE", 2),
     (filing, "MAX_RANKED_DIMENSIONS", 20),
     (profiling, "SLICE_ENTRIES", 2),
     (tree, "FIRST_ATTEMPT_ROWS", 10),
@@ -44,7 +45,8 @@ def spark() -> Iterator[SparkSession]:
         "spark.sql.session.timeZone": "Pacific/Auckland",
         "spark.sql.execution.arrow.maxRecordsPerBatch": "97",
     }
-    session = build_session("local[*]", settings)
+    # A failed task gets a second attempt, as on a cluster.
+    session = build_session("local[*, 2]", settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
