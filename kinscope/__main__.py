@@ -7,17 +7,18 @@ from kinscope.operators.measures import MEASURES
 from kinscope.operators.vectorizers import VECTORIZERS
 from kinscope.plans.similarity import FORMATS, SimilarityJob
 from kinscope.session import build_session
+from kinscope.sources.service import SearchService, is_service_url
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="kinscope", description="Find the similar documents of a collection.")
     add = parser.add_argument
-    add("--source", required=True, help="Parquet files of documents, or JSON lines if --schema is given")
+    add("--source", required=True, help="Parquet files, JSON lines (with --schema), or a search service's URL")
     add("--out", required=True, help="a new folder for format csv, a file for format cluster")
     add("--fields", help="Parquet listing of the fields that count (default: all)")
     add("--schema", help="DDL schema of a JSON-lines source")
     add("--id-column", default=SimilarityJob.id_column, help="column that names a document (default: %(default)s)")
-    add("--query", default=SimilarityJob.query, help="*:*, host:NAME or one word (default: %(default)s)")
+    add("--query", default=SimilarityJob.query, help="*:* (default), host:NAME, one word, or a service's own query")
     add("--where", help="SQL condition that documents must meet as well")
     add("--vectorizer", default=SimilarityJob.vectorizer, choices=VECTORIZERS.names(), help="default: %(default)s")
     add("--measure", default=SimilarityJob.measure, choices=MEASURES.names(), help="default: %(default)s")
@@ -33,6 +34,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser = _parser()
     options = vars(parser.parse_args(arguments))
     master = options.pop("master")
+    if is_service_url(options["source"]):
+        options["source"] = SearchService(options["source"])
     try:
         SimilarityJob(**options).run(build_session(master))
     except (ValueError, FileExistsError) as error:

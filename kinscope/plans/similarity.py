@@ -33,7 +33,8 @@ FORMATS = ("csv", "cluster")
 class SimilarityJob:
     """The options of one run. Missing or unknown values are refused before any work starts.
 
-    source: a path to Parquet files, or to JSON lines if ``schema`` is given, or a ``PageSource``.
+    source: a path to Parquet files, or to JSON lines if ``schema`` is given, or a ``PageSource``
+        such as a ``SearchService``, which evaluates the query itself.
     out: for format 'csv' a new folder of ``id,id,score`` lines; for 'cluster' a JSON file.
     fields: a path to the Parquet listing of known fields; without it every field counts.
     query, where: documents must match the query and, if given, the SQL condition.

@@ -11,6 +11,7 @@ from kinscope.operators.packing import pack
 from kinscope.operators.vectorizers import dense_lengths, field_lengths
 from kinscope.plans.similarity import DEFAULT_THRESHOLD, SimilarityJob
 from kinscope.sources.collection import ROW_KEY, read_index, with_row_keys
+from kinscope.sources.snapshot import Snapshot, write_snapshot
 from kinscope.sources.tables import read_table, table_path
 from kinscope.storage.scratch import materialize, scratch_folder
 
@@ -37,6 +38,12 @@ def record_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(dense_lengths(records, "id", ROW_KEY)).where("array_max(weights) > 0")
 
 
+def paged_index(spark: SparkSession, data_dir: str, *columns: str) -> Snapshot:
+    """The ids and some columns of the index as a paged source."""
+    documents = read_table(spark, data_dir, "index_docs").select("id", *columns)
+    return write_snapshot(documents, f"{scratch_folder(spark, 'snapshot')}/documents")
+
+
 def run_index_job(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Run the similarity job on the index, writing to a scratch folder."""
     source, fields = table_path(data_dir, "index_docs"), table_path(data_dir, "index_fields")

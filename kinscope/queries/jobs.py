@@ -11,7 +11,7 @@ from kinscope.plans.ingest import compare_scans
 from kinscope.plans.requests import run_requests
 from kinscope.plans.resumable import ResumableRun
 from kinscope.plans.similarity import SimilarityJob
-from kinscope.queries.inputs import KEYWORD, THRESHOLD, run_index_job
+from kinscope.queries.inputs import KEYWORD, THRESHOLD, paged_index, run_index_job
 from kinscope.sinks.pairs import read_quoted_csv, write_quoted_csv
 from kinscope.sources.collection import read_index
 from kinscope.sources.tables import read_table, table_path
@@ -45,6 +45,12 @@ def typed_records_cluster_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.run(spark).withColumn("score", F.round("score", SCORE_DECIMALS))
 
 
+def paged_similarity_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the main job on documents fetched page by page, as from a search service, and return its pairs."""
+    out, fields = f"{scratch_folder(spark, 'job')}/output", table_path(data_dir, "index_fields")
+    return SimilarityJob(paged_index(spark, data_dir, "doc_fields"), out, fields).run(spark)
+
+
 def requested_runs_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carry out every valid run request, and report each one's status and size."""
     requests = read_table(spark, data_dir, "run_requests")

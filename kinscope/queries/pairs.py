@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from kinscope.functions.text import has_word, string_hash, tokens
 from kinscope.kernels.reducers import AllMatches
 from kinscope.operators.dense_join import dense_pairs, top_pairs, usable_vectors
-from kinscope.operators.measures import MEASURES, NEGATIVE_DISTANCE, Measure
+from kinscope.operators.measures import MEASURES, NEGATIVE_DISTANCE, WEIGHTED_JACCARD, Measure
 from kinscope.operators.packing import pack
 from kinscope.operators.pair_scores import explain_pairs, score_pairs
 from kinscope.operators.sparse_join import similar_pairs, sparse_join
@@ -101,6 +101,11 @@ def euclidean_close_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return pairs.selectExpr("id_a", "id_b", "abs(score) AS distance")
 
 
+def length_overlap_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents whose field lengths overlap by 90%, a measure that long fields dominate less than the cosine."""
+    return similar_pairs(index_vectors(spark, data_dir), THRESHOLD, measure=WEIGHTED_JACCARD)
+
+
 def sparse_vector_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Similar pairs among the sound outside vectors, with their dot products."""
     delivered = Collection(with_row_keys(read_table(spark, data_dir, "sparse_vectors")), keys=("id", ROW_KEY))

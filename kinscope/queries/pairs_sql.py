@@ -66,6 +66,13 @@ FROM squares a JOIN squares b ON a.id < b.id
 LEFT JOIN {LENGTH_PAIRS} pair ON pair.id_a = a.id AND pair.id_b = b.id
 WHERE distance <= 15"""
 
+OVERLAPPING_LENGTHS = f"""
+WITH entry AS (SELECT *, sum(weight) OVER (PARTITION BY id) AS total FROM {LENGTH_ENTRIES})
+SELECT a.id AS id_a, b.id AS id_b,
+       sum(least(a.weight, b.weight)) / (a.total + b.total - sum(least(a.weight, b.weight))) AS score
+FROM entry a JOIN entry b ON a.dim = b.dim AND a.id < b.id
+GROUP BY a.id, b.id, a.total, b.total HAVING score >= 0.9"""
+
 _GIVEN_ENTRIES = f"""(
     SELECT {{'name': id, 'number': number}} AS id, unnest(directions) AS dim, unnest(magnitudes) AS weight
     FROM (SELECT *, row_number() OVER () AS number FROM sparse_vectors WHERE {VECTOR_STATUS} = 'ok'))"""

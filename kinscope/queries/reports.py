@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from kinscope.functions.scores import rounded_threshold
 from kinscope.operators.copies import Copies
 from kinscope.operators.counting import agreement_counts, label_affinity, match_counts, threshold_yields
-from kinscope.operators.dense_join import dense_match_counts
+from kinscope.operators.dense_join import dense_match_counts, dense_pair_count
 from kinscope.operators.distribution import score_histogram
 from kinscope.operators.packing import pack
 from kinscope.operators.pair_scores import confusion_counts, score_pairs
@@ -13,7 +13,6 @@ from kinscope.operators.vectorizers import dense_lengths, field_lengths, term_co
 from kinscope.queries.inputs import ROUNDED_THRESHOLD, THRESHOLD, index_vectors, level_label, record_vectors
 from kinscope.sources.collection import read_index
 from kinscope.sources.tables import read_table
-from kinscope.storage.scratch import materialize
 
 
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +40,19 @@ def all_pairs_score_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 def record_match_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each row's number of similar rows in a table where those are far too many to list."""
     vectors = dense_lengths(read_table(spark, data_dir, "documents"), "doc_id AS id")
-    return dense_match_counts(materialize(vectors), ROUNDED_THRESHOLD).withColumnRenamed("id", "doc_id")
+    return dense_match_counts(vectors, ROUNDED_THRESHOLD).withColumnRenamed("id", "doc_id")
+
+
+def document_pair_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exactly how many lines a run on the text table would write even at a threshold of 0.9999."""
+    vectors = dense_lengths(read_table(spark, data_dir, "documents"), "doc_id AS id")
+    return dense_pair_count(vectors, 0.9999)
+
+
+def customer_pair_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exact number of pairs at 0.999 in a table of short columns, whose rows have few distinct vectors."""
+    vectors = dense_lengths(read_table(spark, data_dir, "customer"), "c_custkey AS id")
+    return dense_pair_count(vectors, 0.999)
 
 
 def vectorizer_agreement(spark: SparkSession, data_dir: str) -> DataFrame:

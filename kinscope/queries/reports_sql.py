@@ -39,8 +39,17 @@ FROM range(100) LEFT JOIN (
     SELECT least(round(score * 1e9)::BIGINT // 10000000, 99) AS found, count(*) AS n FROM {RECORD_PAIRS} GROUP BY ALL)
     ON found = range"""
 
-_TEXT_LENGTHS = ", ".join(utf16_length(f"{name}::VARCHAR") for name in ("doc_id", "text", "lang", "source", "n_chars"))
-_TEXT_PAIRS = dense_pairs(f"(SELECT doc_id AS id, [{_TEXT_LENGTHS}]::DOUBLE[] AS weights FROM documents)")
+
+def _row_pairs(table: str, key: str, *others: str) -> str:
+    lengths = ", ".join(utf16_length(f"{name}::VARCHAR") for name in (key, *others))
+    return dense_pairs(f"(SELECT {key} AS id, [{lengths}]::DOUBLE[] AS weights FROM {table})")
+
+
+_TEXT_PAIRS = _row_pairs("documents", "doc_id", "text", "lang", "source", "n_chars")
+_CUSTOMER_PAIRS = _row_pairs("customer", "c_custkey", "c_name", "c_nationkey", "c_acctbal", "c_mktsegment")
+
+DOCUMENT_PAIR_COUNT = f"SELECT count(*) AS n_pairs FROM {_TEXT_PAIRS} WHERE score >= 0.9999"
+CUSTOMER_PAIR_COUNT = f"SELECT count(*) AS n_pairs FROM {_CUSTOMER_PAIRS} WHERE score >= 0.999"
 
 MATCHES_PER_ROW = f"""
 SELECT doc_id, count(id) AS n_similar

@@ -7,26 +7,20 @@ from pyspark.sql import functions as F
 
 from kinscope.functions.text import has_word
 from kinscope.plans.ingest import ResponseStore
-from kinscope.queries.inputs import KEYWORD
+from kinscope.queries.inputs import KEYWORD, paged_index
 from kinscope.sources.exports import read_export, write_export
 from kinscope.sources.paged import scan_pages
 from kinscope.sources.responses import resume_points
 from kinscope.sources.selection import MATCH_ALL, match_queries, scan_documents
-from kinscope.sources.snapshot import Snapshot, write_snapshot
 from kinscope.sources.tables import SCHEMAS, read_table
 from kinscope.storage.scratch import scratch_folder
 
 _log = logging.getLogger(__name__)
 
 
-def _paged_index(spark: SparkSession, data_dir: str, *columns: str) -> Snapshot:
-    documents = read_table(spark, data_dir, "index_docs").select("id", *columns)
-    return write_snapshot(documents, f"{scratch_folder(spark, 'snapshot')}/documents")
-
-
 def paged_scan_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the whole index page by page, showing where each document came and how much it holds."""
-    return scan_pages(spark, _paged_index(spark, data_dir, "doc_fields")).selectExpr(
+    return scan_pages(spark, paged_index(spark, data_dir, "doc_fields")).selectExpr(
         "id",
         "row_offset",
         "page_start",
@@ -38,7 +32,7 @@ def paged_scan_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_slice(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read 2500 documents from offset 100 of the paged index, fetching nothing beyond them."""
-    pages = scan_pages(spark, _paged_index(spark, data_dir, "host"), start=100, limit=2500)
+    pages = scan_pages(spark, paged_index(spark, data_dir, "host"), start=100, limit=2500)
     return pages.select("row_offset", "id", "host", "num_found")
 
 

@@ -18,8 +18,8 @@ from kinscope.sources.tables import FIELD_MAP
 from kinscope.storage.scratch import materialize
 
 _PAGE = f"struct<problem: string, num_found: bigint, docs: array<struct<id: string, doc_fields: {FIELD_MAP}>>>"
-_DOCUMENT_ARROW = pa.struct({"id": pa.string(), "doc_fields": pa.map_(pa.string(), pa.list_(pa.string()))})
-_PAGE_ARROW = pa.struct({"problem": pa.string(), "num_found": pa.int64(), "docs": pa.list_(_DOCUMENT_ARROW)})
+DOCUMENT_ARROW = pa.struct({"id": pa.string(), "doc_fields": pa.map_(pa.string(), pa.list_(pa.string()))})
+_PAGE_ARROW = pa.struct({"problem": pa.string(), "num_found": pa.int64(), "docs": pa.list_(DOCUMENT_ARROW)})
 
 # JSON escapes can spell half a character, which UTF-8 cannot hold.
 _LONE_SURROGATE = re.compile(r"[\ud800-\udfff]")
@@ -57,7 +57,8 @@ def _document(element: object, with_fields: bool) -> dict:
     return {"id": _text(element["id"]) if has_id else None, "doc_fields": list(fields.items())}
 
 
-def _page(status: int | None, payload: str | None, with_fields: bool) -> dict:
+def parse_page(payload: str | None, status: int | None = 200, with_fields: bool = True) -> dict:
+    """One response as ``num_found`` and ``docs``, or as its ``problem``."""
     if status != 200:
         return {"problem": "no_response" if status is None else "http_error"}
     try:
@@ -81,8 +82,8 @@ def parse_responses(responses: DataFrame, with_fields: bool = True) -> DataFrame
     """
 
     def parse(statuses: pa.Array, payloads: pa.Array) -> pa.Array:
-        rows = zip(statuses.to_pylist(), payloads.to_pylist())
-        return pa.array((_page(*row, with_fields) for row in rows), _PAGE_ARROW, size=len(payloads))
+        rows = zip(payloads.to_pylist(), statuses.to_pylist())
+        return pa.array((parse_page(*row, with_fields) for row in rows), _PAGE_ARROW, size=len(payloads))
 
     page = F.arrow_udf(parse, _PAGE)("http_status", "payload")
     return spread(responses, "response_id").withColumn("page", page).select(*responses.columns, "page.*")

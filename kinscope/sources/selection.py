@@ -14,9 +14,11 @@ HOST_PREFIX = "host:"
 
 
 def searchable_text(documents: DataFrame) -> Column:
-    """What a word is looked for in: ``body``, or else all text columns."""
+    """What a word is looked for in: ``body``, or else all stored fields or text columns."""
     if "body" in documents.columns:
         return F.col("body")
+    if "doc_fields" in documents.columns:
+        return F.expr("concat_ws(' ', flatten(array_compact(map_values(doc_fields))))")
     texts = [quoted(name) for name, kind in documents.dtypes if kind in ("string", "array<string>")]
     return F.concat_ws(" ", *texts)
 

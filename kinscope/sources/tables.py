@@ -32,6 +32,7 @@ SCHEMAS = {
         "threshold double, out_format string, out_path string"
     ),
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
+    "customer": "c_custkey bigint, c_name string, c_nationkey int, c_acctbal double, c_mktsegment string",
     "embeddings": "vec_id bigint, embedding array<float>",
 }
 

@@ -261,6 +261,10 @@ def write_awkward_tables(folder: Path, seed: int = 1) -> None:
             {"doc_id": n - 9, "text": text, "lang": rng.choice(["en", None]), "source": "src", "n_chars": n % 3 or None}
             for n, text in enumerate(texts)
         ],
+        "customer": [
+            {"c_custkey": n - 9, "c_name": text, "c_nationkey": n % 3 or None, "c_acctbal": [None, -1.5, 0.0][n % 3]}
+            for n, text in enumerate(texts)
+        ],
     }
     for name, rows in tables.items():
         write_table(folder, name, rows)
