@@ -1,5 +1,7 @@
 """Measures learned from judged pairs: rows of ``id_a``, ``id_b`` and ``is_similar``."""
 
+from dataclasses import replace
+
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
@@ -42,10 +44,10 @@ def match_probabilities(collection: Collection, pairs: DataFrame) -> DataFrame:
 
     A logistic regression weighs three cosines and the stronger of template and wording, since
     either alone makes a match. Pairs need a unique ``judgment_id``; those naming an unknown
-    document are left out.
+    document are left out. Only the named documents are vectorized.
     """
-    views = _evidence(collection)
-    documents = named_in(collection.documents.select("id"), pairs)
+    named = replace(collection, documents=named_in(collection.documents, pairs))
+    views, documents = _evidence(named), named.documents.select("id")
     for name, entries in views.items():
         vectors = gather(entries).selectExpr("id", f"struct(dims, weights) AS {name}")
         documents = documents.join(vectors, "id", "left")
@@ -77,7 +79,7 @@ def learn_field_weights(collection: Collection, judged: DataFrame) -> DataFrame:
     one pass over the pairs per step. A step that does not help is retried at half the length.
     """
     verdicts = judged.groupBy("id_a", "id_b").agg(F.expr("count(*) AS n"), F.expr("avg(int(is_similar)) AS target"))
-    named = Collection(named_in(collection.documents, judged), collection.fields)
+    named = replace(collection, documents=named_in(collection.documents, judged))
     aligned = """map_entries(map_zip_with(
         map_from_arrays(dims_a, weights_a),
         map_from_arrays(dims_b, weights_b),

@@ -79,7 +79,7 @@ class SimilarityGraph:
         large = store(sizes.where(f"count > {MAX_TASK_NODES}").select("component_id"))
         small = lookup(nodes, large, "component_id", "anti") if large.rows else nodes
         tasks = task_count(nodes.sparkSession, self.copies.stored.rows / _NODES_PER_TASK)
-        solved = map_groups(small, ["component_id"], solve_small, schema, tasks)
+        solved = map_groups(small.repartition(tasks, "component_id"), ["component_id"], solve_small, schema)
         if large.rows:
             remaining = lookup(nodes, large, "component_id", "semi").drop("component_id")
             solved = solved.unionByName(across_tasks(materialize(remaining)))

@@ -55,13 +55,11 @@ def partition_stored(rows: Stored, *keys: str) -> DataFrame:
     return rows.frame.repartition(tasks, *keys)
 
 
-def map_groups(
-    rows: DataFrame, keys: Sequence[str], function: GroupFunction, schema: StructType | str, tasks: int
-) -> DataFrame:
+def map_groups(rows: DataFrame, keys: Sequence[str], function: GroupFunction, schema: StructType | str) -> DataFrame:
     """Call ``function(table, group_numbers)`` on runs of whole groups.
 
-    Unlike ``applyInArrow`` this hands over thousands of small groups at a time. The keys must
-    not be null, and the caller must have bounded the size of every group.
+    Unlike ``applyInArrow`` this hands over thousands of small groups at a time. The caller must have
+    put every group in one partition and bounded its size. The keys must not be null.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -69,8 +67,7 @@ def map_groups(
             for result in function(table.combine_chunks(), groups):
                 yield from result.to_batches()
 
-    ordered = rows.repartition(tasks, *keys).sortWithinPartitions(*keys)
-    return ordered.mapInArrow(run, schema)
+    return rows.sortWithinPartitions(*keys).mapInArrow(run, schema)
 
 
 def _whole_groups(

@@ -69,7 +69,8 @@ def join_buckets(
         postings = postings.unionByName(_postings(right, RIGHT, share_one_bucket), allowMissingColumns=True)
     if only_buckets is not None:
         postings = postings.where(only_buckets)
-    tiled, work = _cut_into_tiles(postings, [*within, "bucket"])
+    bucket_key = ["bucket", *within]
+    tiled, work = _cut_into_tiles(postings, bucket_key)
 
     carried = reducer.carried
     if carried:
@@ -84,9 +85,10 @@ def join_buckets(
             columns = {name: rows[column].take(result[end]) for name, (end, column) in carried.items()}
             yield pa.table(columns | {name: result[name] for name in values.names})
 
-    tile_key = ["bucket", *within, "tile_row", "tile_column"]
+    # The tiles of a bucket go to consecutive tasks; hashing them would give some tasks several times their share.
     tasks = task_count(left.sparkSession, work / _PAIRS_PER_TASK)
-    return map_groups(tiled, tile_key, reduce_tiles, StructType(fields + values.fields), tasks)
+    dealt = tiled.repartitionById(tasks, F.expr(f"int(pmod(hash({', '.join(bucket_key)}) + tile, {tasks}))"))
+    return map_groups(dealt, [*bucket_key, "tile"], reduce_tiles, StructType(fields + values.fields))
 
 
 def _postings(rows: DataFrame, side: int, share_one_bucket: bool) -> DataFrame:
@@ -114,7 +116,7 @@ def _load(condition: str) -> Column:
 
 
 def _cut_into_tiles(postings: DataFrame, bucket_key: list[str]) -> tuple[DataFrame, float]:
-    """Deal large buckets into blocks and give every two blocks that must meet a tile.
+    """Deal large buckets into blocks and give every two blocks that must meet a ``tile`` number.
 
     Returns the rows of all tiles, and the work in them counted in pairs. A bucket with rows on
     only one side gets no tile.
@@ -132,27 +134,27 @@ def _cut_into_tiles(postings: DataFrame, bucket_key: list[str]) -> tuple[DataFra
     totals = measured.get
     work = totals["pairs"] + PAIRS_PER_SHUFFLED_ROW * totals["rows"]
     if not listed.rows:
-        return postings.where(f"side = {BOTH}").selectExpr("*", "0 AS tile_row", "0 AS tile_column"), work
+        return postings.where(f"side = {BOTH}").selectExpr("*", "0L AS tile"), work
 
     # Large tiles copy rows least, but every core should still get several of them.
     tiles_wanted = _TILES_PER_CORE * task_count(postings.sparkSession)
     tile_side = min(MAX_TILE_SIDE, max(MIN_TILE_SIDE, math.isqrt(int(totals["pairs"] / tiles_wanted))))
 
     def blocks(if_right: str, otherwise: str) -> str:
-        return f"coalesce(int(ceil(if(side = {RIGHT}, {if_right}, {otherwise}) / {tile_side})), 1)"
+        return f"coalesce(ceil(if(side = {RIGHT}, {if_right}, {otherwise}) / {tile_side}), 1)"
 
     own_blocks, other_blocks = blocks("right_load", "left_load"), blocks("left_load", "right_load")
     payload = [column for column in postings.columns if column != "side"]
+    side_in_tile = f"CASE WHEN side != {BOTH} OR own = other THEN side WHEN own < other THEN {LEFT} ELSE {RIGHT} END"
+    tile = f"""CASE side
+        WHEN {LEFT} THEN own * {other_blocks} + other
+        WHEN {RIGHT} THEN other * {own_blocks} + own
+        ELSE greatest(own, other) * (greatest(own, other) + 1) DIV 2 + least(own, other) END"""
     tiled = (
         lookup(postings, listed, bucket_key, "left")
         .where(f"side = {BOTH} OR left_load IS NOT NULL")
-        .selectExpr("*", f"if({own_blocks} > 1, int(pmod(xxhash64({', '.join(payload)}), {own_blocks})), 0) AS own")
+        .selectExpr("*", f"if({own_blocks} > 1, pmod(xxhash64({', '.join(payload)}), {own_blocks}), 0) AS own")
         .selectExpr("*", f"explode(sequence(0, {other_blocks} - 1)) AS other")
-        .withColumn("side", F.expr(f"if(side != {BOTH} OR own = other, side, if(own < other, {LEFT}, {RIGHT}))"))
-        .selectExpr(
-            *postings.columns,
-            f"if(side = {LEFT}, own, other) AS tile_row",
-            f"if(side = {LEFT}, other, own) AS tile_column",
-        )
+        .selectExpr(*payload, f"{side_in_tile} AS side", f"{tile} AS tile")
     )
     return tiled, work

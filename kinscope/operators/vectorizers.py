@@ -5,7 +5,7 @@ A vectorizer turns a ``Collection`` into sparse vectors that keep its key column
 with at most one row per document and dimension.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -54,27 +54,30 @@ def field_lengths(collection: Collection) -> DataFrame:
     return entries.selectExpr(*collection.keys, "field_name AS dim", "double(length) AS weight")
 
 
-def term_counts(collection: Collection) -> DataFrame:
-    """One dimension per token of the searchable text, weighing how often it occurs.
+def count_words(rows: DataFrame, keys: Sequence[str], words: Column) -> DataFrame:
+    """Packed vectors that count how often each value occurs in a row's list of ``words``.
 
-    Tokens are counted as runs in each document's sorted list, so they are never shuffled.
+    They are counted as runs in the sorted list, so single words are never shuffled.
     """
-    words = F.sort_array(tokens(searchable_text(collection.documents)))
     run_ends = "filter(sequence(1, size(words)), n -> n = size(words) OR words[n] != words[n - 1])"
-    # Generating the list, unlike projecting it, keeps the filter from tokenizing a second time.
+    # Generating the list, unlike projecting it, keeps the filter from computing it a second time.
     return (
-        collection.rows()
-        .select(*collection.keys, F.explode_outer(F.array(words)).alias("words"))
+        rows.select(*keys, F.explode_outer(F.array(F.sort_array(words))).alias("words"))
         .where("size(words) > 0")
         .selectExpr("*", f"{run_ends} AS ends")
         .selectExpr(
-            *collection.keys,
+            *keys,
             "transform(ends, n -> words[n - 1]) AS dims",
             "transform(ends, (n, run) -> double(n - if(run = 0, 0, ends[run - 1]))) AS weights",
         )
     )
 
 
+def term_counts(collection: Collection) -> DataFrame:
+    """One dimension per token of the searchable text, weighing how often it occurs."""
+    return count_words(collection.rows(), collection.keys, tokens(searchable_text(collection.documents)))
+
+
 def term_statistics(collection: Collection) -> DataFrame:
     """Per document and ``token``: its count ``tf``, ``df`` and ``weight`` = tf * ln(N / df).
 

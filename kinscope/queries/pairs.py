@@ -10,7 +10,7 @@ from kinscope.operators.measures import MEASURES, NEGATIVE_DISTANCE, WEIGHTED_JA
 from kinscope.operators.packing import pack
 from kinscope.operators.pair_scores import explain_pairs, score_pairs
 from kinscope.operators.sparse_join import similar_pairs, sparse_join
-from kinscope.operators.vectorizers import VECTORIZERS, field_lengths, term_counts, tfidf
+from kinscope.operators.vectorizers import VECTORIZERS, count_words, field_lengths, term_counts, tfidf
 from kinscope.queries.inputs import (
     KEYWORD,
     ROUNDED_THRESHOLD,
@@ -66,13 +66,10 @@ def tfidf_similar_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def field_tokens(collection: Collection) -> DataFrame:
     """A plug-in vectorizer with one dimension per field and token, weighing the token's count."""
-    words = F.explode(tokens(F.concat_ws(" ", "field_values"))).alias("token")
-    return (
-        collection.stored_fields()
-        .select(*collection.keys, "field_name", words)
-        .groupBy(*collection.keys, F.expr("token || ' ' || field_name AS dim"))
-        .agg(F.expr("count(*) AS weight"))
-    )
+    words = F.transform(tokens(F.concat_ws(" ", "field_values")), lambda token: F.concat_ws(" ", token, "field_name"))
+    per_field = collection.stored_fields().withColumn("words", words)
+    documents = per_field.groupBy(*collection.keys).agg(F.collect_list("words").alias("lists"))
+    return count_words(documents, collection.keys, F.flatten("lists"))
 
 
 def field_value_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

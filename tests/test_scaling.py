@@ -33,7 +33,7 @@ def test_selections_reach_the_scan_and_unused_columns_are_not_read(spark, sample
 @pytest.mark.parametrize("analysis", [pairs.tf_similar_pairs, pairs.cross_selection_pairs, pairs.embedding_pairs])
 def test_stored_vectors_are_joined_with_one_shuffle_and_no_cross_join(spark, awkward_tables, plan_of, analysis):
     plan = plan_of(analysis(spark, awkward_tables))
-    assert plan.count("hashpartitioning(") == 1
+    assert plan.count(") Exchange") == 1
     assert not any(step in plan for step in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython"))
 
 

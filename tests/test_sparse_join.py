@@ -121,7 +121,7 @@ def test_no_tile_outgrows_its_bound_when_all_rows_share_one_bucket(spark, monkey
         carried = {}
 
         def reduce(self, task):
-            sizes = task.rows.group_by(["tile_row", "tile_column"]).aggregate([("id", "count")])
+            sizes = task.rows.group_by("tile").aggregate([("id", "count")])
             yield {"size": sizes["id_count"]}
 
     monkeypatch.setattr(tiles, "MIN_TILE_SIDE", 100)
