@@ -28,7 +28,7 @@ def list_column(matrix: np.ndarray) -> pa.ListArray:
     return ragged_column(np.full(len(matrix), matrix.shape[1]), matrix.ravel())
 
 
-def ragged_column(lengths: np.ndarray, values: np.ndarray | pa.Array, is_null: np.ndarray | None = None) -> pa.ListArray:
+def ragged_column(lengths: np.ndarray, values: np.ndarray | pa.Array, is_null: np.ndarray | None = None) -> pa.Array:
     """``values`` cut into consecutive lists of the given lengths."""
     offsets = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
     return pa.ListArray.from_arrays(offsets, values, mask=None if is_null is None else pa.array(is_null))

@@ -9,7 +9,6 @@ from dataclasses import dataclass
 from typing import Protocol
 
 import numpy as np
-import pyarrow as pa
 
 from kinscope.functions.scores import SCORE_SCALE
 from kinscope.kernels.graphs import spanning_forest

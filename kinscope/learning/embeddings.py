@@ -20,8 +20,10 @@ def _features(vectors: DataFrame) -> DataFrame:
 
 def kmeans_clusters(vectors: DataFrame, clusters: int) -> DataFrame:
     """``id``, ``cluster`` and the ``distance`` from the unit vector to its cluster's mean."""
-    units = store(Normalizer(inputCol="raw", outputCol="features").transform(_features(vectors)).drop("raw"))
-    if not units.rows:
+    scaled = Normalizer(inputCol="raw", outputCol="features").transform(_features(vectors)).drop("raw")
+    units = store(scaled, differ="min(xxhash64(features)) < max(xxhash64(features))")
+    # The learner fails unless there are at least two distinct points.
+    if not units.metrics["differ"]:
         return vectors.selectExpr("id", "0 AS cluster", "0D AS distance")
     model = KMeans(k=clusters, maxIter=50, tol=5e-3, seed=_SEED, predictionCol="cluster").fit(units.frame)
     assigned = model.transform(units.frame)

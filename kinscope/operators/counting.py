@@ -10,7 +10,6 @@ from kinscope.kernels.reducers import PartnerCounts, PartnerTotals
 from kinscope.kernels.scoring import NO_MATCH
 from kinscope.operators.copies import Copies
 from kinscope.operators.filing import prefix_buckets
-from kinscope.operators.lookup import lookup
 from kinscope.operators.measures import COSINE
 from kinscope.operators.sparse_join import sparse_join
 from kinscope.operators.tiles import join_buckets

@@ -23,6 +23,7 @@ from kinscope.kernels.matrices import ragged_column, squared_shares
 from kinscope.kernels.prefixes import DimensionOrder, Postings, prefix_postings
 from kinscope.operators import tiles
 from kinscope.operators.measures import COSINE, Measure
+from kinscope.operators.ranking import collect_largest
 
 # Bounds on the two lists of hashes that tasks are sent. Dimensions beyond the first count as equally
 # rare; crowded buckets beyond the second are only cut into tiles.
@@ -54,13 +55,19 @@ def prefix_buckets(
     return _Filing(left, right, threshold, measure, within).buckets()
 
 
+def _most_buckets(n_vectors: int, n_entries: int) -> float:
+    """The number of copies of a vector that cost as much as comparing it with all others."""
+    load = max(n_vectors, n_entries / tiles.ENTRIES_PER_ROW)
+    copies = load / tiles.PAIRS_PER_SHUFFLED_ROW + 2 * load / tiles.MAX_TILE_SIDE
+    return min(MAX_BUCKETS_TO_UNFILE, max(MIN_BUCKETS_TO_UNFILE, copies))
+
+
 class _Filing:
     """The counting passes over the vectors of one join."""
 
     def __init__(
         self, left: DataFrame, right: DataFrame | None, threshold: float | str, measure: Measure, within: Sequence[str]
     ):
-        self._context = left.sparkSession.sparkContext
         self._threshold = F.col(threshold) if isinstance(threshold, str) else F.lit(float(threshold))
         self._measure = measure
         self._within = list(within)
@@ -70,14 +77,13 @@ class _Filing:
             self._vectors = left.selectExpr("*", "1 AS is_left").unionByName(right, allowMissingColumns=True)
             pairs = "double(count(is_left)) * (count(*) - count(is_left))"
         self._sizes = [F.expr("count(*) AS n_rows"), F.expr(f"{pairs} AS n_pairs")]
+
         hashes, n_rows, n_pairs = self._count_dimensions()
         by_hash = np.argsort(hashes)
         order = DimensionOrder(hashes[by_hash], len(hashes) - by_hash, len(hashes) < MAX_RANKED_DIMENSIONS)
-        self._order = self._context.broadcast(tuple(order))
+        self._order = left.sparkSession.sparkContext.broadcast(tuple(order))
         self._may_be_crowded = (n_pairs > CROWDED_PAIRS_PER_ROW * n_rows).any()
-        load = max(n_rows.max(initial=0), n_rows.sum() / tiles.ENTRIES_PER_ROW)
-        copies_to_meet_all = load / tiles.PAIRS_PER_SHUFFLED_ROW + 2 * load / tiles.MAX_TILE_SIDE
-        self._most_buckets = np.clip(copies_to_meet_all, MIN_BUCKETS_TO_UNFILE, MAX_BUCKETS_TO_UNFILE)
+        self._most_buckets = _most_buckets(n_vectors=n_rows.max(initial=0), n_entries=n_rows.sum())
 
     def buckets(self) -> Column:
         split = tried = _NO_BUCKETS
@@ -98,13 +104,13 @@ class _Filing:
             .agg(*self._sizes)
             .where("n_pairs > 0")
         )
-        return [column.to_numpy() for column in _most_pairs(shared, MAX_RANKED_DIMENSIONS).columns]
+        return [column.to_numpy() for column in collect_largest(shared, "n_pairs", MAX_RANKED_DIMENSIONS).columns]
 
     def _crowded_buckets(self, split: np.ndarray) -> pa.Table:
         """The crowded ``bucket`` values with their ``n_pairs`` in the sample."""
         postings = self._sample().withColumn("bucket", F.explode_outer(self._bucket_column(split)))
         crowded = self._totals(postings, ["bucket"]).where(f"n_pairs > {TRIAL_SHARE * CROWDED_PAIRS_PER_ROW}D * n_rows")
-        return _most_pairs(crowded, MAX_SPLITS_PER_PASS)
+        return collect_largest(crowded, "n_pairs", MAX_SPLITS_PER_PASS)
 
     def _worth_splitting(self, split: np.ndarray, crowded: pa.Table) -> np.ndarray:
         """The crowded buckets whose parts cost less than they do. A crowd of near copies does not."""
@@ -134,20 +140,15 @@ class _Filing:
 
     def _column(self, split: np.ndarray, element: Callable[[Postings], pa.Array], element_type: str) -> Column:
         """A list with one ``element`` per posting of each vector; null for an unfiled one."""
-        order, splits = self._order, self._context.broadcast(split)
-        slack, overlap, most = self._measure.slack, self._measure.overlap, self._most_buckets
+        order, most, slack, overlap = self._order, self._most_buckets, self._measure.slack, self._measure.overlap
 
         def file_batch(hashes: pa.Array, weights: pa.Array, thresholds: pa.Array) -> pa.Array:
             squares, shares = squared_shares(weights, overlap)
             with np.errstate(all="ignore"):
                 allowed = np.nan_to_num(slack(thresholds.to_numpy(), squares) / squares, nan=-1)
-            postings = prefix_postings(hashes, shares, allowed, DimensionOrder(*order.value), splits.value, most)
+            postings = prefix_postings(hashes, shares, allowed, DimensionOrder(*order.value), split, most)
             lengths = np.bincount(postings.row, minlength=len(hashes))
             return ragged_column(lengths, element(postings), is_null=postings.is_unfiled)
 
         hashed_dims = F.expr("transform(dims, dim -> xxhash64(dim))")
         return F.arrow_udf(file_batch, f"array<{element_type}>")(hashed_dims, "weights", self._threshold)
-
-
-def _most_pairs(sizes: DataFrame, count: int) -> pa.Table:
-    return sizes.orderBy(F.desc("n_pairs")).limit(count).toArrow()

@@ -18,8 +18,8 @@ class Measure:
     ``score(dot, square_a, square_b)`` computes NumPy arrays of scores from dot products and
     squared norms. It must be symmetric. Scores that are NaN or infinite match nothing.
 
-    ``slack(threshold, square)`` is the most squared weight that a vector of squared norm
-    ``square`` can hold in dimensions its partner lacks while the pair still reaches the
+    ``slack(threshold, square)`` computes, likewise, the most squared weight that a vector of squared
+    norm ``square`` can hold in dimensions its partner lacks while the pair still reaches the
     threshold. It lets the join skip hopeless pairs; without it, every pair is scored.
 
     ``reweigh(weight)`` changes the non-zero weights before vectors are built.

@@ -80,30 +80,3 @@ def confusion_counts(judged: DataFrame, thresholds: Sequence[float]) -> DataFram
         .agg(*(F.expr(f"sum(if({condition}, count, 0)) AS {name}") for name, condition in cells.items()))
         .selectExpr("*", "try_divide(tp, tp + fp) AS match_precision", "try_divide(tp, tp + fn) AS match_recall")
     )
-
-
-def explain_pairs(pairs: DataFrame) -> DataFrame:
-    """Say why each pair is similar, given both of its vectors as ``dims_*`` and ``weights_*``.
-
-    ``top_field`` adds most to the dot product, namely ``top_share`` of it, and ``gap_field`` is
-    where the two differ most. Ties go to the smallest dimension.
-    """
-    entries = """map_values(map_zip_with(
-        map_from_arrays(dims_a, weights_a),
-        map_from_arrays(dims_b, weights_b),
-        (dim, a, b) -> struct(
-            struct(-coalesce(a * b, 0) AS negated, dim AS dim) AS product,
-            struct(-abs(coalesce(a, 0) - coalesce(b, 0)) AS negated, dim AS dim) AS gap)))"""
-    return (
-        pairs.selectExpr("*", f"{entries} AS entries")
-        .selectExpr("*", "array_min(entries.product) AS top", "array_min(entries.gap) AS gap")
-        .selectExpr(
-            "id_a",
-            "id_b",
-            "score",
-            "size(dims_a) + size(dims_b) - size(entries) AS n_shared",
-            "top.dim AS top_field",
-            "try_divide(-top.negated, dot) AS top_share",
-            "if(gap.negated < 0, gap.dim, NULL) AS gap_field",
-        )
-    )

@@ -115,7 +115,8 @@ def centroid_outliers(entries: DataFrame, group: str, count: int) -> DataFrame:
         units.groupBy(group, "dim").agg(F.expr("sum(unit) AS total"), F.expr("count_if(position = 0) AS n_docs"))
     )
     centroids = sums.groupBy(group).agg(F.expr("sqrt(sum(total * total)) AS norm"), F.expr("sum(n_docs) AS n_docs"))
-    dots = lookup(units, sums.drop("n_docs"), [group, "dim"]).groupBy(group, "id").agg(F.expr("sum(unit * total) AS dot"))
+    with_totals = lookup(units, sums.drop("n_docs"), [group, "dim"])
+    dots = with_totals.groupBy(group, "id").agg(F.expr("sum(unit * total) AS dot"))
     scored = lookup(dots, centroids, group).selectExpr("*", "dot / norm AS score")
     lowest = first_per_group(scored, [group], [score_level(), "id"], count, rank_as="rank")
     return lowest.select(group, "rank", "id", "score", "n_docs")

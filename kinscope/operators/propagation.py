@@ -98,7 +98,7 @@ def centrality(graph: SimilarityGraph, steps: int = 20, damping: float = 0.85) -
     def across_tasks(nodes: DataFrame) -> DataFrame:
         nodes = nodes.withColumn("own_score", self_cosine("weights"))
         fixed = [*nodes.columns, "n_neighbours", "strength"]
-        state = received(nodes, "1D").toDF(*fixed).withColumn("centrality", F.lit(1.0))
+        state = scratch_table(received(nodes, "1D").toDF(*fixed).withColumn("centrality", F.lit(1.0)))
         for _ in range(steps):
             value = f"{1 - damping}D + {damping}D * total AS centrality"
             state = scratch_table(received(state, "centrality / strength").selectExpr(*fixed, value))

@@ -1,10 +1,13 @@
-"""The first rows of every group."""
+"""The first rows of every group, or of a whole table."""
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kinscope.storage.scratch import store
+
 
 def first_per_group(
     rows: DataFrame,
@@ -25,3 +28,19 @@ def first_per_group(
     ranked = rows.withColumn(name, rank.over(Window.partitionBy(*keys).orderBy(*order)))
     kept = ranked.where(f"{name} <= {count}")
     return kept if rank_as else kept.drop(name)
+
+
+def collect_largest(rows: DataFrame, column: str, count: int) -> pa.Table:
+    """At most ``count`` rows, by falling value of a whole-numbered column; a hash breaks ties.
+
+    Sorting with a limit would send that many rows of every partition to one task, so a quantile
+    first narrows a large table down to at most three times ``count``.
+    """
+    keyed = rows.selectExpr("*", f"{column} + xxhash64(*) / pow(2, 65) AS _key")
+    found = keyed.limit(3 * count).toArrow()
+    if len(found) == 3 * count:
+        stored = store(keyed)
+        share = count / stored.rows
+        (cutoff,) = stored.frame.approxQuantile("_key", [1 - 2 * share], share / 2)
+        found = stored.frame.where(F.col("_key") >= cutoff).toArrow()
+    return found.sort_by([("_key", "descending")])[:count].drop_columns("_key")

@@ -8,6 +8,7 @@ A pair that shares several buckets counts only in the lowest, so results need no
 
 import math
 from collections.abc import Iterator, Sequence
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -32,14 +33,8 @@ PAIRS_PER_SHUFFLED_ROW = 4000
 _PAIRS_PER_TASK = 100_000_000
 _TILES_PER_CORE = 8
 
-# Rows without buckets meet all others in the two highest buckets. For each side of a join, these
-# are the buckets such a row gets, and the one that is added to every other row.
-_FIRST, _SECOND = 2**63 - 2, 2**63 - 1
-_RESERVED_BUCKETS = {
-    BOTH: (f"{_FIRST}, {_SECOND}", _SECOND),
-    LEFT: (f"{_FIRST}", _SECOND),
-    RIGHT: (f"{_FIRST}, {_SECOND}", _FIRST),
-}
+# A row with null buckets is unfiled. Pairs with such a row meet in one of three reserved buckets.
+_BOTH_UNFILED, _LEFT_UNFILED, _RIGHT_UNFILED = range(2**63 - 3, 2**63)
 
 
 def join_buckets(
@@ -70,7 +65,7 @@ def join_buckets(
     if only_buckets is not None:
         postings = postings.where(only_buckets)
     bucket_key = ["bucket", *within]
-    tiled, work = _cut_into_tiles(postings, bucket_key)
+    tiled = _BucketLoads(postings, bucket_key).shuffled_tiles()
 
     carried = reducer.carried
     if carried:
@@ -85,18 +80,19 @@ def join_buckets(
             columns = {name: rows[column].take(result[end]) for name, (end, column) in carried.items()}
             yield pa.table(columns | {name: result[name] for name in values.names})
 
-    # The tiles of a bucket go to consecutive tasks; hashing them would give some tasks several times their share.
-    tasks = task_count(left.sparkSession, work / _PAIRS_PER_TASK)
-    dealt = tiled.repartitionById(tasks, F.expr(f"int(pmod(hash({', '.join(bucket_key)}) + tile, {tasks}))"))
-    return map_groups(dealt, [*bucket_key, "tile"], reduce_tiles, StructType(fields + values.fields))
+    return map_groups(tiled, [*bucket_key, "tile"], reduce_tiles, StructType(fields + values.fields))
 
 
 def _postings(rows: DataFrame, side: int, share_one_bucket: bool) -> DataFrame:
     """One row per vector and bucket, with its ``side`` there and its lower buckets as ``earlier_buckets``."""
     payload = [column for column in rows.columns if column != "buckets"]
-    if_unfiled, if_filed = _RESERVED_BUCKETS[side]
-    buckets = f"coalesce(buckets || array({if_filed}), array({if_unfiled}))"
-    own_side = f"if(bucket = {_SECOND}, nvl2(buckets, {RIGHT}, {LEFT}), {BOTH})" if side == BOTH else side
+    own_unfiled, other_unfiled = {
+        LEFT: (_LEFT_UNFILED, _RIGHT_UNFILED),
+        RIGHT: (_RIGHT_UNFILED, _LEFT_UNFILED),
+        BOTH: (_LEFT_UNFILED, _LEFT_UNFILED),
+    }[side]
+    buckets = f"coalesce(buckets || array({other_unfiled}), array({_BOTH_UNFILED}, {own_unfiled}))"
+    own_side = f"if(bucket = {_LEFT_UNFILED}, nvl2(buckets, {RIGHT}, {LEFT}), {BOTH})" if side == BOTH else side
     earlier = "0" if share_one_bucket else "position"
     # The outer explode keeps Spark from inferring a filter that would compute the buckets again.
     return (
@@ -106,55 +102,64 @@ def _postings(rows: DataFrame, side: int, share_one_bucket: bool) -> DataFrame:
             *payload,
             "bucket",
             f"{own_side} AS side",
-            f"if(bucket < {_FIRST}, slice(buckets, 1, {earlier}), array()) AS earlier_buckets",
+            f"if(bucket < {_BOTH_UNFILED}, slice(buckets, 1, {earlier}), array()) AS earlier_buckets",
         )
     )
 
 
-def _load(condition: str) -> Column:
-    return F.expr(f"sum(greatest(1, size(weights) / {ENTRIES_PER_ROW})) FILTER (WHERE {condition})")
-
-
-def _cut_into_tiles(postings: DataFrame, bucket_key: list[str]) -> tuple[DataFrame, float]:
-    """Deal large buckets into blocks and give every two blocks that must meet a ``tile`` number.
-
-    Returns the rows of all tiles, and the work in them counted in pairs. A bucket with rows on
-    only one side gets no tile.
-    """
-    loads, measured = observed(
-        postings.groupBy(*bucket_key).agg(
-            _load(f"side != {RIGHT}").alias("left_load"),
-            _load(f"side != {LEFT}").alias("right_load"),
-            F.expr(f"min(side) != {BOTH} AS has_sides"),
-        ),
-        pairs="coalesce(sum(left_load * right_load / if(has_sides, 1, 2)), 0)",
-        rows="coalesce(sum((left_load + right_load) / if(has_sides, 1, 2)), 0)",
-    )
-    listed = store(loads.where(f"left_load * right_load > if(has_sides, 0, {MIN_TILE_SIDE**2})").drop("has_sides"))
-    totals = measured.get
-    work = totals["pairs"] + PAIRS_PER_SHUFFLED_ROW * totals["rows"]
-    if not listed.rows:
-        return postings.where(f"side = {BOTH}").selectExpr("*", "0L AS tile"), work
-
-    # Large tiles copy rows least, but every core should still get several of them.
-    tiles_wanted = _TILES_PER_CORE * task_count(postings.sparkSession)
-    tile_side = min(MAX_TILE_SIDE, max(MIN_TILE_SIDE, math.isqrt(int(totals["pairs"] / tiles_wanted))))
-
-    def blocks(if_right: str, otherwise: str) -> str:
-        return f"coalesce(ceil(if(side = {RIGHT}, {if_right}, {otherwise}) / {tile_side}), 1)"
-
-    own_blocks, other_blocks = blocks("right_load", "left_load"), blocks("left_load", "right_load")
-    payload = [column for column in postings.columns if column != "side"]
-    side_in_tile = f"CASE WHEN side != {BOTH} OR own = other THEN side WHEN own < other THEN {LEFT} ELSE {RIGHT} END"
-    tile = f"""CASE side
-        WHEN {LEFT} THEN own * {other_blocks} + other
-        WHEN {RIGHT} THEN other * {own_blocks} + own
-        ELSE greatest(own, other) * (greatest(own, other) + 1) DIV 2 + least(own, other) END"""
-    tiled = (
-        lookup(postings, listed, bucket_key, "left")
-        .where(f"side = {BOTH} OR left_load IS NOT NULL")
-        .selectExpr("*", f"if({own_blocks} > 1, pmod(xxhash64({', '.join(payload)}), {own_blocks}), 0) AS own")
-        .selectExpr("*", f"explode(sequence(0, {other_blocks} - 1)) AS other")
-        .selectExpr(*payload, f"{side_in_tile} AS side", f"{tile} AS tile")
-    )
-    return tiled, work
+class _BucketLoads:
+    """A counting pass over the postings, which decides how they are cut into tiles and tasks."""
+
+    def __init__(self, postings: DataFrame, bucket_key: list[str]):
+        self._postings = postings
+        self._bucket_key = bucket_key
+        load = f"sum(greatest(1, size(weights) / {ENTRIES_PER_ROW}))"
+        loads, totals = observed(
+            postings.groupBy(*bucket_key).agg(
+                F.expr(f"{load} FILTER (WHERE side != {RIGHT}) AS left_load"),
+                F.expr(f"{load} FILTER (WHERE side != {LEFT}) AS right_load"),
+                F.expr(f"min(side) != {BOTH} AS has_sides"),
+            ),
+            pairs="coalesce(sum(left_load * right_load / if(has_sides, 1, 2)), 0)",
+            rows="coalesce(sum((left_load + right_load) / if(has_sides, 1, 2)), 0)",
+        )
+        # The buckets left out are one tile each or, if they have rows on only one side, none.
+        self._listed = store(loads.where(f"left_load * right_load > if(has_sides, 0, {MIN_TILE_SIDE**2})"))
+        pairs, rows = itemgetter("pairs", "rows")(totals.get)
+        spark = postings.sparkSession
+        self._tasks = task_count(spark, (pairs + PAIRS_PER_SHUFFLED_ROW * rows) / _PAIRS_PER_TASK)
+        # Large tiles copy rows least, but every core should still get several of them.
+        even_side = math.isqrt(int(pairs / (_TILES_PER_CORE * task_count(spark))))
+        self._tile_side = min(MAX_TILE_SIDE, max(MIN_TILE_SIDE, even_side))
+
+    def shuffled_tiles(self) -> DataFrame:
+        """The rows of all tiles, each with its ``side`` there and the ``tile`` number within its bucket.
+
+        A bucket's tiles go to consecutive tasks; hashing would give some several times their share.
+        """
+        if self._listed.rows:
+            tiled = self._cut_buckets()
+        else:
+            tiled = self._postings.where(f"side = {BOTH}").selectExpr("*", "0L AS tile")
+        task = f"int(pmod(hash({', '.join(self._bucket_key)}) + tile, {self._tasks}))"
+        return tiled.repartitionById(self._tasks, F.expr(task))
+
+    def _cut_buckets(self) -> DataFrame:
+        """Deal each bucket into blocks, and copy a row once for every other block that its own must meet."""
+        payload = [column for column in self._postings.columns if column != "side"]
+        own_blocks, other_blocks = (
+            f"coalesce(ceil(if(side = {side}, right_load, left_load) / {self._tile_side}), 1)" for side in (RIGHT, LEFT)
+        )
+        own_block = f"if({own_blocks} > 1, pmod(xxhash64({', '.join(payload)}), {own_blocks}), 0)"
+        side = f"CASE WHEN side != {BOTH} OR own = other THEN side WHEN own < other THEN {LEFT} ELSE {RIGHT} END"
+        tile = f"""CASE side
+            WHEN {LEFT} THEN own * {other_blocks} + other
+            WHEN {RIGHT} THEN other * {own_blocks} + own
+            ELSE greatest(own, other) * (greatest(own, other) + 1) DIV 2 + least(own, other) END"""
+        return (
+            lookup(self._postings, self._listed, self._bucket_key, "left")
+            .where(f"side = {BOTH} OR left_load IS NOT NULL")
+            .selectExpr("*", f"{own_block} AS own")
+            .selectExpr("*", f"explode(sequence(0, {other_blocks} - 1)) AS other")
+            .selectExpr(*payload, f"{side} AS side", f"{tile} AS tile")
+        )

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from kinscope.functions.scores import best_first
 from kinscope.functions.text import file_name
 from kinscope.kernels.reducers import BestPerRow
-from kinscope.operators.lookup import lookup, part_of
+from kinscope.operators.lookup import lookup
 from kinscope.operators.measures import COSINE, Measure
 from kinscope.operators.ranking import first_per_group
 from kinscope.operators.sparse_join import sparse_join
@@ -37,24 +37,25 @@ def cluster_trees(vectors: DataFrame, threshold: float | str, measure: Measure =
 
     def children_of(parents: DataFrame) -> DataFrame:
         reducer = BestPerRow(MAX_CHILDREN, later_only=True)
-        parents = materialize(_without_surplus_copies(parents))
-        found = sparse_join(parents, vectors, reducer, threshold, measure=measure, within=["run"])
-        return found.drop("n_matches")
-
-    bounds = store(
-        first_per_group(vectors.select("run", "id"), ["run"], ["id"], FIRST_ATTEMPT_ROWS)
-        .groupBy("run")
-        .agg(F.expr("max(id) AS last_id"), F.expr(f"count(*) = {FIRST_ATTEMPT_ROWS} AS has_more"))
+        return sparse_join(parents, vectors, reducer, threshold, measure=measure, within=["run"]).drop("n_matches")
+
+    # The last id of a full attempt may have further rows, so it is left for the second attempt.
+    next_id = f"max(if(place = {FIRST_ATTEMPT_ROWS}, id, NULL)) OVER (PARTITION BY run) AS next_id"
+    leading = store(
+        first_per_group(vectors, ["run"], ["id"], FIRST_ATTEMPT_ROWS, rank_as="place").selectExpr("*", next_id),
+        n_runs="count_if(place = 1)",
+        n_cut_short=f"count_if(place = {FIRST_ATTEMPT_ROWS})",
     )
-    early = lookup(vectors, bounds, "run").where("id <= last_id").select(*vectors.columns)
-    trees = materialize(_capped(children_of(early)))
-
-    full = trees.where(f"group_pos = {MAX_GROUPS}")
-    unfinished = bounds.frame.where("has_more").join(full, "run", "anti")
-    if not unfinished.isEmpty():
-        late = lookup(vectors, part_of(bounds, unfinished), "run").where("id > last_id")
-        found = children_of(late.select(*vectors.columns))
-        trees = _capped(found.unionByName(trees.select(*found.columns)))
+    early = leading.frame.where("next_id IS NULL OR id < next_id").select(*vectors.columns)
+    first = store(_capped(children_of(early)), n_full=f"count_if(group_pos = {MAX_GROUPS} AND child_pos = 1)")
+    trees = first.frame
+    if leading.metrics["n_cut_short"] and first.metrics["n_full"] < leading.metrics["n_runs"]:
+        cut_short = leading.frame.where(f"place = {FIRST_ATTEMPT_ROWS}").select("run", "next_id")
+        unfinished = store(cut_short.join(trees.where(f"group_pos = {MAX_GROUPS}"), "run", "anti"))
+        if unfinished.rows:
+            late = lookup(vectors, unfinished, "run").where("id >= next_id").select(*vectors.columns)
+            found = children_of(materialize(_without_surplus_copies(late)))
+            trees = _capped(found.unionByName(trees.select(*found.columns)))
     return trees.select(
         "run",
         "group_pos",

@@ -1,6 +1,6 @@
 """The main job: select documents, vectorize them, find the similar pairs and write them."""
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +16,7 @@ from kinscope.sinks.tree import read_tree, write_tree
 from kinscope.sources.collection import ROW_KEY, Collection, with_row_keys
 from kinscope.sources.exports import read_export
 from kinscope.sources.paged import PageSource, scan_pages
-from kinscope.sources.selection import MATCH_ALL
+from kinscope.sources.selection import MATCH_ALL, select_documents
 from kinscope.storage.files import SharedPath
 from kinscope.storage.scratch import scratch_table
 
@@ -33,8 +33,8 @@ FORMATS = ("csv", "cluster")
 class SimilarityJob:
     """The options of one run. Missing or unknown values are refused before any work starts.
 
-    source: a path to Parquet files, or to JSON lines if ``schema`` is given, or a ``PageSource``
-        such as a ``SearchService``, which evaluates the query itself.
+    source: a path to Parquet files, or to JSON lines if ``schema`` is given; a DataFrame; or a
+        ``PageSource`` such as a ``SearchService``, which evaluates the query itself.
     out: for format 'csv' a new folder of ``id,id,score`` lines; for 'cluster' a JSON file.
     fields: a path to the Parquet listing of known fields; without it every field counts.
     query, where: documents must match the query and, if given, the SQL condition.
@@ -42,7 +42,7 @@ class SimilarityJob:
     round_scores: compare scores with the threshold at nine decimals.
     """
 
-    source: str | PageSource
+    source: str | DataFrame | PageSource
     out: str
     fields: str | None = None
     schema: str | None = None
@@ -65,8 +65,12 @@ class SimilarityJob:
         VECTORIZERS.require(self.vectorizer)
         MEASURES.require(self.measure)
 
-    def run(self, spark: SparkSession) -> DataFrame:
-        """Write the output and return it: pairs with their ``line``, or the children of the tree."""
+    def run(self, spark: SparkSession, keep_pairs: bool = False) -> DataFrame:
+        """Write the output and return it: pairs with their ``line``, or the children of the tree.
+
+        Lines cannot be read back exactly, so using the returned pairs repeats the join, unless
+        ``keep_pairs`` has them stored on the way.
+        """
         if self.format == "csv" and SharedPath(spark, self.out).exists():
             raise FileExistsError(f"the output folder {self.out} exists already")
         measure = MEASURES.require(self.measure)
@@ -75,29 +79,34 @@ class SimilarityJob:
         if self.format == "cluster":
             write_tree(spark, cluster_tree(vectors, threshold, measure).collect(), self.out)
             return read_tree(spark, self.out)
-        pairs = scratch_table(similar_pairs(vectors, threshold, measure=measure))
+        pairs = similar_pairs(vectors, threshold, measure=measure)
+        if keep_pairs:
+            pairs = scratch_table(pairs)
         write_pair_lines(pairs, self.out)
         return pairs.select("*", pair_line())
 
     def selection(self, spark: SparkSession) -> Collection:
         """The documents to compare. Ids are taken as text and may repeat, but none may be missing."""
-        fields = spark.read.schema("field_name string").parquet(self.fields) if self.fields else None
-        collection = Collection(with_row_keys(self._read(spark)), fields, ("id", ROW_KEY))
-        if isinstance(self.source, str):
-            collection = collection.select(self.query)
+        documents = with_row_keys(self._read(spark))
         if self.where:
-            collection = collection.where(self.where)
-        as_text = F.expr("coalesce(string(id), raise_error('a document has no id'))")
-        documents = collection.documents.withColumnRenamed(self.id_column, "id").withColumn("id", as_text)
-        return replace(collection, documents=documents)
+            documents = documents.where(self.where)
+        swapped = {self.id_column: "id", "id": self.id_column}
+        documents = documents.toDF(*(swapped.get(name, name) for name in documents.columns))
+        documents = documents.withColumn("id", F.expr("coalesce(string(id), raise_error('a document has no id'))"))
+        fields = spark.read.schema("field_name string").parquet(self.fields) if self.fields else None
+        if self.fields and "doc_fields" not in documents.columns:
+            fields = fields.replace(swapped)
+        return Collection(documents, fields, ("id", ROW_KEY))
 
     def _read(self, spark: SparkSession) -> DataFrame:
-        """The source as Parquet, so that a service or a text export is gone through only once."""
+        """The query's documents as rows of Parquet files. Those of any other source are stored first."""
+        if isinstance(self.source, DataFrame):
+            return scratch_table(select_documents(self.source, self.query))
         if not isinstance(self.source, str):
             return scratch_table(scan_pages(spark, self.source, self.query).to(self.source.schema))
         if not self.schema:
-            return spark.read.parquet(self.source)
+            return select_documents(spark.read.parquet(self.source), self.query)
         export = read_export(spark, self.source, self.schema, self.id_column)
         if problem := export.problems.first():
             raise ValueError(f"{problem.file} has an unusable line ({problem.reason}): {problem.line}")
-        return scratch_table(export.documents)
+        return scratch_table(select_documents(export.documents, self.query))

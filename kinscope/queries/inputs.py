@@ -47,7 +47,8 @@ def paged_index(spark: SparkSession, data_dir: str, *columns: str) -> Snapshot:
 def run_index_job(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Run the similarity job on the index, writing to a scratch folder."""
     source, fields = table_path(data_dir, "index_docs"), table_path(data_dir, "index_fields")
-    return SimilarityJob(source, f"{scratch_folder(spark, 'job')}/output", fields, **options).run(spark)
+    job = SimilarityJob(source, f"{scratch_folder(spark, 'job')}/output", fields, **options)
+    return job.run(spark, keep_pairs=True)
 
 
 def level_label(labels: Sequence[int], name: str) -> Column:

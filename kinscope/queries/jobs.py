@@ -48,7 +48,7 @@ def typed_records_cluster_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def paged_similarity_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the main job on documents fetched page by page, as from a search service, and return its pairs."""
     out, fields = f"{scratch_folder(spark, 'job')}/output", table_path(data_dir, "index_fields")
-    return SimilarityJob(paged_index(spark, data_dir, "doc_fields"), out, fields).run(spark)
+    return SimilarityJob(paged_index(spark, data_dir, "doc_fields"), out, fields).run(spark, keep_pairs=True)
 
 
 def requested_runs_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinscope.functions.text import has_word, string_hash, tokens
+from kinscope.kernels.explanations import ExplainedMatches
 from kinscope.kernels.reducers import AllMatches
 from kinscope.operators.dense_join import dense_pairs, top_pairs, usable_vectors
 from kinscope.operators.measures import MEASURES, NEGATIVE_DISTANCE, WEIGHTED_JACCARD, Measure
 from kinscope.operators.packing import pack
-from kinscope.operators.pair_scores import explain_pairs, score_pairs
+from kinscope.operators.pair_scores import score_pairs
 from kinscope.operators.sparse_join import similar_pairs, sparse_join
 from kinscope.operators.vectorizers import VECTORIZERS, count_words, field_lengths, term_counts, tfidf
 from kinscope.queries.inputs import (
@@ -129,5 +130,4 @@ def listed_pair_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pair_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every similar pair, the field that makes it so and the field where it differs most."""
-    reducer = AllMatches(("id", "dims", "weights"))
-    return explain_pairs(sparse_join(index_vectors(spark, data_dir), None, reducer, THRESHOLD))
+    return sparse_join(index_vectors(spark, data_dir), None, ExplainedMatches(), THRESHOLD)

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from kinscope.operators.partitioning import spread
 from kinscope.sources.selection import select_documents
 from kinscope.sources.tables import read_table
-from kinscope.storage.scratch import scratch_table
 
 ROW_KEY = "row_key"
 
@@ -59,11 +58,6 @@ def with_row_keys(parquet_rows: DataFrame) -> DataFrame:
     return parquet_rows.withColumn(ROW_KEY, position)
 
 
-def collection_of(documents: DataFrame, fields: DataFrame | None = None) -> Collection:
-    """A collection of any DataFrame. It is read once, and its ids may repeat."""
-    return Collection(with_row_keys(scratch_table(documents)), fields, ("id", ROW_KEY))
-
-
 def read_index(spark: SparkSession, data_dir: str) -> Collection:
     """The collection in the tables ``index_docs`` and ``index_fields``."""
     documents, fields = (read_table(spark, data_dir, name) for name in ("index_docs", "index_fields"))

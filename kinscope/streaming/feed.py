@@ -1,6 +1,7 @@
 """The frame of every streaming job: a folder of Parquet files read as a restartable stream."""
 
 from abc import ABC, abstractmethod
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,10 +48,13 @@ class FeedJob(ABC):
         """What the job has found so far."""
 
     def start(self, feed: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Start or resume. Without an ``interval`` the query ends when the feed has nothing new."""
+        """Start or resume, until the feed has nothing new.
+
+        With an ``interval`` the query runs until it is stopped, and frees its scratch space after every batch.
+        """
 
         def process_batch(batch: DataFrame, number: int) -> None:
-            with scratch_scope():
+            with scratch_scope() if interval else nullcontext():
                 self.process(batch, f"batch-{number}")
 
         writer = self.prepare(feed).writeStream.outputMode(self.output_mode).foreachBatch(process_batch)

@@ -12,28 +12,28 @@ from kinscope.operators.vectorizers import field_lengths
 from kinscope.plans.similarity import DEFAULT_THRESHOLD
 from kinscope.sources.changes import additions
 from kinscope.sources.collection import Collection
-from kinscope.sources.tables import FIELD_MAP
 from kinscope.storage.scratch import materialize, store
 from kinscope.storage.tables import KeyedTable, PartTable
 from kinscope.streaming.feed import FeedJob
 
+_VECTORS = "id string, dims array<string>, weights array<double>"
+
 
 class ArrivalMatches(FeedJob):
     """Reports which documents of a fixed index every added document resembles.
 
     The index is vectorized once. A batch then shuffles only the index vectors that share a bucket
-    with one of its arrivals.
+    with one of its arrivals. A repeat may come however late, so the state keeps every version number.
     """
 
     _MATCHES = "doc_version bigint, id string, match_id string, score double"
-    _INDEX = "id string, dims array<string>, weights array<double>"
 
     def __init__(self, index: Collection, folder: str, threshold: float = DEFAULT_THRESHOLD):
         super().__init__(index.documents.sparkSession, folder)
         self._fields = index.fields
         self._threshold = threshold
         self.matches = PartTable(self.spark, f"{folder}/matches", self._MATCHES)
-        self._index = PartTable(self.spark, f"{folder}/index", self._INDEX)
+        self._index = PartTable(self.spark, f"{folder}/index", _VECTORS)
         self._index.append("snapshot", gather(field_lengths(index)))
 
     def prepare(self, feed: DataFrame) -> DataFrame:
@@ -61,7 +61,7 @@ class WindowPairs(FeedJob):
     """
 
     _PAIRS = "version_a bigint, version_b bigint, id_a string, id_b string, score double"
-    _RECENT = f"doc_version bigint, id string, event_micros bigint, arrived_micros bigint, doc_fields {FIELD_MAP}"
+    _RECENT = f"doc_version bigint, event_micros bigint, arrived_micros bigint, {_VECTORS}"
 
     def __init__(
         self,
@@ -91,8 +91,10 @@ class WindowPairs(FeedJob):
     def process(self, batch: DataFrame, name: str) -> None:
         if self.recent.has(name):
             return
+        keys = ("doc_version", "event_micros", "arrived_micros", "id")
+        arrivals = Collection(first_per_group(batch, ["doc_version"], ["id"]), self._fields, keys)
         seen = self.recent.read().selectExpr("*", "false AS is_new")
-        both = seen.unionByName(batch.selectExpr("*", "true AS is_new"))
+        both = seen.unionByName(gather(field_lengths(arrivals)).selectExpr("*", "true AS is_new"))
         pool = store(first_per_group(both, ["doc_version"], ["is_new"]), now="coalesce(max(arrived_micros), 0)")
         self.pairs.upsert(name, self._new_pairs(pool.frame))
         horizon = pool.metrics["now"] - self._max_delay - self._window
@@ -103,9 +105,7 @@ class WindowPairs(FeedJob):
 
     def _new_pairs(self, pool: DataFrame) -> DataFrame:
         """Compare each new document with all documents in its own time slot and the two beside it."""
-        keys = ("doc_version", "id", "event_micros", "is_new")
-        vectors = pack(field_lengths(Collection(pool, self._fields, keys)))
-        residents = vectors.withColumn("slot", F.expr(f"event_micros DIV {self._window}"))
+        residents = pool.withColumn("slot", F.expr(f"event_micros DIV {self._window}"))
         visitors = residents.where("is_new").withColumn("slot", F.expr("explode(sequence(slot - 1, slot + 1))"))
         carry = ["doc_version", "event_micros", "is_new"]
         in_order = "doc_version_a < doc_version_b"

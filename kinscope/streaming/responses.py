@@ -49,6 +49,5 @@ class ResponseIngest(FeedJob):
             F.expr("sum(n_without_id) AS n_without_id"),
             F.expr("max(fetched_at) AS last_fetched_at"),
         )
-        return responses.join(documents, "scan_id", "left").selectExpr(
-            "scan_id", "n_good", "n_bad", "n_delivered", "n_without_id", "coalesce(n_docs, 0) AS n_docs", "last_fetched_at"
-        )
+        scans = responses.join(documents, "scan_id", "left").fillna(0, ["n_docs"])
+        return scans.select("scan_id", "n_good", "n_bad", "n_delivered", "n_without_id", "n_docs", "last_fetched_at")

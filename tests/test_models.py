@@ -5,6 +5,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from kinscope.learning.embeddings import kmeans_clusters
 from kinscope.queries import models
 from tests.brute_force import cosine, index_of, matrix_of, pairs_reaching, rows_of, usable_embeddings
 
@@ -56,6 +57,14 @@ def test_kmeans_has_converged_to_a_good_split(spark, tables):
     assert (distances**2).sum() <= 1.15 * _plain_kmeans_cost(points, 24)
 
 
+@pytest.mark.parametrize("n_distinct", [1, 3])
+def test_kmeans_gives_each_of_a_few_distinct_vectors_its_own_cluster(spark, n_distinct):
+    vectors = spark.range(30).selectExpr("id", f"array(1D, id % {n_distinct}) AS weights")
+    rows = kmeans_clusters(vectors, clusters=24).collect()
+    assert len({row.cluster for row in rows}) == n_distinct
+    assert [row.distance for row in rows] == pytest.approx([0] * 30)
+
+
 def test_principal_components_carry_the_largest_variances(spark, tables):
     ids, matrix = usable_embeddings(tables)
     found = dict(models.embedding_principal_components(spark, tables).collect())
@@ -81,7 +90,8 @@ def test_latent_vectors_capture_nearly_the_most_possible(spark, tables):
 
 def test_pair_model_scores_every_held_out_pair(spark, awkward_tables):
     found = dict(models.pair_match_model(spark, awkward_tables).collect())
-    assert found.keys() == {row["judgment_id"] for row in _known_judgments(awkward_tables) if row["judgment_id"] % 5 == 0}
+    known = [row["judgment_id"] for row in _known_judgments(awkward_tables)]
+    assert found.keys() == {number for number in known if number % 5 == 0}
     assert all(0 <= probability <= 1 for probability in found.values())
 
 

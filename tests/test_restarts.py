@@ -13,6 +13,8 @@ from kinscope.plans.resumable import ResumableRun
 from kinscope.queries import updates_sql
 from kinscope.sources.collection import read_index
 from kinscope.sources.tables import SCHEMAS, read_table
+from kinscope.storage.files import SharedPath
+from kinscope.storage.scratch import shared_folder
 from kinscope.streaming.feed import read_feed
 from kinscope.streaming.index import UnlistedFields, VectorUpserts
 from kinscope.streaming.matching import ArrivalMatches, WindowPairs
@@ -115,3 +117,15 @@ def test_a_batch_that_was_written_but_not_checkpointed_counts_once(
         recent = job.recent.read().toArrow()
         remembered = pc.max(recent["arrived_micros"]).as_py() - pc.min(recent["event_micros"]).as_py()
         assert remembered <= 2 * 3600 * 10**6
+
+
+def test_a_continuous_stream_leaves_no_scratch_files(spark, awkward_tables, tmp_path):
+    job = WindowPairs(read_table(spark, awkward_tables, "index_fields"), f"{tmp_path}/job")
+    scratch = SharedPath(spark, shared_folder(spark))
+    before = set(scratch.names())
+    _deliver(awkward_tables, _UPDATES, tmp_path / "inbox", half=0)
+    query = job.start(read_feed(spark, f"{tmp_path}/inbox", SCHEMAS["index_updates"]), interval="1 second")
+    query.processAllAvailable()
+    query.stop()
+    assert not job.result().isEmpty()
+    assert set(scratch.names()) <= before

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from kinscope.operators import lookup as lookups
 from kinscope.operators.partitioning import number_rows, spread
+from kinscope.operators.ranking import collect_largest
 from kinscope.operators.vectorizers import field_lengths, term_counts
 from kinscope.queries import pairs, scans
 from kinscope.sources.collection import Collection, read_index
@@ -51,6 +52,11 @@ def test_rows_are_numbered_without_a_single_partition(spark, plan_of):
     assert numbered.where("key = number").count() == 500
 
 
+def test_the_largest_rows_are_found_exactly_among_many_ties(spark):
+    rows = spark.range(5000).selectExpr("id", "greatest(id, 4990) AS n")
+    assert collect_largest(rows, "n", 20)["n"].to_pylist() == [*range(4999, 4990, -1), *[4990] * 11]
+
+
 def test_a_table_is_broadcast_only_if_its_measured_bytes_fit(spark, monkeypatch):
     monkeypatch.setattr(lookups, "BROADCAST_MAX_BYTES", 10_000)
     contents = {"'short'": True, "repeat('x', 2000)": False, "struct(array_repeat(0D, 200))": False, "map(1, 2)": False}

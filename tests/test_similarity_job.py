@@ -118,6 +118,13 @@ def test_json_lines_with_their_own_id_column_are_compared_by_their_columns(spark
     assert _lines(tmp_path / "out") == ["10,9,1.000000"]
 
 
+def test_a_dataframe_keeps_its_listed_fields_when_another_column_names_its_rows(spark, tmp_path):
+    rows = spark.createDataFrame([("a", "unlisted", "xx"), ("b", "", "yy"), ("c", "", "")], ["key", "id", "title"])
+    write_table(tmp_path, "index_fields", [{"field_name": "key"}, {"field_name": "title"}])
+    SimilarityJob(rows, f"{tmp_path}/out", f"{tmp_path}/index_fields.parquet", id_column="key").run(spark)
+    assert _lines(tmp_path / "out") == ["a,b,1.000000"]
+
+
 def test_a_document_without_an_id_fails_the_job(spark, index):
     pq.write_table(pa.table({"id": ["a", None], "title": ["same", "same"]}), index["source"])
     with pytest.raises(Exception, match="a document has no id"):
