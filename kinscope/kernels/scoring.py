@@ -128,8 +128,7 @@ class Tiles:
             for left, right in product(_pieces(run[side != RIGHT]), _pieces(run[side != LEFT])):
                 left, right = self._screened(left, right)
                 if len(left) and (candidates := self._candidates(left, right)).any():
-                    threshold = self._threshold[left, None]
-                    yield score_block(self._vectors, left, right, candidates, self._scoring.score, threshold)
+                    yield self._scored(left, right, candidates)
 
     def directed_blocks(self) -> Iterator[Block]:
         """Blocks in which every row that a match counts for appears on the left."""
@@ -146,6 +145,13 @@ class Tiles:
         swap = self.id_rank[a] > self.id_rank[b]
         return matches._replace(a=np.where(swap, b, a), b=np.where(swap, a, b))
 
+    def _scored(self, left: np.ndarray, right: np.ndarray, candidates: np.ndarray) -> Block:
+        """The block of those rows that are in any candidate pair."""
+        rows, columns = candidates.any(axis=1), candidates.any(axis=0)
+        if not (rows.all() and columns.all()):
+            left, right, candidates = left[rows], right[columns], candidates[rows].compress(columns, axis=1)
+        return score_block(self._vectors, left, right, candidates, self._scoring.score, self._threshold[left, None])
+
     def _screened(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Leave out the rows that a cheap upper bound on cosines shows to have no match in the block."""
         floor = (self._threshold[left, None].clip(-2, 2) - _SCREEN_MARGIN).astype(np.float32)

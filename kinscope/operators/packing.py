@@ -20,11 +20,14 @@ def gather(vectors: DataFrame) -> DataFrame:
     if "dims" in vectors.columns:
         return vectors
     keys = _keys(vectors)
+    # Spark sorts to aggregate here, and a leading hash settles most comparisons. The two lists are
+    # filled from the same rows in the same order, and are cheaper to build than one of structs.
     return (
-        vectors.where("weight != 0")
-        .groupBy(*keys)
-        .agg(F.expr("sort_array(collect_list(struct(dim, double(weight) AS weight))) AS entries"))
-        .selectExpr(*keys, "entries.dim AS dims", "entries.weight AS weights")
+        vectors.where("dim IS NOT NULL AND weight != 0")
+        .groupBy(F.xxhash64(*keys), *keys)
+        .agg(F.expr("collect_list(dim) AS dims"), F.expr("collect_list(double(weight)) AS weights"))
+        .selectExpr(*keys, "sort_array(arrays_zip(dims, weights)) AS entries")
+        .select(*keys, "entries.dims", "entries.weights")
     )
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from kinscope.functions.text import has_word
 from kinscope.plans.ingest import ResponseStore
 from kinscope.queries.inputs import KEYWORD, paged_index
+from kinscope.sources.collection import read_index
 from kinscope.sources.exports import read_export, write_export
 from kinscope.sources.paged import scan_pages
 from kinscope.sources.responses import resume_points
@@ -56,7 +57,7 @@ def select_documents_by_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 def query_hit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many documents each requested query finds and how many pairs they form, to size its run."""
     queries = read_table(spark, data_dir, "run_requests").select("query_text").fillna(MATCH_ALL).distinct()
-    hits = match_queries(read_table(spark, data_dir, "index_docs"), ["id"], queries)
+    hits = match_queries(read_index(spark, data_dir).rows(), ["id"], queries)
     return (
         hits.unionByName(queries, allowMissingColumns=True)
         .groupBy("query_text")

@@ -39,8 +39,6 @@ def shrink_limits(patch: pytest.MonkeyPatch) -> None:
 def spark() -> Iterator[SparkSession]:
     settings = {
         "spark.driver.memory": "6g",
-        # Tests run thousands of tiny stages, for which the JVM's optimizing compiler costs more than it gains.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         # No result may depend on the session's time zone, or on where Arrow batches are cut.
