@@ -9,7 +9,7 @@ from kinscope.functions.vectors import self_cosine
 from kinscope.kernels.reducers import PartnerCounts, PartnerTotals
 from kinscope.kernels.scoring import NO_MATCH
 from kinscope.operators.copies import Copies
-from kinscope.operators.filing import prefix_buckets
+from kinscope.operators.filing import prefix_buckets, without_redundant_buckets
 from kinscope.operators.measures import COSINE
 from kinscope.operators.sparse_join import sparse_join
 from kinscope.operators.tiles import join_buckets
@@ -109,7 +109,8 @@ def agreement_counts(first: DataFrame, second: DataFrame, threshold: float) -> D
     one, other = (vectors.withColumn("buckets", prefix_buckets(vectors, None, threshold)) for vectors in matched)
     joint = Copies(materialize(one.join(other.toDF("id", "second_dims", "second_weights", "second_buckets"), "id")))
     combined = "flatten(transform(buckets, a -> transform(second_buckets, b -> xxhash64(a, b) DIV 2)))"
-    filed = joint.distinct.withColumn("buckets", F.expr(combined)).drop("second_buckets")
+    filed = materialize(joint.distinct.withColumn("buckets", F.expr(combined)).drop("second_buckets"))
+    filed = without_redundant_buckets(filed)
     partners = (
         join_buckets(filed, None, PartnerCounts((threshold,), COSINE.score), threshold=threshold)
         .select("id", "n_partners")

@@ -22,8 +22,10 @@ from pyspark.sql import functions as F
 from kinscope.kernels.matrices import ragged_column, squared_shares
 from kinscope.kernels.prefixes import DimensionOrder, Postings, prefix_postings
 from kinscope.operators import tiles
+from kinscope.operators.lookup import lookup
 from kinscope.operators.measures import COSINE, Measure
 from kinscope.operators.ranking import collect_largest
+from kinscope.storage.scratch import materialize
 
 # Bounds on the two lists of hashes that tasks are sent. Dimensions beyond the first count as equally
 # rare; crowded buckets beyond the second are only cut into tiles.
@@ -55,6 +57,26 @@ def prefix_buckets(
     return _Filing(left, right, threshold, measure, within).buckets()
 
 
+def without_redundant_buckets(filed: DataFrame) -> DataFrame:
+    """Stored rows of unique ids, less the ``buckets`` that have one member or the same members as another.
+
+    This pays where buckets are so narrow that near copies meet in many of them and nothing else does.
+    """
+    postings = filed.selectExpr("id", "explode(array_distinct(buckets)) AS bucket")
+    members = "struct(count(*) AS size, bit_xor(xxhash64(1, id)), bit_xor(xxhash64(2, id)))"
+    useful = (
+        postings.groupBy("bucket")
+        .agg(F.expr(f"{members} AS members"))
+        .where("members.size > 1")
+        .groupBy("members")
+        .agg(F.expr("min(bucket) AS bucket"))
+    )
+    kept = lookup(postings, useful.select("bucket"), "bucket", "semi")
+    lists = kept.groupBy("id").agg(F.expr("collect_list(bucket) AS kept"))
+    remaining = F.expr("nvl2(buckets, coalesce(kept, array()), NULL)")
+    return materialize(filed.join(lists, "id", "left").withColumn("buckets", remaining).drop("kept"))
+
+
 def _most_buckets(n_vectors: int, n_entries: int) -> float:
     """The number of copies of a vector that cost as much as comparing it with all others."""
     load = max(n_vectors, n_entries / tiles.ENTRIES_PER_ROW)

@@ -6,8 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from kinscope.operators.partitioning import task_count
+
 # Quoted line breaks keep a CSV file from being split, so no file may grow without bound.
-_MAX_CSV_ROWS = 2_000_000
+_ROWS_PER_FILE = 2_000_000
 _CSV_OPTIONS = {
     "header": "true",
     "escape": '"',
@@ -23,16 +25,20 @@ def pair_line() -> Column:
 
 
 def write_pair_lines(pairs: DataFrame, new_folder: str, apart_by: Sequence[str] = ()) -> None:
-    """One line per pair, in a subfolder per value of ``apart_by``. An existing folder is an error."""
+    """One line per pair. An existing folder is an error.
+
+    With ``apart_by`` each value gets a subfolder, and the pairs should be stored, as they are read again.
+    """
     if apart_by:
-        # Each value gets one file, or several if it has too many pairs for one task.
-        pairs = pairs.hint("rebalance", *apart_by)
+        # Ranges give most values a single file, and share a value with many pairs among tasks.
+        tasks = task_count(pairs.sparkSession, pairs.count() / _ROWS_PER_FILE)
+        pairs = pairs.repartitionByRange(tasks, *apart_by, F.hash("id_a", "id_b"))
     pairs.select(*apart_by, pair_line()).write.partitionBy(list(apart_by)).text(new_folder)
 
 
 def write_quoted_csv(pairs: DataFrame, new_folder: str) -> None:
     """CSV with a header from which any non-null text and score is read back unchanged."""
-    pairs.write.options(**_CSV_OPTIONS, quoteAll="true", maxRecordsPerFile=_MAX_CSV_ROWS).csv(new_folder)
+    pairs.write.options(**_CSV_OPTIONS, quoteAll="true", maxRecordsPerFile=_ROWS_PER_FILE).csv(new_folder)
 
 
 def read_quoted_csv(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:

@@ -8,8 +8,9 @@ import pytest
 from pyspark import TaskContext
 from pyspark.errors import PythonException
 
-from kinscope.plans.ingest import ResponseStore, import_vectors
+from kinscope.plans.ingest import ResponseStore, compare_scans, import_vectors
 from kinscope.plans.similarity import SimilarityJob
+from kinscope.sinks.pairs import pair_line
 from kinscope.sources.exports import read_export
 from kinscope.sources.paged import ScanError, scan_pages
 from kinscope.sources.service import SearchService
@@ -120,6 +121,17 @@ def test_ingesting_quarantines_with_reasons_and_a_second_run_writes_nothing(spar
     }
 
 
+def test_the_lines_of_each_scan_are_kept_apart(spark, awkward_tables, tmp_path):
+    responses, fields = (read_table(spark, awkward_tables, name) for name in ("result_pages", "index_fields"))
+    pairs = compare_scans(responses, fields, str(tmp_path)).select("scan_id", pair_line()).collect()
+    written = {
+        folder.name: b"".join(part.read_bytes() for part in folder.glob("part-*")).decode()
+        for folder in (tmp_path / "pairs").glob("scan_id=*")
+    }
+    assert pairs and all(f"{line}\n" in written[f"scan_id={scan}"] for scan, line in pairs)
+    assert sum(map(len, written.values())) == sum(len(line) + 1 for _, line in pairs)
+
+
 def test_imported_vectors_are_stored_apart_from_the_faulty_ones(spark, awkward_tables, tmp_path):
     import_vectors(read_table(spark, awkward_tables, "sparse_vectors"), str(tmp_path))
     sound, faulty = (set(pq.read_table(tmp_path / name)["status"].to_pylist()) for name in ("sound", "quarantine"))
