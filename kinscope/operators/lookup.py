@@ -1,5 +1,6 @@
-"""A many-to-one join that stays balanced when one key holds much of the input."""
+"""Many-to-one joins that stay balanced when one key holds much of the input."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import replace
 
@@ -7,12 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
-from kinscope.storage.scratch import Stored, materialize, store
+from kinscope.functions.values import quoted
+from kinscope.storage.scratch import Stored, scratch_table, store
 
 BROADCAST_MAX_ROWS = 1_000_000
 BROADCAST_MAX_BYTES = 64 * 1024 * 1024
 ROWS_PER_SALT = 500_000
-MAX_SALTED_KEYS = 10_000
+
+_ROWS, _SALTS, _SALT = "_lookup_rows", "_lookup_salts", "_lookup_salt"
 
 
 def fits_broadcast(table: Stored) -> bool:
@@ -30,31 +33,44 @@ def lookup(
     """Join ``rows`` to a ``table`` with few rows per key; ``how`` is inner, left, semi or anti.
 
     The table is computed once and measured. A small one is broadcast. A large one is joined by
-    shuffle, with the rows of the most frequent keys dealt out over as many tasks as they need.
+    shuffle, with the rows of every hot key dealt out over as many tasks as they need.
     """
     keys = [on] if isinstance(on, str) else list(on)
     stored = table if isinstance(table, Stored) else store(table)
     if fits_broadcast(stored):
         return rows.join(F.broadcast(stored.frame), keys, how)
-    return _salted_join(rows, stored.frame, keys, how)
+    return _salted_join(rows, stored.frame, keys, how, rows.groupBy(*keys).agg(F.count("*").alias(_ROWS)))
 
 
-def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
-    hot_keys = materialize(
-        rows.groupBy(*keys)
-        .agg(F.expr(f"int(ceil(count(*) / {ROWS_PER_SALT})) AS _salts"))
-        .where("_salts > 1")
-        .orderBy(F.desc("_salts"))
-        .limit(MAX_SALTED_KEYS)
-    )
-    if hot_keys.isEmpty():
+def with_totals(rows: DataFrame, key: str, having: str = "true", **totals: str) -> DataFrame:
+    """Add SQL aggregates over all rows of the same ``key``, and keep the groups that meet ``having``.
+
+    A window would gather each group in one task; this aggregates in parts and joins the totals
+    back. ``rows`` is read twice, and rows with a null key are left out.
+    """
+    aggregates = [F.expr(f"{sql} AS {name}") for name, sql in {_ROWS: "count(*)", **totals}.items()]
+    groups = store(rows.groupBy(key).agg(*aggregates).where(having), scratch_table)
+    if fits_broadcast(groups):
+        return rows.join(F.broadcast(groups.frame.drop(_ROWS)), key)
+    return _salted_join(rows, groups.frame.drop(_ROWS), [key], "inner", groups.frame.select(key, _ROWS))
+
+
+def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str, counts: DataFrame) -> DataFrame:
+    frequent = store(counts.where(f"{_ROWS} > {ROWS_PER_SALT}"), total=f"sum({_ROWS})")
+    if not frequent.rows:
         return rows.join(table, keys, how)
+    # At most n keys hold over an n-th of the rows each, so a larger share always fits a broadcast.
+    room = max(1, min(BROADCAST_MAX_ROWS, int(frequent.rows * BROADCAST_MAX_BYTES / frequent.bytes)))
+    share = ROWS_PER_SALT if fits_broadcast(frequent) else math.ceil(frequent.metrics["total"] / room)
+    hot_keys = frequent.frame.where(f"{_ROWS} > {share}").select(
+        *keys, F.expr(f"int(ceil({_ROWS} / {share})) AS {_SALTS}")
+    )
     # Salting by content sends a row to the same task again when a lost task is repeated.
-    scalars = [field.name for field in rows.schema if isinstance(field.dataType, AtomicType)]
-    salt = F.pmod(F.hash(*scalars), F.expr("coalesce(_salts, 1)"))
-    every_salt = F.expr("explode(sequence(0, coalesce(_salts, 1) - 1))")
+    scalars = [quoted(field.name) for field in rows.schema if isinstance(field.dataType, AtomicType)]
+    salt = F.pmod(F.hash(*scalars), F.expr(f"coalesce({_SALTS}, 1)"))
+    every_salt = F.expr(f"explode(sequence(0, coalesce({_SALTS}, 1) - 1))")
     salted_rows, repeated_table = (
-        side.join(F.broadcast(hot_keys), keys, "left").withColumn("_salt", value).drop("_salts")
+        side.join(F.broadcast(hot_keys), keys, "left").withColumn(_SALT, value).drop(_SALTS)
         for side, value in ((rows, salt), (table, every_salt))
     )
-    return salted_rows.join(repeated_table, [*keys, "_salt"], how).drop("_salt")
+    return salted_rows.join(repeated_table, [*keys, _SALT], how).drop(_SALT)
