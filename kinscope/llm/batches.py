@@ -65,9 +65,14 @@ def struct_array(result: pa.StructType, *fields: object) -> pa.StructArray:
     )
 
 
+def spare_name() -> str:
+    """A name for a working column that no input column has."""
+    return f"working_{uuid.uuid4().hex}"
+
+
 def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     """Add the fields of ``struct`` as columns, in place of any columns that have their names."""
-    name = f"fields_{uuid.uuid4().hex}"
+    name = spare_name()
     extended = rows.withColumn(name, struct)
     fields = {field: F.col(name)[field] for field in extended.schema[name].dataType.names}
     return extended.withColumns(fields).drop(name)

@@ -161,13 +161,21 @@ class Vocabulary:
         return parts[1 : len(piece) + 1]
 
 
-def encode_texts(docs: DataFrame, vocabulary: Vocabulary, text_column: str = "text") -> DataFrame:
+def encode_texts(docs: DataFrame, vocabulary: Vocabulary, text_column: str = "text", verify: bool = False) -> DataFrame:
     """Add ``token_ids``, the ids of the whole text without special tokens. Needs no shuffle.
 
     A null or empty text has no ids. Every row is kept, repeated ones too, and a column named
-    ``token_ids`` is replaced.
+    ``token_ids`` is replaced. With ``verify`` the ids are decoded again, and the job fails unless
+    they give back the text, as when the split pattern skips characters.
     """
-    encode = batch_function(docs.sparkSession, vocabulary.encode, pa.list_(pa.int32()))
+
+    def token_ids(texts: pa.Array) -> pa.Array:
+        ids = vocabulary.encode(texts)
+        if verify and not vocabulary.decode(ids).equals(texts.cast(pa.binary())):
+            raise ValueError("some token ids do not decode to their text")
+        return ids
+
+    encode = batch_function(docs.sparkSession, token_ids, pa.list_(pa.int32()))
     return docs.withColumn("token_ids", encode(text_of(text_column)))
 
 

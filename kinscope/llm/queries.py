@@ -13,9 +13,16 @@ from pyspark.sql import functions as F
 
 from kinscope.llm.batches import batch_function
 from kinscope.llm.bpe import Vocabulary, decode_tokens, encode_texts
+from kinscope.llm.decontamination import find_contamination
+from kinscope.llm.language import fit_language_filters, identify_language
 from kinscope.llm.licenses import CORE_PHRASES, scan_licenses
+from kinscope.llm.multi_index import nearest_neighbours
+from kinscope.llm.near_duplicates import near_duplicate_groups
 from kinscope.llm.secrets import PATTERN_KINDS, find_secrets
 from kinscope.llm.tables import read_corpus_table
+from kinscope.llm.templates import extract_main_text
+from kinscope.llm.toxicity import score_toxicity
+from kinscope.llm.toxicity_training import fit_toxicity
 from kinscope.llm.url_filter import ALLOW, BLOCK, judge_urls, rule_table
 from kinscope.operators.partitioning import spread
 
@@ -32,6 +39,16 @@ def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_corpus_table(spark, data_dir, "documents"), "doc_id")
 
 
+def _held_out(folds: int, fold: int) -> Column:
+    """Whether a document is in the fold that models must not learn from; null without an id."""
+    return (F.crc32(F.col("doc_id").cast("string")) % folds == fold).alias("held_out")
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies, by 4-word shingles at a Jaccard similarity of 0.8."""
+    return near_duplicate_groups(_documents(spark, data_dir), shingle_words=4, threshold=0.8)
+
+
 def _span_list(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
 
@@ -90,3 +107,45 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether ``URL_RULES`` allow or block each page. Pages that no rule fits are allowed."""
     pages = read_corpus_table(spark, data_dir, "pages").select("page_id", "url")
     return judge_urls(pages, rule_table(spark, URL_RULES)).select("page_id", "host", "path", "rule", "verdict")
+
+
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest of all embeddings, by inner product, for each one whose id is divisible by 20."""
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(embeddings, embeddings.where("vec_id % 20 = 0"), count=20)
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document quote ten words in a row of a benchmark item, and of which items."""
+    found = find_contamination(_documents(spark, data_dir), read_corpus_table(spark, data_dir, "benchmark"), window=10)
+    items = F.expr("sort_array(array_distinct(cast(matches.item_id AS array<string>)))")
+    return found.withColumn("items", items).selectExpr(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        "bigint(size(items)) AS n_items",
+        "sha2(array_join(items, ','), 256) AS items_sha256",
+        "n_hit > 0 AS contaminated",
+    )
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, as learned from the labels of three quarters of the documents."""
+    docs, held_out = _documents(spark, data_dir), _held_out(folds=4, fold=2)
+    identified = identify_language(docs, fit_language_filters(docs.where(~held_out)))
+    return identified.select("doc_id", held_out, "lang_pred", F.col("lang_score").alias("score"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of being toxic, as learned from the labels of four fifths of the documents."""
+    docs, held_out = _documents(spark, data_dir), _held_out(folds=5, fold=0)
+    model = fit_toxicity(docs, read_corpus_table(spark, data_dir, "labels").where(~held_out))
+    return score_toxicity(docs, model).select(
+        "doc_id", held_out, F.col("toxicity").alias("score"), F.expr("int(toxicity >= 0.5) AS predicted")
+    )
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page, with its length."""
+    pages = spread(read_corpus_table(spark, data_dir, "pages"), "page_id")
+    return extract_main_text(pages).selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars")
