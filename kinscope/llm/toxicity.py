@@ -63,7 +63,9 @@ def lexicon_words(texts: pa.Array) -> Words:
 
 
 def _context(words: Words, word: int, text: int, line_start: int) -> str:
-    first, last = max(word - WINDOW_WORDS, words.bounds[text]), min(word + WINDOW_WORDS, words.bounds[text + 1] - 1)
+    """The context that the words around a hit, within its line, put it in."""
+    first = max(word - WINDOW_WORDS, np.searchsorted(words.starts, line_start))
+    last = min(word + WINDOW_WORDS, words.bounds[text + 1] - 1)
     before = words.source[max(line_start, words.starts[first] - 2) : words.starts[word]]
     after = words.source[words.ends[word] : words.ends[last] + 3]
     quoted = words.source.startswith(b">", line_start) or (_OPEN_QUOTE.search(before) and _CLOSING_QUOTE.match(after))

@@ -159,9 +159,10 @@ def _calibrated(model: ToxicityModel, examples: DataFrame, clean_weight: float)
     A text with an exactly spelled term vouches for its most abusive context. Any other text vouches
     for the background and for the misspellings in it.
     """
-    kinds = F.expr("array_distinct(transform(toxic_hits, hit -> struct(hit.term, hit.edits, hit.context))) AS kinds")
+    kinds = F.array_distinct(F.transform("toxic_hits", lambda hit: hit.dropFields("place"))).alias("kinds")
     toxic_texts, all_texts = Counter(), Counter()
-    for toxic, found, count in score_toxicity(examples, model).groupBy("toxic", kinds).count().collect():
+    outcomes = score_toxicity(examples, model).select("toxic", kinds)
+    for toxic, found, count in outcomes.groupBy("toxic", "kinds").count().collect():
         hits = [Hit(*kind) for kind in found]
         if evidence := model.evidence(hit for hit in hits if not hit.edits):
             context = max(evidence, key=model.context_weights.get)
