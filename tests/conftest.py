@@ -52,9 +52,20 @@ def spark() -> Iterator[SparkSession]:
     session.stop()
 
 
+def _sample_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("set TEST_DATA_DIR to the folder that holds the sample tables")
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def sample_tables() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _sample_folder("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def larger_sample_tables() -> str:
+    return _sample_folder("sf0.1")
 
 
 @pytest.fixture(scope="session")
