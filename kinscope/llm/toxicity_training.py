@@ -114,7 +114,10 @@ def _candidates(examples: DataFrame, clean_weight: float) -> pa.Table:
 
 
 def _cover(examples: DataFrame, candidates: pa.Table, clean_weight: float, toxic_share: float) -> Iterator[Term]:
-    """Pick the candidate that explains most again and again. A pick explains a third of what its texts lack."""
+    """Pick the candidate that explains most again and again. A pick explains a third of what its texts lack.
+
+    Only texts that no earlier pick has touched can make up for the clean texts that a candidate is in.
+    """
     names = candidates["term"].combine_chunks()
     if not len(names):
         return
@@ -132,8 +135,11 @@ def _cover(examples: DataFrame, candidates: pa.Table, clean_weight: float, toxic
     texts, terms = uses.value_parent_indices().to_numpy(), uses.flatten().to_numpy()
     spellings = np.strings.rstrip(np.array(names.to_pylist()), _STEM_MARK)
     clean, unexplained = candidates["clean"].to_numpy(), np.ones(len(uses))
-    while (gains := np.bincount(terms, unexplained[texts], len(names)) - clean * clean_weight).max() >= 1:
-        best = gains.round(9).argmax()
+    while True:
+        gains = np.bincount(terms, unexplained[texts], len(names)) - clean * clean_weight
+        gains[np.bincount(terms, unexplained[texts] == 1, len(names)) < clean * clean_weight] = 0
+        if gains[best := gains.round(9).argmax()] < 1:
+            return
         explained, spelling = texts[terms == best], str(spellings[best])
         strength = _strength(len(explained), int(clean[best]), clean_weight, toxic_share)
         yield Term(spelling, names[best].as_py() != spelling, strength)
