@@ -11,20 +11,18 @@ from pyspark.sql import functions as F
 
 from kinscope.functions.vectors import dot_product, norm
 from kinscope.kernels.matrices import flattened, list_starts
-from kinscope.learning.passes import frequent_dimensions, positions_in, sum_over_rows
+from kinscope.learning.passes import BlockedRows, warn_unconverged
 from kinscope.operators.lookup import lookup
 from kinscope.operators.packing import gather
 from kinscope.operators.pair_scores import named_in, with_both_ends
 from kinscope.operators.partitioning import spread
 from kinscope.operators.vectorizers import field_lengths, tfidf
 from kinscope.sources.collection import Collection
-from kinscope.storage.scratch import materialize, store
+from kinscope.storage.scratch import materialize, scratch_table, store
 
-# Only so many fields, the most frequent in the judged pairs, get a learned weight; the rest keep 1.
-MAX_WEIGHTED_FIELDS = 1 << 16
-
-_WEIGHT_PASSES = 6
-_MAX_WEIGHT_PASSES = 30
+# Training has converged when a step lowers the loss by less than this share, or none helps however short.
+_MIN_GAIN = 0.005
+_MIN_STEP_LENGTH = 1e-3
 # The pull of every log-weight towards 0, which keeps rarely judged fields near a weight of 1.
 _RIDGE = 0.5
 _MAX_STEP = 0.5
@@ -44,12 +42,13 @@ def match_probabilities(collection: Collection, pairs: DataFrame) -> DataFrame:
 
     A logistic regression weighs three cosines and the stronger of template and wording, since
     either alone makes a match. Pairs need a unique ``judgment_id``; those naming an unknown
-    document are left out. Only the named documents are vectorized.
+    document are left out. How rare a word or field is comes from the whole collection, so a pair's
+    features do not depend on which other pairs are listed.
     """
-    named = replace(collection, documents=named_in(collection.documents, pairs))
-    views, documents = _evidence(named), named.documents.select("id")
+    named = store(named_in(collection.documents.select("id"), pairs))
+    views, documents = _evidence(collection), named.frame
     for name, entries in views.items():
-        vectors = gather(entries).selectExpr("id", f"struct(dims, weights) AS {name}")
+        vectors = gather(lookup(entries, named, "id", "semi")).selectExpr("id", f"struct(dims, weights) AS {name}")
         documents = documents.join(vectors, "id", "left")
     featured = with_both_ends(spread(pairs, "judgment_id"), documents, "inner")
     for name in views:
@@ -72,11 +71,12 @@ def match_probabilities(collection: Collection, pairs: DataFrame) -> DataFrame:
     return unjudged.select(*pairs.columns, (1 / (1 + F.exp(-log_odds - model.intercept))).alias("probability"))
 
 
-def learn_field_weights(collection: Collection, judged: DataFrame) -> DataFrame:
+def learn_field_weights(collection: Collection, judged: DataFrame, max_passes: int = 100) -> DataFrame:
     """A ``weight`` for every listed ``field_name`` that brings weighted cosines closer to the verdicts.
 
     The squared error is lowered by damped Gauss-Newton steps on the logarithms of the weights,
     one pass over the pairs per step. A step that does not help is retried at half the length.
+    Fields in no judged pair keep a weight of 1. It warns if the loss still falls after ``max_passes``.
     """
     verdicts = judged.groupBy("id_a", "id_b").agg(F.expr("count(*) AS n"), F.expr("avg(int(is_similar)) AS target"))
     named = replace(collection, documents=named_in(collection.documents, judged))
@@ -84,50 +84,59 @@ def learn_field_weights(collection: Collection, judged: DataFrame) -> DataFrame:
         map_from_arrays(dims_a, weights_a),
         map_from_arrays(dims_b, weights_b),
         (dim, a, b) -> struct(coalesce(a, 0) AS a, coalesce(b, 0) AS b)))"""
-    examples = materialize(
+    examples = BlockedRows(
         with_both_ends(verdicts, gather(field_lengths(named)), "inner")
-        .selectExpr("n", "target", f"{aligned} AS entries")
-        .selectExpr("n", "target", "entries.key AS dims", "entries.value.a AS a", "entries.value.b AS b")
+        .selectExpr("id_a", "id_b", "n", "target", f"{aligned} AS entries")
+        .selectExpr("* EXCEPT (entries)", "entries.key AS dims", "entries.value.a AS a", "entries.value.b AS b"),
+        "id_a",
+        "id_b",
     )
-    names = frequent_dimensions(examples, MAX_WEIGHTED_FIELDS)
 
-    def measure(logs: np.ndarray) -> tuple[float, np.ndarray]:
-        """The penalized loss at these log-weights, and the step that should lower it."""
-        loss, slope, curvature = sum_over_rows(
-            examples, (3, len(logs)), lambda total, batch: _add_fit(total, batch, names, logs)
+    def measure(logs: DataFrame) -> tuple[float, DataFrame]:
+        """The penalized loss at each field's ``log_weight``, and these with the ``step`` that should lower it."""
+        numbers = ", ".join(f"{name} double" for name in ("log_weight", "error", "slope", "curvature"))
+        parts = examples.apply(logs, _block_fit, f"dim string, {numbers}")
+        step = f"-(sum(slope) + {_RIDGE} * log_weight) / (sum(curvature) + {_RIDGE})"
+        fields = parts.groupBy("dim", "log_weight").agg(
+            F.expr("sum(error) AS error"), F.expr(f"greatest(-{_MAX_STEP}, least({_MAX_STEP}, {step})) AS step")
         )
-        step = np.clip(-(slope + _RIDGE * logs) / (curvature + _RIDGE), -_MAX_STEP, _MAX_STEP)
-        step[len(names)] = 0
-        return loss.sum() + _RIDGE * logs @ logs, step
-
-    logs = np.zeros(len(names) + 1)
-    loss, step = measure(logs)
-    for done in range(_MAX_WEIGHT_PASSES):
-        if not step.any() or (done >= _WEIGHT_PASSES and logs.any()):
+        stored = store(fields, scratch_table, loss=f"coalesce(sum(error + {_RIDGE} * log_weight * log_weight), 0)")
+        return stored.metrics["loss"], stored.frame
+
+    (loss, model), length = measure(examples.dimensions().selectExpr("dim", "0D AS log_weight")), 1.0
+    for _ in range(max_passes):
+        new_loss, new_model = measure(model.selectExpr("dim", f"log_weight + {length}D * step AS log_weight"))
+        gain = loss - new_loss
+        loss, model, length = (new_loss, new_model, length) if gain > 0 else (loss, model, length / 2)
+        if 0 <= gain <= _MIN_GAIN * loss or length < _MIN_STEP_LENGTH:
             break
-        new_loss, new_step = measure(logs + step)
-        logs, loss, step = (logs + step, new_loss, new_step) if new_loss < loss else (logs, loss, step / 2)
-
-    learned = judged.sparkSession.createDataFrame(pa.table({"field_name": names, "weight": np.exp(logs[:-1])}))
+    else:
+        warn_unconverged("the field weights", max_passes)
+    learned = model.selectExpr("dim AS field_name", "exp(log_weight) AS weight")
     return collection.fields.select("field_name").distinct().join(learned, "field_name", "left").fillna(1.0)
 
 
-def _add_fit(total: np.ndarray, batch: pa.RecordBatch, names: pa.Array, logs: np.ndarray) -> None:
-    """Add a batch's squared error, and per field half its slope and half its approximate curvature."""
-    starts, lengths = list_starts(batch["dims"])
-    field = positions_in(names, batch["dims"])
+def _block_fit(pairs: pa.Table, fields: pa.Table, field: np.ndarray) -> pa.Table:
+    """Per field half its slope and half its approximate curvature. A pair's squared error goes to its first field."""
+    starts, lengths = list_starts(pairs["dims"])
 
     def per_entry(per_pair: np.ndarray) -> np.ndarray:
         return np.repeat(per_pair, lengths)
 
     def unit(column: str) -> np.ndarray:
-        weighted = flattened(batch[column]) * np.exp(logs)[field]
+        weighted = flattened(pairs[column]) * np.exp(fields["log_weight"].to_numpy())[field]
         return weighted / per_entry(np.sqrt(np.add.reduceat(weighted**2, starts)))
 
-    a, b, n = unit("a"), unit("b"), batch["n"].to_numpy()
+    a, b, n = unit("a"), unit("b"), pairs["n"].to_numpy()
     cosine = np.add.reduceat(a * b, starts)
-    error = cosine - batch["target"].to_numpy()
+    error = cosine - pairs["target"].to_numpy()
     change = 2 * a * b - per_entry(cosine) * (a**2 + b**2)
-    total[0, 0] += n @ error**2
-    total[1] += np.bincount(field, per_entry(n * error) * change, len(logs))
-    total[2] += np.bincount(field, per_entry(n) * change**2, len(logs))
+    return pa.table(
+        {
+            "dim": fields["dim"],
+            "log_weight": fields["log_weight"],
+            "error": np.bincount(field[starts], n * error**2, len(fields)),
+            "slope": np.bincount(field, per_entry(n * error) * change, len(fields)),
+            "curvature": np.bincount(field, per_entry(n) * change**2, len(fields)),
+        }
+    )

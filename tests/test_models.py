@@ -3,10 +3,19 @@
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from kinscope.learning import passes
 from kinscope.learning.embeddings import kmeans_clusters
+from kinscope.learning.judged import learn_field_weights, match_probabilities
+from kinscope.learning.text import latent_coordinates, mean_word_vectors
+from kinscope.operators.dense_join import dense_pairs
+from kinscope.operators.packing import gather
+from kinscope.operators.vectorizers import tfidf
 from kinscope.queries import models
+from kinscope.sources.collection import Collection, read_index
+from kinscope.sources.tables import read_table
 from tests.brute_force import cosine, index_of, matrix_of, pairs_reaching, rows_of, usable_embeddings
 
 
@@ -160,3 +169,43 @@ def test_word_vector_pairs_find_reworded_copies_and_little_else(spark, sample_ta
     assert len(found) == len(rows)
     assert len(found & reworded) >= 0.8 * len(reworded)
     assert len(found) <= 0.005 * len(index.documents) ** 2 / 2
+
+
+def _texts(spark, bodies: list[str]) -> Collection:
+    return Collection(spark.createDataFrame(pa.table({"id": range(len(bodies)), "body": bodies})))
+
+
+def test_latent_vectors_use_even_the_rarest_of_very_many_tokens(spark, monkeypatch):
+    monkeypatch.setattr(passes, "BLOCK_ENTRIES", 100_000)
+    monkeypatch.setattr(passes, "FAN_IN", 2)
+    shuffled = np.random.default_rng(0).permutation(np.repeat(np.arange(70_000), 4)).reshape(1000, -1)
+    bodies = [" ".join(f"w{token}" for token in row) for row in shuffled] + [f"rare{topic}" for topic in range(32)] * 3
+    coords = latent_coordinates(gather(tfidf(_texts(spark, bodies))), 32).toArrow()["coords"].to_pylist()
+    assert (np.array(coords) ** 2).sum() >= 0.93 * 96
+
+
+def test_word_vectors_pair_equal_texts_among_very_many_words(spark):
+    bodies = [" ".join(f"w{text}x{word}" for word in range(100)) for text in range(700)] * 3
+    pairs = dense_pairs(mean_word_vectors(_texts(spark, bodies)), models.MEANING_THRESHOLD).collect()
+    assert len(pairs) == 2100 and all(a % 700 == b % 700 for a, b, _ in pairs)
+
+
+def test_every_judged_field_gets_a_weight_and_an_early_end_is_reported(spark):
+    fields = "transform(sequence(0, 99), n -> (concat(id div 2, '.', n), array(repeat('x', int(1 + (n + id) % 3)))))"
+    documents = spark.range(1400).selectExpr("id", f"map_from_entries({fields}) AS doc_fields")
+    index = Collection(documents, documents.selectExpr("explode(map_keys(doc_fields)) AS field_name"))
+    judged = spark.range(0, 1400, 2).selectExpr("id AS id_a", "id + 1 AS id_b", "true AS is_similar")
+    with pytest.warns(passes.ConvergenceWarning):
+        weights = learn_field_weights(index, judged.crossJoin(spark.range(100)), max_passes=1)
+    assert weights.where("weight != 1").count() == 70_000
+
+
+def test_a_pairs_probability_does_not_depend_on_the_other_unjudged_pairs(spark, awkward_tables):
+    index, judgments = read_index(spark, awkward_tables), read_table(spark, awkward_tables, "pair_judgments")
+    pairs = judgments.selectExpr("* EXCEPT (is_similar)", "if(judgment_id % 8 = 1, is_similar, NULL) AS is_similar")
+    among_all, among_few = (
+        dict(match_probabilities(index, listed).select("judgment_id", "probability").collect())
+        for listed in (pairs, pairs.where("judgment_id % 8 = 1 OR judgment_id % 40 = 0"))
+    )
+    assert len(set(among_few.values())) > 1
+    assert among_few == pytest.approx({number: among_all[number] for number in among_few})
