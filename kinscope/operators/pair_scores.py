@@ -10,7 +10,7 @@ from kinscope.functions.vectors import cosine, dot_product, norm
 from kinscope.operators.lookup import lookup, part_of
 from kinscope.operators.packing import entries_of
 from kinscope.operators.partitioning import spread
-from kinscope.operators.vectorizers import Vectorizer
+from kinscope.operators.vectorizers import PER_DOCUMENT, Vectorizer
 from kinscope.sources.collection import Collection
 from kinscope.storage.scratch import store
 
@@ -50,12 +50,14 @@ def with_cosine(pairs: DataFrame, vector_a: str = "vector_a", vector_b: str = "v
 def score_pairs(
     pairs: DataFrame, collection: Collection, vectorizer: Vectorizer, known_only: bool = False
 ) -> DataFrame:
-    """``with_cosine`` for a list of ``id_a`` and ``id_b``. Only the named documents are vectorized.
+    """``with_cosine`` for a list of ``id_a`` and ``id_b``, as a join of the whole collection would score them.
 
-    A pair with an unknown id gets nulls, or with ``known_only`` no row.
+    A pair with an unknown id gets nulls, or with ``known_only`` no row. Only the named documents are
+    vectorized, unless the vectorizer, like tf-idf, counts over all.
     """
     named = replace(collection, documents=named_in(collection.documents, pairs))
-    vectors = _vectors_by_id(named.documents, entries_of(vectorizer(named)))
+    vectorized = vectorizer(named) if vectorizer in PER_DOCUMENT else named_in(vectorizer(collection), pairs)
+    vectors = _vectors_by_id(named.documents, entries_of(vectorized))
     with_vectors = with_both_ends(spread(pairs), vectors, "inner" if known_only else "left")
     return with_cosine(with_vectors).drop("vector_a", "vector_b")
 

@@ -59,7 +59,8 @@ def count_words(rows: DataFrame, keys: Sequence[str], words: Column) -> DataFram
 
     They are counted as runs in the sorted list, so single words are never shuffled.
     """
-    run_ends = "filter(sequence(1, size(words)), n -> n = size(words) OR words[n] != words[n - 1])"
+    # Spark may evaluate this before the filter below, so it must hold for an empty list too.
+    run_ends = "filter(sequence(0, size(words)), n -> n > 0 AND NOT get(words, n) <=> get(words, n - 1))"
     # Generating the list, unlike projecting it, keeps the filter from computing it a second time.
     return (
         rows.select(*keys, F.explode_outer(F.array(F.sort_array(words))).alias("words"))
@@ -97,6 +98,9 @@ def tfidf(collection: Collection) -> DataFrame:
     return term_statistics(collection).selectExpr(*collection.keys, "token AS dim", "weight")
 
 
+# The vectorizers that give a document the same vector in any collection.
+PER_DOCUMENT = frozenset([field_lengths, term_counts, given_vectors])
+
 VECTORIZERS: Registry[Vectorizer] = Registry(
     "vectorizer", simple=field_lengths, tf=term_counts, tfidf=tfidf, given=given_vectors
 )
