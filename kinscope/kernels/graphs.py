@@ -32,11 +32,17 @@ def spanning_forest(a: np.ndarray, b: np.ndarray, nodes: int) -> tuple[np.ndarra
     return np.flatnonzero(chosen), smallest[root]
 
 
-def first_leaders(linked: np.ndarray) -> np.ndarray:
-    """Every node's leader, where a node leads unless it is linked to an earlier leader."""
-    leader = np.full(len(linked), -1)
+def first_leaders(linked: np.ndarray, waiting: np.ndarray | bool = False) -> np.ndarray:
+    """Every node's leader, where a node leads unless it is linked to an earlier leader.
+
+    A ``waiting`` node may yet follow a leader elsewhere. Unless it follows one here it stays open
+    (-1), and the later nodes that it is linked to wait as well.
+    """
+    leader, waiting = np.full(len(linked), -1), np.full(len(linked), waiting)
     for node in range(len(linked)):
-        if leader[node] < 0:
+        if leader[node] < 0 and waiting[node]:
+            waiting |= linked[node]
+        elif leader[node] < 0:
             leader[linked[node] & (leader < 0)] = node
             leader[node] = node
     return leader

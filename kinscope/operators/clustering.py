@@ -10,9 +10,11 @@ from kinscope.functions.vectors import self_cosine
 from kinscope.kernels.graphs import first_leaders, spanning_forest
 from kinscope.kernels.reducers import BestPerRow, SpanningForest
 from kinscope.kernels.scoring import Block, score_levels
+from kinscope.operators import graph as graphs
 from kinscope.operators.components import best_spanning_forest
 from kinscope.operators.graph import SimilarityGraph
 from kinscope.operators.lookup import lookup
+from kinscope.operators.partitioning import number_rows
 from kinscope.operators.ranking import first_per_group
 from kinscope.storage.scratch import materialize, scratch_table, store
 
@@ -30,6 +32,9 @@ def leader_clusters(graph: SimilarityGraph) -> DataFrame:
 
     A document leads unless it is similar to a leader with a smaller id, and follows the smallest
     leader it is similar to. So every member is directly similar to its leader.
+
+    A large component is cut into ranges of ids. In each step a task settles all nodes of its range
+    that do not depend on an open node of an earlier one, so a chain advances by a whole range.
     """
 
     def in_task(nodes: pa.Table, block: Block) -> dict:
@@ -37,11 +42,19 @@ def leader_clusters(graph: SimilarityGraph) -> DataFrame:
         score = block.scores[np.arange(len(leader)), leader]
         return {"id": nodes["id"], "leader_id": nodes["id"].take(leader), "score": score}
 
+    def sure_leaders(nodes: pa.Table, block: Block) -> dict:
+        leader = first_leaders(block.is_match, nodes["is_waiting"].to_numpy())
+        return {"id": nodes["id"].filter(leader == np.arange(len(leader)))}
+
     def across_tasks(nodes: DataFrame) -> DataFrame:
         leaders, undecided = nodes.limit(0), store(nodes)
         while undecided.rows:
-            waiting = graph.smallest_linked("id", undecided.frame).where("smallest < id")
-            chosen = materialize(lookup(undecided.frame, waiting, "id", "anti"))
+            numbered = number_rows(undecided.frame, ["id"], "range")
+            ranged = materialize(numbered.withColumn("range", F.expr(f"range DIV {graphs.MAX_TASK_NODES}")))
+            ranged = lookup(ranged, graph.smallest_linked("range", ranged), "id", "left")
+            ranged = ranged.withColumn("is_waiting", F.expr("coalesce(smallest < range, false)"))
+            sure = graph.map_subgraphs(ranged, "range", sure_leaders, f"id {graph.id_type}")
+            chosen = materialize(lookup(undecided.frame, sure, "id", "semi"))
             following = graph.smallest_linked("id", undecided.frame, chosen)
             decided = chosen.select("id").union(following.select("id"))
             undecided = store(lookup(undecided.frame, decided, "id", "anti"), scratch_table)

@@ -1,7 +1,7 @@
 """The graph whose nodes are distinct vectors and whose links are similar pairs.
 
-The links are never stored, because a crowd of near copies has quadratically many. Each step of an
-algorithm is a similarity join that reduces them inside its tiles.
+A crowd of near copies has quadratically many links, so those are never stored: a similarity join
+reduces them inside its tiles. Algorithms of many steps store all other links once, as ``Links``.
 """
 
 from collections.abc import Callable, Iterator
@@ -12,21 +12,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kinscope.kernels.matrices import ranks, vector_rows
-from kinscope.kernels.reducers import Reducer, SmallestPartner, SpanningForest
+from kinscope.kernels.reducers import AllMatches, PartnerCounts, Reducer, SmallestPartner, SpanningForest
 from kinscope.kernels.scoring import Block, group_runs, score_block
 from kinscope.operators.components import connected_components
 from kinscope.operators.copies import Copies
 from kinscope.operators.filing import prefix_buckets
-from kinscope.operators.lookup import lookup
+from kinscope.operators.lookup import lookup, part_of
 from kinscope.operators.measures import COSINE
 from kinscope.operators.partitioning import map_groups, task_count
 from kinscope.operators.ranking import first_per_group
 from kinscope.operators.tiles import join_buckets
-from kinscope.storage.scratch import materialize, store
+from kinscope.storage.scratch import Stored, materialize, scratch_table, store
 
 # The largest component whose full score matrix one task works on.
 MAX_TASK_NODES = 2048
 _NODES_PER_TASK = 50_000
+# A node with more links than this is part of a crowd.
+MAX_LISTED_LINKS = 256
 
 InTask = Callable[[pa.Table, Block], dict[str, pa.ChunkedArray | np.ndarray]]
 
@@ -56,6 +58,20 @@ class SimilarityGraph:
         linked = connected_components(self.join(SpanningForest(), nodes))
         return lookup(nodes, linked, "id", "left").withColumn("component_id", F.coalesce("component_id", "id"))
 
+    def map_subgraphs(self, nodes: DataFrame, key: str, in_task: InTask, schema: str) -> DataFrame:
+        """Call ``in_task(nodes, block)`` on whole groups of bounded size, in id order, with their own links."""
+        threshold = self.threshold
+
+        def run_groups(rows: pa.Table, group: np.ndarray) -> Iterator[pa.Table]:
+            vectors = vector_rows(rows)
+            for run in group_runs(group, ranks(rows["id"])):
+                related = (group[run, None] == group[run]) & (run[:, None] != run)
+                block = score_block(vectors, run, run, related, COSINE.score, threshold)
+                yield pa.table(in_task(rows.take(run), block))
+
+        tasks = task_count(nodes.sparkSession, self.copies.stored.rows / _NODES_PER_TASK)
+        return map_groups(nodes.repartition(tasks, key), [key], run_groups, schema)
+
     def solve(
         self, nodes: DataFrame, in_task: InTask, across_tasks: Callable[[DataFrame], DataFrame], schema: str
     ) -> DataFrame:
@@ -65,22 +81,36 @@ class SimilarityGraph:
         id order, with their square score matrix. That takes one shuffle however many steps the
         algorithm needs. The nodes of large components go to ``across_tasks``, which iterates.
         """
-        threshold = self.threshold
-
-        def solve_small(rows: pa.Table, component: np.ndarray) -> Iterator[pa.Table]:
-            vectors = vector_rows(rows)
-            for run in group_runs(component, ranks(rows["id"])):
-                related = (component[run, None] == component[run]) & (run[:, None] != run)
-                block = score_block(vectors, run, run, related, COSINE.score, threshold)
-                yield pa.table(in_task(rows.take(run), block))
-
         nodes = self.components(nodes)
         sizes = nodes.groupBy("component_id").count()
         large = store(sizes.where(f"count > {MAX_TASK_NODES}").select("component_id"))
         small = lookup(nodes, large, "component_id", "anti") if large.rows else nodes
-        tasks = task_count(nodes.sparkSession, self.copies.stored.rows / _NODES_PER_TASK)
-        solved = map_groups(small.repartition(tasks, "component_id"), ["component_id"], solve_small, schema)
+        solved = self.map_subgraphs(small, "component_id", in_task, schema)
         if large.rows:
             remaining = lookup(nodes, large, "component_id", "semi").drop("component_id")
             solved = solved.unionByName(across_tasks(materialize(remaining)))
         return solved
+
+
+class Links:
+    """The links among stored ``nodes``, prepared for passing values along them many times.
+
+    Links that have an end outside any crowd are scored once and listed, at most ``MAX_LISTED_LINKS``
+    per such node. Only the links among ``crowded`` nodes, None if there are none, need a join per step.
+    """
+
+    def __init__(self, graph: SimilarityGraph, nodes: DataFrame):
+        vectors = nodes.selectExpr("id", "dims", "weights", "buckets")
+        counts = graph.join(PartnerCounts(), vectors.withColumn("copies", F.lit(1)))
+        flags = counts.groupBy("id").agg(F.expr(f"sum(n_partners) > {MAX_LISTED_LINKS} AS is_crowded"))
+        crowded = store(flags.where("is_crowded"))
+        flagged = scratch_table(lookup(vectors, crowded, "id", "left"))
+        self.crowded = scratch_table(flagged.where("is_crowded").drop("is_crowded")) if crowded.rows else None
+        found = graph.join(AllMatches(("id", "is_crowded")), flagged.where("is_crowded IS NULL"), flagged)
+        ends = "stack(2, id_a, id_b, if(is_crowded_b, id_b, NULL), id_a) AS (id, sender)"
+        self._listed = scratch_table(found.selectExpr(ends, "score").where("id IS NOT NULL"))
+
+    def deliveries(self, senders: Stored) -> DataFrame:
+        """A row for each listed link of a sender: the partner's ``id``, the ``score`` and what the sender holds."""
+        renamed = senders.frame.withColumnRenamed("id", "sender")
+        return lookup(self._listed, part_of(senders, renamed), "sender").drop("sender")

@@ -12,10 +12,10 @@ from kinscope.kernels.graphs import label_waves
 from kinscope.kernels.matrices import ranks
 from kinscope.kernels.reducers import PartnerTotals
 from kinscope.kernels.scoring import Block
-from kinscope.operators.graph import SimilarityGraph
+from kinscope.operators.graph import Links, SimilarityGraph
 from kinscope.operators.lookup import lookup
 from kinscope.operators.ranking import first_per_group
-from kinscope.storage.scratch import scratch_table, store
+from kinscope.storage.scratch import Stored, materialize, scratch_folder, scratch_table, store
 
 
 def spread_labels(graph: SimilarityGraph, own_label: str, by_majority: bool) -> DataFrame:
@@ -37,25 +37,36 @@ def spread_labels(graph: SimilarityGraph, own_label: str, by_majority: bool) ->
             "wave": wave[reached].astype(np.int32),
         }
 
-    def offers_taken(waiting: DataFrame, front: DataFrame) -> DataFrame:
+    def offers(links: Links, front: Stored) -> DataFrame:
+        """``id``, ``label`` and ``copies`` for the labels that reach each partner of the front."""
+        listed = links.deliveries(front).select("id", "label", "copies")
+        if links.crowded is None:
+            return listed
+        senders = materialize(lookup(links.crowded, front, "id"))
         if not by_majority:
-            return graph.smallest_linked("label", waiting, front).selectExpr("id", "smallest AS label")
-        votes = (
-            graph.join(PartnerTotals(by="label"), waiting, front)
-            .groupBy("id", F.expr("partner_label AS label"))
-            .agg(F.expr("sum(n_partners) AS votes"))
-        )
-        return first_per_group(votes, ["id"], [F.desc("votes"), "label"]).drop("votes")
+            smallest = graph.smallest_linked("label", links.crowded, senders)
+            return listed.union(smallest.selectExpr("id", "smallest", "1"))
+        votes = graph.join(PartnerTotals(by="label"), links.crowded.withColumn("copies", F.lit(0)), senders)
+        return listed.union(votes.select("id", "partner_label", "n_partners"))
 
     def across_tasks(nodes: DataFrame) -> DataFrame:
-        state = nodes.selectExpr("*", "if(label IS NOT NULL, 0, NULL) AS wave")
-        for wave in count(1):
-            waiting, front = state.where("label IS NULL"), state.where(f"wave = {wave - 1}")
-            taken = store(offers_taken(waiting, front).toDF("id", "offer"))
-            if not taken.rows:
-                return state.where("label IS NOT NULL").selectExpr("id", "label AS taken", "wave")
-            updates = {"label": F.coalesce("label", "offer"), "wave": F.expr(f"nvl2(offer, {wave}, wave)")}
-            state = scratch_table(lookup(state, taken, "id", "left").withColumns(updates).drop("offer"))
+        spark, links = nodes.sparkSession, Links(graph, nodes)
+        copies = store(nodes.select("id", "copies"), scratch_table)
+        waves = scratch_folder(spark, "waves")
+
+        def add_wave(rows: DataFrame) -> DataFrame:
+            rows.write.parquet(f"{waves}/wave={wave}")
+            return spark.read.schema(rows.schema).parquet(f"{waves}/wave={wave}")
+
+        reached = earlier = nodes.where("label IS NOT NULL").select("id", "label", "copies")
+        for wave in count():
+            if not (front := store(reached, add_wave)).rows:
+                return spark.read.parquet(waves).selectExpr("id", "label AS taken", "wave")
+            votes = offers(links, front).groupBy("id", "label").agg(F.expr("sum(copies) AS votes"))
+            taken = first_per_group(votes, ["id"], [F.desc("votes"), "label"] if by_majority else ["label"])
+            # The front's partners are new, or in this wave or the one before.
+            taken = taken.join(front.frame.select("id").union(earlier.select("id")), "id", "anti")
+            reached, earlier = lookup(taken.drop("votes"), copies, "id"), front.frame
 
     seeded = graph.nodes.withColumn("label", F.expr(own_label))
     schema = f"id {graph.id_type}, taken {dict(seeded.dtypes)['label']}, wave int"
@@ -81,27 +92,26 @@ def centrality(graph: SimilarityGraph, steps: int = 20, damping: float = 0.85) -
             value = (1 - damping) + damping * (pull @ (value / strength))
         return {"id": nodes["id"], "n_neighbours": n_neighbours, "centrality": value}
 
-    def received(nodes: DataFrame, amount: str) -> DataFrame:
-        """``nodes`` with the ``total`` of amount times score over each member's partners."""
-        senders = nodes.selectExpr("id", "copies", "dims", "weights", "buckets", f"copies * ({amount}) AS sent")
-        totals = graph.join(PartnerTotals(weight="sent"), senders).groupBy("id").sum("n_partners", "total")
-        return (
-            lookup(nodes, totals.toDF("id", "n_others", "from_others"), "id", "left")
-            .fillna(0, ["n_others", "from_others"])
-            .selectExpr(
-                *nodes.columns,
-                "n_others + copies - 1 AS n_partners",
-                f"from_others + (copies - 1) * own_score * ({amount}) AS total",
-            )
+    def received(links: Links, state: DataFrame, amount: str) -> DataFrame:
+        """``state`` with the ``total`` of amount times score over each member's ``n_partners``."""
+        senders = store(state.selectExpr("id", "copies", f"copies * ({amount}) AS sent"), scratch_table)
+        parts = links.deliveries(senders).selectExpr("id", "copies AS n_partners", "sent * score AS total")
+        if links.crowded is not None:
+            parts = parts.union(graph.join(PartnerTotals(weight="sent"), lookup(links.crowded, senders, "id")))
+        totals = parts.groupBy("id").sum("n_partners", "total").toDF("id", "n_others", "from_others")
+        return state.join(totals, "id").selectExpr(
+            *state.columns,
+            "n_others + copies - 1 AS n_partners",
+            f"from_others + (copies - 1) * own_score * ({amount}) AS total",
         )
 
     def across_tasks(nodes: DataFrame) -> DataFrame:
-        nodes = nodes.withColumn("own_score", self_cosine("weights"))
-        fixed = [*nodes.columns, "n_neighbours", "strength"]
-        state = scratch_table(received(nodes, "1D").toDF(*fixed).withColumn("centrality", F.lit(1.0)))
+        links, state = Links(graph, nodes), nodes.select("id", "copies", self_cosine("weights").alias("own_score"))
+        fixed = [*state.columns, "n_neighbours", "strength"]
+        state = scratch_table(received(links, state, "1D").toDF(*fixed).withColumn("centrality", F.lit(1.0)))
         for _ in range(steps):
             value = f"{1 - damping}D + {damping}D * total AS centrality"
-            state = scratch_table(received(state, "centrality / strength").selectExpr(*fixed, value))
+            state = scratch_table(received(links, state, "centrality / strength").selectExpr(*fixed, value))
         return state.select("id", "n_neighbours", "centrality")
 
     schema = f"id {graph.id_type}, n_neighbours bigint, centrality double"

@@ -19,6 +19,7 @@ SMALL_LIMITS = [
     (lookup, "ROWS_PER_SALT", 20),
     (components, "MAX_TASK_EDGES", 4),
     (graph, "MAX_TASK_NODES", 9),
+    (graph, "MAX_LISTED_LINKS", 3),
     (neighbours, "MAX_PLAIN_COPIES", 5),
     (dense_join, "CELL_ROWS", 12),
     (tiles, "PAIRS_PER_SHUFFLED_ROW", 1e-9),
