@@ -12,11 +12,15 @@ be copied to thousands of buckets, is instead left unfiled and compared with all
 The order, the splits and that choice only steer the work: none of them can lose a pair.
 """
 
+import warnings
 from collections.abc import Callable, Sequence
+from functools import partial
+from operator import attrgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinscope.kernels.matrices import ragged_column, squared_shares
@@ -53,10 +57,24 @@ def prefix_buckets(
 ) -> Column:
     """The ``buckets`` column for joining stored vectors, or any of their rows, as ``join_buckets`` does."""
     if measure.slack is None:
+        warnings.warn("the measure has no slack, so all pairs of vectors are scored", stacklevel=2)
         return F.expr("array(0L)")
     return _Filing(left, right, threshold, measure, within).buckets()
 
 
+def commonest_dimensions(vectors: DataFrame) -> DataFrame:
+    """``hash`` and ``count`` of the commonest dimensions, to be kept as the order for ``lasting_buckets``."""
+    counts = vectors.selectExpr("explode(dims) AS dim").groupBy(F.expr("xxhash64(dim) AS hash")).count()
+    return vectors.sparkSession.createDataFrame(collect_largest(counts, "count", MAX_RANKED_DIMENSIONS))
+
+
+def lasting_buckets(commonest: DataFrame, threshold: float) -> Column:
+    """A ``buckets`` column under which similar vectors meet whenever they are filed, at no counting pass."""
+    hashes = commonest.toArrow().sort_by([("count", "descending"), ("hash", "ascending")])["hash"].to_numpy()
+    order = _shared_order(commonest.sparkSession, hashes, is_complete=False)
+    return _posting_column(order, F.lit(float(threshold)), COSINE, MAX_BUCKETS_TO_UNFILE, _NO_BUCKETS)
+
+
 def without_redundant_buckets(filed: DataFrame) -> DataFrame:
     """Stored rows of unique ids, less the ``buckets`` that have one member or the same members as another.
 
@@ -84,14 +102,42 @@ def _most_buckets(n_vectors: int, n_entries: int) -> float:
     return min(MAX_BUCKETS_TO_UNFILE, max(MIN_BUCKETS_TO_UNFILE, copies))
 
 
+def _shared_order(spark: SparkSession, commonest_first: np.ndarray, is_complete: bool) -> Broadcast:
+    by_hash = np.argsort(commonest_first)
+    order = DimensionOrder(commonest_first[by_hash], len(by_hash) - by_hash, is_complete)
+    return spark.sparkContext.broadcast(tuple(order))
+
+
+def _posting_column(
+    order: Broadcast,
+    threshold: Column,
+    measure: Measure,
+    most: float,
+    split: np.ndarray,
+    element: Callable[[Postings], pa.Array] = attrgetter("bucket"),
+    element_type: str = "bigint",
+) -> Column:
+    """A list with one ``element`` per posting of each vector; null for one that would have more than ``most``."""
+    slack, overlap = measure.slack, measure.overlap
+
+    def file_batch(hashes: pa.Array, weights: pa.Array, thresholds: pa.Array) -> pa.Array:
+        squares, shares = squared_shares(weights, overlap)
+        with np.errstate(all="ignore"):
+            allowed = np.nan_to_num(slack(thresholds.to_numpy(), squares) / squares, nan=-1)
+        postings = prefix_postings(hashes, shares, allowed, DimensionOrder(*order.value), split, most)
+        lengths = np.bincount(postings.row, minlength=len(hashes))
+        return ragged_column(lengths, element(postings), is_null=postings.is_unfiled)
+
+    hashed_dims = F.expr("transform(dims, dim -> xxhash64(dim))")
+    return F.arrow_udf(file_batch, f"array<{element_type}>")(hashed_dims, "weights", threshold)
+
+
 class _Filing:
     """The counting passes over the vectors of one join."""
 
     def __init__(
         self, left: DataFrame, right: DataFrame | None, threshold: float | str, measure: Measure, within: Sequence[str]
     ):
-        self._threshold = F.col(threshold) if isinstance(threshold, str) else F.lit(float(threshold))
-        self._measure = measure
         self._within = list(within)
         if right is None:
             self._vectors, pairs = left, "count(*) * (count(*) - 1D) / 2"
@@ -101,11 +147,14 @@ class _Filing:
         self._sizes = [F.expr("count(*) AS n_rows"), F.expr(f"{pairs} AS n_pairs")]
 
         hashes, n_rows, n_pairs = self._count_dimensions()
-        by_hash = np.argsort(hashes)
-        order = DimensionOrder(hashes[by_hash], len(hashes) - by_hash, len(hashes) < MAX_RANKED_DIMENSIONS)
-        self._order = left.sparkSession.sparkContext.broadcast(tuple(order))
         self._may_be_crowded = (n_pairs > CROWDED_PAIRS_PER_ROW * n_rows).any()
-        self._most_buckets = _most_buckets(n_vectors=n_rows.max(initial=0), n_entries=n_rows.sum())
+        self._column = partial(
+            _posting_column,
+            _shared_order(left.sparkSession, hashes, len(hashes) < MAX_RANKED_DIMENSIONS),
+            F.col(threshold) if isinstance(threshold, str) else F.lit(float(threshold)),
+            measure,
+            _most_buckets(n_vectors=n_rows.max(initial=0), n_entries=n_rows.sum()),
+        )
 
     def buckets(self) -> Column:
         split = tried = _NO_BUCKETS
@@ -116,7 +165,7 @@ class _Filing:
             if not len(worthwhile):
                 break
             split, tried = np.append(split, worthwhile), np.append(tried, crowded["bucket"])
-        return self._bucket_column(split)
+        return self._column(split)
 
     def _count_dimensions(self) -> list[np.ndarray]:
         """The hashes, rows and pairs of the shared dimensions, commonest first. A null one stands for all vectors."""
@@ -130,7 +179,7 @@ class _Filing:
 
     def _crowded_buckets(self, split: np.ndarray) -> pa.Table:
         """The crowded ``bucket`` values with their ``n_pairs`` in the sample."""
-        postings = self._sample().withColumn("bucket", F.explode_outer(self._bucket_column(split)))
+        postings = self._sample().withColumn("bucket", F.explode_outer(self._column(split)))
         crowded = self._totals(postings, ["bucket"]).where(f"n_pairs > {TRIAL_SHARE * CROWDED_PAIRS_PER_ROW}D * n_rows")
         return collect_largest(crowded, "n_pairs", MAX_SPLITS_PER_PASS)
 
@@ -156,21 +205,3 @@ class _Filing:
         sizes = postings.groupBy(*self._within, *meeting_key).agg(*self._sizes)
         totals = sizes.groupBy("bucket").agg(F.expr("sum(n_rows) AS n_rows"), F.expr("sum(n_pairs) AS n_pairs"))
         return totals.where("bucket IS NOT NULL")
-
-    def _bucket_column(self, split: np.ndarray) -> Column:
-        return self._column(split, lambda postings: postings.bucket, "bigint")
-
-    def _column(self, split: np.ndarray, element: Callable[[Postings], pa.Array], element_type: str) -> Column:
-        """A list with one ``element`` per posting of each vector; null for an unfiled one."""
-        order, most, slack, overlap = self._order, self._most_buckets, self._measure.slack, self._measure.overlap
-
-        def file_batch(hashes: pa.Array, weights: pa.Array, thresholds: pa.Array) -> pa.Array:
-            squares, shares = squared_shares(weights, overlap)
-            with np.errstate(all="ignore"):
-                allowed = np.nan_to_num(slack(thresholds.to_numpy(), squares) / squares, nan=-1)
-            postings = prefix_postings(hashes, shares, allowed, DimensionOrder(*order.value), split, most)
-            lengths = np.bincount(postings.row, minlength=len(hashes))
-            return ragged_column(lengths, element(postings), is_null=postings.is_unfiled)
-
-        hashed_dims = F.expr("transform(dims, dim -> xxhash64(dim))")
-        return F.arrow_udf(file_batch, f"array<{element_type}>")(hashed_dims, "weights", self._threshold)

@@ -34,6 +34,19 @@ class Measure:
     overlap: Overlap = np.multiply
 
 
+@dataclass(frozen=True)
+class ColumnMeasure:
+    """Any measure at all: ``score(a, b)`` is a symmetric Column expression of two maps from dimension to weight.
+
+    It is evaluated pair by pair, on the pairs that reach the threshold by ``at_most``, a ``Measure``
+    that never scores lower. Without one, that is all pairs. Null and non-finite scores match nothing.
+    """
+
+    score: Callable[[Column, Column], Column]
+    at_most: Measure = Measure(score=lambda dot, square_a, square_b: np.full_like(dot, np.finfo(float).max))
+    reweigh: Callable[[Column], Column] | None = None
+
+
 COSINE = Measure(
     score=lambda dot, square_a, square_b: dot / (np.sqrt(square_a) * np.sqrt(square_b)),
     slack=lambda threshold, square: square * (1 - np.maximum(threshold, 0) ** 2),
@@ -52,6 +65,6 @@ WEIGHTED_JACCARD = Measure(
     overlap=np.minimum,
 )
 
-MEASURES: Registry[Measure] = Registry(
+MEASURES: Registry[Measure | ColumnMeasure] = Registry(
     "measure", cosine=COSINE, negative_distance=NEGATIVE_DISTANCE, weighted_jaccard=WEIGHTED_JACCARD
 )

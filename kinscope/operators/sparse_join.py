@@ -3,11 +3,13 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from kinscope.kernels.reducers import AllMatches, Reducer
 from kinscope.operators.filing import prefix_buckets
-from kinscope.operators.measures import COSINE, Measure
+from kinscope.operators.measures import COSINE, ColumnMeasure, Measure
 from kinscope.operators.tiles import join_buckets
+from kinscope.storage.scratch import materialize
 
 
 def sparse_join(
@@ -24,14 +26,9 @@ def sparse_join(
     The arguments are those of ``join_buckets``. A threshold column must be equal within a scope.
     """
     buckets = prefix_buckets(left, right, threshold, measure, within)
-    return join_buckets(
-        left.withColumn("buckets", buckets),
-        None if right is None else right.withColumn("buckets", buckets),
-        reducer,
-        threshold=threshold,
-        measure=measure,
-        within=within,
-    )
+    # The join reads its inputs twice, and filing is the dearest part of a read.
+    left, right = (None if side is None else materialize(side.withColumn("buckets", buckets)) for side in (left, right))
+    return join_buckets(left, right, reducer, threshold=threshold, measure=measure, within=within)
 
 
 def similar_pairs(
@@ -39,7 +36,7 @@ def similar_pairs(
     threshold: float | str,
     *,
     others: DataFrame | None = None,
-    measure: Measure = COSINE,
+    measure: Measure | ColumnMeasure = COSINE,
     within: Sequence[str] = (),
     carry: Sequence[str] = (),
 ) -> DataFrame:
@@ -48,5 +45,27 @@ def similar_pairs(
     Among ``vectors`` alone, ``id_a`` is the smaller id; against ``others``, ``id_b`` is theirs.
     Each ``carry`` column comes along from both rows, with the suffixes ``_a`` and ``_b``.
     """
-    reducer = AllMatches(("id", *carry))
-    return sparse_join(vectors, others, reducer, threshold, measure=measure, within=within).drop("dot")
+    if isinstance(measure, Measure):
+        reducer = AllMatches(("id", *carry))
+        return sparse_join(vectors, others, reducer, threshold, measure=measure, within=within).drop("dot")
+    needed = ["dims", "weights", *[threshold] * isinstance(threshold, str)]
+    reducer = AllMatches(("id", *carry, *needed))
+    candidates = sparse_join(vectors, others, reducer, threshold, measure=measure.at_most, within=within)
+    score = measure.score(*(F.map_from_arrays(f"dims_{end}", f"weights_{end}") for end in "ab"))
+    floor = F.col(f"{threshold}_a") if isinstance(threshold, str) else threshold
+    return (
+        candidates.withColumn("score", score.cast("double"))
+        .where((F.col("score") >= floor) & F.expr("abs(score) < double('inf')"))
+        .drop("dot", *(f"{column}_{end}" for column in needed if column not in carry for end in "ab"))
+    )
+
+
+def oriented_by_hash(pairs: DataFrame) -> DataFrame:
+    """Pairs that carry ``hash_a`` and ``hash_b``, with the lower hash first. Pairs of equal hash are left out."""
+    return pairs.where("hash_a != hash_b").selectExpr(
+        "if(hash_a < hash_b, id_a, id_b) AS id_a",
+        "if(hash_a < hash_b, id_b, id_a) AS id_b",
+        "least(hash_a, hash_b) AS hash_a",
+        "greatest(hash_a, hash_b) AS hash_b",
+        "score",
+    )

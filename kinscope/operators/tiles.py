@@ -8,11 +8,12 @@ A pair that shares several buckets counts only in the lowest, so results need no
 
 import math
 from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -21,7 +22,7 @@ from kinscope.kernels.scoring import BOTH, LEFT, NO_MATCH, RIGHT, Scoring, Tiles
 from kinscope.operators.lookup import lookup
 from kinscope.operators.measures import COSINE, Measure
 from kinscope.operators.partitioning import map_groups, task_count
-from kinscope.storage.scratch import observed, store
+from kinscope.storage.scratch import Stored, observed, store
 
 # Bounds on the rows along one side of a tile. Long vectors count as several rows.
 MIN_TILE_SIDE = 1024
@@ -37,6 +38,16 @@ _TILES_PER_CORE = 8
 _BOTH_UNFILED, _LEFT_UNFILED, _RIGHT_UNFILED = range(2**63 - 3, 2**63)
 
 
+@dataclass(frozen=True)
+class Tiling:
+    """The ``rows`` of all tiles, each with its ``bucket``, its ``tile`` number within that and its ``side`` there."""
+
+    rows: DataFrame
+    tasks: int
+    symmetric: bool = True
+    within: Sequence[str] = ()
+
+
 def join_buckets(
     left: DataFrame,
     right: DataFrame | None,
@@ -45,7 +56,6 @@ def join_buckets(
     threshold: float | str = NO_MATCH,
     measure: Measure = COSINE,
     within: Sequence[str] = (),
-    only_buckets: Column | None = None,
     share_one_bucket: bool = False,
 ) -> DataFrame:
     """Score the pairs of different ids that share a bucket, and return what ``reducer`` keeps.
@@ -55,25 +65,39 @@ def join_buckets(
     ``right``, or with itself if that is None. Inputs are read twice, so they should be stored.
 
     ``threshold`` is a number or names a column of ``left``. Only rows that agree in the non-null
-    ``within`` columns meet, and results about rows start with those columns. ``only_buckets``, a
-    condition on ``bucket``, runs one share of the work. ``share_one_bucket`` promises that no pair
-    has two buckets in common, which saves the check for it.
+    ``within`` columns meet, and results about rows start with those columns. ``share_one_bucket``
+    promises that no pair has two buckets in common, which saves the check for it.
     """
-    postings = _postings(left, BOTH if right is None else LEFT, share_one_bucket)
-    if right is not None:
-        postings = postings.unionByName(_postings(right, RIGHT, share_one_bucket), allowMissingColumns=True)
-    if only_buckets is not None:
-        postings = postings.where(only_buckets)
-    bucket_key = ["bucket", *within]
-    tiled = _BucketLoads(postings, bucket_key).shuffled_tiles()
+    return score_tiles(cut_tiles(left, right, within, share_one_bucket), reducer, threshold, measure)
+
+
+def join_all(vectors: Stored, reducer: Reducer, threshold: float = NO_MATCH) -> DataFrame:
+    """``join_buckets`` for a few dense vectors in one bucket, whose known size saves the counting pass."""
+    load = max(1, vectors.rows, vectors.bytes / (8 * ENTRIES_PER_ROW))
+    tasks, tile_side = _layout(vectors.frame.sparkSession, load**2 / 2, load)
+    loads = (f"{load}D AS {side}_load" for side in ("left", "right"))
+    postings = vectors.frame.selectExpr(
+        "*", "0L AS bucket", f"{BOTH} AS side", "cast(array() AS array<bigint>) AS earlier_buckets", *loads
+    )
+    return score_tiles(Tiling(_deal_into_tiles(postings, tile_side), tasks), reducer, threshold)
+
+
+def score_tiles(tiling: Tiling, reducer: Reducer, threshold: float | str, measure: Measure = COSINE) -> DataFrame:
+    """Shuffle the tiles to tasks, score them, and return what ``reducer`` keeps.
+
+    A bucket's tiles go to consecutive tasks; hashing would give some several times their share.
+    """
+    bucket_key = ["bucket", *tiling.within]
+    task = f"int(pmod(hash({', '.join(bucket_key)}) + tile, {tiling.tasks}))"
+    tiled = tiling.rows.repartitionById(tiling.tasks, F.expr(task))
 
     carried = reducer.carried
     if carried:
-        carried = {column: ("a", column) for column in within} | carried
+        carried = {column: ("a", column) for column in tiling.within} | carried
     input_types = {field.name: field.dataType for field in tiled.schema}
     values = StructType.fromDDL(reducer.values)
     fields = [StructField(name, input_types[column]) for name, (_, column) in carried.items()]
-    scoring, symmetric = Scoring(measure.score, measure.overlap, measure is COSINE), right is None
+    scoring, symmetric = Scoring(measure.score, measure.overlap, measure is COSINE), tiling.symmetric
 
     def reduce_tiles(rows: pa.Table, tile: np.ndarray) -> Iterator[pa.Table]:
         for result in reducer.reduce(Tiles(rows, tile, scoring, threshold, symmetric)):
@@ -107,59 +131,56 @@ def _postings(rows: DataFrame, side: int, share_one_bucket: bool) -> DataFrame:
     )
 
 
-class _BucketLoads:
-    """A counting pass over the postings, which decides how they are cut into tiles and tasks."""
-
-    def __init__(self, postings: DataFrame, bucket_key: list[str]):
-        self._postings = postings
-        self._bucket_key = bucket_key
-        load = f"sum(greatest(1, size(weights) / {ENTRIES_PER_ROW}))"
-        loads, totals = observed(
-            postings.groupBy(*bucket_key).agg(
-                F.expr(f"{load} FILTER (WHERE side != {RIGHT}) AS left_load"),
-                F.expr(f"{load} FILTER (WHERE side != {LEFT}) AS right_load"),
-                F.expr(f"min(side) != {BOTH} AS has_sides"),
-            ),
-            pairs="coalesce(sum(left_load * right_load / if(has_sides, 1, 2)), 0)",
-            rows="coalesce(sum((left_load + right_load) / if(has_sides, 1, 2)), 0)",
-        )
-        # The buckets left out are one tile each or, if they have rows on only one side, none.
-        self._listed = store(loads.where(f"left_load * right_load > if(has_sides, 0, {MIN_TILE_SIDE**2})"))
-        pairs, rows = itemgetter("pairs", "rows")(totals.get)
-        spark = postings.sparkSession
-        self._tasks = task_count(spark, (pairs + PAIRS_PER_SHUFFLED_ROW * rows) / _PAIRS_PER_TASK)
-        # Large tiles copy rows least, but every core should still get several of them.
-        even_side = math.isqrt(int(pairs / (_TILES_PER_CORE * task_count(spark))))
-        self._tile_side = min(MAX_TILE_SIDE, max(MIN_TILE_SIDE, even_side))
-
-    def shuffled_tiles(self) -> DataFrame:
-        """The rows of all tiles, each with its ``side`` there and the ``tile`` number within its bucket.
-
-        A bucket's tiles go to consecutive tasks; hashing would give some several times their share.
-        """
-        if self._listed.rows:
-            tiled = self._cut_buckets()
-        else:
-            tiled = self._postings.where(f"side = {BOTH}").selectExpr("*", "0L AS tile")
-        task = f"int(pmod(hash({', '.join(self._bucket_key)}) + tile, {self._tasks}))"
-        return tiled.repartitionById(self._tasks, F.expr(task))
-
-    def _cut_buckets(self) -> DataFrame:
-        """Deal each bucket into blocks, and copy a row once for every other block that its own must meet."""
-        payload = [column for column in self._postings.columns if column != "side"]
-        own_blocks, other_blocks = (
-            f"coalesce(ceil(if(side = {side}, right_load, left_load) / {self._tile_side}), 1)" for side in (RIGHT, LEFT)
-        )
-        own_block = f"if({own_blocks} > 1, pmod(xxhash64({', '.join(payload)}), {own_blocks}), 0)"
-        side = f"CASE WHEN side != {BOTH} OR own = other THEN side WHEN own < other THEN {LEFT} ELSE {RIGHT} END"
-        tile = f"""CASE side
-            WHEN {LEFT} THEN own * {other_blocks} + other
-            WHEN {RIGHT} THEN other * {own_blocks} + own
-            ELSE greatest(own, other) * (greatest(own, other) + 1) DIV 2 + least(own, other) END"""
-        return (
-            lookup(self._postings, self._listed, self._bucket_key, "left")
-            .where(f"side = {BOTH} OR left_load IS NOT NULL")
-            .selectExpr("*", f"{own_block} AS own")
-            .selectExpr("*", f"explode(sequence(0, {other_blocks} - 1)) AS other")
-            .selectExpr(*payload, f"{side} AS side", f"{tile} AS tile")
-        )
+def cut_tiles(
+    left: DataFrame, right: DataFrame | None = None, within: Sequence[str] = (), share_one_bucket: bool = False
+) -> Tiling:
+    """Count the postings of every bucket, and cut them into tiles and tasks accordingly."""
+    postings = _postings(left, BOTH if right is None else LEFT, share_one_bucket)
+    if right is not None:
+        postings = postings.unionByName(_postings(right, RIGHT, share_one_bucket), allowMissingColumns=True)
+    bucket_key = ["bucket", *within]
+    load = f"sum(greatest(1, size(weights) / {ENTRIES_PER_ROW}))"
+    loads, totals = observed(
+        postings.groupBy(*bucket_key).agg(
+            F.expr(f"{load} FILTER (WHERE side != {RIGHT}) AS left_load"),
+            F.expr(f"{load} FILTER (WHERE side != {LEFT}) AS right_load"),
+            F.expr(f"min(side) != {BOTH} AS has_sides"),
+        ),
+        pairs="coalesce(sum(left_load * right_load / if(has_sides, 1, 2)), 0)",
+        rows="coalesce(sum((left_load + right_load) / if(has_sides, 1, 2)), 0)",
+    )
+    # The buckets left out are one tile each or, if they have rows on only one side, none.
+    listed = store(loads.where(f"left_load * right_load > if(has_sides, 0, {MIN_TILE_SIDE**2})").drop("has_sides"))
+    tasks, tile_side = _layout(left.sparkSession, *itemgetter("pairs", "rows")(totals.get))
+    if listed.rows:
+        loaded = lookup(postings, listed, bucket_key, "left").where(f"side = {BOTH} OR left_load IS NOT NULL")
+        rows = _deal_into_tiles(loaded, tile_side)
+    else:
+        rows = postings.where(f"side = {BOTH}").selectExpr("*", "0L AS tile")
+    return Tiling(rows, tasks, right is None, within)
+
+
+def _layout(spark: SparkSession, pairs: float, rows: float) -> tuple[int, int]:
+    """The number of tasks and the side of a tile. Large tiles copy rows least, but every core should get several."""
+    tasks = task_count(spark, (pairs + PAIRS_PER_SHUFFLED_ROW * rows) / _PAIRS_PER_TASK)
+    even_side = math.isqrt(int(pairs / (_TILES_PER_CORE * task_count(spark))))
+    return tasks, min(MAX_TILE_SIDE, max(MIN_TILE_SIDE, even_side))
+
+
+def _deal_into_tiles(postings: DataFrame, tile_side: int) -> DataFrame:
+    """Deal each bucket into blocks by its loads, and copy a row once for every block that its own must meet."""
+    payload = [column for column in postings.columns if column not in ("side", "left_load", "right_load")]
+    own_blocks, other_blocks = (
+        f"coalesce(ceil(if(side = {side}, right_load, left_load) / {tile_side}), 1)" for side in (RIGHT, LEFT)
+    )
+    own_block = f"if({own_blocks} > 1, pmod(xxhash64({', '.join(payload)}), {own_blocks}), 0)"
+    side = f"CASE WHEN side != {BOTH} OR own = other THEN side WHEN own < other THEN {LEFT} ELSE {RIGHT} END"
+    tile = f"""CASE side
+        WHEN {LEFT} THEN own * {other_blocks} + other
+        WHEN {RIGHT} THEN other * {own_blocks} + own
+        ELSE greatest(own, other) * (greatest(own, other) + 1) DIV 2 + least(own, other) END"""
+    return (
+        postings.selectExpr("*", f"{own_block} AS own")
+        .selectExpr("*", f"explode(sequence(0, {other_blocks} - 1)) AS other")
+        .selectExpr(*payload, f"{side} AS side", f"{tile} AS tile")
+    )

@@ -8,14 +8,15 @@ from pyspark.sql import functions as F
 
 from kinscope.kernels.reducers import AllMatches
 from kinscope.operators.filing import prefix_buckets
-from kinscope.operators.measures import MEASURES
+from kinscope.operators.measures import MEASURES, Measure
 from kinscope.operators.packing import pack
-from kinscope.operators.tiles import join_buckets
+from kinscope.operators.partitioning import task_count
+from kinscope.operators.tiles import MAX_TILE_SIDE, Tiling, cut_tiles, score_tiles
 from kinscope.operators.vectorizers import VECTORIZERS
 from kinscope.plans.similarity import DEFAULT_MEASURE, DEFAULT_THRESHOLD, DEFAULT_VECTORIZER
 from kinscope.sources.collection import Collection
 from kinscope.storage.files import SharedPath
-from kinscope.storage.scratch import scratch_scope
+from kinscope.storage.scratch import materialize, scratch_scope
 from kinscope.storage.tables import PartTable
 
 PAIR_SCHEMA = "id_a string, id_b string, score double"
@@ -23,11 +24,12 @@ PAIR_SCHEMA = "id_a string, id_b string, score double"
 
 @dataclass(frozen=True)
 class ResumableRun:
-    """A run whose state lies in ``folder``: its options, the vectors, and the finished units.
+    """A run whose state lies in ``folder``: its options, the join's tiles, and the finished units.
 
-    The vectors are frozen first, so every unit sees the same documents even if the source changes
-    in between. A unit is a share of the join's buckets. Each pair belongs to exactly one bucket, so
-    the units neither overlap nor leave a gap, whatever cluster a restart runs on.
+    The tiles are frozen first, so every unit sees the same documents even if the source changes in
+    between. A unit is a share of the tiles, stored together, so it reads only its own and a hot
+    bucket spans many units. Each pair belongs to exactly one tile, so the units neither overlap nor
+    leave a gap, whatever cluster a restart runs on.
     """
 
     folder: str
@@ -40,22 +42,22 @@ class ResumableRun:
         if self.units < 1:
             raise ValueError("a run needs at least one unit")
         VECTORIZERS.require(self.vectorizer)
-        MEASURES.require(self.measure)
+        if not isinstance(MEASURES.require(self.measure), Measure):
+            raise ValueError("a resumable run needs a measure that tiles can score")
 
     def advance(self, collection: Collection, max_units: int | None = None) -> int:
         """Do the unfinished units, or only ``max_units`` of them, and return how many were done."""
         spark = collection.documents.sparkSession
         measure = MEASURES.require(self.measure)
-        vectors = self._frozen_vectors(collection)
+        tiles = self._frozen_tiles(collection)
         pairs = self._pairs(spark)
         finished = {part.name for part in pairs.history()}
         waiting = [unit for unit in range(self.units) if f"unit-{unit}" not in finished]
         chosen = waiting[:max_units]
         for unit in chosen:
-            share = F.expr(f"pmod(bucket, {self.units}) = {unit}")
-            found = join_buckets(
-                vectors, None, AllMatches(), threshold=self.threshold, measure=measure, only_buckets=share
-            )
+            rows = tiles.where(F.col("unit") == unit)
+            tiling = Tiling(rows, task_count(spark, rows.count() / MAX_TILE_SIDE))
+            found = score_tiles(tiling, AllMatches(), self.threshold, measure)
             pairs.append(f"unit-{unit}", found.drop("dot"))
         if chosen == waiting and not self.is_complete(spark):
             self._complete_marker(spark).write_text("")
@@ -76,19 +78,21 @@ class ResumableRun:
     def _complete_marker(self, spark: SparkSession) -> SharedPath:
         return SharedPath(spark, f"{self.folder}/_COMPLETE")
 
-    def _frozen_vectors(self, collection: Collection) -> DataFrame:
-        """The vectors of the run's first start, which must have had the same options."""
+    def _frozen_tiles(self, collection: Collection) -> DataFrame:
+        """The tiles of the run's first start, which must have had the same options."""
         spark = collection.documents.sparkSession
-        table = PartTable(spark, f"{self.folder}/vectors")
+        table = PartTable(spark, f"{self.folder}/tiles")
         record = SharedPath(spark, f"{self.folder}/options.json")
         options = json.dumps({name: value for name, value in asdict(self).items() if name != "folder"})
-        if not table.has("vectors"):
+        if not table.has("tiles"):
             record.write_text(options)
             measure = MEASURES.require(self.measure)
             with scratch_scope():
                 vectors = pack(VECTORIZERS.require(self.vectorizer)(collection), measure)
                 buckets = prefix_buckets(vectors, None, self.threshold, measure)
-                table.append("vectors", vectors.withColumn("buckets", buckets))
+                rows = cut_tiles(materialize(vectors.withColumn("buckets", buckets))).rows
+                rows = rows.withColumn("unit", F.expr(f"pmod(bucket % {self.units} + tile, {self.units})"))
+                table.append("tiles", rows.orderBy("unit", "bucket", "tile"))
         elif record.read_text() != options:
             raise ValueError(f"the run in {self.folder} was started with {record.read_text()}")
         return table.read()

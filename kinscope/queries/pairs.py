@@ -10,7 +10,7 @@ from kinscope.operators.dense_join import dense_pairs, top_pairs, usable_vectors
 from kinscope.operators.measures import MEASURES, NEGATIVE_DISTANCE, WEIGHTED_JACCARD, Measure
 from kinscope.operators.packing import pack
 from kinscope.operators.pair_scores import score_pairs
-from kinscope.operators.sparse_join import similar_pairs, sparse_join
+from kinscope.operators.sparse_join import oriented_by_hash, similar_pairs, sparse_join
 from kinscope.operators.vectorizers import VECTORIZERS, count_words, field_lengths, term_counts, tfidf
 from kinscope.queries.inputs import (
     KEYWORD,
@@ -33,17 +33,7 @@ def hash_ordered_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     Such output has no pair whose ids share a hash, so those are left out here too.
     """
     vectors = index_vectors(spark, data_dir).withColumn("hash", string_hash("id"))
-    return (
-        similar_pairs(vectors, THRESHOLD, carry=["hash"])
-        .where("hash_a != hash_b")
-        .selectExpr(
-            "if(hash_a < hash_b, id_a, id_b) AS id_a",
-            "if(hash_a < hash_b, id_b, id_a) AS id_b",
-            "least(hash_a, hash_b) AS hash_a",
-            "greatest(hash_a, hash_b) AS hash_b",
-            "score",
-        )
-    )
+    return oriented_by_hash(similar_pairs(vectors, THRESHOLD, carry=["hash"]))
 
 
 def cross_selection_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -92,3 +92,10 @@ def test_a_cluster_must_name_its_shared_folder():
     assert shared_folder(_cluster_session({"spark.checkpoint.dir": "hdfs:///shared"})) == "hdfs:///shared"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(_cluster_session({}))
+
+
+def test_hot_keys_too_many_to_broadcast_give_way_to_the_hottest(spark, small_limits):
+    rows = spark.range(4500).selectExpr("id", "if(id < 1500, 0, id % 100) AS key")
+    totals = lookups.with_totals(rows, "key", "n > 30", n="count(*)", first="min(id)")
+    assert totals.groupBy("key", "n", "first").count().collect() == [(0, 1530, 0, 1530)]
+    assert lookups.with_totals(rows, "key", n="count(*)").where("n = if(key = 0, 1530, 30)").count() == 4500
