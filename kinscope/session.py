@@ -15,6 +15,11 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "16384",
     # Jobs repeat the same stages on new data; cached classes keep their compiled code.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Streams remember every change they have seen, which must not be on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -62,19 +62,23 @@ class SharedPath:
             raise OSError(f"could not move {self} to {target}")
 
 
-class OwnFolder(SharedPath):
-    """A folder that this process creates, and the only kind of path the library removes.
-
-    It disappears when ``discard`` is called, or else when the application ends.
-    """
+class OwnPath(SharedPath):
+    """A path that did not exist until this process came to create it, and the only kind the library removes."""
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
         if self.exists():
             raise FileExistsError(path)
-        self.make_folder()
-        self._files.deleteOnExit(self._path)
 
     def discard(self) -> None:
         self._files.delete(self._path, True)
         self._files.cancelDeleteOnExit(self._path)
+
+
+class OwnFolder(OwnPath):
+    """A new folder that disappears when ``discard`` is called, or else when the application ends."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path)
+        self.make_folder()
+        self._files.deleteOnExit(self._path)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kinscope.operators.ranking import first_per_group
-from kinscope.storage.files import SharedPath
+from kinscope.storage.files import OwnPath, SharedPath
 from kinscope.storage.scratch import observed
 
 # A keyed table is rewritten as one part when it has more than this many.
@@ -43,9 +43,10 @@ class PartTable:
         self._spark = spark
         self._folder = SharedPath(spark, path)
         self._schema = schema
+        self._own_paths: dict[Part, tuple[OwnPath, OwnPath]] = {}
 
     def history(self) -> list[Part]:
-        """All committed parts, oldest first, including those that were replaced since."""
+        """All committed parts, oldest first, including replaced ones that have not expired."""
         return [Part(*marker.split(".", 3)) for marker in (self._folder / "commits").names()]
 
     def parts(self) -> list[Part]:
@@ -67,6 +68,18 @@ class PartTable:
         """Make ``rows`` the whole table. Older files stay, for readers that are still using them."""
         self._write(name, _WHOLE, rows)
 
+    def expire(self, keep: Sequence[str] = ()) -> None:
+        """Remove the parts written through this object that it has replaced twice over since.
+
+        Readers of the current and the previous content are safe. The names of expired parts are
+        forgotten, so list in ``keep`` any that may be written again. Parts of earlier runs stay.
+        """
+        wholes = [part for part in self._own_paths if part.kind == _WHOLE]
+        for part in list(self._own_paths):
+            if len(wholes) > 1 and part < wholes[-2] and part.name not in keep:
+                for path in self._own_paths.pop(part):
+                    path.discard()
+
     def _read(self, parts: Sequence[Part]) -> DataFrame:
         reader = self._spark.read.schema(self._schema) if self._schema else self._spark.read
         return reader.parquet(*(f"{self._folder}/data/{part}" for part in parts))
@@ -75,11 +88,15 @@ class PartTable:
         history = self.history()
         if any(part.name == name for part in history):
             return
-        part = Part(f"{len(history):010d}", kind, uuid.uuid4().hex, name)
+        part = Part(f"{int(history[-1].number) + 1 if history else 0:010d}", kind, uuid.uuid4().hex, name)
+        marker, data = (OwnPath(self._spark, f"{self._folder}/{area}/{part}") for area in ("commits", "data"))
         counting, written = observed(rows, rows="count(*)")
-        counting.write.parquet(f"{self._folder}/data/{part}")
+        counting.write.parquet(str(data))
         if commit_empty or written.get["rows"]:
-            (self._folder / "commits" / str(part)).write_text("")
+            marker.write_text("")
+            self._own_paths[part] = marker, data
+        else:
+            data.discard()
 
 
 class KeyedTable(PartTable):

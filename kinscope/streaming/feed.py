@@ -1,7 +1,7 @@
 """The frame of every streaming job: a folder of Parquet files read as a restartable stream."""
 
 from abc import ABC, abstractmethod
-from contextlib import nullcontext
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +10,10 @@ from pyspark.sql.types import StructType
 
 from kinscope.storage.files import SharedPath
 from kinscope.storage.scratch import scratch_folder, scratch_scope
+from kinscope.storage.tables import PartTable
+
+# The name of a table's first part, which every start of a job offers again.
+SNAPSHOT = "snapshot"
 
 
 def read_feed(
@@ -30,6 +34,8 @@ class FeedJob(ABC):
     """
 
     output_mode = "append"
+    # The tables that ``process`` rewrites or compacts.
+    tables: Sequence[PartTable] = ()
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -50,12 +56,15 @@ class FeedJob(ABC):
     def start(self, feed: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start or resume, until the feed has nothing new.
 
-        With an ``interval`` the query runs until it is stopped, and frees its scratch space after every batch.
+        With an ``interval`` the query runs until it is stopped. After every batch it frees its
+        scratch space, and the parts of the job's tables that are no longer needed.
         """
 
         def process_batch(batch: DataFrame, number: int) -> None:
-            with scratch_scope() if interval else nullcontext():
+            with scratch_scope():
                 self.process(batch, f"batch-{number}")
+            for table in self.tables:
+                table.expire(keep=[SNAPSHOT])
 
         writer = self.prepare(feed).writeStream.outputMode(self.output_mode).foreachBatch(process_batch)
         writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)

@@ -11,7 +11,7 @@ from kinscope.sources.changes import additions, changes
 from kinscope.sources.collection import Collection
 from kinscope.storage.scratch import materialize
 from kinscope.storage.tables import KeyedTable
-from kinscope.streaming.feed import FeedJob
+from kinscope.streaming.feed import SNAPSHOT, FeedJob
 
 _SECONDS_PER_DAY = 86_400
 
@@ -30,7 +30,8 @@ class VectorUpserts(FeedJob):
         self._listed = index.fields.selectExpr("field_name", "true AS is_listed").distinct()
         self.vectors = KeyedTable(self.spark, f"{folder}/vectors", self._SCHEMA, ["id"], ["doc_version"])
         snapshot = spread(index.documents, "id").selectExpr("*", "false AS is_deleted")
-        self.vectors.append("snapshot", self._vectorize(snapshot))
+        self.vectors.append(SNAPSHOT, self._vectorize(snapshot))
+        self.tables = [self.vectors]
 
     def prepare(self, feed: DataFrame) -> DataFrame:
         return changes(feed).select("id", "doc_version", "is_deleted", "doc_fields")
@@ -69,6 +70,7 @@ class UnlistedFields(FeedJob):
         super().__init__(fields.sparkSession, folder)
         self._fields = fields.select("field_name")
         self.counts = KeyedTable(self.spark, f"{folder}/counts", self._SCHEMA, ["event_day", "field_name"], ["n_adds"])
+        self.tables = [self.counts]
 
     def prepare(self, feed: DataFrame) -> DataFrame:
         day = f"date_from_unix_date(int(floor(unix_seconds(event_time) / {_SECONDS_PER_DAY})))"

@@ -5,25 +5,36 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kinscope.kernels.reducers import AllMatches
+from kinscope.operators.filing import commonest_dimensions, lasting_buckets
+from kinscope.operators.lookup import lookup
 from kinscope.operators.packing import gather, pack
 from kinscope.operators.ranking import first_per_group
 from kinscope.operators.sparse_join import similar_pairs
+from kinscope.operators.tiles import join_buckets
 from kinscope.operators.vectorizers import field_lengths
 from kinscope.plans.similarity import DEFAULT_THRESHOLD
 from kinscope.sources.changes import additions
 from kinscope.sources.collection import Collection
-from kinscope.storage.scratch import materialize, store
+from kinscope.storage.scratch import materialize, scratch_scope, store
 from kinscope.storage.tables import KeyedTable, PartTable
-from kinscope.streaming.feed import FeedJob
+from kinscope.streaming.feed import SNAPSHOT, FeedJob
 
 _VECTORS = "id string, dims array<string>, weights array<double>"
 
+# The index is stored in the order of its buckets, whose leading bits are their shard. A batch that
+# names more shards than this touches nearly every file anyway.
+MAX_NAMED_SHARDS = 10_000
+_SHARD = "shiftright(bucket, 43) AS shard"
+# Vectors too long to be filed are stored under a bucket of their own, which every batch reads.
+_UNFILED = 2**63 - 1
+
 
 class ArrivalMatches(FeedJob):
     """Reports which documents of a fixed index every added document resembles.
 
-    The index is vectorized once. A batch then shuffles only the index vectors that share a bucket
-    with one of its arrivals. A repeat may come however late, so the state keeps every version number.
+    The index is vectorized, filed and sorted by bucket once. A batch then reads only the buckets of
+    its arrivals. A repeat may come however late, so the state keeps every version number.
     """
 
     _MATCHES = "doc_version bigint, id string, match_id string, score double"
@@ -33,8 +44,18 @@ class ArrivalMatches(FeedJob):
         self._fields = index.fields
         self._threshold = threshold
         self.matches = PartTable(self.spark, f"{folder}/matches", self._MATCHES)
-        self._index = PartTable(self.spark, f"{folder}/index", _VECTORS)
-        self._index.append("snapshot", gather(field_lengths(index)))
+        order = PartTable(self.spark, f"{folder}/order", "hash bigint, count bigint")
+        postings = f"{_VECTORS}, buckets array<bigint>, bucket bigint, shard bigint"
+        self._index = PartTable(self.spark, f"{folder}/index", postings)
+        with scratch_scope():
+            if is_new := not self._index.has(SNAPSHOT):
+                vectors = pack(field_lengths(index))
+                order.append(SNAPSHOT, commonest_dimensions(vectors))
+            self._buckets = lasting_buckets(order.read(), threshold)
+            if is_new:
+                filed = materialize(vectors.withColumn("buckets", self._buckets))
+                filed = filed.selectExpr("*", f"explode(coalesce(buckets, array({_UNFILED}))) AS bucket")
+                self._index.append(SNAPSHOT, filed.selectExpr("*", _SHARD).orderBy("bucket", "id"))
 
     def prepare(self, feed: DataFrame) -> DataFrame:
         return additions(feed).select("doc_version", "id", "doc_fields").dropDuplicates(["doc_version"])
@@ -42,8 +63,9 @@ class ArrivalMatches(FeedJob):
     def process(self, batch: DataFrame, name: str) -> None:
         # A batch advances the state when it is computed, so all of it must be, whatever follows.
         arrivals = Collection(materialize(batch), self._fields, ("doc_version", "id"))
-        vectors = pack(field_lengths(arrivals))
-        found = similar_pairs(vectors, self._threshold, others=self._index.read(), carry=["doc_version"])
+        filed = materialize(gather(field_lengths(arrivals)).withColumn("buckets", self._buckets))
+        reducer = AllMatches(("id", "doc_version"))
+        found = join_buckets(filed, materialize(self.candidates(filed)), reducer, threshold=self._threshold)
         self.matches.append(
             name, found.selectExpr("doc_version_a AS doc_version", "id_a AS id", "id_b AS match_id", "score")
         )
@@ -51,6 +73,17 @@ class ArrivalMatches(FeedJob):
     def result(self) -> DataFrame:
         return self.matches.read()
 
+    def candidates(self, filed: DataFrame) -> DataFrame:
+        """The index vectors that share any of the ``buckets`` of ``filed``; all if one of its rows is unfiled."""
+        buckets = filed.selectExpr(f"explode_outer(buckets || array({_UNFILED})) AS bucket").distinct()
+        wanted, postings = store(buckets, needs_all="bool_or(bucket IS NULL)"), self._index.read()
+        if not wanted.metrics["needs_all"]:
+            if 0 < wanted.rows <= MAX_NAMED_SHARDS:
+                shards = {str(row.shard) for row in wanted.frame.selectExpr(_SHARD).collect()}
+                postings = postings.where(f"shard IN ({', '.join(shards)})")
+            postings = lookup(postings, wanted, "bucket", "semi")
+        return postings.drop("bucket", "shard").distinct()
+
 
 class WindowPairs(FeedJob):
     """Finds similar documents that were added at most ``window`` apart.

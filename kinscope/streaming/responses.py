@@ -24,6 +24,7 @@ class ResponseIngest(FeedJob):
         super().__init__(spark, folder)
         self.store = ResponseStore(spark, folder, keys=["scan_id", "id"])
         self.ledger = KeyedTable(spark, f"{folder}/ledger", self._LEDGER, ["response_id"])
+        self.tables = [self.store.documents, self.store.quarantine, self.ledger]
 
     def process(self, batch: DataFrame, name: str) -> None:
         pages = store_pages(batch)

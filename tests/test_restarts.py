@@ -8,13 +8,16 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from kinscope.operators.packing import gather
+from kinscope.operators.vectorizers import field_lengths
 from kinscope.plans.maintenance import FieldDictionary, IndexCopy, PairTable
 from kinscope.plans.resumable import ResumableRun
 from kinscope.queries import updates_sql
-from kinscope.sources.collection import read_index
+from kinscope.sources.collection import Collection, read_index
 from kinscope.sources.tables import SCHEMAS, read_table
 from kinscope.storage.files import SharedPath
 from kinscope.storage.scratch import shared_folder
+from kinscope.storage.tables import PartTable
 from kinscope.streaming.feed import read_feed
 from kinscope.streaming.index import UnlistedFields, VectorUpserts
 from kinscope.streaming.matching import ArrivalMatches, WindowPairs
@@ -129,3 +132,34 @@ def test_a_continuous_stream_leaves_no_scratch_files(spark, awkward_tables, tmp_
     query.stop()
     assert not job.result().isEmpty()
     assert set(scratch.names()) <= before
+
+
+def test_a_hot_bucket_spans_all_units(spark, small_limits, tmp_path):
+    copies = Collection(spark.range(60).selectExpr("string(id + 100) AS id", "map('title', array('x')) AS doc_fields"))
+    run = ResumableRun(str(tmp_path), units=4)
+    run.advance(copies)
+    per_unit = [pq.read_table(part).num_rows for part in (tmp_path / "pairs/data").iterdir()]
+    assert sum(per_unit) == 60 * 59 // 2 and max(per_unit) < sum(per_unit) / 2
+
+
+def test_replaced_parts_expire_unless_an_earlier_run_wrote_them(spark, tmp_path):
+    PartTable(spark, str(tmp_path)).replace("earlier", spark.range(1))
+    table = PartTable(spark, str(tmp_path))
+    for number in range(5):
+        table.replace(f"batch-{number}", spark.range(number))
+        table.expire(keep=["batch-0"])
+    assert [part.name for part in table.history()] == ["earlier", "batch-0", "batch-3", "batch-4"]
+    assert sorted(path.name for path in (tmp_path / "data").iterdir()) == list(map(str, table.history()))
+    assert table.read().count() == 4
+
+
+def test_an_arrival_reads_only_its_buckets_and_is_remembered_off_the_heap(spark, awkward_tables, tmp_path):
+    index = read_index(spark, awkward_tables)
+    job = ArrivalMatches(index, f"{tmp_path}/job")
+    candidates = job.candidates(gather(field_lengths(index)).orderBy("id").limit(1).withColumn("buckets", job._buckets))
+    assert "In(shard" in candidates._jdf.queryExecution().executedPlan().toString()
+    assert 0 < candidates.count() < index.documents.count() / 2
+    _deliver(awkward_tables, _UPDATES, tmp_path / "inbox", half=0)
+    query = job.start(read_feed(spark, f"{tmp_path}/inbox", SCHEMAS["index_updates"]))
+    query.awaitTermination()
+    assert "rocksdbGetCount" in query.lastProgress.stateOperators[0].customMetrics
