@@ -26,6 +26,8 @@ def _parser() -> argparse.ArgumentParser:
     add("--threshold", default=SimilarityJob.threshold, type=float, help="lowest score kept (default: %(default)s)")
     add("--round-scores", action="store_true", help="compare scores with the threshold at nine decimals")
     add("--format", default=SimilarityJob.format, choices=FORMATS, help="default: %(default)s")
+    add("--hash-order", action="store_true", help="put the id with the lower string hash first in each pair")
+    add("--version-field", help="a service's rising version number, to leave out what is added during the scan")
     add("--master", help="Spark master (default: that of spark-submit, or local)")
     return parser
 
@@ -34,9 +36,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job. A script that registers its own vectorizers or measures can call this next."""
     parser = _parser()
     options = vars(parser.parse_args(arguments))
-    master = options.pop("master")
+    master, version_field = options.pop("master"), options.pop("version_field")
     if is_service_url(options["source"]):
-        options["source"] = SearchService(options["source"])
+        options["source"] = SearchService(options["source"], version_field=version_field)
     try:
         with scratch_scope():
             SimilarityJob(**options).run(build_session(master))

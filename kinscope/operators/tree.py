@@ -7,9 +7,9 @@ from kinscope.functions.scores import best_first
 from kinscope.functions.text import file_name
 from kinscope.kernels.reducers import BestPerRow
 from kinscope.operators.lookup import lookup
-from kinscope.operators.measures import COSINE, Measure
+from kinscope.operators.measures import COSINE, ColumnMeasure, Measure
 from kinscope.operators.ranking import first_per_group
-from kinscope.operators.sparse_join import sparse_join
+from kinscope.operators.sparse_join import similar_pairs, sparse_join
 from kinscope.storage.scratch import materialize, store
 
 # The size of the tree format: groups under the root, and children under a group.
@@ -17,14 +17,16 @@ MAX_GROUPS = 51
 MAX_CHILDREN = 51
 
 FIRST_ATTEMPT_ROWS = 500
+# Each further attempt takes about this many times as many rows as the one before.
+WIDENING = 32
 
 
-def cluster_tree(vectors: DataFrame, threshold: float, measure: Measure = COSINE) -> DataFrame:
+def cluster_tree(vectors: DataFrame, threshold: float, measure: Measure | ColumnMeasure = COSINE) -> DataFrame:
     """One row per child in the tree of packed vectors; see ``cluster_trees``."""
     return cluster_trees(vectors.selectExpr("*", "0 AS run"), threshold, measure).drop("run")
 
 
-def cluster_trees(vectors: DataFrame, threshold: float | str, measure: Measure = COSINE) -> DataFrame:
+def cluster_trees(vectors: DataFrame, threshold: float | str, measure: Measure | ColumnMeasure = COSINE) -> DataFrame:
     """A tree for every ``run``, as one row per child.
 
     Each similar pair is a child under its smaller id. A tree holds the smallest ids that have
@@ -32,12 +34,14 @@ def cluster_trees(vectors: DataFrame, threshold: float | str, measure: Measure =
     ``group_id``, ``group_name``, ``child_id``, ``child_name`` and ``score``.
 
     The smallest ids are compared with the whole run first, which takes linear time and usually
-    fills the tree. Only runs whose tree still has room compare all their other documents too.
+    fills the tree. Runs whose tree still has room go on with ever wider ranges of ids.
     """
+    if isinstance(measure, ColumnMeasure):
+        return trees_of_pairs(similar_pairs(vectors, threshold, measure=measure, within=["run"]))
 
-    def children_of(parents: DataFrame) -> DataFrame:
+    def children_of(parents: DataFrame, others: DataFrame) -> DataFrame:
         reducer = BestPerRow(MAX_CHILDREN, later_only=True)
-        return sparse_join(parents, vectors, reducer, threshold, measure=measure, within=["run"]).drop("n_matches")
+        return sparse_join(parents, others, reducer, threshold, measure=measure, within=["run"]).drop("n_matches")
 
     # The last id of a full attempt may have further rows, so it is left for the second attempt.
     next_id = f"max(if(place = {FIRST_ATTEMPT_ROWS}, id, NULL)) OVER (PARTITION BY run) AS next_id"
@@ -47,15 +51,34 @@ def cluster_trees(vectors: DataFrame, threshold: float | str, measure: Measure =
         n_cut_short=f"count_if(place = {FIRST_ATTEMPT_ROWS})",
     )
     early = leading.frame.where("next_id IS NULL OR id < next_id").select(*vectors.columns)
-    first = store(_capped(children_of(early)), n_full=f"count_if(group_pos = {MAX_GROUPS} AND child_pos = 1)")
+    n_full = f"count_if(group_pos = {MAX_GROUPS} AND child_pos = 1)"
+    first = store(_capped(children_of(early, vectors)), n_full=n_full)
     trees = first.frame
     if leading.metrics["n_cut_short"] and first.metrics["n_full"] < leading.metrics["n_runs"]:
-        cut_short = leading.frame.where(f"place = {FIRST_ATTEMPT_ROWS}").select("run", "next_id")
-        unfinished = store(cut_short.join(trees.where(f"group_pos = {MAX_GROUPS}"), "run", "anti"))
-        if unfinished.rows:
+        cut_short, stride = leading.frame.where(f"place = {FIRST_ATTEMPT_ROWS}").select("run", "next_id"), 1
+        while (unfinished := store(cut_short.join(trees.where(f"group_pos = {MAX_GROUPS}"), "run", "anti"))).rows:
+            stride *= WIDENING
             late = lookup(vectors, unfinished, "run").where("id >= next_id").select(*vectors.columns)
-            found = children_of(materialize(_without_surplus_copies(late)))
-            trees = _capped(found.unionByName(trees.select(*found.columns)))
+            ends = store(_range_ends(late, stride))
+            parents = lookup(late, ends, "run", "left").where("next_id IS NULL OR id < next_id").drop("next_id")
+            found = children_of(materialize(_without_surplus_copies(parents)), late)
+            trees, cut_short = materialize(_capped(found.unionByName(trees.select(*found.columns)))), ends.frame
+    return _with_names(trees)
+
+
+def trees_of_pairs(pairs: DataFrame) -> DataFrame:
+    """``cluster_trees`` for listed pairs, each of which is a child under its ``id_a``."""
+    return _with_names(_capped(pairs))
+
+
+def _range_ends(vectors: DataFrame, stride: int) -> DataFrame:
+    """Per ``run`` that is long enough, a ``next_id`` with about ``stride`` first attempts' worth of rows before it."""
+    sample = vectors.select("run", "id").where(f"pmod(xxhash64(id), {stride}) = 0")
+    leading = first_per_group(sample, ["run"], ["id"], FIRST_ATTEMPT_ROWS, rank_as="place")
+    return leading.where(f"place = {FIRST_ATTEMPT_ROWS}").selectExpr("run", "id AS next_id")
+
+
+def _with_names(trees: DataFrame) -> DataFrame:
     return trees.select(
         "run",
         "group_pos",

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinscope.functions.scores import rounded_threshold
+from kinscope.functions.text import string_hash
 from kinscope.operators.measures import MEASURES
 from kinscope.operators.packing import pack
-from kinscope.operators.sparse_join import similar_pairs
-from kinscope.operators.tree import cluster_tree
+from kinscope.operators.sparse_join import oriented_by_hash, similar_pairs
+from kinscope.operators.tree import cluster_tree, trees_of_pairs
 from kinscope.operators.vectorizers import VECTORIZERS
 from kinscope.sinks.pairs import pair_line, write_pair_lines
 from kinscope.sinks.tree import read_tree, write_tree
@@ -40,6 +41,8 @@ class SimilarityJob:
     query, where: documents must match the query and, if given, the SQL condition.
     vectorizer, measure: names in ``VECTORIZERS`` and ``MEASURES``.
     round_scores: compare scores with the threshold at nine decimals.
+    hash_order: put the id with the lower 32-bit string hash first, rather than the smaller id, and
+        skip pairs of equal hash, to line up with output that is oriented that way.
     """
 
     source: str | DataFrame | PageSource
@@ -54,6 +57,7 @@ class SimilarityJob:
     threshold: float = DEFAULT_THRESHOLD
     round_scores: bool = False
     format: str = DEFAULT_FORMAT
+    hash_order: bool = False
 
     def __post_init__(self) -> None:
         if not self.source:
@@ -76,10 +80,16 @@ class SimilarityJob:
         measure = MEASURES.require(self.measure)
         threshold = rounded_threshold(self.threshold) if self.round_scores else self.threshold
         vectors = pack(VECTORIZERS.require(self.vectorizer)(self.selection(spark)), measure)
-        if self.format == "cluster":
-            write_tree(spark, cluster_tree(vectors, threshold, measure).collect(), self.out)
-            return read_tree(spark, self.out)
-        pairs = similar_pairs(vectors, threshold, measure=measure)
+        if self.hash_order:
+            hashed = vectors.withColumn("hash", string_hash("id"))
+            pairs = oriented_by_hash(similar_pairs(hashed, threshold, measure=measure, carry=["hash"]))
+            pairs = pairs.select("id_a", "id_b", "score")
+            if self.format == "cluster":
+                return self._written_tree(trees_of_pairs(pairs.selectExpr("*", "0 AS run")))
+        elif self.format == "cluster":
+            return self._written_tree(cluster_tree(vectors, threshold, measure))
+        else:
+            pairs = similar_pairs(vectors, threshold, measure=measure)
         if keep_pairs:
             pairs = scratch_table(pairs)
         write_pair_lines(pairs, self.out)
@@ -98,6 +108,10 @@ class SimilarityJob:
             fields = fields.replace(swapped)
         return Collection(documents, fields, ("id", ROW_KEY))
 
+    def _written_tree(self, children: DataFrame) -> DataFrame:
+        write_tree(children.sparkSession, children.collect(), self.out)
+        return read_tree(children.sparkSession, self.out)
+
     def _read(self, spark: SparkSession) -> DataFrame:
         """The query's documents as rows of Parquet files. Those of any other source are stored first."""
         if isinstance(self.source, DataFrame):

@@ -30,7 +30,11 @@ class Page(NamedTuple):
 
 
 class PageSource(Protocol):
-    """A service that returns the documents of a query in a stable order. Must be picklable."""
+    """A service that returns the documents of a query in a stable order. Must be picklable.
+
+    A source that may grow during a scan also has a method ``pinned(query)``, which returns a source
+    that keeps serving the result set as it is now.
+    """
 
     schema: StructType
 
@@ -50,12 +54,14 @@ def scan_pages(
 ) -> DataFrame:
     """The documents from ``start`` on, each with ``row_offset``, ``page_start`` and ``num_found``.
 
-    An empty request learns the total; then tasks fetch their own pages, so a lost task just asks
-    again. A short page is topped up. A failed request, a total that changes or a page that stays
-    short fails the scan, which therefore never has a silent gap.
+    The source is pinned if it can be, and an empty request learns the total. Then tasks fetch their
+    own pages, so a lost task just asks again. A short page is topped up. A failed request, a total
+    that changes or a page that stays short fails the scan, which therefore never has a silent gap.
     """
     if start < 0 or page_rows < 1 or (limit or 0) < 0:
         raise ValueError("start and limit must not be negative, and page_rows must be positive")
+    if hasattr(source, "pinned"):
+        source = source.pinned(query)
     names = list(columns or source.schema.names)
     fields = [source.schema[name] for name in names]
     arrow_schema = to_arrow_schema(StructType(fields))

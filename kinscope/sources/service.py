@@ -1,7 +1,7 @@
 """A live search service as a paged source."""
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from urllib.parse import urlencode
 from urllib.request import urlopen
 
@@ -30,20 +30,37 @@ class SearchService:
 
     The query goes to the service as it is, so it may use the service's whole query language.
     ``fields`` asks for only some stored fields. Replace ``get`` to add authentication or throttling.
+    ``version_field`` names a number that rises with every write. With it, a scan leaves out the
+    documents added after it began, those above ``last_version``, instead of failing on them.
     """
 
     url: str
     fields: tuple[str, ...] = ()
     get: Callable[[str], str] = download
+    version_field: str | None = None
+    last_version: int | None = None
 
     schema = from_arrow_type(DOCUMENT_ARROW)
 
+    def pinned(self, query: str) -> "SearchService":
+        if not self.version_field or self.last_version is not None:
+            return self
+        newest = self._select(query, 0, 1, f"{self.version_field} desc", [self.version_field])["docs"]
+        versions = (int(dict(document["doc_fields"])[self.version_field][0]) for document in newest)
+        return replace(self, last_version=max(versions, default=0))
+
     def fetch(self, query: str, start: int, rows: int, columns: Sequence[str]) -> Page:
         # Pages are fetched by different tasks at different times, so their order must be fixed.
-        parameters = {"q": query, "start": start, "rows": rows, "sort": "id asc", "wt": "json"}
-        if self.fields:
-            parameters["fl"] = ",".join(dict.fromkeys(["id", *self.fields]))
+        page = self._select(query, start, rows, "id asc", self.fields)
+        return Page(pa.Table.from_pylist(page["docs"], pa.schema(DOCUMENT_ARROW)), page["num_found"])
+
+    def _select(self, query: str, start: int, rows: int, order: str, fields: Sequence[str]) -> dict:
+        parameters = {"q": query, "start": start, "rows": rows, "sort": order, "wt": "json"}
+        if fields:
+            parameters["fl"] = ",".join(dict.fromkeys(["id", *fields]))
+        if self.last_version is not None:
+            parameters["fq"] = f"{self.version_field}:[* TO {self.last_version}]"
         page = parse_page(self.get(f"{self.url.rstrip('/')}/select?{urlencode(parameters)}"))
         if page.get("num_found") is None:
             raise ScanError(f"unusable answer at offset {start}: {page.get('problem', 'no total')}")
-        return Page(pa.Table.from_pylist(page["docs"], pa.schema(DOCUMENT_ARROW)), page["num_found"])
+        return page

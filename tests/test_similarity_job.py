@@ -1,19 +1,26 @@
 """The main job on six documents whose scores can be checked by hand."""
 
 import json
+import math
+from itertools import combinations
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from kinscope.__main__ import main
-from kinscope.operators.measures import MEASURES, Measure
+from kinscope.operators.measures import COSINE, MEASURES, ColumnMeasure, Measure
+from kinscope.operators.pair_scores import score_pairs
+from kinscope.operators.vectorizers import term_counts, tfidf
 from kinscope.plans.requests import run_requests
 from kinscope.plans.similarity import SimilarityJob
 from kinscope.sources.collection import read_index
 from kinscope.sources.tables import read_table
 from tests.awkward import write_table
+from tests.brute_force import index_of, pairs_reaching
+from tests.comparison import assert_same_rows
 
 DOCUMENTS = {
     "/data/a/one.html": {"body": ["hello world"], "tags": ["x", "yy"], "title": ["flash"]},
@@ -145,3 +152,47 @@ def test_requests_write_inside_their_own_folders_and_rejected_ones_nothing(spark
     assert _lines(out / "request-1/pairs") == LINES
     assert json.loads((out / "request-2/trees/all.json").read_text()) == TREE
     assert _lines(out / "request-4/pairs") == []
+
+
+def test_the_job_and_a_list_of_one_pair_both_weigh_words_by_the_whole_index(spark, awkward_tables, tmp_path):
+    expected = pairs_reaching(index_of(awkward_tables).tfidf, 0.7)
+    job = SimilarityJob(f"{awkward_tables}/index_docs.parquet", f"{tmp_path}/out", vectorizer="tfidf", threshold=0.7)
+    assert_same_rows(job.run(spark).drop("line").collect(), [(*pair, score) for pair, score in expected.items()])
+    weakest = min(expected, key=expected.get)
+    listed = score_pairs(spark.createDataFrame([weakest], ["id_a", "id_b"]), read_index(spark, awkward_tables), tfidf)
+    assert listed.first().score == pytest.approx(expected[weakest])
+
+
+def test_term_counts_can_be_exploded_despite_blank_texts(spark, awkward_tables):
+    entries = term_counts(read_index(spark, awkward_tables)).selectExpr("explode(dims)")
+    assert entries.count() == sum(map(len, index_of(awkward_tables).term_counts.values()))
+
+
+@pytest.mark.filterwarnings("ignore:the measure has no slack")
+@pytest.mark.parametrize(("options", "output"), [({}, "csv"), ({"at_most": COSINE}, "cluster")])
+def test_a_measure_may_be_any_expression_of_two_vectors(spark, index, tmp_path, options, output):
+    def largest_term_of_the_cosine(a, b):
+        norm_a, norm_b = (F.sqrt(F.aggregate(F.map_values(own), F.lit(0.0), lambda s, x: s + x * x)) for own in (a, b))
+        return F.array_max(F.map_values(F.map_zip_with(a, b, lambda _, x, y: x * y))) / (norm_a * norm_b)
+
+    MEASURES.register(f"largest_term_{output}", ColumnMeasure(largest_term_of_the_cosine, **options))
+    found = SimilarityJob(**index, measure=f"largest_term_{output}", threshold=0.55, format=output).run(spark)
+    scores = [
+        (first, second, max(a[name] * b.get(name, 0) for name in a) / math.hypot(*a.values()) / math.hypot(*b.values()))
+        for (first, a), (second, b) in combinations(sorted(index_of(str(tmp_path)).lengths.items()), 2)
+    ]
+    expected = [pair for pair in scores if pair[2] >= 0.55]
+    assert 0 < len(expected) < len(scores)
+    ids = ("id_a", "id_b") if output == "csv" else ("group_id", "child_id")
+    assert_same_rows(found.select(*ids, "score").collect(), expected)
+
+
+def test_both_outputs_can_be_oriented_by_hash(spark, index):
+    def string_hash(text: str) -> int:
+        return (sum(ord(letter) * 31**power for power, letter in enumerate(reversed(text))) + 2**31) % 2**32
+
+    expected = [tuple(sorted(line.split(",")[:2], key=string_hash)) for line in LINES[:-1]]
+    lines = SimilarityJob(**index, hash_order=True).run(spark)
+    tree = SimilarityJob(**index | {"out": f"{index['out']}.json"}, hash_order=True, format="cluster").run(spark)
+    assert_same_rows(lines.select("id_a", "id_b").collect(), expected)
+    assert_same_rows(tree.select("group_id", "child_id").collect(), expected)

@@ -137,3 +137,20 @@ def test_imported_vectors_are_stored_apart_from_the_faulty_ones(spark, awkward_t
     sound, faulty = (set(pq.read_table(tmp_path / name)["status"].to_pylist()) for name in ("sound", "quarantine"))
     assert sound == {"ok"}
     assert faulty == {"missing", "length_mismatch", "unsorted", "not_finite", "zero"}
+
+
+def test_a_service_that_grows_during_the_scan_is_read_as_it_was(spark):
+    stored = [{"id": name, "version": number} for number, name in enumerate(IDS)]
+    added = [{"id": f"{name}-new", "version": 100 + number} for number, name in enumerate(IDS)]
+
+    def get(url: str) -> str:
+        asked = dict(parse_qsl(urlsplit(url).query))
+        last = int(asked.get("fq", "999]").split()[-1][:-1])
+        found = [document for document in stored + added * bool(TaskContext.get()) if document["version"] <= last]
+        field, direction = asked["sort"].split()
+        found.sort(key=lambda document: document[field], reverse=direction == "desc")
+        page = found[int(asked["start"]) :][: int(asked["rows"])]
+        return json.dumps({"response": {"numFound": len(found), "docs": page}})
+
+    service = SearchService("https://search.example/files", get=get, version_field="version")
+    assert _scanned(spark, service) == list(enumerate(IDS))
