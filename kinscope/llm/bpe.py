@@ -20,7 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kinscope.functions.values import quoted
-from kinscope.llm.batches import batch_function, binary_array, bytes_of, offsets_of, python_values, ranges, text_of
+from kinscope.kernels.matrices import ranges
+from kinscope.llm.batches import batch_function, binary_array, bytes_of, offsets_of, python_values, text_of
 
 DEFAULT_RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 # The pattern that the default rank file was made with.

@@ -17,7 +17,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinscope.functions.values import quoted
-from kinscope.llm.batches import batch_function, limit_batches, offsets_of, ranges, slices, spare_name, text_of
+from kinscope.kernels.matrices import ranges
+from kinscope.llm.batches import batch_function, limit_batches, offsets_of, slices, spare_name, text_of
 from kinscope.llm.suffix_array import narrowing_ranges, suffix_array
 from kinscope.llm.words import split_words
 from kinscope.operators.lookup import lookup
@@ -55,7 +56,7 @@ def _owners(offsets: np.ndarray, positions: np.ndarray) -> tuple[np.ndarray, np.
 
 
 class _Shard:
-    """Some documents as one sequence of word numbers with its suffix array, and a block of items in the same numbers."""
+    """Some documents as one sequence of word numbers, its suffix array, and a block of items in those numbers."""
 
     def __init__(self, texts: pa.Array, items: _Items):
         split = split_words(texts)
@@ -116,7 +117,8 @@ def _scan(spark: SparkSession, items: _Items, window: int, text: Column) -> Colu
     def verbatim_matches(texts: pa.Array) -> pa.Array:
         shard = _Shard(texts, items)
         places, query_places, lengths = shard.maximal_matches(window)
-        (docs, starts), (item_numbers, item_starts) = _owners(shard.offsets, places), _owners(items.offsets, query_places)
+        docs, starts = _owners(shard.offsets, places)
+        item_numbers, item_starts = _owners(items.offsets, query_places)
         found = pa.StructArray.from_arrays([starts, lengths, item_starts, items.ids.take(item_numbers)], fields=match)
         per_text = pa.ListArray.from_arrays(np.searchsorted(docs, np.arange(len(texts) + 1)).astype(np.int32), found)
         return pa.StructArray.from_arrays([np.diff(shard.offsets) - 1, per_text], fields=result)

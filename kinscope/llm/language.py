@@ -65,7 +65,7 @@ def _letters(words: pa.StringArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
 def _ngrams(points: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each order, the hash of the n-gram at every place, and whether it is one word's with spaces only at its ends."""
+    """For each order, the hash of the n-gram at every place, and whether it lies within one padded word."""
     size, spelled = len(points) - MAX_ORDER, points != SPACE
     hashes, inner = np.uint64(0), np.ones(size, bool)
     for order in range(1, MAX_ORDER + 1):
@@ -82,7 +82,7 @@ def _probe_shifts() -> list[int]:
 
 @dataclass(frozen=True)
 class LanguageFilters:
-    """``slices[p, s]`` holds the bits of languages ``8p`` to ``8p + 7`` in slot ``s``. Commoner languages come first."""
+    """``slices[p, s]`` holds the bits of languages ``8p`` to ``8p + 7`` in slot ``s``. Commoner ones come first."""
 
     languages: tuple[str, ...]
     slices: np.ndarray
@@ -126,14 +126,15 @@ class LanguageFilters:
 def _ngram_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part in (part for batch in batches for part in slices(batch)):
         for language in part["language"].unique():
-            numbers, distinct = split_words(part["text"].filter(pc.equal(part["language"], language)), NOT_LETTERS).numbered()
+            texts = part["text"].filter(pc.equal(part["language"], language))
+            numbers, distinct = split_words(texts, NOT_LETTERS).numbered()
             points, starts, _ = _letters(distinct)
             repeats = np.repeat(np.bincount(numbers), np.diff(starts, append=len(points) - MAX_ORDER))
             for hashes, valid in _ngrams(points):
                 found = pa.table({"ngram": hashes[valid], "uses": repeats[valid]})
                 counts = found.group_by("ngram", use_threads=False).aggregate([("uses", "sum")])
-                columns = {"language": pa.repeat(language, len(counts)), "ngram": counts["ngram"], "uses": counts["uses_sum"]}
-                yield from pa.table(columns).to_batches()
+                columns = {"ngram": counts["ngram"], "uses": counts["uses_sum"]}
+                yield from pa.table({"language": pa.repeat(language, len(counts)), **columns}).to_batches()
 
 
 def fit_language_filters(
@@ -147,7 +148,8 @@ def fit_language_filters(
     Rows without a language, or labelled ``und``, teach nothing, and neither do null texts. Without
     any other rows the filters know no language. More than ``MAX_LANGUAGES`` labels are an error.
     """
-    labelled = docs.select(F.col(quoted(language_column)).cast("string").alias("name"), text_of(text_column).alias("text"))
+    label = F.col(quoted(language_column)).cast("string")
+    labelled = docs.select(label.alias("name"), text_of(text_column).alias("text"))
     labelled = labelled.where(F.col("name") != UNDETERMINED)
     sizes = labelled.groupBy("name").count().orderBy(F.desc("count"), "name").take(MAX_LANGUAGES + 1)
     if len(sizes) > MAX_LANGUAGES:

@@ -12,7 +12,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from kinscope.llm.batches import ranges
+from kinscope.kernels.matrices import ranges
 from kinscope.llm.words import code_points
 
 MAX_EDITS = 2
@@ -78,12 +78,12 @@ class Trie:
             for letter, child in node.children.items():
                 depth = 1 + max(edits for edits, lengths in enumerate(child.lengths) if lengths)
                 stepped = _step(states[:depth], places[letter].take(alive))
-                hopeful = [(state != 0) & (ends & lengths != 0) for state, lengths in zip(stepped, child.lengths) if lengths]
+                hopeful = [(state != 0) & (ends & sizes != 0) for state, sizes in zip(stepped, child.lengths) if sizes]
                 if len(kept := np.flatnonzero(np.logical_or.reduce(hopeful))):
                     walk.append((child, alive.take(kept), ends.take(kept), [state.take(kept) for state in stepped]))
 
     def _character_places(self, words: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
-        """Per letter of the lexicon and word, a bit for each place (from 1) where it stands; and each word's last place."""
+        """Per letter and word, a bit for each place (from 1) where the letter stands; and each word's last place."""
         points, lengths = code_points(words)
         letters = np.full(max(points.max(initial=0), *self._alphabet, 0) + 1, len(self._alphabet))
         letters[self._alphabet] = np.arange(len(self._alphabet))

@@ -11,7 +11,8 @@ import xxhash
 from numpy.lib.stride_tricks import sliding_window_view
 
 from kinscope.kernels.graphs import spanning_forest
-from kinscope.llm.batches import offsets_of, python_values, ranges
+from kinscope.kernels.matrices import ranges
+from kinscope.llm.batches import offsets_of, python_values
 from kinscope.llm.words import WHITE_SPACE, extend_hash, split_words
 
 DOMAIN_BITS = 20

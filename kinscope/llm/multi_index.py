@@ -22,7 +22,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kinscope.functions.values import quoted
-from kinscope.llm.batches import batch_function, in_sample, offsets_of, ranges, slices
+from kinscope.kernels.matrices import dense_matrix, ranges
+from kinscope.llm.batches import batch_function, in_sample, offsets_of, slices
 from kinscope.operators.lookup import lookup
 from kinscope.operators.partitioning import task_count
 from kinscope.storage.scratch import scratch_table, store
@@ -51,10 +52,6 @@ def usable_vectors(rows: DataFrame, id_column: str, vector_column: str) -> DataF
     )
 
 
-def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    return np.asarray(pc.list_flatten(vectors), np.float64).reshape(len(vectors), -1)
-
-
 def _nearest(points: np.ndarray, centroids: np.ndarray) -> np.ndarray:
     half_squares = (centroids**2).sum(axis=1) / 2
     steps = np.array_split(points, 1 + len(points) // 2048)
@@ -83,7 +80,7 @@ class Codebooks:
         return np.split(vectors, [self.first.shape[1]], axis=-1)
 
     def cells(self, vectors: pa.Array) -> pa.Array:
-        head, tail = self.halves(_matrix(vectors))
+        head, tail = self.halves(dense_matrix(vectors))
         return pa.array(_nearest(head, self.first) * len(self.second) + _nearest(tail, self.second), pa.int32())
 
     def nearest_cells(self, query: np.ndarray) -> Iterator[int]:
@@ -120,7 +117,7 @@ class MultiIndex:
         length, count = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
         vectors = vectors.where(F.size("vector") == length)
         sample = vectors.where(in_sample(training_values / length / max(count, 1), "id")).toArrow().sort_by("id")
-        points = _matrix(sample["vector"]) if len(sample) else np.zeros((1, length))
+        points = dense_matrix(sample["vector"]) if len(sample) else np.zeros((1, length))
         centroids = min(MAX_CENTROIDS, 1 + math.isqrt(count // ENTRIES_PER_CELL))
         codebooks = Codebooks(*(_kmeans(half, centroids) for half in np.split(points, [length // 2], axis=1)))
         cell = batch_function(vectors.sparkSession, codebooks.cells, pa.int32())
@@ -128,7 +125,8 @@ class MultiIndex:
         counted = entries.groupBy("cell").count().toArrow()
         sizes = np.zeros(len(codebooks.first) * len(codebooks.second), np.int64)
         sizes[counted["cell"].to_numpy()] = counted["count"].to_numpy()
-        layout = pa.table({"cell": np.arange(len(sizes), dtype=np.int32), "first": offsets_of(sizes)[:-1], "size": sizes})
+        numbers = np.arange(len(sizes), dtype=np.int32)
+        layout = pa.table({"cell": numbers, "first": offsets_of(sizes)[:-1], "size": sizes})
         placed = entries.join(F.broadcast(vectors.sparkSession.createDataFrame(layout)), "cell")
         shard = f"(first + pmod(xxhash64(id), size)) div {SHARD_ENTRIES} AS shard"
         return cls(placed.selectExpr("id", "vector", "cell", shard), codebooks, sizes)
@@ -144,7 +142,10 @@ class MultiIndex:
         tasks = task_count(queries.sparkSession, visits.rows / BLOCK_QUERIES)
         visitors, residents = (
             lookup(side, blocks, "shard").withColumn("block", F.expr(block)).repartition(tasks, "shard", "block")
-            for side, block in ((visits.frame, "pmod(xxhash64(id), blocks)"), (self.entries, "explode(sequence(0, blocks - 1))"))
+            for side, block in (
+                (visits.frame, "pmod(xxhash64(id), blocks)"),
+                (self.entries, "explode(sequence(0, blocks - 1))"),
+            )
         )
 
         def rerank(queries: pa.Table, entries: pa.Table) -> pa.Table:
@@ -159,7 +160,8 @@ class MultiIndex:
 
         def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for part in (pa.table(part) for batch in batches for part in slices(batch)):
-                yield from _best(queries, part, count, _matrix(queries["vector"]) @ _matrix(part["vector"]).T).to_batches()
+                scores = dense_matrix(queries["vector"]) @ dense_matrix(part["vector"]).T
+                yield from _best(queries, part, count, scores).to_batches()
 
         schema = self._found_schema(self.entries.sparkSession.createDataFrame(queries[:1]))
         return _ranked(self.entries.mapInArrow(scan, schema), count)
@@ -171,7 +173,7 @@ class MultiIndex:
             return 1
         truth = dict(self.exact_search(sample, count).groupBy("query_id").agg(F.collect_list("cell")).collect())
         needed, turn = [1], np.zeros(len(self.cell_sizes), np.int64)
-        for query_id, query in zip(sample["id"].to_pylist(), _matrix(sample["vector"])):
+        for query_id, query in zip(sample["id"].to_pylist(), dense_matrix(sample["vector"])):
             head, tail = self.codebooks.halves(query)
             order = np.argsort(-np.add.outer(self.codebooks.first @ head, self.codebooks.second @ tail), axis=None)
             turn[order] = np.cumsum(self.cell_sizes[order] > 0)
@@ -204,7 +206,7 @@ class MultiIndex:
 
         def routes(vectors: pa.Array) -> pa.Array:
             size_of = sizes.tolist()
-            return pa.array([route(query, size_of) for query in _matrix(vectors)], result)
+            return pa.array([route(query, size_of) for query in dense_matrix(vectors)], result)
 
         spark = queries.sparkSession
         spread = queries.repartition(task_count(spark, sizes.sum() / SHARD_ENTRIES), "id")
@@ -217,7 +219,7 @@ def _visited_scores(queries: pa.Table, entries: pa.Table) -> np.ndarray:
     scores = np.full((len(queries), len(entries)), -np.inf)
     if not scores.size:
         return scores
-    asked, stored = _matrix(queries["vector"]), _matrix(entries["vector"])
+    asked, stored = dense_matrix(queries["vector"]), dense_matrix(entries["vector"])
     visited = queries["cells"].combine_chunks()
     by_cell = np.argsort(visited.flatten().to_numpy(), kind="stable")
     visitors = visited.value_parent_indices().to_numpy()[by_cell]
@@ -233,7 +235,7 @@ def _best(queries: pa.Table, entries: pa.Table, count: int, scores: np.ndarray)
     rows = columns = np.empty(0, np.int64)
     exact = np.empty(0)
     if scores.size:
-        asked, stored = _matrix(queries["vector"]), _matrix(entries["vector"])
+        asked, stored = dense_matrix(queries["vector"]), dense_matrix(entries["vector"])
         own = pc.index_in(queries["id"], entries["id"]).fill_null(-1).to_numpy()
         scores[own >= 0, own[own >= 0]] = -np.inf
         place = max(len(entries) - count, 0)

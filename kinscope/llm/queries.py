@@ -56,7 +56,9 @@ def _span_list(spans: Column) -> Column:
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document holds credentials: counts and a digest of the known shapes, and all spans."""
     scanned = find_secrets(_documents(spark, data_dir), Vocabulary.load())
-    counts = [F.expr(f"bigint(size(filter(secrets, span -> span.kind = '{kind}'))) AS n_{kind}") for kind in PATTERN_KINDS]
+    counts = [
+        F.expr(f"bigint(size(filter(secrets, span -> span.kind = '{kind}'))) AS n_{kind}") for kind in PATTERN_KINDS
+    ]
     known_shapes = F.filter("secrets", lambda span: span.kind.isin(*PATTERN_KINDS))
     return scanned.select(
         "doc_id",

@@ -100,7 +100,8 @@ def _template_nodes(occurrences: dict[int, list[Node]], classes: list[list[dict]
         repetitions = list(zip(*found))
         places = [node.place for repetition in repetitions for node in repetition]
         ordered = len(places) == sum(map(len, found)) and places == sorted(places)
-        if ordered and all(bisect_left(taken, run[0].place) == bisect_left(taken, run[-1].place) for run in repetitions):
+        nested = (bisect_left(taken, run[0].place) == bisect_left(taken, run[-1].place) for run in repetitions)
+        if ordered and all(nested):
             template |= {node: member["prose"] for member, nodes in zip(members, found) for node in nodes}
             taken = sorted(taken + places)
     return template
@@ -126,7 +127,11 @@ def _fixed_text(visible: list[Node], template: dict[Node, int]) -> set[Node]:
 def _main_element(
     visible: list[Node], occurrences: dict[int, list[Node]], template: dict[Node, int], fixed: set[Node]
 ) -> Node:
-    """Descend while one container holds most slot prose: over the whole host if it is in the template, else on this page."""
+    """Descend to an article, or for as long as one container holds most of the slot prose.
+
+    A template element is weighed by its mean over the whole host, so a page with a short article
+    is cut like the others. Any other element is weighed on this page.
+    """
     children, fixed_prose = defaultdict(list), defaultdict(int)
     for node in reversed(visible[1:]):
         fixed_prose[node] += node.prose * (node in fixed)
@@ -157,7 +162,8 @@ def main_text(source: str, classes: list[list[dict]]) -> str:
     blocks = [node for node in _visible(nodes, main) if node.text and node not in fixed]
     if not any(block.parent.tag == "h1" for block in blocks):
         shown = set(visible)
-        titles = [node for node in nodes[1 : main.place] if node.text and node.parent.tag == "h1" and node not in template]
+        above = (node for node in nodes[1 : main.place] if node.text and node not in template)
+        titles = [node for node in above if node.parent.tag == "h1"]
         blocks[:0] = [title for title in titles if title in shown or title.parent in template][-1:]
     return "\n".join(block.text for block in blocks)
 

@@ -28,7 +28,9 @@ CONTEXT_WEIGHTS = {"addressed": 1.0, "plain": 0.95, "reported": 0.45, "quoted":
 # Words that introduce reported speech or talk about a word, in English, German, French and Spanish.
 REPORTING_WORDS = frozenset(
     """said says called calls calling wrote writes shouted quoted word words term insult slur
-    sagte nannte schrieb wort schimpfwort disait appelé traité insulte dijo llamó escribió palabra insulto""".split()
+    sagte nannte schrieb wort schimpfwort
+    disait appelé traité insulte
+    dijo llamó escribió palabra insulto""".split()
 )
 # Pronouns that aim a sentence at its reader, in the same languages.
 ADDRESSING_WORDS = frozenset("you your yourself du dich dir dein tu toi vous tú eres usted".split())
@@ -39,13 +41,13 @@ _OPEN_QUOTE = re.compile(rb"""(?:(?<![^\s(\[:])"(?!\s)[^"\n]*|(?<![^\s(\[:])'(?!
 _CLOSING_QUOTE = re.compile(rb"""[^"\n]*?(?<!\s)["'](?!\w)""")
 
 _HIT = pa.struct(
-    [("term", pa.int32()), ("edits", pa.int32()), ("context", pa.string()), ("word", pa.string()), ("place", pa.int64())]
+    {"term": pa.int32(), "edits": pa.int32(), "context": pa.string(), "word": pa.string(), "place": pa.int64()}
 )
 _SCORE = pa.struct([("toxicity", pa.float64()), ("toxic_hits", pa.list_(_HIT))])
 
 
 class Hit(NamedTuple):
-    """A text's ``word`` at ``place`` (in words, from 0), which is ``edits`` away from the model's term number ``term``."""
+    """A text's ``word`` at ``place`` (in words, from 0), which is ``edits`` away from term number ``term``."""
 
     term: int
     edits: int
@@ -55,7 +57,7 @@ class Hit(NamedTuple):
 
 
 def lexicon_words(texts: pa.Array) -> Words:
-    """The words that terms are learned from and matched with: those of ``split_words``, also cut at typographic marks."""
+    """The words that terms are learned from and matched with. Typographic marks separate them too."""
     if pc.any(pc.match_substring_regex(texts, "|".join(_PLAIN_PUNCTUATION))).as_py():
         for marks, plain in _PLAIN_PUNCTUATION.items():
             texts = pc.replace_substring_regex(texts, marks, plain)

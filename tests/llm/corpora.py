@@ -28,7 +28,8 @@ _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
 def table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
     fields = to_arrow_schema(StructType.fromDDL(schema))
-    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(fields.names, row)) for row in rows], fields)).coalesce(2)
+    named = [dict(zip(fields.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, fields)).coalesce(2)
 
 
 def documents(spark: SparkSession, rows: Iterable[tuple], *clashing: str) -> DataFrame:

@@ -81,7 +81,11 @@ def test_each_items_longest_match_is_located(spark):
     items, rows = ([(number, babble(chance, 15)) for number in range(count)] for count in (5, 30))
     expected = []
     for item in items:
-        found = [(-size, doc_id, at, own) for doc_id, text in rows for at, size, own, _ in maximal_matches(text, [item], 1)]
+        found = [
+            (-length, doc_id, start, item_start)
+            for doc_id, text in rows
+            for start, length, item_start, _ in maximal_matches(text, [item], 1)
+        ]
         expected.append((item[0], -min(found)[0], *min(found)[1:]))
     benchmark = table(spark, [*items, (9, "unseen")], SCHEMAS["benchmark"])
     assert_same_rows(longest_matches(documents(spark, rows), benchmark).collect(), expected)

@@ -32,7 +32,8 @@ def test_the_heap_yields_every_cell_by_summed_distance():
 
 def test_the_sample_reaches_its_recall_with_exact_scores(spark, sample_tables):
     rows = read_corpus_table(spark, sample_tables, "embeddings").collect()
-    found, expected = sorted(queries.embedding_neighbours(spark, sample_tables).collect()), sorted(brute_force(rows, 20))
+    found = sorted(queries.embedding_neighbours(spark, sample_tables).collect())
+    expected = sorted(brute_force(rows, 20))
     assert [row[:2] for row in found] == [row[:2] for row in expected]
     assert found == sorted(found, key=lambda row: (row.query_id, -row.score, row.vec_id))
     assert recall(found, expected) >= 0.95

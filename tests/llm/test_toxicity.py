@@ -87,7 +87,8 @@ def test_learning_survives_a_crowd_of_copies_and_odd_rows(spark):
     texts = toxic + [chatter(20) for _ in range(300)]
     labels = [(number, int(number < len(toxic))) for number in range(len(texts))]
     labels += [(0, 0), (1, None), (None, 1), (9001, 0), (9005, 0), (777_777, 1)]
-    model = fit_toxicity(documents(spark, [*enumerate(texts), *ODD_DOCUMENTS], "toxic", "id"), table(spark, labels, LABELS))
+    docs = documents(spark, [*enumerate(texts), *ODD_DOCUMENTS], "toxic", "id")
+    model = fit_toxicity(docs, table(spark, labels, LABELS))
     cases = {rant: False, "a n1ncompoop": True, "GROBBLEFACE": True, chatter(100_000) + " nincompoop": True}
     scored = score_toxicity(documents(spark, [*enumerate(cases), *ODD_DOCUMENTS], "toxicity"), model).collect()
     assert {row.text: row.toxicity >= 0.5 for row in scored if row.text in cases} == cases

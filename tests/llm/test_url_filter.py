@@ -52,7 +52,8 @@ def test_odd_and_repeated_urls_equal_sql(spark, tmp_path):
 
 def test_tied_and_broken_rules_in_several_passes(spark, monkeypatch):
     monkeypatch.setattr(url_filter, "MAX_CASCADE_BITS", 320)
-    rules = [("allow", "a.b", "/"), ("block", "B", "/xy"), ("allow", "c", None), ("allow", "d", "/"), ("block", "d", "/")]
+    rules = [("allow", "a.b", "/"), ("block", "B", "/xy"), ("allow", "c", None)]
+    rules += [("allow", "d", "/"), ("block", "d", "/")]
     rules += [("allow", None, "/"), ("allow", "", "/"), ("maybe", "e", "/"), ("allow", "e", "x")]
     rules += [("allow", f"h{number}", "/") for number in range(30)]
     expected = {
