@@ -166,13 +166,19 @@ def read_page(source: str) -> list[Node]:
 
 
 def _pardon_wrappers(nodes: list[Node]) -> None:
-    """An element around a title and most of the text is no furniture, be it a form or of class "has-sidebar"."""
-    prose, titled = [node.prose for node in nodes], [node.tag in ("h1", "main") for node in nodes]
+    """An element that wraps the content is no furniture, be it a form or of class "has-sidebar".
+
+    It does so if it holds the main element, an article with a title, or a title and most of the text.
+    """
+    prose, titled, wraps = [node.prose for node in nodes], [node.tag == "h1" for node in nodes], [False] * len(nodes)
     for node in reversed(nodes[1:]):
-        prose[node.parent.place] += prose[node.place] * (node.tag != "h1")
-        titled[node.parent.place] |= titled[node.place]
+        own, parent = node.place, node.parent.place
+        prose[parent] += prose[own] * (node.tag != "h1")
+        titled[parent] |= titled[own]
+        wraps[parent] |= wraps[own] or node.tag == "main" or (node.tag == "article" and titled[own])
     for node in nodes:
-        node.furniture &= not (titled[node.place] and 2 * prose[node.place] > prose[0])
+        if node.tag in CONTAINERS and (wraps[node.place] or titled[node.place] and 2 * prose[node.place] > prose[0]):
+            node.furniture = False
 
 
 def _sum_prose(nodes: list[Node]) -> None:

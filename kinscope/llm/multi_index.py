@@ -168,7 +168,7 @@ class MultiIndex:
 
     def cells_for_recall(self, queries: DataFrame, count: int, recall: float, sample_queries: int = 256) -> int:
         """How many cells a search must visit to reach ``recall``, measured by brute force for a sample of queries."""
-        sample = self._fitting(queries).orderBy(F.xxhash64("id")).limit(sample_queries).toArrow()
+        sample = self._fitting(queries).where(in_sample(sample_queries / max(queries.count(), 1), "id")).toArrow()
         if not len(sample):
             return 1
         truth = dict(self.exact_search(sample, count).groupBy("query_id").agg(F.collect_list("cell")).collect())

@@ -2,7 +2,6 @@
 
 import base64
 import hashlib
-import os
 import random
 import struct
 from pathlib import Path
@@ -15,7 +14,7 @@ from hypothesis import strategies as st
 from pyspark.errors import PythonException
 
 from kinscope.llm import queries
-from kinscope.llm.bpe import DEFAULT_RANK_FILE, SPLIT_PATTERN, Vocabulary, decode_tokens, encode_texts
+from kinscope.llm.bpe import SPLIT_PATTERN, Vocabulary, decode_tokens, encode_texts
 from kinscope.llm.tables import read_corpus_table
 from tests.comparison import assert_same_rows
 from tests.llm.corpora import ODD_DOCUMENTS, documents, prose, table
@@ -24,8 +23,8 @@ SINGLE_BYTES = {bytes([byte]): byte for byte in range(256)}
 
 
 @pytest.fixture(scope="module")
-def library_encode():
-    lines = Path(os.environ["TOKENIZER_DIR"], DEFAULT_RANK_FILE).read_bytes().splitlines()
+def library_encode(rank_file):
+    lines = Path(rank_file).read_bytes().splitlines()
     ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
     return tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
 

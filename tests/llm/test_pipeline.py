@@ -29,7 +29,7 @@ TEXTS = [
 
 
 @pytest.fixture(scope="module")
-def folder(spark, tmp_path_factory) -> str:
+def folder(spark, tmp_path_factory, rank_file) -> str:
     folder = tmp_path_factory.mktemp("corpus")
     docs = [(doc_id, text, "xx" if doc_id == 8 else None, None, text and len(text) or None) for doc_id, text in TEXTS]
     for name, rows in (("documents", docs), ("benchmark", [(1, QUESTION), (2, None)])):

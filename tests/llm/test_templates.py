@@ -75,9 +75,14 @@ def test_a_class_out_of_order_or_badly_nested_is_not_template():
             <h1>Title</h1><div><p>The first of <a href=4>two</a> paragraphs.<p>The second.</div></div></form>""",
             "Title\nThe first of two paragraphs.\nThe second.",
         ),
+        (
+            """<div class="with-ads"><article><h1>Title</h1><p>Short.</article></div>
+            <footer>A footer that is far longer than the whole article is.</footer>""",
+            "Title\nShort.",
+        ),
         ("<div>" * 5000 + "deep" + "</span></section>" * 5000 + "<a " * 5000, "deep"),
     ],
-    ids=["references", "blocks", "scripts", "furniture", "wrappers", "deep"],
+    ids=["references", "blocks", "scripts", "furniture", "wrappers", "short", "deep"],
 )
 def test_a_page_without_a_template_is_judged_alone(source, text):
     assert main_text(source, []) == text
