@@ -6,7 +6,6 @@ merely stand in an often-copied one. A last pass measures how far misspellings a
 """
 
 import math
-from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import replace
 
@@ -18,8 +17,8 @@ from pyspark.sql import functions as F
 
 from kinscope.functions.values import quoted
 from kinscope.llm.batches import batch_function, in_sample, limit_batches, offsets_of, slices, text_of
-from kinscope.llm.lexicon import MAX_TERM_LENGTH, Term
-from kinscope.llm.toxicity import Hit, ToxicityModel, lexicon_words, score_toxicity
+from kinscope.llm.lexicon import MAX_TERM_LENGTH, Term, Trie
+from kinscope.llm.toxicity import Hit, ToxicityModel, lexicon_words
 from kinscope.operators.lookup import lookup
 from kinscope.operators.partitioning import task_count
 from kinscope.storage.scratch import scratch_table, store
@@ -37,6 +36,8 @@ MIN_MISSPELLED = 0.1
 CONTEXT_PRIOR_TEXTS = 5
 
 _STEM_MARK = "*"
+_BACKGROUND = "background"
+_VOUCHERS = pa.list_(pa.struct([("weight_name", pa.string()), ("share", pa.float64())]))
 
 
 def fit_toxicity(
@@ -61,10 +62,12 @@ def fit_toxicity(
     toxic_rate, clean_rate = (min(1.0, examples_per_class / max(size, 1)) for size in sizes)
     chosen = marked.frame.where(in_sample(F.when(F.col("toxic"), toxic_rate).otherwise(clean_rate), "id"))
     texts = lookup(docs.select(F.col(quoted(id_column)).alias("id"), text_of(text_column).alias("text")), chosen, "id")
-    distinct = texts.repartition(task_count(docs.sparkSession), "text").groupBy("text").agg(F.expr("max(toxic) AS toxic"))
+    distinct = texts.groupBy("text").agg(F.expr("max(toxic) AS toxic"))
+    distinct = distinct.repartition(task_count(docs.sparkSession, examples_per_class / 500), "text")
     examples = store(distinct, scratch_table, toxic_share="(count_if(toxic) + 1) / (count(*) + 2)")
     clean_weight = toxic_rate / clean_rate
-    learned = _cover(examples.frame, _candidates(examples.frame, clean_weight), clean_weight, examples.metrics["toxic_share"])
+    candidates = _candidates(examples.frame, clean_weight)
+    learned = _cover(examples.frame, candidates, clean_weight, examples.metrics["toxic_share"])
     return _calibrated(ToxicityModel((*known_terms, *learned)), examples.frame, clean_weight)
 
 
@@ -124,7 +127,10 @@ def _cover(examples: DataFrame, candidates: pa.Table, clean_weight: float, toxic
 
     def candidates_used(texts: pa.Array) -> pa.Array:
         keys = np.concatenate(
-            [text << 32 | pc.index_in(terms, names).fill_null(-1).to_numpy()[term] for terms, text, term in _term_uses(texts)]
+            [
+                text << 32 | pc.index_in(terms, names).fill_null(-1).to_numpy()[term]
+                for terms, text, term in _term_uses(texts)
+            ]
         )
         keys = np.sort(keys[keys >= 0])
         offsets = offsets_of(np.bincount(keys >> 32, minlength=len(texts)))
@@ -165,27 +171,33 @@ def _calibrated(model: ToxicityModel, examples: DataFrame, clean_weight: float)
     A text with an exactly spelled term vouches for its most abusive context. Any other text vouches
     for the background and for the misspellings in it.
     """
-    kinds = F.array_distinct(F.transform("toxic_hits", lambda hit: hit.dropFields("place"))).alias("kinds")
-    toxic_texts, all_texts = Counter(), Counter()
-    outcomes = score_toxicity(examples, model).select("toxic", kinds)
-    for toxic, found, count in outcomes.groupBy("toxic", "kinds").count().collect():
-        hits = [Hit(*kind) for kind in found]
+    trie = Trie(model.terms)
+
+    def vouched_for(hits: list[Hit]) -> list[tuple[str, float]]:
         if evidence := model.evidence(hit for hit in hits if not hit.edits):
             context = max(evidence, key=model.context_weights.get)
-            vouched = {context: evidence[context]}
-        else:
-            vouched = dict.fromkeys([None, *(hit.term for hit in hits)], 1.0)
-        for key, share in vouched.items():
-            toxic_texts[key] += count * toxic * share
-            all_texts[key] += count * (1 if toxic else clean_weight) * share
+            return [(context, evidence[context])]
+        return [(name, 1.0) for name in {_BACKGROUND, *(str(hit.term) for hit in hits)}]
+
+    def vouchers(texts: pa.Array) -> pa.Array:
+        return pa.array(map(vouched_for, model.hits(texts, trie)), _VOUCHERS)
+
+    totals = (
+        examples.withColumn("vouchers", batch_function(examples.sparkSession, vouchers, _VOUCHERS)("text"))
+        .selectExpr("toxic", "inline(vouchers)")
+        .groupBy("weight_name")
+        .agg(F.expr("sum(if(toxic, share, 0))"), F.expr(f"sum(share * if(toxic, 1, {clean_weight}D))"))
+    )
+    shares = {name: (toxic, everything) for name, toxic, everything in totals.collect()}
 
-    def updated(key: str | int | None, prior: float, prior_texts: int = 1) -> float:
-        return (toxic_texts[key] + prior * prior_texts) / (all_texts[key] + prior_texts)
+    def updated(name: str, prior: float, prior_texts: int = 1) -> float:
+        toxic, everything = shares.get(name, (0, 0))
+        return (toxic + prior * prior_texts) / (everything + prior_texts)
 
-    trust = [updated(number, term.misspelled) for number, term in enumerate(model.terms)]
+    trust = [updated(str(number), term.misspelled) for number, term in enumerate(model.terms)]
     return replace(
         model,
         terms=tuple(term._replace(misspelled=own * (own >= MIN_MISSPELLED)) for term, own in zip(model.terms, trust)),
-        context_weights={name: updated(name, prior, CONTEXT_PRIOR_TEXTS) for name, prior in model.context_weights.items()},
-        background=updated(None, 0.0),
+        context_weights={name: updated(name, own, CONTEXT_PRIOR_TEXTS) for name, own in model.context_weights.items()},
+        background=updated(_BACKGROUND, 0.0),
     )
