@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kinscope.functions.values import quoted
-from kinscope.llm.batches import batch_function, offsets_of, slices, struct_array, text_of, with_fields
+from kinscope.llm.batches import BATCH_BYTES, batch_function, offsets_of, slices, struct_array, text_of, with_fields
 from kinscope.llm.minhash import CirculantMinHash, Shingles, linked_roots
 from kinscope.operators.components import connected_components
 from kinscope.operators.lookup import lookup, with_totals
@@ -122,20 +122,22 @@ class _Linker:
         weight = f"least(n_shingles + {BLOCK_SHINGLES // 512}, {BLOCK_SHINGLES // 4}) AS weight"
         postings = originals.selectExpr("id", weight, "explode(bands) AS bucket")
         shared = with_totals(postings, "bucket", "hub != last", hub="min(id)", last="max(id)")
-        seats = scratch_table(shared.groupBy("id", "hub").agg(F.expr("max(weight) AS weight"), F.expr("count(*) AS bands")))
-        seats = with_totals(seats, "hub", blocks=f"ceil(sum(weight) / {BLOCK_SHINGLES})")
+        per_cell = shared.groupBy("id", "hub").agg(F.expr("max(weight) AS weight"), F.expr("count(*) AS bands"))
+        seats = with_totals(scratch_table(per_cell), "hub", blocks=f"ceil(sum(weight) / {BLOCK_SHINGLES})")
         crowded = store(seats.where("blocks > 2"), scratch_table)
         whole_cells = seats.where("blocks <= 2").selectExpr("id", "xxhash64(hub) AS tile")
-        links = links.union(self._verified(whole_cells.union(_ring_tiles(crowded.frame)), self.texts))
+        candidates = _with_texts(whole_cells.union(_ring_tiles(crowded.frame)), self.texts)
+        links = links.union(self._verified(candidates))
         groups = store(connected_components(links), scratch_table)
         if crowded.rows and (undecided := _undecided(crowded.frame, groups)).rows:
-            texts = scratch_table(lookup(self.texts, undecided, "id"))
+            texts = scratch_table(lookup(candidates.frame.drop("tiles"), undecided, "id"))
             tiles = _tiles_between_groups(scratch_table(self._prefixes(texts)))
-            groups = store(connected_components(links.union(self._verified(tiles, texts))), scratch_table)
+            links = links.union(self._verified(_with_texts(tiles, texts)))
+            groups = store(connected_components(links), scratch_table)
         return groups
 
-    def _verified(self, tiles: DataFrame, texts: DataFrame) -> DataFrame:
-        """``id_a`` and ``id_b`` of enough links to connect all that is linked within each ``tile``."""
+    def _verified(self, candidates: Stored) -> DataFrame:
+        """``id_a`` and ``id_b`` of enough links to connect all that is linked within each tile."""
         width, threshold = self.width, self.threshold
 
         def link_tiles(table: pa.Table, tile_numbers: np.ndarray) -> Iterator[pa.Table]:
@@ -145,10 +147,8 @@ class _Linker:
             linked = np.flatnonzero(roots != np.arange(len(roots)))
             yield pa.table({"id_a": table["id"].take(roots[linked]), "id_b": table["id"].take(linked)})
 
-        wanted = store(tiles.groupBy("id").agg(F.expr("collect_set(tile) AS tiles")), scratch_table)
-        members = lookup(texts.select("id", "text"), wanted, "id").distinct()
-        seated = members.selectExpr("explode(tiles) AS tile", "id", "text")
-        tasks, id_type = task_count(texts.sparkSession, wanted.rows / 1000), dict(texts.dtypes)["id"]
+        seated = candidates.frame.selectExpr("explode(tiles) AS tile", "id", "text")
+        tasks, id_type = task_count(seated.sparkSession, candidates.bytes / BATCH_BYTES), dict(seated.dtypes)["id"]
         links = map_groups(seated.repartition(tasks, "tile"), ["tile"], link_tiles, f"id_a {id_type}, id_b {id_type}")
         return scratch_table(links.distinct())
 
@@ -183,6 +183,12 @@ class _Linker:
         return pd.Index(commonest["shingle"].to_numpy()[::-1].astype(np.uint64))
 
 
+def _with_texts(tiles: DataFrame, texts: DataFrame) -> Stored:
+    """The ``id`` and ``text`` of each document that has a seat, with the list of its ``tiles``."""
+    wanted = store(tiles.groupBy("id").agg(F.expr("collect_set(tile) AS tiles")), scratch_table)
+    return store(lookup(texts.select("id", "text"), wanted, "id").distinct(), scratch_table)
+
+
 def _ring_tiles(crowded: DataFrame) -> DataFrame:
     """Seat each document in two neighbouring tiles of the crowded cell with which it shares most bands."""
     best = crowded.groupBy("id").agg(F.expr("max(struct(bands, blocks, hub)) AS cell")).select("id", "cell.*")
@@ -208,9 +214,9 @@ def _tiles_between_groups(prefixes: DataFrame) -> DataFrame:
     shared = with_totals(
         postings, "bucket", "first != last", first="min(group)", last="max(group)", top="max(struct(group_size, group))"
     )
-    seats = scratch_table(shared.selectExpr("id", "weight", "top.group AS hub", "group != top.group AS guest").distinct())
+    seats = shared.selectExpr("id", "weight", "top.group AS hub", "group != top.group AS guest").distinct()
     seats = with_totals(
-        seats,
+        scratch_table(seats),
         "hub",
         guests=f"ceil(sum(if(guest, weight, 0)) / {BLOCK_SHINGLES})",
         hosts=f"ceil(sum(if(guest, 0, weight)) / {BLOCK_SHINGLES})",
