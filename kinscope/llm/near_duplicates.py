@@ -23,11 +23,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kinscope.functions.values import quoted
-from kinscope.llm.batches import BATCH_BYTES, batch_function, offsets_of, slices, struct_array, text_of, with_fields
+from kinscope.llm.batches import batch_function, offsets_of, slices, struct_array, text_of, with_fields
 from kinscope.llm.minhash import CirculantMinHash, Shingles, linked_roots
 from kinscope.operators.components import connected_components
 from kinscope.operators.lookup import lookup, with_totals
 from kinscope.operators.partitioning import map_groups, task_count
+from kinscope.operators.ranking import collect_largest
 from kinscope.storage.scratch import Stored, scratch_table, store
 
 # A tile holds two blocks of about this many shingles.
@@ -35,6 +36,8 @@ BLOCK_SHINGLES = 1 << 17
 # The commonest shingles go last in the prefix filter's order. Any order is exact, so this bound loses no link.
 MAX_RANKED_SHINGLES = 500_000
 
+_TASK_BYTES = 4 * 1024 * 1024
+_SEAT_KINDS = ("early", "late", "hub")
 _SKETCH = pa.struct([("n_shingles", pa.int64()), ("digest", pa.binary()), ("bands", pa.list_(pa.int64()))])
 
 
@@ -131,7 +134,7 @@ class _Linker:
         groups = store(connected_components(links), scratch_table)
         if crowded.rows and (undecided := _undecided(crowded.frame, groups)).rows:
             texts = scratch_table(lookup(candidates.frame.drop("tiles"), undecided, "id"))
-            tiles = _tiles_between_groups(scratch_table(self._prefixes(texts)))
+            tiles = _tiles_between_groups(scratch_table(self._prefixes(texts)), float(self.threshold))
             links = links.union(self._verified(_with_texts(tiles, texts)))
             groups = store(connected_components(links), scratch_table)
         return groups
@@ -148,7 +151,7 @@ class _Linker:
             yield pa.table({"id_a": table["id"].take(roots[linked]), "id_b": table["id"].take(linked)})
 
         seated = candidates.frame.selectExpr("explode(tiles) AS tile", "id", "text")
-        tasks, id_type = task_count(seated.sparkSession, candidates.bytes / BATCH_BYTES), dict(seated.dtypes)["id"]
+        tasks, id_type = task_count(seated.sparkSession, candidates.bytes / _TASK_BYTES), dict(seated.dtypes)["id"]
         links = map_groups(seated.repartition(tasks, "tile"), ["tile"], link_tiles, f"id_a {id_type}, id_b {id_type}")
         return scratch_table(links.distinct())
 
@@ -179,7 +182,7 @@ class _Linker:
 
         counts = texts.select("text").mapInArrow(recurring, "shingle bigint, holders bigint")
         totals = counts.groupBy("shingle").agg(F.expr("sum(holders) AS holders"))
-        commonest = totals.orderBy(F.desc("holders"), "shingle").limit(MAX_RANKED_SHINGLES).toArrow()
+        commonest = collect_largest(totals, "holders", MAX_RANKED_SHINGLES)
         return pd.Index(commonest["shingle"].to_numpy()[::-1].astype(np.uint64))
 
 
@@ -204,26 +207,35 @@ def _undecided(crowded: DataFrame, groups: Stored) -> Stored:
     return store(with_totals(members, "group", group_size="count(*)"), scratch_table)
 
 
-def _tiles_between_groups(prefixes: DataFrame) -> DataFrame:
-    """Tiles in which any two documents of different groups meet if their prefixes share a shingle.
+def _tiles_between_groups(prefixes: DataFrame, threshold: float) -> DataFrame:
+    """Tiles in which any two documents of different groups meet if they can be linked.
 
-    A shingle's hub is the largest group that holds it. In a cell the blocks of other groups, the
-    guests, meet all blocks, while those of the hub need not meet each other.
+    The first shingle that linked documents share is in both prefixes, and early in that of the smaller
+    one (Xiao et al., 2008). So only shingles that some document holds early make buckets, each with
+    its largest group as hub. In a cell, the other groups' documents that hold a shingle early must
+    meet all. Those that hold them late need not meet each other, and neither need the hub's.
     """
-    postings = prefixes.selectExpr("id", "weight", "group", "group_size", "explode(prefix) AS bucket")
-    shared = with_totals(
-        postings, "bucket", "first != last", first="min(group)", last="max(group)", top="max(struct(group_size, group))"
+    postings = prefixes.selectExpr("*", "posexplode(prefix) AS (place, bucket)").selectExpr(
+        "id", "weight", "group", "group_size", "bucket", f"place * {1 + threshold} <= size(prefix) AS early"
     )
-    seats = shared.selectExpr("id", "weight", "top.group AS hub", "group != top.group AS guest").distinct()
-    seats = with_totals(
-        scratch_table(seats),
-        "hub",
-        guests=f"ceil(sum(if(guest, weight, 0)) / {BLOCK_SHINGLES})",
-        hosts=f"ceil(sum(if(guest, 0, weight)) / {BLOCK_SHINGLES})",
+    totals = {"first": "min(group)", "last": "max(group)", "top": "max(struct(group_size, group))"}
+    seats = scratch_table(
+        with_totals(postings, "bucket", "first != last AND needed", needed="bool_or(early)", **totals)
+        .groupBy("id", "weight", F.col("top.group").alias("hub"))
+        .agg(F.expr("min(CASE WHEN group = top.group THEN 'hub' WHEN early THEN 'early' ELSE 'late' END) AS kind"))
     )
+    blocks = {f"n_{kind}": f"ceil(sum(if(kind = '{kind}', weight, 0)) / {BLOCK_SHINGLES})" for kind in _SEAT_KINDS}
+    # The blocks of a cell are numbered kind by kind, and a document skips those that it need not meet.
     return (
-        seats.withColumn("block", F.expr("if(guest, pmod(xxhash64(id), guests), guests + pmod(xxhash64(id), hosts))"))
-        .withColumn("other", F.expr("explode(sequence(0, if(guest, guests + hosts, guests) - 1))"))
+        with_totals(seats, "hub", **blocks)
+        .selectExpr(
+            "*",
+            "CASE kind WHEN 'early' THEN 0 WHEN 'late' THEN n_early ELSE n_early + n_late END AS first",
+            "CASE kind WHEN 'early' THEN n_early WHEN 'late' THEN n_late ELSE n_hub END AS alike",
+        )
+        .selectExpr("*", "first + pmod(xxhash64(id), alike) AS block", "if(kind = 'early', 0, alike) AS skipped")
+        .selectExpr("*", "explode(sequence(0, n_early + n_late + n_hub - skipped - 1)) AS turn")
+        .selectExpr("*", "if(turn < first, turn, turn + skipped) AS other")
         .where("other != block")
         .selectExpr("id", "xxhash64(hub, least(block, other), greatest(block, other)) AS tile")
     )

@@ -99,5 +99,17 @@ def test_a_crowded_cell_is_cut_into_tiles_of_bounded_size(spark):
     assert sum(map(len, tiles.values())) == 2 * 3000 and max(map(len, tiles.values())) < 100
 
 
+def test_documents_just_under_the_threshold_are_not_compared_with_each_other(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", 512)
+    chance, seats = random.Random(4), []
+    template, with_texts = prose(chance, 90), near_duplicates._with_texts
+    monkeypatch.setattr(
+        near_duplicates, "_with_texts", lambda tiles, texts: seats.append(tiles.count()) or with_texts(tiles, texts)
+    )
+    docs = documents(spark, [(number, f"{template} {prose(chance, 14)}") for number in range(400)])
+    assert near_duplicate_groups(docs).where("kept").count() == 400
+    assert len(seats) == 2 and seats[0] < 10 * 400 and seats[1] < 40
+
+
 def test_an_empty_table_has_no_groups(no_documents):
     assert drop_near_duplicates(no_documents).collect() == []
