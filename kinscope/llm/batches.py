@@ -12,7 +12,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from kinscope.functions.values import quoted
 
-BATCH_BYTES = 4 * 1024 * 1024
+BATCH_BYTES = 1024 * 1024
 
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 

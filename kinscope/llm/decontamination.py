@@ -1,6 +1,6 @@
 """Finding and removing training documents that quote a benchmark.
 
-The corpus is cut into shards of a few megabytes, each of whole documents. A task builds a shard's
+The corpus is cut into shards of about a megabyte, each of whole documents. A task builds a shard's
 suffix array and binary-searches every suffix of every benchmark item in it. That gives the longest
 verbatim match of each suffix and all its locations. The corpus is never shuffled.
 """
