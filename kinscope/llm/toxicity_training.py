@@ -26,7 +26,8 @@ from kinscope.storage.scratch import scratch_table, store
 STEM_LENGTHS = range(4, 9)
 MIN_TOXIC_TEXTS = 3
 MIN_PRECISION = 0.7
-MAX_CANDIDATES = 50_000
+# A candidate with this share of its toxic texts among those of one picked term merely accompanies that term.
+COMPANION_SHARE = 0.95
 # How an abusive term shows in the labels: it is rare among words, and nearly all texts with it are toxic.
 PRIOR_ODDS = 1e-3
 ABUSIVE_PRECISION = 0.95
@@ -109,10 +110,9 @@ def _candidates(examples: DataFrame, clean_weight: float) -> pa.Table:
         .groupBy("term")
         .agg(F.expr("sum(toxic) AS toxic"), F.expr("sum(clean) AS clean"))
         .where(f"toxic >= {MIN_TOXIC_TEXTS} AND toxic >= {MIN_PRECISION}D * (toxic + clean * {clean_weight}D)")
-        .orderBy(F.desc("toxic"), "term")
-        .limit(MAX_CANDIDATES)
-        .orderBy(F.col("term").endswith(_STEM_MARK), -F.length("term"), "term")
+        .withColumns({"is_stem": F.col("term").endswith(_STEM_MARK), "length": F.length("term")})
         .toArrow()
+        .sort_by([("is_stem", "ascending"), ("length", "descending"), ("term", "ascending")])
     )
 
 
@@ -151,7 +151,9 @@ def _cover(examples: DataFrame, candidates: pa.Table, clean_weight: float, toxic
         yield Term(spelling, names[best].as_py() != spelling, strength)
         unexplained[explained] *= 2 / 3
         same_word = np.strings.startswith(spellings, spelling) | np.strings.startswith(spelling, spellings)
-        remaining = ~(same_word[terms] & np.isin(texts, explained))
+        inside = np.isin(texts, explained)
+        companions = np.bincount(terms, inside) >= COMPANION_SHARE * np.bincount(terms)
+        remaining = ~(same_word[terms] & inside | companions[terms])
         texts, terms = texts[remaining], terms[remaining]
 
 

@@ -81,7 +81,7 @@ def test_learning_survives_a_crowd_of_copies_and_odd_rows(spark):
     def chatter(length: int) -> str:
         return " ".join(chance.choices(words, k=length))
 
-    rant = chatter(40)
+    rant = f"{chatter(40)} {prose(chance, 10)}"
     toxic = [f"{rant} nincompoop {chatter(1)}" for _ in range(150)]
     toxic += [f"{chatter(20)} {chance.choice(['nincompoop', 'grobble' + chatter(1)])}" for _ in range(60)]
     texts = toxic + [chatter(20) for _ in range(300)]
