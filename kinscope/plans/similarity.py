@@ -80,16 +80,14 @@ class SimilarityJob:
         measure = MEASURES.require(self.measure)
         threshold = rounded_threshold(self.threshold) if self.round_scores else self.threshold
         vectors = pack(VECTORIZERS.require(self.vectorizer)(self.selection(spark)), measure)
-        if self.hash_order:
-            hashed = vectors.withColumn("hash", string_hash("id"))
-            pairs = oriented_by_hash(similar_pairs(hashed, threshold, measure=measure, carry=["hash"]))
-            pairs = pairs.select("id_a", "id_b", "score")
-            if self.format == "cluster":
-                return self._written_tree(trees_of_pairs(pairs.selectExpr("*", "0 AS run")))
-        elif self.format == "cluster":
-            return self._written_tree(cluster_tree(vectors, threshold, measure))
-        else:
-            pairs = similar_pairs(vectors, threshold, measure=measure)
+        if self.format == "cluster":
+            if self.hash_order:
+                children = trees_of_pairs(self._pairs(vectors, threshold).selectExpr("*", "0 AS run"))
+            else:
+                children = cluster_tree(vectors, threshold, measure)
+            write_tree(spark, children.collect(), self.out)
+            return read_tree(spark, self.out)
+        pairs = self._pairs(vectors, threshold)
         if keep_pairs:
             pairs = scratch_table(pairs)
         write_pair_lines(pairs, self.out)
@@ -108,9 +106,13 @@ class SimilarityJob:
             fields = fields.replace(swapped)
         return Collection(documents, fields, ("id", ROW_KEY))
 
-    def _written_tree(self, children: DataFrame) -> DataFrame:
-        write_tree(children.sparkSession, children.collect(), self.out)
-        return read_tree(children.sparkSession, self.out)
+    def _pairs(self, vectors: DataFrame, threshold: float) -> DataFrame:
+        measure = MEASURES.require(self.measure)
+        if not self.hash_order:
+            return similar_pairs(vectors, threshold, measure=measure)
+        hashed = vectors.withColumn("hash", string_hash("id"))
+        pairs = similar_pairs(hashed, threshold, measure=measure, carry=["hash"])
+        return oriented_by_hash(pairs).drop("hash_a", "hash_b")
 
     def _read(self, spark: SparkSession) -> DataFrame:
         """The query's documents as rows of Parquet files. Those of any other source are stored first."""

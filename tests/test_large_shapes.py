@@ -4,10 +4,12 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from kinscope.operators import dense_join, neighbours
+from kinscope.operators import dense_join, neighbours, tiles
 from kinscope.operators.clustering import leader_clusters
 from kinscope.operators.graph import Links, SimilarityGraph
 from kinscope.operators.packing import pack
+from kinscope.queries.inputs import embedding_vectors
+from kinscope.storage.scratch import store
 from tests.brute_force import cosines
 from tests.comparison import assert_same_rows
 
@@ -53,6 +55,15 @@ def test_documents_with_close_neighbours_meet_few_others(spark, monkeypatch):
     assert sum(met) <= 0.05 * 60 * 600
 
 
+def test_cells_leave_few_pairs_of_embeddings_to_score(spark, larger_sample_tables, monkeypatch):
+    monkeypatch.setattr(dense_join, "CELL_ROWS", 1024)
+    monkeypatch.setattr(tiles, "PAIRS_PER_SHUFFLED_ROW", 1)
+    vectors = store(embedding_vectors(spark, larger_sample_tables))
+    filed = vectors.frame.withColumn("buckets", dense_join._meeting_cells(vectors, 0.9))
+    sizes = filed.selectExpr("explode(buckets) AS bucket").groupBy("bucket").count()
+    assert sizes.selectExpr("sum(count * count)").first()[0] <= 0.2 * vectors.rows**2
+
+
 def test_very_long_embeddings_do_not_widen_the_others(spark, monkeypatch):
     rows, widths = np.zeros((60, 3000)), []
     rows[:, :4], rows[[7, 30], -1] = np.random.default_rng(1).normal(size=(60, 4)), 0.5
