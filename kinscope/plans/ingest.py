@@ -11,6 +11,7 @@ from kinscope.operators.vectorizers import field_lengths
 from kinscope.plans.similarity import DEFAULT_THRESHOLD
 from kinscope.sinks.pairs import write_pair_lines
 from kinscope.sources.collection import Collection
+from kinscope.sources.pair_lines import parse_pair_lines
 from kinscope.sources.responses import delivered_documents, latest_documents, rejects, store_pages
 from kinscope.sources.tables import FIELD_MAP
 from kinscope.sources.vectors import SOUND, check_vectors
@@ -58,3 +59,16 @@ def import_vectors(vectors: DataFrame, new_folder: str) -> DataFrame:
     checked.where(f"status = '{SOUND}'").write.parquet(sound)
     checked.where(f"status != '{SOUND}'").write.parquet(quarantine)
     return vectors.sparkSession.read.schema(checked.schema).parquet(sound, quarantine)
+
+
+def import_pair_lines(path: str, documents: DataFrame, new_folder: str) -> DataFrame:
+    """Load the job's text files into the tables ``pairs`` and ``quarantine``, and return the rows of both.
+
+    ``documents`` has the ids that the lines may name. See ``parse_pair_lines`` for the columns.
+    """
+    spark = documents.sparkSession
+    parsed = scratch_table(parse_pair_lines(spark.read.text(path).toDF("line"), documents))
+    pairs, quarantine = f"{new_folder}/pairs", f"{new_folder}/quarantine"
+    parsed.where("status = 'ok'").write.parquet(pairs)
+    parsed.where("status != 'ok'").select("line", "n_copies", "status").write.parquet(quarantine)
+    return spark.read.schema(parsed.schema).parquet(pairs, quarantine)

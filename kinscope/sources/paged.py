@@ -11,6 +11,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from kinscope.operators.partitioning import task_count
 from kinscope.sources.selection import MATCH_ALL
+from kinscope.storage.scratch import observed, scratch_folder
 
 DEFAULT_PAGE_ROWS = 1000
 PAGES_PER_TASK = 100
@@ -33,7 +34,8 @@ class PageSource(Protocol):
     """A service that returns the documents of a query in a stable order. Must be picklable.
 
     A source that may grow during a scan also has a method ``pinned(query)``, which returns a source
-    that keeps serving the result set as it is now.
+    that keeps serving the result set as it is now. One that only appends needs none, if it is read
+    with ``scan_growing_pages``.
     """
 
     schema: StructType
@@ -63,22 +65,66 @@ def scan_pages(
     if hasattr(source, "pinned"):
         source = source.pinned(query)
     names = list(columns or source.schema.names)
-    fields = [source.schema[name] for name in names]
-    arrow_schema = to_arrow_schema(StructType(fields))
     total = source.fetch(query, start, 0, names).num_found
     end = max(start, total if limit is None else min(total, start + limit))
+    return _fetch_pages(spark, source, query, names, range(start, end, page_rows), total)
+
+
+def scan_growing_pages(
+    spark: SparkSession,
+    source: PageSource,
+    query: str = MATCH_ALL,
+    *,
+    page_rows: int = DEFAULT_PAGE_ROWS,
+    columns: Sequence[str] | None = None,
+) -> DataFrame:
+    """All documents of a source that appends during the scan, with ``row_offset`` and the final ``num_found``.
+
+    The scan goes in waves. Each fetches, in parallel, the offsets up to the highest total reported so
+    far, and is stored before the next begins, so a lost executor never makes the source repeat one.
+    It ends with the first wave that sees no growth; pin a source that never rests and use ``scan_pages``.
+
+    Short pages and failed requests are treated as there. A total below that of an earlier wave fails
+    the scan, because a removal shifts offsets.
+    """
+    if page_rows < 1:
+        raise ValueError("page_rows must be positive")
+    names = list(columns or source.schema.names)
+    folder = scratch_folder(spark, "scan")
+    done, total = 0, source.fetch(query, 0, 0, names).num_found
+    while done < total:
+        wave = _fetch_pages(spark, source, query, names, range(done, total, page_rows), total, may_grow=True)
+        wave, reported = observed(wave, total="max(num_found)")
+        wave.write.parquet(folder, mode="append")
+        done, total = total, reported.get["total"]
+    schema = StructType([*(source.schema[name] for name in names), StructField("row_offset", LongType())])
+    return spark.read.schema(schema).parquet(folder).selectExpr("*", f"{total}L AS num_found")
+
+
+def _fetch_pages(
+    spark: SparkSession,
+    source: PageSource,
+    query: str,
+    names: list[str],
+    pages: range,
+    total: int,
+    may_grow: bool = False,
+) -> DataFrame:
+    """The documents from the start to the stop of ``pages``, out of a ``total`` that the source has announced."""
+    fields = [source.schema[name] for name in names]
+    arrow_schema = to_arrow_schema(StructType(fields))
 
     def read_page(page_start: int) -> Iterator[pa.RecordBatch]:
-        offset, page_end = page_start, min(page_start + page_rows, end)
+        offset, page_end = page_start, min(page_start + pages.step, pages.stop)
         while offset < page_end:
             page = source.fetch(query, offset, page_end - offset, names)
-            if page.num_found != total:
+            if page.num_found < total or (page.num_found > total and not may_grow):
                 raise ScanError(f"the total changed from {total} to {page.num_found} during the scan")
             if not len(page.documents):
                 raise ScanError(f"no documents at offset {offset} of {total}")
             rows = page.documents.select(names).slice(0, page_end - offset).cast(arrow_schema)
             offsets = offset + np.arange(len(rows))
-            for name, values in zip(_SCAN_COLUMNS, np.broadcast_arrays(offsets, page_start, total)):
+            for name, values in zip(_SCAN_COLUMNS, np.broadcast_arrays(offsets, page_start, page.num_found)):
                 rows = rows.append_column(name, pa.array(values.copy()))
             yield from rows.to_batches()
             offset += len(rows)
@@ -88,7 +134,6 @@ def scan_pages(
             for page_start in batch["id"].to_pylist():
                 yield from read_page(page_start)
 
-    n_pages = len(range(start, end, page_rows))
-    tasks = max(1, min(n_pages, task_count(spark)), n_pages // PAGES_PER_TASK)
+    tasks = max(1, min(len(pages), task_count(spark)), len(pages) // PAGES_PER_TASK)
     schema = StructType(fields + [StructField(name, LongType()) for name in _SCAN_COLUMNS])
-    return spark.range(start, end, page_rows, tasks).mapInArrow(read_pages, schema)
+    return spark.range(pages.start, pages.stop, pages.step, tasks).mapInArrow(read_pages, schema)

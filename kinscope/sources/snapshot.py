@@ -1,4 +1,4 @@
-"""A paged source on files: a result set frozen in id order, served without any server."""
+"""A paged source on files: a result set frozen in a fixed order, served without any server."""
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -48,10 +48,10 @@ def _overlaps(sizes: Sequence[int], start: int, rows: int) -> Iterator[tuple[int
         yield int(number), int(lows[number] - begins[number]), int(highs[number] - lows[number])
 
 
-def write_snapshot(documents: DataFrame, new_folder: str, query: str = MATCH_ALL) -> Snapshot:
-    """Sort the query's documents by id into files. Only the files' names and sizes are collected."""
-    select_documents(documents, query).orderBy("id").write.options(**_PARQUET_OPTIONS).parquet(new_folder)
+def write_snapshot(documents: DataFrame, new_folder: str, query: str = MATCH_ALL, order: str = "id") -> Snapshot:
+    """Sort the query's documents by a unique column into files. Only the files' names and sizes are collected."""
+    select_documents(documents, query).orderBy(order).write.options(**_PARQUET_OPTIONS).parquet(new_folder)
     written = documents.sparkSession.read.schema(documents.schema).parquet(new_folder)
-    files = written.groupBy("_metadata.file_path").agg({"id": "min", "*": "count"})
-    listing = sorted(files.select("min(id)", "file_path", "count(1)").collect())
+    files = written.groupBy("_metadata.file_path").agg({order: "min", "*": "count"})
+    listing = sorted(files.select(f"min({order})", "file_path", "count(1)").collect())
     return Snapshot(query, written.schema, tuple(row[1] for row in listing), tuple(row[2] for row in listing))

@@ -8,14 +8,15 @@ import pytest
 from pyspark import TaskContext
 from pyspark.errors import PythonException
 
-from kinscope.plans.ingest import ResponseStore, compare_scans, import_vectors
+from kinscope.plans.ingest import ResponseStore, compare_scans, import_pair_lines, import_vectors
 from kinscope.plans.similarity import SimilarityJob
-from kinscope.sinks.pairs import pair_line
+from kinscope.sinks.pairs import pair_line, write_pair_lines
 from kinscope.sources.exports import read_export
-from kinscope.sources.paged import ScanError, scan_pages
+from kinscope.sources.paged import ScanError, scan_growing_pages, scan_pages
 from kinscope.sources.service import SearchService
 from kinscope.sources.snapshot import write_snapshot
 from kinscope.sources.tables import read_table
+from tests.comparison import assert_same_rows
 
 IDS = [f"doc{number:02d}" for number in range(25)]
 
@@ -154,3 +155,40 @@ def test_a_service_that_grows_during_the_scan_is_read_as_it_was(spark):
 
     service = SearchService("https://search.example/files", get=get, version_field="version")
     assert _scanned(spark, service) == list(enumerate(IDS))
+
+
+def test_a_source_that_appends_is_read_to_its_latest_end(spark):
+    def grow(asked, response):
+        served = response["docs"][:3]
+        return {"docs": served, "numFound": min(25, (asked.start + len(served)) // 7 * 7 + 7)}
+
+    scanned = scan_growing_pages(spark, _service(grow), page_rows=5).select("row_offset", "id", "num_found")
+    assert sorted(scanned.collect()) == [(offset, name, 25) for offset, name in enumerate(IDS)]
+    assert scan_growing_pages(spark, _service(lambda asked, response: {"docs": [], "numFound": 0})).collect() == []
+
+
+@pytest.mark.parametrize(("change", "message"), [({"numFound": 24}, "the total changed"), ({"docs": 1}, "unusable")])
+def test_a_removal_or_a_failed_page_fails_a_growing_scan(spark, change, message):
+    unsteady = _service(lambda asked, response: response | change if asked.start == 10 else response)
+    with pytest.raises(Exception, match=message):
+        scan_growing_pages(spark, unsteady, page_rows=10)
+
+
+def test_written_pair_lines_are_imported_again_and_unusable_ones_set_aside(spark, tmp_path):
+    ids = ["a", "a,b", "b,c", "c", "c", "", ' "q" ', "x,,y,"]
+    usable = [("a,b", "a,b", 1.0), ("x,,y,", ' "q" ', -0.25), ("", "c", 0.9)]
+    unusable = {
+        "bad_score": ["", "0.5", "a,c,", "a,c,NaN", "a,c,1e999", "a,c,1d", "a,nobody,x"],
+        "unknown_id": ["a,0.5", "A,c,0.5", "a, c,0.5", "," * 100_000 + "1"],
+        "ambiguous": ["a,b,c,0.5"],
+    }
+    lines, tables = tmp_path / "lines", tmp_path / "tables"
+    write_pair_lines(spark.createDataFrame(usable * 2, ["id_a", "id_b", "score"]), str(lines))
+    (lines / "more.txt").write_text("".join(f"{line}\n" for some in unusable.values() for line in some))
+    imported = import_pair_lines(str(lines), spark.createDataFrame(zip(ids), ["id"]), str(tables))
+
+    pairs = spark.read.parquet(str(tables / "pairs")).select("id_a", "id_b", "score", "n_copies")
+    assert_same_rows(pairs.collect(), [(*pair, 2) for pair in usable])
+    quarantined = [(line, 1, status) for status, some in unusable.items() for line in some]
+    assert_same_rows(spark.read.parquet(str(tables / "quarantine")).collect(), quarantined)
+    assert imported.count() == len(usable) + len(quarantined)
