@@ -27,6 +27,7 @@ def _parser() -> argparse.ArgumentParser:
     add("--round-scores", action="store_true", help="compare scores with the threshold at nine decimals")
     add("--format", default=SimilarityJob.format, choices=FORMATS, help="default: %(default)s")
     add("--hash-order", action="store_true", help="put the id with the lower string hash first in each pair")
+    add("--tree-out", help="with format csv, a JSON file that gets the tree of the same pairs")
     add("--version-field", help="a service's rising version number, to leave out what is added during the scan")
     add("--master", help="Spark master (default: that of spark-submit, or local)")
     return parser

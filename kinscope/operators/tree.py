@@ -37,7 +37,7 @@ def cluster_trees(vectors: DataFrame, threshold: float | str, measure: Measure |
     fills the tree. Runs whose tree still has room go on with ever wider ranges of ids.
     """
     if isinstance(measure, ColumnMeasure):
-        return trees_of_pairs(similar_pairs(vectors, threshold, measure=measure, within=["run"]))
+        return _with_names(_capped(similar_pairs(vectors, threshold, measure=measure, within=["run"])))
 
     def children_of(parents: DataFrame, others: DataFrame) -> DataFrame:
         reducer = BestPerRow(MAX_CHILDREN, later_only=True)
@@ -66,9 +66,9 @@ def cluster_trees(vectors: DataFrame, threshold: float | str, measure: Measure |
     return _with_names(trees)
 
 
-def trees_of_pairs(pairs: DataFrame) -> DataFrame:
-    """``cluster_trees`` for listed pairs, each of which is a child under its ``id_a``."""
-    return _with_names(_capped(pairs))
+def tree_of_pairs(pairs: DataFrame) -> DataFrame:
+    """``cluster_tree`` for listed pairs, each of which is a child under its ``id_a``."""
+    return _with_names(_capped(pairs.selectExpr("*", "0 AS run"))).drop("run")
 
 
 def _range_ends(vectors: DataFrame, stride: int) -> DataFrame:

@@ -10,7 +10,7 @@ from kinscope.functions.text import string_hash
 from kinscope.operators.measures import MEASURES
 from kinscope.operators.packing import pack
 from kinscope.operators.sparse_join import oriented_by_hash, similar_pairs
-from kinscope.operators.tree import cluster_tree, trees_of_pairs
+from kinscope.operators.tree import cluster_tree, tree_of_pairs
 from kinscope.operators.vectorizers import VECTORIZERS
 from kinscope.sinks.pairs import pair_line, write_pair_lines
 from kinscope.sinks.tree import read_tree, write_tree
@@ -43,6 +43,7 @@ class SimilarityJob:
     round_scores: compare scores with the threshold at nine decimals.
     hash_order: put the id with the lower 32-bit string hash first, rather than the smaller id, and
         skip pairs of equal hash, to line up with output that is oriented that way.
+    tree_out: for format 'csv', a JSON file that gets the tree of the same pairs, at no second join.
     """
 
     source: str | DataFrame | PageSource
@@ -58,6 +59,7 @@ class SimilarityJob:
     round_scores: bool = False
     format: str = DEFAULT_FORMAT
     hash_order: bool = False
+    tree_out: str | None = None
 
     def __post_init__(self) -> None:
         if not self.source:
@@ -66,6 +68,8 @@ class SimilarityJob:
             raise ValueError("an output path is required")
         if self.format not in FORMATS:
             raise ValueError(f"unknown format {self.format!r}; choose from {list(FORMATS)}")
+        if self.tree_out and self.format != "csv":
+            raise ValueError("a tree beside the output goes with format 'csv' only")
         VECTORIZERS.require(self.vectorizer)
         MEASURES.require(self.measure)
 
@@ -82,15 +86,17 @@ class SimilarityJob:
         vectors = pack(VECTORIZERS.require(self.vectorizer)(self.selection(spark)), measure)
         if self.format == "cluster":
             if self.hash_order:
-                children = trees_of_pairs(self._pairs(vectors, threshold).selectExpr("*", "0 AS run"))
+                children = tree_of_pairs(self._pairs(vectors, threshold))
             else:
                 children = cluster_tree(vectors, threshold, measure)
             write_tree(spark, children.collect(), self.out)
             return read_tree(spark, self.out)
         pairs = self._pairs(vectors, threshold)
-        if keep_pairs:
+        if keep_pairs or self.tree_out:
             pairs = scratch_table(pairs)
         write_pair_lines(pairs, self.out)
+        if self.tree_out:
+            write_tree(spark, tree_of_pairs(pairs).collect(), self.tree_out)
         return pairs.select("*", pair_line())
 
     def selection(self, spark: SparkSession) -> Collection:

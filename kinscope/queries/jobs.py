@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinscope.functions.scores import SCORE_DECIMALS
+from kinscope.operators.lookup import lookup
 from kinscope.operators.packing import pack
 from kinscope.operators.sparse_join import similar_pairs
 from kinscope.operators.vectorizers import field_lengths
@@ -13,6 +14,7 @@ from kinscope.plans.resumable import ResumableRun
 from kinscope.plans.similarity import SimilarityJob
 from kinscope.queries.inputs import KEYWORD, THRESHOLD, paged_index, run_index_job
 from kinscope.sinks.pairs import read_quoted_csv, write_quoted_csv
+from kinscope.sinks.tree import read_tree
 from kinscope.sources.collection import read_index
 from kinscope.sources.tables import read_table, table_path
 from kinscope.storage.scratch import scratch_folder
@@ -38,6 +40,17 @@ def keyword_cluster_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_index_job(spark, data_dir, query=KEYWORD, format="cluster")
 
 
+def hash_ordered_output_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write both the lines and the tree with the lower id hash first, for readers that expect that order.
+
+    Returns every pair with its line, and with its positions in the tree if it is there.
+    """
+    tree_out = f"{scratch_folder(spark, 'job')}/clusters.json"
+    pairs = run_index_job(spark, data_dir, hash_order=True, tree_out=tree_out)
+    places = read_tree(spark, tree_out).selectExpr("group_id AS id_a", "child_id AS id_b", "group_pos", "child_pos")
+    return lookup(pairs, places, ["id_a", "id_b"], "left")
+
+
 def typed_records_cluster_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the JSON tree of a table whose fields are typed columns, and return its children."""
     out = f"{scratch_folder(spark, 'job')}/clusters.json"

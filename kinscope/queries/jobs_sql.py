@@ -14,6 +14,7 @@ from kinscope.queries.inputs_sql import (
     scored_pairs,
     total_length,
 )
+from kinscope.queries.pairs_sql import PAIRS_BY_HASH
 
 
 def _lines(pairs: str) -> str:
@@ -43,6 +44,11 @@ RECORD_CLUSTER_TREE = _tree(
     f"(SELECT id_a, id_b, round(score, 9) AS score FROM {RECORD_PAIRS} WHERE round(score, 9) >= 0.9)"
 )
 
+HASH_ORDERED_OUTPUT = f"""
+WITH oriented AS MATERIALIZED ({PAIRS_BY_HASH})
+SELECT pair.*, group_pos, child_pos
+FROM ({_lines("oriented")}) pair LEFT JOIN ({_tree("oriented")}) ON group_id = id_a AND child_id = id_b"""
+
 REQUEST_REPORT = f"""
 WITH requests AS (
     SELECT request_id, coalesce(query_text, '*:*') AS query, coalesce(threshold, 0.9) AS cutoff,

@@ -197,3 +197,13 @@ def test_both_outputs_can_be_oriented_by_hash(spark, index):
     tree = SimilarityJob(**index | {"out": f"{index['out']}.json"}, hash_order=True, format="cluster").run(spark)
     assert_same_rows(lines.select("id_a", "id_b").collect(), expected)
     assert_same_rows(tree.select("group_id", "child_id").collect(), expected)
+
+
+@pytest.mark.parametrize("hash_order", [False, True])
+def test_a_tree_beside_the_lines_equals_the_tree_written_alone(spark, index, tmp_path, hash_order):
+    beside, alone = tmp_path / "beside.json", tmp_path / "alone.json"
+    SimilarityJob(**index, hash_order=hash_order, tree_out=str(beside)).run(spark)
+    SimilarityJob(**index | {"out": str(alone)}, hash_order=hash_order, format="cluster").run(spark)
+    assert beside.read_text() == alone.read_text()
+    with pytest.raises(ValueError, match="format 'csv' only"):
+        SimilarityJob(**index, format="cluster", tree_out=str(beside))
