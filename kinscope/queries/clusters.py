@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kinscope.functions.text import has_word
 from kinscope.operators import clustering
+from kinscope.operators.cluster_report import describe_clusters
 from kinscope.operators.graph import SimilarityGraph
 from kinscope.operators.packing import pack
 from kinscope.operators.propagation import centrality, spread_labels
@@ -29,6 +30,11 @@ def similarity_components(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def cluster_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every cluster of the index with its size, how tight it is, its most typical document and its main fields."""
+    return describe_clusters(_graph(read_index(spark, data_dir))).withColumnRenamed("top_dims", "top_fields")
+
+
 def leader_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Disjoint clusters in which every member is directly similar to its leader."""
     index = read_index(spark, data_dir)

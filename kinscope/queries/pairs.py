@@ -1,13 +1,14 @@
 """Lists of similar pairs under different vectors and measures."""
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinscope.functions.text import has_word, string_hash, tokens
 from kinscope.kernels.explanations import ExplainedMatches
 from kinscope.kernels.reducers import AllMatches
 from kinscope.operators.dense_join import dense_pairs, top_pairs, usable_vectors
-from kinscope.operators.measures import MEASURES, NEGATIVE_DISTANCE, WEIGHTED_JACCARD, Measure
+from kinscope.operators.measures import MEASURES, NEGATIVE_DISTANCE, WEIGHTED_JACCARD, ColumnMeasure, Measure
 from kinscope.operators.packing import pack
 from kinscope.operators.pair_scores import score_pairs
 from kinscope.operators.sparse_join import oriented_by_hash, similar_pairs, sparse_join
@@ -83,6 +84,42 @@ def field_set_jaccard_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_index_job(spark, data_dir, measure="jaccard").drop("line")
 
 
+def largest_gap(a: Column, b: Column) -> Column:
+    """1 minus the largest difference in one dimension, as a share of the largest weight of either vector."""
+    gaps = F.map_zip_with(a, b, lambda _, own, other: F.abs(F.zeroifnull(own) - F.zeroifnull(other)))
+    peak = F.greatest(F.array_max(F.map_values(a)), F.array_max(F.map_values(b)))
+    return 1 - F.try_divide(F.array_max(F.map_values(gaps)), peak)
+
+
+# A sum of high powers is at least its largest term, and at most that term for each dimension that two
+# arrays can hold. So such sums, which the join can filter by, bound both the gap and the peak.
+_POWER = 16
+_MOST_DIMENSIONS = 2**32
+_SUM_ERROR = 1e-7
+
+
+def _largest_gap_bound(shared: np.ndarray, powers_a: np.ndarray, powers_b: np.ndarray) -> np.ndarray:
+    gap_powers = (powers_a + powers_b - 2 * shared) / np.maximum(powers_a, powers_b)
+    return 1 - (np.maximum(gap_powers - _SUM_ERROR, 0) / _MOST_DIMENSIONS) ** (1 / _POWER)
+
+
+# A plug-in measure of whole vectors of lengths or counts.
+LARGEST_GAP = ColumnMeasure(
+    largest_gap,
+    at_most=Measure(
+        score=_largest_gap_bound,
+        slack=lambda threshold, powers: powers * _MOST_DIMENSIONS * (1 / np.clip(threshold, 0.5, 1) - 1) ** _POWER,
+        overlap=lambda a, b: (a**_POWER + b**_POWER - np.abs(a - b) ** _POWER) / 2,
+    ),
+)
+
+
+def largest_gap_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that differ little even in the field where they differ most, by the job with a plug-in measure."""
+    MEASURES.register("largest_gap", LARGEST_GAP)
+    return run_index_job(spark, data_dir, measure="largest_gap").drop("line")
+
+
 def euclidean_close_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents whose field lengths agree in size, not only in proportion."""
     pairs = similar_pairs(index_vectors(spark, data_dir), -MAX_DISTANCE, measure=NEGATIVE_DISTANCE)

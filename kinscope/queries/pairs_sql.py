@@ -59,6 +59,19 @@ SELECT a.id AS id_a, b.id AS id_b, count(*) / (a.size + b.size - count(*)) AS sc
 FROM sets a JOIN sets b ON a.dim = b.dim AND a.id < b.id
 GROUP BY a.id, b.id, a.size, b.size HAVING 10 * count(*) >= 9 * (a.size + b.size - count(*))"""
 
+SMALL_GAP_PAIRS = f"""
+WITH entry AS MATERIALIZED (FROM {LENGTH_ENTRIES}),
+peaks AS (SELECT id, max(weight) AS peak FROM entry GROUP BY id),
+alike AS (
+    SELECT a.id, b.id AS other_id, greatest(a.peak, b.peak) AS peak
+    FROM peaks a JOIN peaks b ON a.id != b.id AND 10 * a.peak >= 9 * b.peak AND 10 * b.peak >= 9 * a.peak),
+gaps AS (
+    SELECT least(alike.id, other_id) AS id_a, greatest(alike.id, other_id) AS id_b, peak,
+           max(own.weight - coalesce(other.weight, 0)) AS gap
+    FROM alike JOIN entry own ON own.id = alike.id
+    LEFT JOIN entry other ON other.id = other_id AND other.dim = own.dim GROUP BY ALL)
+SELECT id_a, id_b, 1 - gap / peak AS score FROM gaps WHERE 10 * gap <= peak"""
+
 CLOSE_PAIRS = f"""
 WITH squares AS (SELECT id, sum(weight * weight) AS square FROM {LENGTH_ENTRIES} GROUP BY id)
 SELECT a.id AS id_a, b.id AS id_b, sqrt(a.square + b.square - 2 * coalesce(dot, 0)) AS distance
