@@ -3,6 +3,7 @@
 import math
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import cached_property
 from itertools import pairwise
 
 import numpy as np
@@ -100,14 +101,34 @@ class CirculantMinHash:
                 np.minimum(signature, shifted[places[start : start + _SHINGLES_PER_STEP]].min(axis=0), out=signature)
         return signatures
 
+    def minimizers(self, sets: list[np.ndarray]) -> np.ndarray:
+        """One row per ascending set, with the member that gave each coordinate; of several, the smallest.
+
+        The minima of large sets are all near 0 and agree by chance. Their members agree only if shared.
+        """
+        unscatter, place_of = self._inverses
+        places = place_of.take(self.signatures(sets), mode="wrap") - np.arange(self.length)
+        members = unscatter.take(places, mode="wrap").astype(np.uint64) << np.uint64(64 - DOMAIN_BITS)
+        for leading_bits, hashes in zip(members, sets):
+            if len(hashes):
+                leading_bits[:] = hashes[np.searchsorted(hashes, leading_bits)]
+        return members
+
     def band_keys(self, sets: list[np.ndarray]) -> np.ndarray:
-        """One row per set, with a hash of each band's number and coordinates."""
-        bands = self.signatures(sets).reshape(len(sets), self.bands, ROWS_PER_BAND)
+        """One row per ascending set, with a hash of each band's number and of its coordinates' minimizers."""
+        bands = self.minimizers(sets).reshape(len(sets), self.bands, ROWS_PER_BAND)
         keys = np.arange(self.bands, dtype=np.uint64) << np.uint64(32)
         for row in range(ROWS_PER_BAND):
             keys = extend_hash(keys, bands[:, :, row])
         return keys.view(np.int64)
 
+    @cached_property
+    def _inverses(self) -> np.ndarray:
+        size = len(self.scatter)
+        inverses = np.empty((2, size), np.int32)
+        inverses[0, self.scatter] = inverses[1, self.circle[:size]] = np.arange(size, dtype=np.int32)
+        return inverses
+
 
 def linked_roots(sets: list[np.ndarray], threshold: Fraction) -> np.ndarray:
     """For each set, the first one that links with a Jaccard similarity of ``threshold`` or more lead to."""

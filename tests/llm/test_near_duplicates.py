@@ -47,6 +47,14 @@ def test_signatures_are_minima_under_circular_shifts_and_estimate_jaccard():
     assert (1 - 0.8**minhash.ROWS_PER_BAND) ** hasher.bands <= minhash.MISS_CHANCE
 
 
+def test_sets_that_fill_the_domain_share_bands_only_if_they_share_members():
+    pool = np.random.default_rng(3).integers(0, 2**64, 6_000_000, np.uint64)
+    sets = [np.sort(members) for members in (pool[:3_000_000], pool[300_000:3_300_000], pool[3_000_000:], pool[:0])]
+    own, near_copy, unrelated, _ = minhash.CirculantMinHash(0.8).band_keys(sets)
+    assert (own == near_copy).mean() == pytest.approx((9 / 11) ** minhash.ROWS_PER_BAND, abs=0.25)
+    assert not (own == unrelated).any()
+
+
 def test_the_sample_equals_brute_force(spark, sample_tables):
     rows = read_corpus_table(spark, sample_tables, "documents").select("doc_id", "text").collect()
     assert_same_rows(queries.near_duplicates(spark, sample_tables).collect(), brute_force(rows, 4))
