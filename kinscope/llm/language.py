@@ -145,6 +145,7 @@ def fit_language_filters(
 ) -> LanguageFilters:
     """Learn each language from a sample of about ``documents_per_language`` of its whole texts.
 
+    A repeated text counts once, so a crowd of copies neither swells the sample nor drowns its language.
     Rows without a language, or labelled ``und``, teach nothing, and neither do null texts. Without
     any other rows the filters know no language. More than ``MAX_LANGUAGES`` labels are an error.
     """
@@ -159,7 +160,8 @@ def fit_language_filters(
     if names:
         numbered = labelled.select((F.array_position(F.lit(list(names)), F.col("name")) - 1).alias("language"), "text")
         rates = F.lit([documents_per_language / count for _, count in sizes])
-        bits = _filter_bits(numbered.where(in_sample(rates[F.col("language").cast("int")], "text"))).toArrow()
+        sample = numbered.where(in_sample(rates[F.col("language").cast("int")], "text")).distinct()
+        bits = _filter_bits(sample).toArrow()
         planes.ravel()[bits["place"].to_numpy()] = bits["mask"].to_numpy()
     filled = [(planes[number // 8] >> number % 8 & 1).mean() for number in range(len(names))]
     return LanguageFilters(names, planes, np.array(filled) ** PROBES)

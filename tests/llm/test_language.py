@@ -68,3 +68,12 @@ def test_without_labels_nothing_is_known_and_no_worded_text_is_rejected(spark):
 def test_too_many_labels_are_refused(spark):
     with pytest.raises(ValueError, match="more than"):
         fit_language_filters(spark.range(600).selectExpr("'text' AS text", "id AS lang"))
+
+
+def test_a_crowd_of_copies_teaches_no_more_than_one_of_them(spark):
+    chance = random.Random(14)
+    rows = [(prose(chance, 50, letters), letters) for letters in ("abcdefg", "efghijk") for _ in range(20)]
+    plain, crowded = (
+        fit_language_filters(table(spark, own, "text string, lang string")) for own in (rows, rows + rows[:1] * 5000)
+    )
+    assert plain.languages == crowded.languages and (plain.slices == crowded.slices).all()
