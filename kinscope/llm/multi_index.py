@@ -13,6 +13,7 @@ import heapq
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 from itertools import pairwise
 
 import numpy as np
@@ -110,8 +111,8 @@ class MultiIndex:
     def build(cls, vectors: DataFrame, training_values: int = 2_000_000) -> "MultiIndex":
         """Index all ``usable_vectors``. The codebooks learn from a sample of about ``training_values`` numbers.
 
-        Vectors of different lengths have no inner product, so only those of the commonest length
-        take part, here and as queries. An empty table gives an index that finds nothing.
+        Vectors of different lengths have no inner product, so an index serves one length, the commonest;
+        ``nearest_neighbours`` serves all. An empty table gives an index that finds nothing.
         """
         lengths = vectors.groupBy(F.size("vector").alias("length")).count()
         length, count = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
@@ -137,23 +138,7 @@ class MultiIndex:
         Returns ``query_id``, ``rank`` (from 1), ``id`` and ``score``, the exact inner product in double
         precision. Ties go to the smaller id, and the entry with the query's own id is left out.
         """
-        visits = store(self._visits(self._fitting(queries), count, cells), scratch_table)
-        blocks = store(visits.frame.groupBy("shard").agg(F.expr(f"ceil(count(*) / {BLOCK_QUERIES}) AS blocks")))
-        tasks = task_count(queries.sparkSession, visits.rows / BLOCK_QUERIES)
-        visitors, residents = (
-            lookup(side, blocks, "shard").withColumn("block", F.expr(block)).repartition(tasks, "shard", "block")
-            for side, block in (
-                (visits.frame, "pmod(xxhash64(id), blocks)"),
-                (self.entries, "explode(sequence(0, blocks - 1))"),
-            )
-        )
-
-        def rerank(queries: pa.Table, entries: pa.Table) -> pa.Table:
-            entries = entries.sort_by("cell")
-            return _best(queries, entries, count, _visited_scores(queries, entries))
-
-        meetings = visitors.groupBy("shard", "block").cogroup(residents.groupBy("shard", "block"))
-        return _ranked(meetings.applyInArrow(rerank, self._found_schema(queries)), count).drop("cell")
+        return _reranked(self._visits(self._fitting(queries), count, cells), self.entries, count)
 
     def exact_search(self, queries: pa.Table, count: int) -> DataFrame:
         """What ``search`` approximates, with each neighbour's ``cell``, by brute force for one block of queries."""
@@ -163,7 +148,7 @@ class MultiIndex:
                 scores = dense_matrix(queries["vector"]) @ dense_matrix(part["vector"]).T
                 yield from _best(queries, part, count, scores).to_batches()
 
-        schema = self._found_schema(self.entries.sparkSession.createDataFrame(queries[:1]))
+        schema = _found_schema(self.entries.sparkSession.createDataFrame(queries[:1]), self.entries)
         return _ranked(self.entries.mapInArrow(scan, schema), count)
 
     def cells_for_recall(self, queries: DataFrame, count: int, recall: float, sample_queries: int = 256) -> int:
@@ -183,9 +168,6 @@ class MultiIndex:
     def _fitting(self, queries: DataFrame) -> DataFrame:
         return queries.where(F.size("vector") == self.codebooks.first.shape[1] + self.codebooks.second.shape[1])
 
-    def _found_schema(self, queries: DataFrame) -> str:
-        return f"query_id {dict(queries.dtypes)['id']}, id {dict(self.entries.dtypes)['id']}, score double, cell int"
-
     def _visits(self, queries: DataFrame, count: int, cells: int) -> DataFrame:
         """Each query once for every ``shard`` that it must go to, with the ``cells`` that it visits there."""
         codebooks, sizes, offsets = self.codebooks, self.cell_sizes, offsets_of(self.cell_sizes)
@@ -214,6 +196,28 @@ class MultiIndex:
         return routed.selectExpr("id", "vector", "inline(visits)")
 
 
+def _found_schema(queries: DataFrame, entries: DataFrame) -> str:
+    return f"query_id {dict(queries.dtypes)['id']}, id {dict(entries.dtypes)['id']}, score double, cell int"
+
+
+def _reranked(visits: DataFrame, entries: DataFrame, count: int) -> DataFrame:
+    """Bring each shard's visitors to its entries, a block at a time, and rank what they find in their cells."""
+    stored = store(visits, scratch_table)
+    blocks = store(stored.frame.groupBy("shard").agg(F.expr(f"ceil(count(*) / {BLOCK_QUERIES}) AS blocks")))
+    tasks = task_count(visits.sparkSession, stored.rows / BLOCK_QUERIES)
+    visitors, residents = (
+        lookup(side, blocks, "shard").withColumn("block", F.expr(block)).repartition(tasks, "shard", "block")
+        for side, block in ((stored.frame, "pmod(xxhash64(id), blocks)"), (entries, "explode(sequence(0, blocks - 1))"))
+    )
+
+    def rerank(queries: pa.Table, shard: pa.Table) -> pa.Table:
+        shard = shard.sort_by("cell")
+        return _best(queries, shard, count, _visited_scores(queries, shard))
+
+    meetings = visitors.groupBy("shard", "block").cogroup(residents.groupBy("shard", "block"))
+    return _ranked(meetings.applyInArrow(rerank, _found_schema(visits, entries)), count).drop("cell")
+
+
 def _visited_scores(queries: pa.Table, entries: pa.Table) -> np.ndarray:
     """Inner products with the entries (sorted by cell) of each query's own cells, and minus infinity elsewhere."""
     scores = np.full((len(queries), len(entries)), -np.inf)
@@ -271,7 +275,20 @@ def nearest_neighbours(
     are fewer. The search visits as many cells as it takes to find a share ``recall`` of the true
     neighbours. See ``usable_vectors`` and ``MultiIndex`` for odd rows and ties. Other columns are not
     read, and an empty table on either side gives no rows.
+
+    A query's candidates are the vectors of its own length. The commonest length gets an index, as does
+    any that fills more than a shard. The vectors of a rarer length are a single cell.
     """
     stored, asked = (scratch_table(usable_vectors(rows, id_column, vector_column)) for rows in (vectors, queries))
-    index = MultiIndex.build(stored)
-    return index.search(asked, count, index.cells_for_recall(asked, count, recall)).withColumnRenamed("id", id_column)
+    length = F.size("vector").alias("length")
+    sizes = store(stored.groupBy(length).count(), scratch_table, commonest="max_by(length, struct(count, length))")
+    is_common = (F.col("count") > SHARD_ENTRIES) | (F.col("length") == sizes.metrics["commonest"])
+    indexed = [row.length for row in sizes.frame.where(is_common).collect()]
+    found = []
+    for own in indexed:
+        index, own_queries = MultiIndex.build(stored.where(length == own)), asked.where(length == own)
+        found.append(index.search(own_queries, count, index.cells_for_recall(own_queries, count, recall)))
+    if len(indexed) < sizes.rows or not found:
+        visits, entries = (rows.where(~length.isin(indexed)).withColumn("shard", length) for rows in (asked, stored))
+        found.append(_reranked(visits.withColumn("cells", F.lit([0])), entries.withColumn("cell", F.lit(0)), count))
+    return reduce(DataFrame.union, found).withColumnRenamed("id", id_column)

@@ -65,3 +65,15 @@ def test_odd_rows_take_no_part_and_ties_go_to_the_smaller_id(spark):
     assert_same_rows(nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0")).collect(), brute_force(good, 20))
     assert nearest_neighbours(vectors, vectors.limit(0)).collect() == []
     assert nearest_neighbours(vectors.limit(0), vectors).collect() == []
+
+
+def test_vectors_of_every_length_find_their_like(spark, monkeypatch):
+    monkeypatch.setattr(multi_index, "SHARD_ENTRIES", 50)
+    chance, ids = np.random.default_rng(12), iter(range(1000))
+    groups = [
+        [(next(ids), vector) for vector in chance.normal(size=shape).astype(np.float32).tolist()]
+        for shape in ((120, 4), (80, 6), (40, 3), (3, 1))
+    ]
+    vectors = table(spark, [row for rows in groups for row in rows], SCHEMAS["embeddings"])
+    found = nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"), count=5, recall=1)
+    assert_same_rows(found.collect(), [row for rows in groups for row in brute_force(rows, 5)])
