@@ -16,7 +16,7 @@ def _parser() -> argparse.ArgumentParser:
     add = parser.add_argument
     add("--source", required=True, help="Parquet files, JSON lines (with --schema), or a search service's URL")
     add("--out", required=True, help="a new folder for format csv, a file for format cluster")
-    add("--fields", help="Parquet listing of the fields that count (default: all)")
+    add("--fields", help="listing of the fields that count: Parquet, or a service's URL for it (default: all)")
     add("--schema", help="DDL schema of a JSON-lines source")
     add("--id-column", default=SimilarityJob.id_column, help="column that names a document (default: %(default)s)")
     add("--query", default=SimilarityJob.query, help="*:* (default), host:NAME, one word, or a service's own query")
@@ -39,7 +39,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(parser.parse_args(arguments))
     master, version_field = options.pop("master"), options.pop("version_field")
     if is_service_url(options["source"]):
-        options["source"] = SearchService(options["source"], version_field=version_field)
+        listing_url = options.pop("fields") if is_service_url(options["fields"] or "") else None
+        options["source"] = SearchService(options["source"], version_field=version_field, listing_url=listing_url)
     try:
         with scratch_scope():
             SimilarityJob(**options).run(build_session(master))

@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,7 +38,8 @@ class SimilarityJob:
     source: a path to Parquet files, or to JSON lines if ``schema`` is given; a DataFrame; or a
         ``PageSource`` such as a ``SearchService``, which evaluates the query itself.
     out: for format 'csv' a new folder of ``id,id,score`` lines; for 'cluster' a JSON file.
-    fields: a path to the Parquet listing of known fields; without it every field counts.
+    fields: a path to the Parquet listing of known fields. Without it, those count that a
+        ``PageSource`` lists, or else all.
     query, where: documents must match the query and, if given, the SQL condition.
     vectorizer, measure: names in ``VECTORIZERS`` and ``MEASURES``.
     round_scores: compare scores with the threshold at nine decimals.
@@ -107,11 +109,17 @@ class SimilarityJob:
         swapped = {self.id_column: "id", "id": self.id_column}
         documents = documents.toDF(*(swapped.get(name, name) for name in documents.columns))
         documents = documents.withColumn("id", F.expr("coalesce(string(id), raise_error('a document has no id'))"))
-        fields = spark.read.schema("field_name string").parquet(self.fields) if self.fields else None
-        if self.fields and "doc_fields" not in documents.columns:
+        fields = self._listing(spark)
+        if fields is not None and "doc_fields" not in documents.columns:
             fields = fields.replace(swapped)
         return Collection(documents, fields, ("id", ROW_KEY))
 
+    def _listing(self, spark: SparkSession) -> DataFrame | None:
+        if self.fields:
+            return spark.read.schema("field_name string").parquet(self.fields)
+        names = self.source.known_fields() if hasattr(type(self.source), "known_fields") else None
+        return None if names is None else spark.createDataFrame(pa.table({"field_name": pa.array(names, pa.string())}))
+
     def _pairs(self, vectors: DataFrame, threshold: float) -> DataFrame:
         measure = MEASURES.require(self.measure)
         if not self.hash_order:

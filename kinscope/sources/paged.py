@@ -35,7 +35,8 @@ class PageSource(Protocol):
 
     A source that may grow during a scan also has a method ``pinned(query)``, which returns a source
     that keeps serving the result set as it is now. One that only appends needs none, if it is read
-    with ``scan_growing_pages``.
+    with ``scan_growing_pages``. A source that can list its fields has a method ``known_fields()``,
+    which returns their names, or None if all fields count.
     """
 
     schema: StructType

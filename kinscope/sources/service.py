@@ -1,5 +1,6 @@
 """A live search service as a paged source."""
 
+import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from urllib.parse import urlencode
@@ -32,6 +33,8 @@ class SearchService:
     ``fields`` asks for only some stored fields. Replace ``get`` to add authentication or throttling.
     ``version_field`` names a number that rises with every write. With it, a scan leaves out the
     documents added after it began, those above ``last_version``, instead of failing on them.
+    ``listing_url`` answers with JSON whose ``fields`` are the fields of the index: an object keyed by
+    their names, or a list of objects with a ``name``.
     """
 
     url: str
@@ -39,9 +42,20 @@ class SearchService:
     get: Callable[[str], str] = download
     version_field: str | None = None
     last_version: int | None = None
+    listing_url: str | None = None
 
     schema = from_arrow_type(DOCUMENT_ARROW)
 
+    def known_fields(self) -> list[str] | None:
+        if not self.listing_url:
+            return None
+        match json.loads(self.get(self.listing_url)):
+            case {"fields": dict(fields)}:
+                return list(fields)
+            case {"fields": list(fields)}:
+                return [field["name"] for field in fields]
+        raise ScanError(f"{self.listing_url} lists no fields")
+
     def pinned(self, query: str) -> "SearchService":
         if not self.version_field or self.last_version is not None:
             return self

@@ -1,6 +1,7 @@
 """Paged scans, exports and response logs. The broken lines and payloads are made up for the tests."""
 
 import json
+from dataclasses import replace
 from urllib.parse import parse_qsl, urlsplit
 
 import pyarrow.parquet as pq
@@ -90,6 +91,18 @@ def test_the_job_compares_the_words_of_a_services_stored_fields(spark, tmp_path)
     assert job.run(spark).count() == len(IDS) * (len(IDS) - 1) // 2
 
 
+@pytest.mark.parametrize("fields", [{"id": {}, "unused": {}}, [{"name": "id"}, {"name": "unused"}]])
+def test_only_the_fields_that_a_service_lists_count(spark, tmp_path, fields):
+    unlisted, url = _service(), "https://search.example/files/fields"
+    answers = {url: json.dumps({"fields": fields})}
+    listed = replace(unlisted, listing_url=url, get=lambda asked: answers.get(asked) or unlisted.get(asked))
+    for service, expected in ((unlisted, {"id", "asked"}), (listed, {"id"})):
+        counted = SimilarityJob(service, str(tmp_path / "out")).selection(spark).stored_fields()
+        assert {row.field_name for row in counted.collect()} == expected
+    with pytest.raises(ScanError, match="lists no fields"):
+        replace(listed, get=lambda asked: "{}").known_fields()
+
+
 def test_a_snapshot_serves_its_query_in_id_order(spark, tmp_path):
     documents = spark.createDataFrame([(name, "keep" if name < "doc20" else "drop") for name in IDS], ["id", "body"])
     snapshot = write_snapshot(documents, str(tmp_path / "a snapshot"), "keep")
