@@ -9,23 +9,20 @@ of n bytes takes O(n log n) steps however long it is.
 import base64
 import os
 from collections.abc import Mapping
-from itertools import chain
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kinscope.functions.values import quoted
 from kinscope.kernels.matrices import ranges
-from kinscope.llm.batches import batch_function, binary_array, bytes_of, offsets_of, python_values, text_of
+from kinscope.llm.batches import batch_function, binary_array, bytes_of, offsets_of, text_of
+from kinscope.llm.pieces import SPLIT_PATTERN, split_pieces
 
 DEFAULT_RANK_FILE = "byte_bpe_multi_50k.tiktoken"
-# The pattern that the default rank file was made with.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # Trees with more leaves are too rare to be worth merging side by side.
 MAX_SHARED_WIDTH = 256
@@ -64,15 +61,10 @@ class Vocabulary:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The token ids of each text. A piece that occurs several times is merged once."""
-        split = regex.compile(self._pattern).findall
-        pieces, counts = [], []
-        for start in range(0, len(texts), 64):
-            found = [split(text, concurrent=False) for text in python_values(texts[start : start + 64])]
-            pieces.append(pa.array(list(chain.from_iterable(found)), pa.binary()))
-            counts += map(len, found)
-        distinct = pa.chunked_array(pieces, pa.binary()).combine_chunks().dictionary_encode()
+        pieces = split_pieces(texts, self._pattern)
+        distinct = pieces.values.dictionary_encode()
         ids = self._encode_pieces(distinct.dictionary).take(distinct.indices)
-        return pa.ListArray.from_arrays(ids.offsets.take(offsets_of(counts)), ids.values)
+        return pa.ListArray.from_arrays(ids.offsets.take(pieces.offsets), ids.values)
 
     def decode(self, ids: pa.ListArray) -> pa.BinaryArray:
         """The bytes of each list of ids. A null list is empty; a null or unknown id gives U+FFFD."""

@@ -14,7 +14,8 @@ from hypothesis import strategies as st
 from pyspark.errors import PythonException
 
 from kinscope.llm import queries
-from kinscope.llm.bpe import SPLIT_PATTERN, Vocabulary, decode_tokens, encode_texts
+from kinscope.llm.bpe import Vocabulary, decode_tokens, encode_texts
+from kinscope.llm.pieces import SPLIT_PATTERN
 from kinscope.llm.tables import read_corpus_table
 from tests.comparison import assert_same_rows
 from tests.llm.corpora import ODD_DOCUMENTS, documents, prose, table
