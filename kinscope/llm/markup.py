@@ -27,6 +27,7 @@ FURNITURE_WORDS = frozenset(
 )
 
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
+_SELF_CLOSING = ('"/', "'/", " /")
 # The open elements that a tag ends without an end tag. Any block ends a paragraph.
 _IMPLIED_ENDS = {
     "li": {"li"},
@@ -46,6 +47,7 @@ _MARKUP = re.compile(
     re.IGNORECASE | re.DOTALL | re.VERBOSE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=]++)(?:\s*+=\s*+("[^"]*"|'[^']*'|\S*))?""")
+_CONTENT_TAGS = frozenset(["main", "article", "h1"])
 
 
 @dataclass(eq=False)
@@ -77,15 +79,29 @@ def _role(tag: str, attributes: str) -> tuple[str, bool]:
     return " ".join(words), hidden or not FURNITURE_WORDS.isdisjoint(words)
 
 
+@dataclass
+class _InlineFurniture:
+    """An open inline element that is furniture, and the ``block`` that it stands in.
+
+    ``depth`` counts its own and nested start tags of its name. Blocks within it begin at place ``first``.
+    """
+
+    tag: str
+    block: Node
+    depth: int = 1
+    first: int | None = None
+
+
 class _Reader:
     def __init__(self) -> None:
         self.nodes = [Node(0, 0, None, "html")]
         self._open, self._open_tags, self._siblings = self.nodes[0], Counter(), Counter()
         self._pieces, self._linked, self._links = [], [], 0
-        self._in_link, self._skipped_tag = False, None
+        self._in_link, self._muted = False, False
+        self._inline: list[_InlineFurniture] = []
 
     def text(self, piece: str) -> None:
-        if not self._skipped_tag:
+        if not self._muted:
             self._pieces.append(html.unescape(piece))
             if self._in_link:
                 self._linked.append(self._pieces[-1])
@@ -97,27 +113,49 @@ class _Reader:
             self.end_text()
         elif tag == "br":
             self.text(" ")
-        elif not (self._skipped_tag or tag in _VOID_TAGS) and (tag in FURNITURE_TAGS or _role(tag, attributes)[1]):
-            self._skipped_tag = tag
-        elif tag == "a":
-            self._in_link, self._links = "href" in attributes.lower(), self._links + 1
+        elif tag not in _VOID_TAGS and not attributes.endswith(_SELF_CLOSING):
+            self._start_inline(tag, attributes)
 
     def end(self, tag: str) -> None:
-        if tag == self._skipped_tag:
-            self._skipped_tag = None
-        elif tag == "a":
-            self._in_link = False
-        elif tag in BLOCKS:
+        if tag in BLOCKS:
             self.end_text()
             self._in_link = False
             while self._open_tags[tag] and self._close() != tag:
                 pass
+            return
+        if tag == "a":
+            self._in_link = False
+        if self._inline and tag == self._inline[-1].tag:
+            self._inline[-1].depth -= 1
+            if not self._inline[-1].depth:
+                self._end_inline_furniture()
 
     def end_text(self) -> None:
         if self._pieces and (text := " ".join("".join(self._pieces).split())):
             linked = len(" ".join("".join(self._linked).split()))
             self._add(f" {text}", text=text, prose=len(text) - linked, link_characters=linked, links=self._links)
-        self._pieces, self._linked, self._links, self._skipped_tag = [], [], 0, None
+        self._pieces, self._linked, self._links = [], [], 0
+        if self._muted:
+            self._muted, self._inline[-1].first = False, len(self.nodes)
+
+    def _start_inline(self, tag: str, attributes: str) -> None:
+        if not self._muted and (tag in FURNITURE_TAGS or _role(tag, attributes)[1]):
+            self._inline.append(_InlineFurniture(tag, self._open))
+            self._muted = True
+            return
+        if self._inline and tag == self._inline[-1].tag:
+            self._inline[-1].depth += 1
+        if tag == "a":
+            self._in_link, self._links = "href" in attributes.lower(), self._links + 1
+
+    def _end_inline_furniture(self) -> None:
+        """Drop the blocks within, unless they are the content. Only an end tag shows that they were within."""
+        ended, self._muted = self._inline.pop(), False
+        if ended.first and _CONTENT_TAGS.isdisjoint(node.tag for node in self.nodes[ended.first :]):
+            self.end_text()
+            while self._open is not ended.block:
+                self._close()
+            del self.nodes[ended.first :]
 
     def _start_block(self, tag: str, role: str, furniture: bool) -> None:
         self.end_text()
@@ -129,8 +167,8 @@ class _Reader:
             furniture = tag == "article" or furniture and "header" not in (tag, *role.split())
         if not role and tag in ("div", "td"):
             # Only their order tells nameless boxes apart.
-            self._siblings[self._open.place] += 1
-            role = self._siblings[self._open.place]
+            self._siblings[self._open] += 1
+            role = self._siblings[self._open]
         self._open = self._add(f"{tag} {role}", tag=tag, furniture=furniture)
         self._open_tags[tag] += 1
 
@@ -142,6 +180,8 @@ class _Reader:
     def _close(self) -> str:
         closed, self._open = self._open, self._open.parent
         self._open_tags[closed.tag] -= 1
+        while self._inline and self._inline[-1].block is closed:
+            self._inline.pop()
         return closed.tag
 
 

@@ -88,6 +88,23 @@ def test_a_page_without_a_template_is_judged_alone(source, text):
     assert main_text(source, []) == text
 
 
+@pytest.mark.parametrize(
+    ("source", "text"),
+    [
+        ('<p>One <span class="ad"><span>Buy</span> it now</span>line.', "One line."),
+        ('<p>One.</p><a class="promo" href=1>Buy<div><p>it</div>now</a><p>Two.', "One.\nTwo."),
+        ('<p>One.</p><x-box id="consent"><div>Ok? <button>Yes</button></div><p>Why</x-box>Two.', "One.\nTwo."),
+        ('<p>One <i class="icon-share"/>line.', "One line."),
+        ('<p>One.<span class="share">never closed<p>Two.</span> Three.', "One.\nTwo. Three."),
+        ('<span class="share">never closed<p>One.<p>Two.', "One.\nTwo."),
+        ('<x-page class="has-sidebar"><h1>Title</h1><p>One.</p></x-page>', "Title\nOne."),
+    ],
+    ids=["nested", "blocks", "custom", "self-closing", "ended by its block", "never ended", "wrapper"],
+)
+def test_inline_furniture_goes_with_all_that_is_in_it(source, text):
+    assert main_text(source, []) == text
+
+
 def test_odd_rows_and_hosts_of_copies_keep_their_text(spark):
     copy, long_text = "<nav>Menu</nav><h1>Title</h1><p>Same words.</p>", "word " * 100_000
     rows = [(1, None, copy), (None, "no host", "<p>x"), (2, "http://a/", None), (3, "http://a/", "")]
