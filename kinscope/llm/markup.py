@@ -6,7 +6,7 @@ leads to it, for a block of text that path and the text. Pages made from one tem
 
 import html
 import re
-from collections import Counter
+from collections import defaultdict
 from dataclasses import dataclass
 
 import xxhash
@@ -47,10 +47,12 @@ _MARKUP = re.compile(
     re.IGNORECASE | re.DOTALL | re.VERBOSE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=]++)(?:\s*+=\s*+("[^"]*"|'[^']*'|\S*))?""")
+_TELLING_ATTRIBUTE = re.compile("class|id|role|hidden|style")
+_NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _CONTENT_TAGS = frozenset(["main", "article", "h1"])
 
 
-@dataclass(eq=False)
+@dataclass(eq=False, slots=True)
 class Node:
     """A block element, or with an empty ``tag`` a block of text. ``place`` is its number in page order.
 
@@ -70,15 +72,22 @@ class Node:
 
 def _role(tag: str, attributes: str) -> tuple[str, bool]:
     """The words of a tag's class, id and role, and whether they or a hiding attribute mark it as furniture."""
-    if not attributes or tag in ("html", "body", "main"):
+    if not attributes or tag in ("html", "body", "main") or not _TELLING_ATTRIBUTE.search(attributes.lower()):
         return "", False
     values = {name.lower(): value for name, value in _ATTRIBUTE.findall(attributes)}
     names = " ".join(values.get(name, "") for name in ("class", "id", "role"))
-    words = [word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", names)]
+    words = [word.lower() for word in _NAME_WORD.findall(names)]
     hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
     return " ".join(words), hidden or not FURNITURE_WORDS.isdisjoint(words)
 
 
+def _one_line(pieces: list[str]) -> str:
+    """The pieces joined and trimmed, with one space for each run of white space."""
+    text = "".join(pieces).strip()
+    # The plain space is the only printable white space, so most texts need not be cut into words.
+    return text if text.isprintable() and "  " not in text else " ".join(text.split())
+
+
 @dataclass
 class _InlineFurniture:
     """An open inline element that is furniture, and the ``block`` that it stands in.
@@ -95,7 +104,7 @@ class _InlineFurniture:
 class _Reader:
     def __init__(self) -> None:
         self.nodes = [Node(0, 0, None, "html")]
-        self._open, self._open_tags, self._siblings = self.nodes[0], Counter(), Counter()
+        self._open, self._open_tags, self._siblings = self.nodes[0], defaultdict(int), defaultdict(int)
         self._pieces, self._linked, self._links = [], [], 0
         self._in_link, self._muted = False, False
         self._inline: list[_InlineFurniture] = []
@@ -131,10 +140,12 @@ class _Reader:
                 self._end_inline_furniture()
 
     def end_text(self) -> None:
-        if self._pieces and (text := " ".join("".join(self._pieces).split())):
-            linked = len(" ".join("".join(self._linked).split()))
-            self._add(f" {text}", text=text, prose=len(text) - linked, link_characters=linked, links=self._links)
-        self._pieces, self._linked, self._links = [], [], 0
+        if self._pieces:
+            if text := _one_line(self._pieces):
+                node, linked = self._add(f" {text}"), len(_one_line(self._linked)) if self._linked else 0
+                node.text, node.prose, node.link_characters, node.links = text, len(text) - linked, linked, self._links
+            self._pieces, self._linked = [], []
+        self._links = 0
         if self._muted:
             self._muted, self._inline[-1].first = False, len(self.nodes)
 
@@ -169,13 +180,14 @@ class _Reader:
             # Only their order tells nameless boxes apart.
             self._siblings[self._open] += 1
             role = self._siblings[self._open]
-        self._open = self._add(f"{tag} {role}", tag=tag, furniture=furniture)
+        self._open = self._add(f"{tag} {role}")
+        self._open.tag, self._open.furniture = tag, furniture
         self._open_tags[tag] += 1
 
-    def _add(self, name: str, **fields: object) -> Node:
-        token = xxhash.xxh3_64_intdigest(name.encode(), self._open.token) >> 1
-        self.nodes.append(Node(token, len(self.nodes), self._open, **fields))
-        return self.nodes[-1]
+    def _add(self, name: str) -> Node:
+        node = Node(xxhash.xxh3_64_intdigest(name.encode(), self._open.token) >> 1, len(self.nodes), self._open)
+        self.nodes.append(node)
+        return node
 
     def _close(self) -> str:
         closed, self._open = self._open, self._open.parent
