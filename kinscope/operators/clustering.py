@@ -47,7 +47,7 @@ def leader_clusters(graph: SimilarityGraph) -> DataFrame:
         return {"id": nodes["id"].filter(leader == np.arange(len(leader)))}
 
     def across_tasks(nodes: DataFrame) -> DataFrame:
-        leaders, undecided = nodes.limit(0), store(nodes)
+        leader_ids, undecided = nodes.select("id").limit(0), store(nodes)
         while undecided.rows:
             numbered = number_rows(undecided.frame, ["id"], "range")
             ranged = materialize(numbered.withColumn("range", F.expr(f"range DIV {graphs.MAX_TASK_NODES}")))
@@ -58,7 +58,8 @@ def leader_clusters(graph: SimilarityGraph) -> DataFrame:
             following = graph.smallest_linked("id", undecided.frame, chosen)
             decided = chosen.select("id").union(following.select("id"))
             undecided = store(lookup(undecided.frame, decided, "id", "anti"), scratch_table)
-            leaders = scratch_table(leaders.unionByName(chosen))
+            leader_ids = scratch_table(leader_ids.union(chosen.select("id")))
+        leaders = materialize(lookup(nodes, leader_ids, "id", "semi"))
         followers = graph.smallest_linked("id", nodes, leaders).toDF("id", "leader_id", "score")
         return followers.union(leaders.select("id", "id", self_cosine("weights")))
 
