@@ -20,7 +20,7 @@ _ROWS_AT_ONCE = 128
 _BLOCK_SIDE = 1024
 
 # Bounds computed in single precision may be this much too low.
-_SCREEN_MARGIN = 1e-3
+SCREEN_MARGIN = 1e-3
 
 ScoreFunction = Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
 
@@ -95,7 +95,7 @@ def group_runs(groups: np.ndarray, order: np.ndarray) -> Iterator[np.ndarray]:
         yield start + np.argsort(order[start:end], kind="stable")
 
 
-def _pieces(rows: np.ndarray) -> list[np.ndarray]:
+def pieces(rows: np.ndarray) -> list[np.ndarray]:
     return [rows[start : start + _BLOCK_SIDE] for start in range(0, len(rows), _BLOCK_SIDE)]
 
 
@@ -125,7 +125,7 @@ class Tiles:
         """Blocks that together hold every match of these tiles once."""
         for run in group_runs(self._tile, self.id_rank):
             side = self._side[run]
-            for left, right in product(_pieces(run[side != RIGHT]), _pieces(run[side != LEFT])):
+            for left, right in product(pieces(run[side != RIGHT]), pieces(run[side != LEFT])):
                 left, right = self._screened(left, right)
                 if len(left) and (candidates := self._candidates(left, right)).any():
                     yield self._scored(left, right, candidates)
@@ -154,7 +154,7 @@ class Tiles:
 
     def _screened(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Leave out the rows that a cheap upper bound on cosines shows to have no match in the block."""
-        floor = (self._threshold[left, None].clip(-2, 2) - _SCREEN_MARGIN).astype(np.float32)
+        floor = (self._threshold[left, None].clip(-2, 2) - SCREEN_MARGIN).astype(np.float32)
         if not (self._scoring.is_cosine and (floor > 0).any()):
             return left, right
         outlines = self._vectors.outlines

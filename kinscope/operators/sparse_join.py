@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from kinscope.kernels.reducers import AllMatches, Reducer
 from kinscope.operators.filing import prefix_buckets
 from kinscope.operators.measures import COSINE, ColumnMeasure, Measure
+from kinscope.operators.screening import is_worth_screening, screened, store_filed
 from kinscope.operators.tiles import join_buckets
 from kinscope.storage.scratch import materialize
 
@@ -27,7 +28,12 @@ def sparse_join(
     """
     buckets = prefix_buckets(left, right, threshold, measure, within)
     # The join reads its inputs twice, and filing is the dearest part of a read.
-    left, right = (None if side is None else materialize(side.withColumn("buckets", buckets)) for side in (left, right))
+    filed = store_filed(left.withColumn("buckets", buckets))
+    left = filed.frame
+    if right is not None:
+        right = materialize(right.withColumn("buckets", buckets))
+    elif measure is COSINE and not isinstance(threshold, str) and is_worth_screening(filed, threshold):
+        left = screened(left, threshold, within)
     return join_buckets(left, right, reducer, threshold=threshold, measure=measure, within=within)
 
 

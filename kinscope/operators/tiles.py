@@ -21,7 +21,7 @@ from kinscope.kernels.reducers import Reducer
 from kinscope.kernels.scoring import BOTH, LEFT, NO_MATCH, RIGHT, Scoring, Tiles
 from kinscope.operators.lookup import lookup
 from kinscope.operators.measures import COSINE, Measure
-from kinscope.operators.partitioning import map_groups, task_count
+from kinscope.operators.partitioning import GroupFunction, map_groups, task_count
 from kinscope.storage.scratch import Stored, observed, store
 
 # Bounds on the rows along one side of a tile. Long vectors count as several rows.
@@ -82,19 +82,23 @@ def join_all(vectors: Stored, reducer: Reducer, threshold: float = NO_MATCH) ->
     return score_tiles(Tiling(_deal_into_tiles(postings, tile_side), tasks), reducer, threshold)
 
 
-def score_tiles(tiling: Tiling, reducer: Reducer, threshold: float | str, measure: Measure = COSINE) -> DataFrame:
-    """Shuffle the tiles to tasks, score them, and return what ``reducer`` keeps.
+def map_tiles(tiling: Tiling, function: GroupFunction, schema: StructType | str) -> DataFrame:
+    """Shuffle the tiles to tasks, and call ``function(rows, tile_numbers)`` on runs of whole ones.
 
     A bucket's tiles go to consecutive tasks; hashing would give some several times their share.
     """
     bucket_key = ["bucket", *tiling.within]
     task = f"int(pmod(hash({', '.join(bucket_key)}) + tile, {tiling.tasks}))"
     tiled = tiling.rows.repartitionById(tiling.tasks, F.expr(task))
+    return map_groups(tiled, [*bucket_key, "tile"], function, schema)
+
 
+def score_tiles(tiling: Tiling, reducer: Reducer, threshold: float | str, measure: Measure = COSINE) -> DataFrame:
+    """Shuffle the tiles to tasks, score them, and return what ``reducer`` keeps."""
     carried = reducer.carried
     if carried:
         carried = {column: ("a", column) for column in tiling.within} | carried
-    input_types = {field.name: field.dataType for field in tiled.schema}
+    input_types = {field.name: field.dataType for field in tiling.rows.schema}
     values = StructType.fromDDL(reducer.values)
     fields = [StructField(name, input_types[column]) for name, (_, column) in carried.items()]
     scoring, symmetric = Scoring(measure.score, measure.overlap, measure is COSINE), tiling.symmetric
@@ -104,10 +108,10 @@ def score_tiles(tiling: Tiling, reducer: Reducer, threshold: float | str, measur
             columns = {name: rows[column].take(result[end]) for name, (end, column) in carried.items()}
             yield pa.table(columns | {name: result[name] for name in values.names})
 
-    return map_groups(tiled, [*bucket_key, "tile"], reduce_tiles, StructType(fields + values.fields))
+    return map_tiles(tiling, reduce_tiles, StructType(fields + values.fields))
 
 
-def _postings(rows: DataFrame, side: int, share_one_bucket: bool) -> DataFrame:
+def _postings(rows: DataFrame, side: int, most_earlier: int | None) -> DataFrame:
     """One row per vector and bucket, with its ``side`` there and its lower buckets as ``earlier_buckets``."""
     payload = [column for column in rows.columns if column != "buckets"]
     own_unfiled, other_unfiled = {
@@ -117,7 +121,7 @@ def _postings(rows: DataFrame, side: int, share_one_bucket: bool) -> DataFrame:
     }[side]
     buckets = f"coalesce(buckets || array({other_unfiled}), array({_BOTH_UNFILED}, {own_unfiled}))"
     own_side = f"if(bucket = {_LEFT_UNFILED}, nvl2(buckets, {RIGHT}, {LEFT}), {BOTH})" if side == BOTH else side
-    earlier = "0" if share_one_bucket else "position"
+    earlier = "position" if most_earlier is None else f"least(position, {most_earlier})"
     # The outer explode keeps Spark from inferring a filter that would compute the buckets again.
     return (
         rows.selectExpr(*payload, "sort_array(array_distinct(buckets)) AS buckets")
@@ -132,14 +136,22 @@ def _postings(rows: DataFrame, side: int, share_one_bucket: bool) -> DataFrame:
 
 
 def cut_tiles(
-    left: DataFrame, right: DataFrame | None = None, within: Sequence[str] = (), share_one_bucket: bool = False
+    left: DataFrame,
+    right: DataFrame | None = None,
+    within: Sequence[str] = (),
+    share_one_bucket: bool = False,
+    most_earlier: int | None = None,
 ) -> Tiling:
-    """Count the postings of every bucket, and cut them into tiles and tasks accordingly."""
-    postings = _postings(left, BOTH if right is None else LEFT, share_one_bucket)
+    """Count the postings of every bucket, and cut them into tiles and tasks accordingly.
+
+    With ``most_earlier``, a posting lists only so many of its earlier buckets, so a pair may count in several.
+    """
+    most_earlier = 0 if share_one_bucket else most_earlier
+    postings = _postings(left, BOTH if right is None else LEFT, most_earlier)
     if right is not None:
-        postings = postings.unionByName(_postings(right, RIGHT, share_one_bucket), allowMissingColumns=True)
+        postings = postings.unionByName(_postings(right, RIGHT, most_earlier), allowMissingColumns=True)
     bucket_key = ["bucket", *within]
-    load = f"sum(greatest(1, size(weights) / {ENTRIES_PER_ROW}))"
+    load = f"sum(greatest(1, size(weights) / {ENTRIES_PER_ROW}))" if "weights" in left.columns else "sum(1D)"
     loads, totals = observed(
         postings.groupBy(*bucket_key).agg(
             F.expr(f"{load} FILTER (WHERE side != {RIGHT}) AS left_load"),
