@@ -1,12 +1,17 @@
 """How the cosines of all pairs of dense vectors are distributed, exactly or from a sample."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kinscope.kernels.histograms import cosine_counts
 from kinscope.kernels.reducers import AllMatches, ScoreHistogram
+from kinscope.operators.lookup import with_totals
+from kinscope.operators.sweeps import Blocks, Meeting, sweep
 from kinscope.operators.tiles import join_buckets
 from kinscope.storage.scratch import store
 
@@ -19,20 +24,29 @@ _QUANTILE_ACCURACY = 100_000
 def score_histogram(vectors: DataFrame, bins: int) -> DataFrame:
     """``n_pairs`` for each ``bin`` of cosines from 0 to 1, over all pairs of different ids.
 
-    Distinct vectors are scored tile by tile, and only bin counts leave a task. Ids may repeat:
-    the pairs within each id are counted the same way and subtracted.
+    Distinct vectors are scored in a sweep, and only bin counts leave a task. Ids may repeat:
+    the pairs within each id are counted in tiles and subtracted.
     """
 
-    def histogram(distinct: DataFrame, sign: int, within: Sequence[str]) -> DataFrame:
-        rows = distinct.selectExpr(*within, "to_json(weights) AS id", "weights", "copies", "array(0L) AS buckets")
+    def count_slice(meetings: Iterator[Meeting]) -> Iterator[pa.Table]:
+        counts = np.zeros(bins, dtype=np.int64)
+        for held_number, held, number, passing in meetings:
+            counts += cosine_counts(held, None if number == held_number else passing, bins)
+        yield pa.table({"bin": np.arange(bins), "n_pairs": counts})
+
+    def with_copies(counts: DataFrame, distinct: DataFrame, sign: int) -> DataFrame:
         among_copies = distinct.selectExpr(f"{bins - 1}L", "copies * (copies - 1) DIV 2")
-        counts = join_buckets(rows, None, ScoreHistogram(bins), within=within).union(among_copies)
-        return counts.selectExpr("int(bin) AS bin", f"{sign} * n_pairs AS n_pairs")
+        return counts.union(among_copies).selectExpr("int(bin) AS bin", f"{sign} * n_pairs AS n_pairs")
 
     per_id = store(vectors.groupBy(F.expr("id AS owner"), "weights").agg(F.expr("count(*) AS copies"))).frame
-    overall = store(per_id.groupBy("weights").agg(F.expr("sum(copies) AS copies"))).frame
+    overall = store(per_id.groupBy("weights").agg(F.expr("sum(copies) AS copies")))
+    among_all = sweep(Blocks(overall), None, count_slice, "bin bigint, n_pairs bigint")
+    repeated = with_totals(per_id, "owner", "n_vectors > 1", n_vectors="count(*)").selectExpr(
+        "owner", "to_json(weights) AS id", "weights", "copies", "array(0L) AS buckets"
+    )
+    within_ids = join_buckets(repeated, None, ScoreHistogram(bins), within=["owner"])
     empty_bins = vectors.sparkSession.range(bins, numPartitions=1).selectExpr("int(id)", "0L")
-    counts = histogram(overall, 1, []).union(histogram(per_id, -1, ["owner"])).union(empty_bins)
+    counts = with_copies(among_all, overall.frame, 1).union(with_copies(within_ids, per_id, -1)).union(empty_bins)
     return counts.groupBy("bin").agg(F.expr("sum(n_pairs) AS n_pairs"))
 
 
