@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
-from kinscope.functions.values import quoted
+from kinscope.functions.values import quoted, row_bytes
 from kinscope.storage.scratch import Stored, scratch_table, store
 
 BROADCAST_MAX_ROWS = 1_000_000
@@ -27,6 +27,19 @@ def part_of(whole: Stored, part: DataFrame) -> DataFrame | Stored:
     return replace(whole, frame=part) if fits_broadcast(whole) else part
 
 
+def largest_part(table: Stored, column: str) -> Stored:
+    """The rows with the largest values of a whole-numbered column that fit a broadcast, cut at a power of two."""
+    level = f"floor(log2(greatest({column}, 1)))"
+    sizes = table.frame.groupBy(F.expr(level)).agg(F.count("*"), F.expr(f"sum({row_bytes(table.frame.schema)})"))
+    part = Stored(table.frame.limit(0), 0, 0, {})
+    for lowest, rows, size in sorted(sizes.collect(), reverse=True):
+        wider = Stored(table.frame.where(f"{level} >= {lowest}"), part.rows + rows, part.bytes + size, {})
+        if not fits_broadcast(wider):
+            break
+        part = wider
+    return part
+
+
 def lookup(
     rows: DataFrame, table: DataFrame | Stored, on: str | Sequence[str], how: str = "inner"
 ) -> DataFrame:

@@ -50,8 +50,12 @@ def spread(rows: DataFrame, *unique_key: str) -> DataFrame:
 
 
 def partition_stored(rows: Stored, *keys: str) -> DataFrame:
-    """Shuffle rows that are about to be exploded, so that gathering them again by key needs no shuffle."""
-    tasks = task_count(rows.frame.sparkSession, rows.bytes / _STORED_BYTES_PER_TASK)
+    """Shuffle rows that are about to be exploded, so that gathering them again by key needs no shuffle.
+
+    A task's share is bounded whatever the session's number of partitions, so that it sorts in memory.
+    """
+    wanted = rows.bytes / _STORED_BYTES_PER_TASK
+    tasks = max(task_count(rows.frame.sparkSession, wanted), math.ceil(wanted) if math.isfinite(wanted) else 0)
     return rows.frame.repartition(tasks, *keys)
 
 

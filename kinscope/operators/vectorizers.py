@@ -6,13 +6,14 @@ with at most one row per document and dimension.
 """
 
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kinscope.functions.text import tokens, total_length
 from kinscope.functions.values import has_text_form, quoted, value_length
-from kinscope.operators.lookup import lookup
+from kinscope.operators.lookup import fits_broadcast, largest_part, lookup
 from kinscope.operators.packing import entries_of
 from kinscope.operators.partitioning import partition_stored
 from kinscope.operators.registry import Registry
@@ -83,13 +84,25 @@ def term_statistics(collection: Collection) -> DataFrame:
     """Per document and ``token``: its count ``tf``, ``df`` and ``weight`` = tf * ln(N / df).
 
     N counts the documents that have any token, and ``df`` those that have this one. Rows come
-    partitioned by document as long as the vocabulary is small enough to broadcast.
+    partitioned by document. The frequencies of the commonest tokens are broadcast, so however large
+    the vocabulary, only the entries of rare tokens are shuffled one by one.
     """
-    counts = store(term_counts(collection))
+    keys, counts = collection.keys, store(term_counts(collection))
     frequencies = counts.frame.selectExpr("explode(dims) AS dim").groupBy("dim").agg(F.expr("count(*) AS df"))
-    entries = entries_of(partition_stored(counts, *collection.keys))
-    return lookup(entries, frequencies, "dim").selectExpr(
-        *collection.keys, "dim AS token", "bigint(weight) AS tf", "df", f"weight * ln({counts.rows}D / df) AS weight"
+    common = shared = store(frequencies.where("df > 1"))
+    rows = counts.frame.selectExpr("*", "1L AS rare_df")
+    if not fits_broadcast(shared):
+        common = largest_part(shared, "df")
+        rare = lookup(entries_of(counts.frame), common, "dim", "anti")
+        rare = lookup(rare, shared, "dim", "left").selectExpr(*keys, "array(dim)", "array(weight)", "coalesce(df, 1)")
+        # Whole vectors still hold their rare tokens, which get no frequency there and so drop out.
+        rows = counts.frame.selectExpr("*", "bigint(NULL) AS rare_df").union(rare)
+    entries = entries_of(partition_stored(replace(counts, frame=rows), *keys))
+    return (
+        lookup(entries, common, "dim", "left")
+        .withColumn("df", F.coalesce("df", "rare_df"))
+        .where("df IS NOT NULL")
+        .selectExpr(*keys, "dim AS token", "bigint(weight) AS tf", "df", f"weight * ln({counts.rows}D / df) AS weight")
     )
 
 
