@@ -7,8 +7,12 @@ when field types are unknown, so payloads go through Python's parser in Arrow ba
 
 import json
 import re
+from collections.abc import Iterator
+from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +25,9 @@ _PAGE = f"struct<problem: string, num_found: bigint, docs: array<struct<id: stri
 DOCUMENT_ARROW = pa.struct({"id": pa.string(), "doc_fields": pa.map_(pa.string(), pa.list_(pa.string()))})
 _PAGE_ARROW = pa.struct({"problem": pa.string(), "num_found": pa.int64(), "docs": pa.list_(DOCUMENT_ARROW)})
 
+# Parsed pages take several times the room of their text, so only about this much is parsed at a time.
+PAYLOAD_BYTES_AT_ONCE = 1024 * 1024
+
 # JSON escapes can spell half a character, which UTF-8 cannot hold.
 _LONE_SURROGATE = re.compile(r"[\ud800-\udfff]")
 
@@ -74,6 +81,15 @@ def parse_page(payload: str | None, status: int | None = 200, with_fields: bool
     return {"problem": "no_document_list"}
 
 
+def parse_pages(statuses: pa.Array, payloads: pa.Array, with_fields: bool = True) -> Iterator[pa.Array]:
+    """``parse_page`` for a batch of responses, handed over in consecutive pieces of bounded size."""
+    sizes = pc.binary_length(payloads).fill_null(0).to_numpy()
+    starts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // PAYLOAD_BYTES_AT_ONCE, prepend=-1))
+    for start, end in pairwise([*starts.tolist(), len(payloads)]):
+        rows = zip(payloads[start:end].to_pylist(), statuses[start:end].to_pylist())
+        yield pa.array((parse_page(*row, with_fields) for row in rows), _PAGE_ARROW, size=end - start)
+
+
 def parse_responses(responses: DataFrame, with_fields: bool = True) -> DataFrame:
     """Add ``problem`` (null for a good response), ``num_found`` and ``docs``.
 
@@ -81,9 +97,9 @@ def parse_responses(responses: DataFrame, with_fields: bool = True) -> DataFrame
     it is a string or an integer. Without ``with_fields`` the structs are left empty.
     """
 
-    def parse(statuses: pa.Array, payloads: pa.Array) -> pa.Array:
-        rows = zip(payloads.to_pylist(), statuses.to_pylist())
-        return pa.array((parse_page(*row, with_fields) for row in rows), _PAGE_ARROW, size=len(payloads))
+    def parse(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for statuses, payloads in batches:
+            yield from parse_pages(statuses, payloads, with_fields)
 
     page = F.arrow_udf(parse, _PAGE)("http_status", "payload")
     return spread(responses, "response_id").withColumn("page", page).select(*responses.columns, "page.*")
