@@ -4,6 +4,7 @@ import json
 
 import pyarrow as pa
 
+from kinscope.plans.ingest import ResponseStore
 from kinscope.sources import responses
 
 # Made-up pages of a third of a piece each.
@@ -15,3 +16,12 @@ def test_a_large_batch_is_parsed_in_bounded_pieces():
     pieces = list(responses.parse_pages(pa.array([200] * len(PAYLOADS)), pa.array(PAYLOADS)))
     assert max(piece.nbytes for piece in pieces) < 1.5 * responses.PAYLOAD_BYTES_AT_ONCE
     assert pa.concat_arrays(pieces).field("num_found").to_pylist() == [*range(10), None]
+
+
+def test_documents_keep_their_response_when_a_batch_is_ingested_in_pieces(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(responses, "spread", lambda rows, *keys: rows.coalesce(1))
+    log = spark.createDataFrame(pa.table({"response_id": range(len(PAYLOADS)), "payload": PAYLOADS}))
+    stored = ResponseStore(spark, str(tmp_path))
+    stored.ingest(log.selectExpr("*", "1L AS scan_id", "200 AS http_status"))
+    assert sorted(stored.documents.read().select("response_id", "id").collect()) == [(n, str(n)) for n in range(10)]
+    assert stored.quarantine.read().select("response_id", "reason").collect() == [(10, "invalid_json")]
