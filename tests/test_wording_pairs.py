@@ -4,6 +4,7 @@ import pyarrow as pa
 import pytest
 
 from kinscope.operators import lookup
+from kinscope.operators.hashing import approximate_pairs
 from kinscope.operators.packing import pack
 from kinscope.operators.sparse_join import similar_pairs
 from kinscope.operators.vectorizers import tfidf
@@ -27,3 +28,7 @@ def vectors(spark):
 
 def test_rare_tokens_decide_the_exact_pairs(vectors):
     assert sorted(similar_pairs(vectors, 0.9).select("id_a", "id_b").collect()) == TWINS
+
+
+def test_rare_tokens_decide_the_approximate_pairs(vectors):
+    assert sorted(approximate_pairs(vectors, 0.9).select("id_a", "id_b").collect()) == TWINS
