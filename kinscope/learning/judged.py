@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from kinscope.functions.vectors import dot_product, norm
 from kinscope.kernels.matrices import flattened, list_starts
 from kinscope.learning.passes import BlockedRows, warn_unconverged
-from kinscope.operators.lookup import lookup
+from kinscope.operators.lookup import fits_broadcast, lookup
 from kinscope.operators.packing import gather
 from kinscope.operators.pair_scores import named_in, with_both_ends
 from kinscope.operators.partitioning import spread
@@ -48,7 +48,9 @@ def match_probabilities(collection: Collection, pairs: DataFrame) -> DataFrame:
     named = store(named_in(collection.documents.select("id"), pairs))
     views, documents = _evidence(collection), named.frame
     for name, entries in views.items():
-        vectors = gather(lookup(entries, named, "id", "semi")).selectExpr("id", f"struct(dims, weights) AS {name}")
+        # Too many ids to broadcast are picked by the join below, which moves whole vectors and not single entries.
+        wanted = lookup(entries, named, "id", "semi") if fits_broadcast(named) else entries
+        vectors = gather(wanted).selectExpr("id", f"struct(dims, weights) AS {name}")
         documents = documents.join(vectors, "id", "left")
     featured = with_both_ends(spread(pairs, "judgment_id"), documents, "inner")
     for name in views:
