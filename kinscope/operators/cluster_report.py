@@ -1,25 +1,31 @@
 """Describing the clusters of a similarity graph without listing the pairs in them.
 
-A member's cosines with its whole cluster add up to its product with the sum of the cluster's unit
-vectors, so all means take linear time. Only the lowest cosine needs pairs, and the triangle
-inequality confines those to the cluster's rim.
+A small cluster is scored whole in one task. In a large one, a member's cosines with the cluster add
+up to its product with the sum of the cluster's unit vectors, so all means take linear time. Only the
+lowest cosine needs pairs there, and the triangle inequality confines those to the cluster's rim.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kinscope.functions.scores import best_first
 from kinscope.functions.vectors import norm
-from kinscope.kernels.scoring import Tiles
+from kinscope.kernels.matrices import ranks
+from kinscope.kernels.scoring import Block, Tiles
 from kinscope.operators.graph import SimilarityGraph
 from kinscope.operators.lookup import lookup, with_totals
 from kinscope.operators.packing import entries_of
+from kinscope.operators.partitioning import partition_stored
 from kinscope.operators.ranking import first_per_group
 from kinscope.operators.tiles import join_buckets
-from kinscope.storage.scratch import materialize
+from kinscope.storage.scratch import materialize, store
+
+# The most distinct vectors of a cluster that is scored pair by pair.
+MAX_SMALL_NODES = 512
 
 # An angle taken from a cosine near 1 may be off by this much.
 _ANGLE_ERROR = 1e-5
@@ -36,29 +42,58 @@ def describe_clusters(graph: SimilarityGraph, top_count: int = 3) -> DataFrame:
     Ties go to the smaller id or dimension.
     """
     nodes = graph.components(graph.nodes).selectExpr("component_id AS cluster_id", "id", "copies", "dims", "weights")
-    members = with_totals(materialize(nodes), "cluster_id", "n_docs > 1", n_docs="sum(copies)")
-    members = materialize(members.withColumn("norm", norm("weights")))
-    sums = materialize(
-        entries_of(members)
-        .groupBy("cluster_id", "dim")
-        .agg(F.expr("sum(copies * weight / norm) AS factor"), F.expr("sum(copies * weight) AS total"))
-    )
-    products = materialize(_products(members, sums.drop("total")))
-    summary = materialize(
+    sizes = {"n_docs": "sum(copies)", "is_small": f"count(*) <= {MAX_SMALL_NODES}"}
+    sized = with_totals(materialize(nodes), "cluster_id", "n_docs > 1", **sizes)
+    members = store(sized, large="count_if(NOT is_small)")
+    scores = _small_cluster_scores(graph, members.frame.where("is_small"))
+    totals = _totals(partition_stored(replace(members, frame=members.frame.where("is_small")), "cluster_id"))
+    top_dims = _top_dimensions(totals, top_count)
+    if members.metrics["large"]:
+        large = materialize(members.frame.where("NOT is_small").withColumn("norm", norm("weights")))
+        sums = materialize(_totals(large, "sum(copies * weight / norm) AS factor"))
+        scores = scores.unionByName(_large_cluster_scores(large, sums.drop("total")).select(*scores.columns))
+        top_dims = top_dims.union(_top_dimensions(sums, top_count))
+    return scores.join(top_dims, "cluster_id")
+
+
+def _totals(members: DataFrame, *others: str) -> DataFrame:
+    """Per cluster and ``dim``: the ``total`` weight, and some other SQL aggregates."""
+    aggregates = map(F.expr, ["sum(copies * weight) AS total", *others])
+    return entries_of(members).groupBy("cluster_id", "dim").agg(*aggregates)
+
+
+def _summary(products: DataFrame, *others: str) -> DataFrame:
+    """Per cluster: some SQL aggregates, ``mean_score`` and ``typical_id``, from each member's sum of cosines."""
+    return (
         products.withColumn("score", F.expr("(product - 1) / (n_docs - 1)"))
         .groupBy("cluster_id", "n_docs")
         .agg(
+            *map(F.expr, others),
             F.expr("sum(copies * score) / n_docs AS mean_score"),
             F.min_by("id", F.struct(*best_first("id"))).alias("typical_id"),
-            F.expr("sqrt(greatest(sum(copies * product), 0)) AS centre_norm"),
-            F.expr("min(struct(product, id)) AS outlier"),
         )
     )
-    return (
-        summary.join(_lowest_scores(members, products, summary), "cluster_id")
-        .join(_top_dimensions(sums, top_count), "cluster_id")
-        .select("cluster_id", "n_docs", "min_score", "mean_score", "typical_id", "top_dims")
-    )
+
+
+def _small_cluster_scores(graph: SimilarityGraph, members: DataFrame) -> DataFrame:
+    def in_task(nodes: pa.Table, block: Block) -> dict:
+        cluster = ranks(nodes["cluster_id"])
+        together = cluster[:, None] == cluster
+        return {name: nodes[name] for name in ("cluster_id", "id", "n_docs", "copies")} | {
+            "product": np.where(together, block.scores, 0) @ nodes["copies"].to_numpy(),
+            "lowest": np.where(together, block.scores, np.inf).min(axis=1),
+        }
+
+    ids = f"cluster_id {graph.id_type}, id {graph.id_type}"
+    schema = f"{ids}, n_docs bigint, copies bigint, product double, lowest double"
+    return _summary(graph.map_subgraphs(members, "cluster_id", in_task, schema), "min(lowest) AS min_score")
+
+
+def _large_cluster_scores(members: DataFrame, centres: DataFrame) -> DataFrame:
+    products = materialize(_products(members, centres))
+    centre_norm = "sqrt(greatest(sum(copies * product), 0)) AS centre_norm"
+    summary = materialize(_summary(products, centre_norm, "min(struct(product, id)) AS outlier"))
+    return summary.join(_lowest_scores(members, products, summary), "cluster_id")
 
 
 def _products(members: DataFrame, factors: DataFrame) -> DataFrame:
