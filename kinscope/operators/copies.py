@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kinscope.functions.vectors import self_cosine
-from kinscope.operators.lookup import lookup, part_of
+from kinscope.operators.lookup import fits_broadcast, lookup, part_of
 from kinscope.storage.scratch import store
 
 
@@ -33,11 +33,24 @@ class Copies:
 
     @cached_property
     def members(self) -> DataFrame:
-        """Every original row with its ``group_id`` and the group's number of ``copies``."""
+        """Every original row with its ``group_id`` and the group's number of ``copies``.
+
+        If the repeated vectors are too many to broadcast, their hashes spare all other rows the shuffle.
+        """
         content = f"struct({', '.join(self._content)}) AS _content"
         shared = self.distinct.where("copies > 1").selectExpr(content, "id AS group_id", "copies")
+        shared = part_of(self.stored, shared) if fits_broadcast(self.stored) else store(shared)
         rows = self._vectors.selectExpr("*", content)
-        return lookup(rows, part_of(self.stored, shared), "_content", "left").selectExpr(
+        if fits_broadcast(shared):
+            grouped = lookup(rows, shared, "_content", "left")
+        else:
+            hashed = "xxhash64(_content) AS _hash"
+            hashes, rows = store(shared.frame.selectExpr(hashed)), rows.selectExpr("*", hashed)
+            single = rows.limit(0)
+            if fits_broadcast(hashes):
+                single, rows = (lookup(rows, hashes, "_hash", how) for how in ("anti", "semi"))
+            grouped = lookup(rows, shared, "_content", "left").unionByName(single, allowMissingColumns=True)
+        return grouped.selectExpr(
             *self._vectors.columns, "coalesce(group_id, id) AS group_id", "coalesce(copies, 1) AS copies"
         )
 
