@@ -188,6 +188,33 @@ class SpanningForest:
         return (matches._asdict() for matches in _survivors(found, select))
 
 
+@dataclass(frozen=True)
+class ConnectedRows:
+    """Every ``id`` that has a match, with the smallest id that matches connect it to as its ``root``.
+
+    Only matches between rows that are not yet connected are listed, a bounded number at a time.
+    """
+
+    values = "struct<>"
+    carried = {"id": ("a", "id"), "root": ("b", "id")}
+
+    def reduce(self, tiles: Tiles):
+        rank = tiles.id_rank
+        row_of = np.unique(rank, return_index=True)[1]
+        root = np.arange(len(row_of))
+
+        def bridges() -> Iterator[Matches]:
+            for block in tiles.blocks():
+                for strip in block.strips(_MATCHES_AT_ONCE):
+                    yield strip.matches(root[rank[strip.left], None] != root[rank[strip.right]])
+
+        for matches in _gathered(bridges()):
+            _, merged = spanning_forest(root[rank[matches.a]], root[rank[matches.b]], len(root))
+            root[:] = merged[root]
+        linked = np.flatnonzero(np.bincount(root)[root] > 1)
+        yield {"a": row_of[linked], "b": row_of[root[linked]]}
+
+
 @dataclass(frozen=True)
 class SmallestPartner:
     """For each ``id``: the ``smallest`` value of a column among its partners, and that ``score``."""

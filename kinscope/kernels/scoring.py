@@ -59,6 +59,12 @@ class Block(NamedTuple):
     def mirrored(self) -> "Block":
         return Block(self.right, self.left, self.is_match.T, self.scores.T, self.dots.T)
 
+    def strips(self, cells: int) -> Iterator["Block"]:
+        """The block in runs of whole rows, each of about so many cells."""
+        height = max(1, cells // len(self.right))
+        for rows in (slice(start, start + height) for start in range(0, len(self.left), height)):
+            yield Block(self.left[rows], self.right, self.is_match[rows], self.scores[rows], self.dots[rows])
+
     def match_scores(self, others: float = NO_MATCH) -> np.ndarray:
         return np.where(self.is_match, self.scores, others)
 

@@ -29,7 +29,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
         for batch in batches:
             yield from _roots(pa.Table.from_batches([batch])).to_batches()
 
-    pieces = materialize(edges.select("id_a", "id_b").mapInArrow(connect_batches, _roots_schema(edges)))
+    return merged_pieces(edges.select("id_a", "id_b").mapInArrow(connect_batches, _roots_schema(edges)))
+
+
+def merged_pieces(pieces: DataFrame) -> DataFrame:
+    """``connected_components`` of overlapping pieces, given as every ``id`` with its piece's smallest as ``root``."""
+    pieces = materialize(pieces)
     chosen = store(pieces.groupBy("id").agg(F.expr("min(root) AS piece")))
     bridges = lookup(pieces, chosen, "id").where("root != piece").selectExpr("root AS id_a", "piece AS id_b")
     merged = _smallest_connected(store(bridges.distinct())).toDF("piece", "root")

@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kinscope.kernels.matrices import ranks, vector_rows
-from kinscope.kernels.reducers import AllMatches, PartnerCounts, Reducer, SmallestPartner, SpanningForest
+from kinscope.kernels.reducers import AllMatches, ConnectedRows, PartnerCounts, Reducer, SmallestPartner
 from kinscope.kernels.scoring import Block, group_runs, score_block
-from kinscope.operators.components import connected_components
+from kinscope.operators.components import merged_pieces
 from kinscope.operators.copies import Copies
 from kinscope.operators.filing import prefix_buckets
 from kinscope.operators.lookup import lookup, part_of
@@ -55,7 +55,8 @@ class SimilarityGraph:
 
     def components(self, nodes: DataFrame) -> DataFrame:
         """``nodes`` with their ``component_id``, counting only links among them."""
-        linked = connected_components(self.join(SpanningForest(), nodes))
+        # Connecting rows in a step after the join would take a second Python worker for every task.
+        linked = merged_pieces(self.join(ConnectedRows(), nodes))
         return lookup(nodes, linked, "id", "left").withColumn("component_id", F.coalesce("component_id", "id"))
 
     def map_subgraphs(self, nodes: DataFrame, key: str, in_task: InTask, schema: str) -> DataFrame:
