@@ -63,6 +63,8 @@ def join_buckets(
     Rows have ``id``, ``buckets`` (array of bigint), ``weights`` and, if sparse, ``dims``; no two
     rows are equal. A row whose ``buckets`` is null meets every row. ``left`` is compared with
     ``right``, or with itself if that is None. Inputs are read twice, so they should be stored.
+    An input that is stored by ``bucket`` may come as it is, with that column: a vector once for each
+    of its buckets that the other input can meet, or just once if they are null.
 
     ``threshold`` is a number or names a column of ``left``. Only rows that agree in the non-null
     ``within`` columns meet, and results about rows start with those columns. ``share_one_bucket``
@@ -113,7 +115,7 @@ def score_tiles(tiling: Tiling, reducer: Reducer, threshold: float | str, measur
 
 def _postings(rows: DataFrame, side: int, most_earlier: int | None) -> DataFrame:
     """One row per vector and bucket, with its ``side`` there and its lower buckets as ``earlier_buckets``."""
-    payload = [column for column in rows.columns if column != "buckets"]
+    payload = [column for column in rows.columns if column not in ("bucket", "buckets")]
     own_unfiled, other_unfiled = {
         LEFT: (_LEFT_UNFILED, _RIGHT_UNFILED),
         RIGHT: (_RIGHT_UNFILED, _LEFT_UNFILED),
@@ -123,15 +125,19 @@ def _postings(rows: DataFrame, side: int, most_earlier: int | None) -> DataFrame
     own_side = f"if(bucket = {_LEFT_UNFILED}, nvl2(buckets, {RIGHT}, {LEFT}), {BOTH})" if side == BOTH else side
     earlier = "position" if most_earlier is None else f"least(position, {most_earlier})"
     # The outer explode keeps Spark from inferring a filter that would compute the buckets again.
-    return (
-        rows.selectExpr(*payload, "sort_array(array_distinct(buckets)) AS buckets")
+    postings = (
+        rows.withColumnRenamed("bucket", "_stored")
+        .withColumn("buckets", F.expr("sort_array(array_distinct(buckets))"))
         .selectExpr("*", f"posexplode_outer({buckets}) AS (position, bucket)")
-        .selectExpr(
-            *payload,
-            "bucket",
-            f"{own_side} AS side",
-            f"if(bucket < {_BOTH_UNFILED}, slice(buckets, 1, {earlier}), array()) AS earlier_buckets",
-        )
+    )
+    if "bucket" in rows.columns:
+        # The copy in a vector's lowest bucket stands for it in the reserved ones.
+        postings = postings.where(f"buckets IS NULL OR _stored = if(bucket < {_BOTH_UNFILED}, bucket, get(buckets, 0))")
+    return postings.selectExpr(
+        *payload,
+        "bucket",
+        f"{own_side} AS side",
+        f"if(bucket < {_BOTH_UNFILED}, slice(buckets, 1, {earlier}), array()) AS earlier_buckets",
     )
 
 

@@ -34,7 +34,8 @@ class ArrivalMatches(FeedJob):
     """Reports which documents of a fixed index every added document resembles.
 
     The index is vectorized, filed and sorted by bucket once. A batch then reads only the buckets of
-    its arrivals. A repeat may come however late, so the state keeps every version number.
+    its arrivals, and joins them as they are stored. A repeat may come however late, so the state keeps
+    every version number.
     """
 
     _MATCHES = "doc_version bigint, id string, match_id string, score double"
@@ -53,7 +54,9 @@ class ArrivalMatches(FeedJob):
                 order.append(SNAPSHOT, commonest_dimensions(vectors))
             self._buckets = lasting_buckets(order.read(), threshold)
             if is_new:
-                filed = materialize(vectors.withColumn("buckets", self._buckets))
+                # Rows that only a further key tells apart are one match.
+                vectors = vectors if index.keys == ("id",) else vectors.select("id", "dims", "weights").distinct()
+                filed = materialize(vectors.withColumn("buckets", F.array_distinct(self._buckets)))
                 filed = filed.selectExpr("*", f"explode(coalesce(buckets, array({_UNFILED}))) AS bucket")
                 self._index.append(SNAPSHOT, filed.selectExpr("*", _SHARD).orderBy("bucket", "id"))
 
@@ -65,7 +68,7 @@ class ArrivalMatches(FeedJob):
         arrivals = Collection(materialize(batch), self._fields, ("doc_version", "id"))
         filed = materialize(gather(field_lengths(arrivals)).withColumn("buckets", self._buckets))
         reducer = AllMatches(("id", "doc_version"))
-        found = join_buckets(filed, materialize(self.candidates(filed)), reducer, threshold=self._threshold)
+        found = join_buckets(filed, self.candidates(filed), reducer, threshold=self._threshold)
         self.matches.append(
             name, found.selectExpr("doc_version_a AS doc_version", "id_a AS id", "id_b AS match_id", "score")
         )
@@ -74,7 +77,7 @@ class ArrivalMatches(FeedJob):
         return self.matches.read()
 
     def candidates(self, filed: DataFrame) -> DataFrame:
-        """The index vectors that share any of the ``buckets`` of ``filed``; all if one of its rows is unfiled."""
+        """The index vectors, once for each ``bucket`` they share with ``filed``; all if a row of that is unfiled."""
         buckets = filed.selectExpr(f"explode_outer(buckets || array({_UNFILED})) AS bucket").distinct()
         wanted, postings = store(buckets, needs_all="bool_or(bucket IS NULL)"), self._index.read()
         if not wanted.metrics["needs_all"]:
@@ -82,7 +85,7 @@ class ArrivalMatches(FeedJob):
                 shards = {str(row.shard) for row in wanted.frame.selectExpr(_SHARD).collect()}
                 postings = postings.where(f"shard IN ({', '.join(shards)})")
             postings = lookup(postings, wanted, "bucket", "semi")
-        return postings.drop("bucket", "shard").distinct()
+        return postings.drop("shard")
 
 
 class WindowPairs(FeedJob):
