@@ -29,7 +29,7 @@ _MAX_STEP = 0.5
 
 
 def _evidence(collection: Collection) -> dict[str, DataFrame]:
-    """The views of a document whose cosines are the model's features, as entries."""
+    """The views of a document whose cosines are the model's features, as vectors of either form."""
     lengths = materialize(field_lengths(collection).where("weight > 0"))
     # A rare field is written by few templates, so sharing it says far more than sharing a title.
     rarity = lengths.groupBy("dim").agg(F.expr("1 / sqrt(count(*)) AS weight"))

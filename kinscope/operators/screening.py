@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from kinscope.kernels.outlines import may_match, outlines_of
 from kinscope.operators.lookup import lookup
-from kinscope.operators.tiles import cut_tiles, map_tiles
+from kinscope.operators.tiles import FIRST_RESERVED_BUCKET, MEETS_UNFILED, cut_tiles, map_tiles
 from kinscope.storage.scratch import Stored, materialize, store
 
 # Screening pays once the copies of all vectors hold this many entries, and so many in the average copy.
@@ -37,7 +37,10 @@ def is_worth_screening(filed: Stored, threshold: float) -> bool:
 
 
 def screened(filed: DataFrame, threshold: float, within: Sequence[str] = ()) -> DataFrame:
-    """The stored rows that may reach a cosine threshold with another, and only the ``buckets`` where they may."""
+    """The stored rows that may reach a cosine threshold with another, and only the ``buckets`` where they may.
+
+    They also tell whether they need meet the unfiled rows, which would otherwise draw copies of them all.
+    """
     # Rows of equal key keep each other's buckets, which costs a copy but no pair.
     keyed = filed.withColumn("_key", F.xxhash64("id", *within))
     outline = F.arrow_udf(outlines_of, "binary")(F.expr("transform(dims, dim -> xxhash64(dim))"), "weights")
@@ -50,4 +53,5 @@ def screened(filed: DataFrame, threshold: float, within: Sequence[str] = ()) ->
     needed = map_tiles(tiling, needed_postings, "_key bigint, bucket bigint")
     lists = needed.groupBy("_key").agg(F.expr("collect_set(bucket) AS _needed"))
     kept = lookup(keyed, lists, "_key").withColumn("buckets", F.array_intersect("buckets", "_needed"))
-    return materialize(kept.select(*filed.columns))
+    meets_unfiled = F.array_max("_needed") >= FIRST_RESERVED_BUCKET
+    return materialize(kept.select(*filed.columns, meets_unfiled.alias(MEETS_UNFILED)))

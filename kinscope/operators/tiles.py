@@ -36,6 +36,9 @@ _TILES_PER_CORE = 8
 
 # A row with null buckets is unfiled. Pairs with such a row meet in one of three reserved buckets.
 _BOTH_UNFILED, _LEFT_UNFILED, _RIGHT_UNFILED = range(2**63 - 3, 2**63)
+FIRST_RESERVED_BUCKET = _BOTH_UNFILED
+# An optional input column, false for the filed rows that are known to match no unfiled one.
+MEETS_UNFILED = "_meets_unfiled"
 
 
 @dataclass(frozen=True)
@@ -115,13 +118,16 @@ def score_tiles(tiling: Tiling, reducer: Reducer, threshold: float | str, measur
 
 def _postings(rows: DataFrame, side: int, most_earlier: int | None) -> DataFrame:
     """One row per vector and bucket, with its ``side`` there and its lower buckets as ``earlier_buckets``."""
-    payload = [column for column in rows.columns if column not in ("bucket", "buckets")]
+    payload = [column for column in rows.columns if column not in ("bucket", "buckets", MEETS_UNFILED)]
     own_unfiled, other_unfiled = {
         LEFT: (_LEFT_UNFILED, _RIGHT_UNFILED),
         RIGHT: (_RIGHT_UNFILED, _LEFT_UNFILED),
         BOTH: (_LEFT_UNFILED, _LEFT_UNFILED),
     }[side]
-    buckets = f"coalesce(buckets || array({other_unfiled}), array({_BOTH_UNFILED}, {own_unfiled}))"
+    reserved = f"array({other_unfiled})"
+    if MEETS_UNFILED in rows.columns:
+        reserved = f"if({MEETS_UNFILED}, {reserved}, array())"
+    buckets = f"coalesce(buckets || {reserved}, array({_BOTH_UNFILED}, {own_unfiled}))"
     own_side = f"if(bucket = {_LEFT_UNFILED}, nvl2(buckets, {RIGHT}, {LEFT}), {BOTH})" if side == BOTH else side
     earlier = "position" if most_earlier is None else f"least(position, {most_earlier})"
     # The outer explode keeps Spark from inferring a filter that would compute the buckets again.

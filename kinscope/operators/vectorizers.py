@@ -5,14 +5,19 @@ A vectorizer turns a ``Collection`` into sparse vectors that keep its key column
 with at most one row per document and dimension.
 """
 
-from collections.abc import Callable, Sequence
+import math
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import replace
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kinscope.functions.text import tokens, total_length
 from kinscope.functions.values import has_text_form, quoted, value_length
+from kinscope.kernels.matrices import flattened, ragged_column
 from kinscope.operators.lookup import fits_broadcast, largest_part, lookup
 from kinscope.operators.packing import entries_of
 from kinscope.operators.partitioning import partition_stored
@@ -80,6 +85,30 @@ def term_counts(collection: Collection) -> DataFrame:
     return count_words(collection.rows(), collection.keys, tokens(searchable_text(collection.documents)))
 
 
+class _Frequencies:
+    """The stored ``counts`` of a collection's tokens, and the ``df`` of those that documents share.
+
+    The ``common`` ones are as many as fit a broadcast. If that list ``is_complete``, all others have a ``df`` of 1.
+    """
+
+    def __init__(self, collection: Collection):
+        self._keys, self.counts = collection.keys, store(term_counts(collection))
+        frequencies = self.counts.frame.selectExpr("explode(dims) AS dim").groupBy("dim").agg(F.expr("count(*) AS df"))
+        self._shared = store(frequencies.where("df > 1"))
+        self.is_complete = fits_broadcast(self._shared)
+        self.common = self._shared if self.is_complete else largest_part(self._shared, "df")
+        self.idf = f"ln({self.counts.rows}D / df)"
+
+    def rare_entries(self) -> DataFrame:
+        """The entries of the counts whose token is not common, with its ``df``."""
+        rare = lookup(entries_of(self.counts.frame), self.common, "dim", "anti")
+        return lookup(rare, self._shared, "dim", "left").fillna(1, ["df"])
+
+    def by_document(self, rows: DataFrame) -> DataFrame:
+        """Partition ``rows``, which take about as much room as the counts."""
+        return partition_stored(replace(self.counts, frame=rows), *self._keys)
+
+
 def term_statistics(collection: Collection) -> DataFrame:
     """Per document and ``token``: its count ``tf``, ``df`` and ``weight`` = tf * ln(N / df).
 
@@ -87,28 +116,59 @@ def term_statistics(collection: Collection) -> DataFrame:
     partitioned by document. The frequencies of the commonest tokens are broadcast, so however large
     the vocabulary, only the entries of rare tokens are shuffled one by one.
     """
-    keys, counts = collection.keys, store(term_counts(collection))
-    frequencies = counts.frame.selectExpr("explode(dims) AS dim").groupBy("dim").agg(F.expr("count(*) AS df"))
-    common = shared = store(frequencies.where("df > 1"))
-    rows = counts.frame.selectExpr("*", "1L AS rare_df")
-    if not fits_broadcast(shared):
-        common = largest_part(shared, "df")
-        rare = lookup(entries_of(counts.frame), common, "dim", "anti")
-        rare = lookup(rare, shared, "dim", "left").selectExpr(*keys, "array(dim)", "array(weight)", "coalesce(df, 1)")
+    keys, frequencies = collection.keys, _Frequencies(collection)
+    rows = frequencies.counts.frame.selectExpr("*", "1L AS rare_df")
+    if not frequencies.is_complete:
+        rare = frequencies.rare_entries().selectExpr(*keys, "array(dim)", "array(weight)", "df")
         # Whole vectors still hold their rare tokens, which get no frequency there and so drop out.
-        rows = counts.frame.selectExpr("*", "bigint(NULL) AS rare_df").union(rare)
-    entries = entries_of(partition_stored(replace(counts, frame=rows), *keys))
+        rows = frequencies.counts.frame.selectExpr("*", "bigint(NULL) AS rare_df").union(rare)
     return (
-        lookup(entries, common, "dim", "left")
+        lookup(entries_of(frequencies.by_document(rows)), frequencies.common, "dim", "left")
         .withColumn("df", F.coalesce("df", "rare_df"))
         .where("df IS NOT NULL")
-        .selectExpr(*keys, "dim AS token", "bigint(weight) AS tf", "df", f"weight * ln({counts.rows}D / df) AS weight")
+        .selectExpr(*keys, "dim AS token", "bigint(weight) AS tf", "df", f"weight * {frequencies.idf} AS weight")
     )
 
 
 def tfidf(collection: Collection) -> DataFrame:
-    """One dimension per token, weighing rare tokens more than common ones."""
-    return term_statistics(collection).selectExpr(*collection.keys, "token AS dim", "weight")
+    """One dimension per token, weighing rare tokens more than common ones, as ``term_statistics`` does.
+
+    The vectors are weighed where they lie and stay packed. They are shuffled only if there are parts
+    to put together: the tokens too rare for the broadcast, or rows of the same key.
+    """
+    keys, frequencies = collection.keys, _Frequencies(collection)
+    counts = frequencies.counts
+    factors = frequencies.common.frame.selectExpr("dim", f"{frequencies.idf} AS factor")
+    parts = _scaled(counts.frame, factors, math.log(max(counts.rows, 1)) if frequencies.is_complete else 0.0)
+    if not frequencies.is_complete:
+        rare = frequencies.rare_entries()
+        parts = parts.union(rare.selectExpr(*keys, "array(dim)", f"array(weight * {frequencies.idf})"))
+    elif counts.frame.groupBy(F.xxhash64(*keys)).count().where("count > 1").isEmpty():
+        return parts
+    return (
+        frequencies.by_document(parts.where("weights[0] != 0"))
+        .groupBy(F.xxhash64(*keys), *keys)
+        .agg(F.expr("sort_array(flatten(collect_list(arrays_zip(dims, weights)))) AS entries"))
+        .select(*keys, "entries.dims", "entries.weights")
+    )
+
+
+def _scaled(vectors: DataFrame, factors: DataFrame, default: float) -> DataFrame:
+    """Packed vectors with every weight times the ``factor`` of its ``dim``, from a table that fits a broadcast."""
+    listed = vectors.sparkSession.sparkContext.broadcast(factors.toArrow().combine_chunks())
+
+    def scale(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        factor = np.append(listed.value["factor"].to_numpy(), default)
+        for batch in batches:
+            dims = pc.list_flatten(batch["dims"])
+            places = pc.index_in(dims, listed.value["dim"]).fill_null(-1).to_numpy()
+            weights = flattened(batch["weights"]) * factor[places]
+            kept = np.flatnonzero(weights)
+            lengths = np.bincount(pc.list_parent_indices(batch["dims"]).to_numpy()[kept], minlength=len(batch))
+            scaled = {"dims": ragged_column(lengths, dims.take(kept)), "weights": ragged_column(lengths, weights[kept])}
+            yield pa.record_batch(dict(zip(batch.column_names, batch.columns)) | scaled).filter(lengths > 0)
+
+    return vectors.mapInArrow(scale, vectors.schema.toNullable())
 
 
 # The vectorizers that give a document the same vector in any collection.
