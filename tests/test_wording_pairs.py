@@ -1,9 +1,9 @@
-"""Pairs by tf-idf when the vocabulary is too large to broadcast."""
+"""Pairs by tf-idf, with a vocabulary that is too large to broadcast and with one that is not."""
 
 import pyarrow as pa
 import pytest
 
-from kinscope.operators import lookup
+from kinscope.operators import hashing, lookup
 from kinscope.operators.hashing import approximate_pairs
 from kinscope.operators.packing import pack
 from kinscope.operators.sparse_join import similar_pairs
@@ -32,3 +32,17 @@ def test_rare_tokens_decide_the_exact_pairs(vectors):
 
 def test_rare_tokens_decide_the_approximate_pairs(vectors):
     assert sorted(approximate_pairs(vectors, 0.9).select("id_a", "id_b").collect()) == TWINS
+
+
+def test_vectors_of_a_small_vocabulary_are_hashed_without_a_shuffle(spark, monkeypatch):
+    materialize, plans = hashing.materialize, []
+
+    def noting_plan(frame):
+        plans.append(frame._jdf.queryExecution().executedPlan().toString())
+        return materialize(frame)
+
+    monkeypatch.setattr(hashing, "materialize", noting_plan)
+    texts = pa.table({"id": range(100), "body": [f"twin{n // 2} a b c" for n in range(100)]})
+    pairs = approximate_pairs(tfidf(Collection(spark.createDataFrame(texts))), 0.9)
+    assert sorted(pairs.select("id_a", "id_b").collect()) == TWINS
+    assert "Exchange" not in plans[0]
