@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from urllib.parse import unquote
 
 import numpy as np
@@ -20,6 +21,7 @@ GroupFunction = Callable[[pa.Table, np.ndarray], Iterator[pa.Table]]
 _MIN_SPLIT_BYTES = 4 * 1024 * 1024
 _TASKS_PER_CORE = 4
 _STORED_BYTES_PER_TASK = 32 * 1024 * 1024
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def task_count(spark: SparkSession, wanted: float = 0) -> int:
@@ -59,6 +61,20 @@ def partition_stored(rows: Stored, *keys: str) -> DataFrame:
     return rows.frame.repartition(tasks, *keys)
 
 
+@contextmanager
+def batches_of(spark: SparkSession, size: int) -> Iterator[None]:
+    """Have the jobs that run inside the block send rows to Python about ``size`` bytes at a time."""
+    before = spark.conf.get(_BATCH_SETTING, None)
+    spark.conf.set(_BATCH_SETTING, str(size))
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(_BATCH_SETTING)
+        else:
+            spark.conf.set(_BATCH_SETTING, before)
+
+
 def map_groups(rows: DataFrame, keys: Sequence[str], function: GroupFunction, schema: StructType | str) -> DataFrame:
     """Call ``function(table, group_numbers)`` on runs of whole groups.
 

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kinscope.operators.partitioning import running_total, spread
+from kinscope.operators.partitioning import batches_of, running_total, spread
 from kinscope.operators.ranking import first_per_group
 from kinscope.sources.tables import FIELD_MAP
 from kinscope.storage.scratch import materialize
@@ -25,7 +25,7 @@ _PAGE = f"struct<problem: string, num_found: bigint, docs: array<struct<id: stri
 DOCUMENT_ARROW = pa.struct({"id": pa.string(), "doc_fields": pa.map_(pa.string(), pa.list_(pa.string()))})
 _PAGE_ARROW = pa.struct({"problem": pa.string(), "num_found": pa.int64(), "docs": pa.list_(DOCUMENT_ARROW)})
 
-# Parsed pages take several times the room of their text, so only about this much is parsed at a time.
+# Parsed pages take several times the room of their text, so only about this much is sent and parsed at a time.
 PAYLOAD_BYTES_AT_ONCE = 1024 * 1024
 
 # JSON escapes can spell half a character, which UTF-8 cannot hold.
@@ -128,9 +128,15 @@ def rejects(pages: DataFrame) -> DataFrame:
     return responses.union(documents)
 
 
+def _parsed_once(pages: DataFrame) -> DataFrame:
+    """Run the parser and store its result. Spark would by itself hand a worker thousands of payloads at once."""
+    with batches_of(pages.sparkSession, PAYLOAD_BYTES_AT_ONCE):
+        return materialize(pages)
+
+
 def store_pages(responses: DataFrame) -> DataFrame:
     """Parse once for several readers, keeping the raw payload of bad responses only."""
-    return materialize(parse_responses(responses).withColumn("payload", F.expr("nvl2(problem, payload, NULL)")))
+    return _parsed_once(parse_responses(responses).withColumn("payload", F.expr("nvl2(problem, payload, NULL)")))
 
 
 def resume_points(responses: DataFrame) -> DataFrame:
@@ -140,7 +146,7 @@ def resume_points(responses: DataFrame) -> DataFrame:
     each page's start and -1 at its end. It returns to 0 after every scan, so one sum over all
     scans serves, and a scan of any size is shared among tasks.
     """
-    pages = materialize(
+    pages = _parsed_once(
         parse_responses(responses, with_fields=False)
         .selectExpr(
             "scan_id",

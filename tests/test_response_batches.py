@@ -3,6 +3,7 @@
 import json
 
 import pyarrow as pa
+import pytest
 
 from kinscope.plans.ingest import ResponseStore
 from kinscope.sources import responses
@@ -25,3 +26,22 @@ def test_documents_keep_their_response_when_a_batch_is_ingested_in_pieces(spark,
     stored.ingest(log.selectExpr("*", "1L AS scan_id", "200 AS http_status"))
     assert sorted(stored.documents.read().select("response_id", "id").collect()) == [(n, str(n)) for n in range(10)]
     assert stored.quarantine.read().select("response_id", "reason").collect() == [(10, "invalid_json")]
+
+
+@pytest.mark.parametrize("own_size", [None, "67108864b"])
+def test_a_worker_receives_few_payloads_at_once_and_the_session_keeps_its_setting(spark, monkeypatch, own_size):
+    parse, setting = responses.parse_pages, "spark.sql.execution.arrow.maxBytesPerBatch"
+
+    def report_size(statuses, payloads, with_fields):
+        page = json.dumps({"response": {"numFound": payloads.nbytes, "docs": []}})
+        return parse(statuses, pa.array([page] * len(payloads)), with_fields)
+
+    monkeypatch.setattr(responses, "parse_pages", report_size)
+    monkeypatch.setattr(responses, "spread", lambda rows, *keys: rows.coalesce(1))
+    session = spark.newSession()
+    if own_size:
+        session.conf.set(setting, own_size)
+    log = session.createDataFrame(pa.table({"payload": PAYLOADS * 3})).selectExpr("*", "200 AS http_status")
+    (largest,) = responses.store_pages(log).selectExpr("max(num_found)").first()
+    assert largest < 2 * responses.PAYLOAD_BYTES_AT_ONCE
+    assert session.conf.get(setting, None) == own_size
